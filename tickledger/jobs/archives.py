@@ -13,10 +13,10 @@ from tickledger.jobs.records import RunSummary, replace_records, summarize_run,
 from tickledger.limits import DEFAULT_LIMITS, QuoteLimits
 from tickledger.operators import archives
 from tickledger.operators.calendar import date_span
-from tickledger.operators.cleaning import distinct_ticks
+from tickledger.operators.cleaning import distinct_ticks, with_day_position
+from tickledger.operators.day_layout import DayLayout
 from tickledger.operators.keyed import lookup
 from tickledger.operators.reconciliation import compare_counts
-from tickledger.operators.slices import slice_rows
 from tickledger.operators.validation import judge_ticks, tick_span
 from tickledger.schemas import DAILY_TICKS, DAY_KEY
 from tickledger.sources.archive_store import read_archives, scan_archives, write_archives
@@ -51,8 +51,9 @@ def rebuild(
 ) -> RunSummary:
     """Make archives, manifest and report anew from daily ticks. Repeats go; bad quotes stay, and are reported."""
     require_rows(ticks, "daily ticks to rebuild from")
-    with cached(distinct_ticks(ticks)) as distinct, lake.archives.publish() as folder:
-        judged = materialize(judge_ticks(distinct, calendar, limits, fill_gaps=fill_gaps))
+    layout = DayLayout.of(ticks)
+    with cached(distinct_ticks(ticks, layout)) as distinct, lake.archives.publish() as folder:
+        judged = materialize(judge_ticks(distinct, calendar, limits, layout, fill_gaps=fill_gaps))
         write_archives(distinct, judged.groupBy("symbol").agg(*date_span()), ["date", *time_order()], folder)
         require_equal_counts(
             DAY_KEY,
@@ -72,7 +73,7 @@ def audit(
     Symbols whose totals agree get their manifest and report refreshed; the others go to `lake.failed_audits`.
     """
     require_rows(archive, "archives to verify")
-    judged = materialize(judge_ticks(distinct_ticks(ticks), calendar, limits))
+    judged = materialize(judge_ticks(ticks, calendar, limits))
     compared = materialize(compare_counts(archive, judged))
     failed = compared.where("NOT symbol_matches").groupBy("symbol")
     lake.failed_audits.publish(failed.agg(*(F.sum(side).alias(side) for side in ("daily_rows", "archive_rows"))))
@@ -157,9 +158,10 @@ def backfill(ticks: DataFrame, archive: DataFrame, store: DayStore) -> DataFrame
     """
     recovered = materialize(archives.recoverable_ticks(archive, ticks))
     old = lookup(ticks, recovered.select(*DAY_KEY).distinct(), DAY_KEY, spread_by="tick_id", how="left_semi")
-    whole_days = old.unionByName(archives.as_daily_ticks(recovered)).withColumn("untimed", F.isnull("timestamp_utc"))
-    numbered = slice_rows(whole_days, DAY_KEY, ["untimed", "timestamp_utc", "tick_id"]).with_position()
-    store.replace_days(materialize(numbered.withColumn("tick_id", F.col("position"))), ["tick_id"])
+    whole_days = materialize(old.unionByName(archives.as_daily_ticks(recovered)))
+    layout = DayLayout.of(whole_days)
+    numbered = with_day_position(whole_days, layout).withColumn("tick_id", F.col("position"))
+    store.replace_days(numbered, ["tick_id"], layout)
     return recovered
 
 

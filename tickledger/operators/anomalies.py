@@ -1,20 +1,20 @@
 """Faults that only show against neighbouring ticks: frozen prices and lone spikes."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickledger.functions.clock import MICROS_PER_SECOND, micros_between
 from tickledger.functions.quotes import mid
 from tickledger.functions.statistics import array_median
 from tickledger.operators.runs import merge_runs
-from tickledger.operators.slices import SLICE, Sliced
+from tickledger.operators.slices import Sliced
 from tickledger.schemas import DAY_KEY, TICK_ORDER
 
 
 def frozen_runs(sequence: Sliced, min_ticks: int = 5, min_seconds: int = 60) -> DataFrame:
     """Runs of consecutive ticks with the same bid and ask that are long enough in both ticks and time."""
     pieces = sequence.rows.selectExpr(
-        SLICE,
+        sequence.column,
         "symbol",
         "tick_id AS first_tick_id",
         "timestamp_utc AS run_start",
@@ -26,7 +26,7 @@ def frozen_runs(sequence: Sliced, min_ticks: int = 5, min_seconds: int = 60) ->
     lasts_long = micros_between("run_start", "run_end") >= min_seconds * MICROS_PER_SECOND
     return merge_runs(
         pieces,
-        block=F.col(SLICE),
+        block=F.col(sequence.column),
         order=["run_start", "first_tick_id"],
         continues=lambda previous: (previous("bid") == F.col("bid")) & (previous("ask") == F.col("ask")),
         merged={
@@ -42,32 +42,43 @@ def frozen_runs(sequence: Sliced, min_ticks: int = 5, min_seconds: int = 60) ->
 
 
 def spikes(sequence: Sliced, reach: int = 5, min_neighbours: int = 4, threshold: float = 0.005) -> DataFrame:
-    """Ticks further than `threshold` from the median of the `reach` ticks on either side within their day.
+    """Ticks further than `threshold` from the median of the `reach` ticks on either side within their day."""
+    # The median lies between the extremes, which spares most ticks the sorting.
+    stands_out = F.expr("greatest(mid - array_min(around), array_max(around) - mid)") > threshold
+    return (
+        _with_neighbours(sequence, reach, stands_out)
+        .withColumn("around", F.array_compact("around"))
+        .where(F.size("around") >= min_neighbours)
+        .select("tick_id", "symbol", "timestamp_utc", "mid", array_median("around").alias("local_median"))
+        .withColumn("deviation", F.expr("mid - local_median"))
+        .where(F.abs("deviation") > threshold)
+    )
+
 
-    Most ticks have all their neighbours in their own slice and are judged there. Those near a cut are judged
-    in a second, small window that holds only the two ends of each slice.
+def _with_neighbours(sequence: Sliced, reach: int, keep: Column) -> DataFrame:
+    """The ticks that pass `keep`, with their `mid` and the array `around` of their neighbours' mids.
+
+    Where days are cut, most ticks still have all their neighbours in their own slice. The others get them in
+    a second, small window that holds only the two ends of each slice.
     """
-    price = F.col("mid")
 
-    def neighbours(window: WindowSpec) -> Column:
+    def neighbours(*parts: Column | str) -> Column:
+        window = Window.partitionBy(*DAY_KEY, *parts).orderBy(*TICK_ORDER)
         return F.array(*(F.lag("mid", step).over(window) for step in range(-reach, reach + 1) if step))
 
-    in_slice = Window.partitionBy(SLICE, *DAY_KEY).orderBy(*TICK_ORDER)
+    ticks = sequence.rows.withColumn("mid", mid())
+    if sequence.column in DAY_KEY:
+        return ticks.withColumn("around", neighbours()).where(keep)
+
+    in_slice = Window.partitionBy(*DAY_KEY, sequence.column).orderBy(*TICK_ORDER)
     place = F.row_number().over(in_slice)
     length = F.count("*").over(in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     depth = F.col("depth")
     is_inner = depth > 2 * reach
-    # The median lies between the extremes, which spares most ticks the sorting.
-    stands_out = F.greatest(price - F.array_min("around"), F.array_max("around") - price) > threshold
-    at_cuts = Window.partitionBy(F.when(is_inner, F.col(SLICE)), *DAY_KEY).orderBy(*TICK_ORDER)
+    across_cuts = neighbours(F.when(is_inner, F.col(sequence.column)))
     return (
-        sequence.rows.select(SLICE, *DAY_KEY, *TICK_ORDER, mid().alias("mid"))
-        .withColumns({"around": neighbours(in_slice), "depth": F.least(place, length - place + 1)})
-        .where(~is_inner | stands_out)
-        .withColumn("around", F.when(depth > reach, F.col("around")).otherwise(neighbours(at_cuts)))
-        .withColumn("around", F.array_compact("around"))
-        .where(F.size("around") >= min_neighbours)
-        .select("tick_id", "symbol", "timestamp_utc", "mid", array_median("around").alias("local_median"))
-        .withColumn("deviation", price - F.col("local_median"))
-        .where(F.abs("deviation") > threshold)
+        ticks.withColumns({"around": neighbours(sequence.column), "depth": F.least(place, length - place + 1)})
+        .where(~is_inner | keep)
+        .withColumn("around", F.when(depth > reach, F.col("around")).otherwise(across_cuts))
+        .where(keep)
     )

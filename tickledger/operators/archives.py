@@ -11,6 +11,7 @@ from tickledger.functions.hours import has_hour
 from tickledger.operators.cleaning import arrival_order, first_copies
 from tickledger.operators.coverage import day_coverage
 from tickledger.operators.keyed import first_rows, lookup
+from tickledger.operators.slices import slice_rows
 from tickledger.schemas import DAY_KEY, QUOTE
 
 BASE_HEAD, GAP, BASE_TAIL, EXTENSION = range(4)
@@ -81,7 +82,7 @@ def inventory(archive: DataFrame) -> DataFrame:
         F.count_distinct(utc_date("timestamp_utc")).alias("days"),
     )
     return (
-        arrival_order(archive, ["symbol"], "archive_row_id")
+        arrival_order(slice_rows(archive, ["symbol"], ["archive_row_id"]))
         .join(extent, "symbol")
         .select("symbol", "rows", "null_timestamps", "min_ts", "max_ts", "days", "backward_steps", "is_sorted")
     )
@@ -116,13 +117,13 @@ def merge_by_day(archive: DataFrame, ticks: DataFrame, sources: DataFrame) -> Da
     """The distinct ticks of every day, each day taken whole from the side that `day_sources` names."""
     kept_days = sources.where("source = 'archive'").select(*DAY_KEY)
     kept = lookup(as_daily_ticks(archive), kept_days, DAY_KEY, spread_by="tick_id", how="left_semi")
-    return first_copies(kept.unionByName(ticks.select(*kept.columns)), "tick_id")
+    return first_copies(kept.unionByName(ticks.select(*kept.columns)))
 
 
 def recoverable_ticks(archive: DataFrame, ticks: DataFrame) -> DataFrame:
     """The distinct archive rows that lie in an hour for which the daily files have no tick."""
     incomplete = day_coverage(ticks).where("missing_mask <> 0")
-    candidates = lookup(with_utc_date(archive), incomplete, DAY_KEY, spread_by="archive_row_id")
+    candidates = lookup(as_daily_ticks(archive), incomplete, DAY_KEY, spread_by="tick_id")
     hour = utc_hour("timestamp_utc")
-    recovered = first_copies(candidates.where(has_hour("missing_mask", hour)), "archive_row_id")
-    return recovered.select("archive_row_id", *DAY_KEY, hour.alias("hour"), *QUOTE)
+    recovered = first_copies(candidates.where(has_hour("missing_mask", hour)))
+    return recovered.select(F.col("tick_id").alias("archive_row_id"), *DAY_KEY, hour.alias("hour"), *QUOTE)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickledger.functions.clock import DAY, HOUR, MINUTE, period_start, second_start, trading_date, whole_quotient
 from tickledger.functions.quotes import mid, nearest_whole, spread, total_volume
-from tickledger.operators.slices import Running, Sliced, slice_rows
+from tickledger.operators.slices import Running, Sliced
 from tickledger.schemas import DAY_KEY, TICK_ORDER
 
 BAR_WIDTHS = (MINUTE, 5 * MINUTE, HOUR, DAY)
@@ -47,11 +47,6 @@ def merged_candle(start: str) -> dict[str, Column]:
     }
 
 
-def tick_sequence(ticks: DataFrame, like: DataFrame | None = None) -> Sliced:
-    """Each symbol's ticks in time order, sliced for work that goes from one tick to the next."""
-    return slice_rows(ticks, ["symbol"], TICK_ORDER, like=like)
-
-
 def second_bars(ticks: DataFrame) -> DataFrame:
     """One bar per symbol and second with ticks: candle, last quote, widest spread and summed volumes."""
     return ticks.groupBy(*DAY_KEY, second_start("timestamp_utc").alias("ts_second")).agg(

@@ -1,12 +1,8 @@
-"""Removing repeats, separating usable ticks from the rest, and converting foreign tick files.
-
-Repeats are always removed by aggregation. Copies collapse before the shuffle, and the whole quote is the key,
-so neither a busy day nor a quote repeated a billion times overloads a task.
-"""
+"""Removing repeats, separating usable ticks from the rest, and converting foreign tick files."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickledger.errors import SchemaError
@@ -14,7 +10,8 @@ from tickledger.functions.clock import millis_between, utc_date
 from tickledger.functions.parsing import instant_form, is_unreadable_price, parse_instant, parse_price
 from tickledger.functions.quotes import is_usable, nan_to_null, spread, spread_band, tick_faults
 from tickledger.limits import DEFAULT_LIMITS, PIPS_PER_UNIT, QuoteLimits
-from tickledger.operators.slices import Running, slice_rows
+from tickledger.operators.day_layout import DayLayout
+from tickledger.operators.slices import Running, Sliced
 from tickledger.schemas import DAY_KEY, NUMBERS, QUOTE, TICK_ORDER
 
 
@@ -23,46 +20,97 @@ def without_nan(ticks: DataFrame) -> DataFrame:
     return ticks.withColumns({name: nan_to_null(name) for name in NUMBERS})
 
 
-def merge_copies(ticks: DataFrame) -> DataFrame:
-    """One row per distinct quote of a day, with its lowest `tick_id` and its number of `copies`.
+def copies_together(quote: Sequence[Column | str] = QUOTE) -> WindowSpec:
+    """A day's ticks in time order, with equal quotes side by side and the original last among them."""
+    return Window.partitionBy(*DAY_KEY).orderBy(*quote, F.desc("tick_id"))
+
+
+def equals_next(values: Sequence[Column | str], window: WindowSpec) -> Column:
+    """Whether there is a following row and it has the same values. Null equals null."""
+    same = F.isnotnull(F.lead("tick_id").over(window))
+    for value in values:
+        same &= F.equal_null(value, F.lead(value).over(window))
+    return same
 
-    Rows that already carry `copies` add them up, so the results for parts of a day can be merged again.
+
+def aggregate_copies(ticks: DataFrame) -> DataFrame:
+    """`merge_copies` for days of any size: copies collapse before the shuffle, whose key is the whole quote.
+
+    Rows that already carry `copies` add them up.
     """
     copies = F.sum("copies") if "copies" in ticks.columns else F.count("*")
     return ticks.groupBy(*DAY_KEY, *QUOTE).agg(F.min("tick_id").alias("tick_id"), copies.alias("copies"))
 
 
-def distinct_ticks(ticks: DataFrame) -> DataFrame:
+def merge_copies(ticks: DataFrame, layout: DayLayout) -> DataFrame:
+    """One row per distinct quote of a day, with its lowest `tick_id` and its number of `copies`."""
+
+    def by_sorting(days: DataFrame) -> DataFrame:
+        window = copies_together()
+        copies = (F.row_number().over(window) - F.rank().over(window.orderBy(*QUOTE)) + 1).cast("bigint")
+        marked = days.withColumns({"copies": copies, "_repeat": equals_next(QUOTE, window)})
+        return marked.where("NOT _repeat").select(*DAY_KEY, *QUOTE, "tick_id", "copies")
+
+    return layout.apply(ticks, by_sorting, aggregate_copies)
+
+
+def distinct_ticks(ticks: DataFrame, layout: DayLayout | None = None) -> DataFrame:
     """`merge_copies` with NaN read, and returned, as null."""
-    return merge_copies(without_nan(ticks))
+    return merge_copies(without_nan(ticks), layout or DayLayout.of(ticks))
+
+
+def with_repeat_flag(ticks: DataFrame) -> DataFrame:
+    """Add `is_repeat`: whether the day has an equal quote under a lower id. NaN equals null, but is kept."""
 
+    def by_sorting(days: DataFrame) -> DataFrame:
+        compared = {f"_{name}": nan_to_null(name) for name in NUMBERS}
+        quote = ["timestamp_utc", *compared]
+        is_repeat = equals_next(quote, copies_together(quote))
+        return days.withColumns(compared).select(*days.columns, is_repeat.alias("is_repeat"))
 
-def first_copies(ticks: DataFrame, row_id: str) -> DataFrame:
-    """The row with the lowest id among a day's equal quotes, exactly as it was. NaN equals null."""
-    compared = [nan_to_null(name).alias(f"_{name}") for name in NUMBERS]
-    kept = [F.min_by(name, row_id).alias(name) for name in NUMBERS]
-    groups = ticks.groupBy(*DAY_KEY, "timestamp_utc", *compared)
-    return groups.agg(F.min(row_id).alias(row_id), *kept).select(row_id, *DAY_KEY, *QUOTE)
+    def by_joining(days: DataFrame) -> DataFrame:
+        # Joined by id and not by quote, so that the copies of one quote spread over all tasks.
+        row_key = ["tick_id", *DAY_KEY]
+        originals = aggregate_copies(without_nan(days)).select(*row_key, "copies")
+        return days.join(originals, row_key, "left").select(*days.columns, F.isnull("copies").alias("is_repeat"))
 
+    return DayLayout.of(ticks).apply(ticks, by_sorting, by_joining)
 
-def valid_ticks(ticks: DataFrame, limits: QuoteLimits = DEFAULT_LIMITS) -> DataFrame:
+
+def first_copies(ticks: DataFrame) -> DataFrame:
+    """The rows that are no repeat, exactly as they were."""
+    return with_repeat_flag(ticks).where("NOT is_repeat").drop("is_repeat")
+
+
+def valid_ticks(
+    ticks: DataFrame, limits: QuoteLimits = DEFAULT_LIMITS, layout: DayLayout | None = None
+) -> DataFrame:
     """The ticks that analysis may use: within their day, within the limits, and each only once."""
-    return merge_copies(ticks.where(is_usable(limits))).drop("copies")
+    return merge_copies(ticks.where(is_usable(limits)), layout or DayLayout.of(ticks)).drop("copies")
 
 
-def ordered_distinct_ticks(ticks: DataFrame) -> DataFrame:
-    """`distinct_ticks` with each tick's `position` in its day: by time, nulls last, and then by arrival."""
+def valid_sequence(ticks: DataFrame, limits: QuoteLimits = DEFAULT_LIMITS) -> Sliced:
+    """Each symbol's `valid_ticks` in time order, sliced for work that goes from one tick to the next."""
+    layout = DayLayout.of(ticks)
+    return layout.slices(valid_ticks(ticks, limits, layout), ["symbol"], TICK_ORDER, like=ticks)
+
+
+def with_day_position(ticks: DataFrame, layout: DayLayout, like: DataFrame | None = None) -> DataFrame:
+    """Add each tick's `position` in its day, from 1: by time, nulls last, and then by arrival."""
     untimed = {"_untimed": F.isnull("timestamp_utc")}
-    distinct = distinct_ticks(ticks).withColumns(untimed)
-    sliced = slice_rows(distinct, DAY_KEY, ("_untimed", *TICK_ORDER), like=ticks.withColumns(untimed))
+    sampled = (ticks if like is None else like).withColumns(untimed)
+    sliced = layout.slices(ticks.withColumns(untimed), DAY_KEY, ("_untimed", *TICK_ORDER), like=sampled)
     return sliced.with_position().drop("_untimed")
 
 
+def ordered_distinct_ticks(ticks: DataFrame) -> DataFrame:
+    """`distinct_ticks` with their `position` in the day."""
+    layout = DayLayout.of(ticks)
+    return with_day_position(distinct_ticks(ticks, layout), layout, like=ticks)
+
+
 def with_rejection_reasons(ticks: DataFrame, limits: QuoteLimits = DEFAULT_LIMITS) -> DataFrame:
     """Add `reasons`: all that keeps a row out of `valid_ticks`, joined by commas; empty for a valid tick."""
-    # Joined by id and not by quote, so that the copies of one quote spread over all tasks.
-    row_key = ["tick_id", *DAY_KEY]
-    originals = distinct_ticks(ticks).select(*row_key, F.lit(True).alias("_original"))
     faults = tick_faults(limits)
     reasons = {
         "null_timestamp": faults["null_timestamp"],
@@ -73,10 +121,10 @@ def with_rejection_reasons(ticks: DataFrame, limits: QuoteLimits = DEFAULT_LIMIT
         "negative_volume": faults["negative_bid_volume"] | faults["negative_ask_volume"],
         "spread_too_large": faults["too_wide"],
         "price_out_of_bounds": faults["off_scale"],
-        "duplicate": F.isnull("_original"),
+        "duplicate": F.col("is_repeat"),
     }
     listed = F.concat_ws(",", *(F.when(applies, reason) for reason, applies in reasons.items()))
-    return ticks.join(originals, row_key, "left").select(*ticks.columns, listed.alias("reasons"))
+    return with_repeat_flag(ticks).select(*ticks.columns, listed.alias("reasons"))
 
 
 def with_spread(ticks: DataFrame, limits: QuoteLimits = DEFAULT_LIMITS) -> DataFrame:
@@ -87,18 +135,18 @@ def with_spread(ticks: DataFrame, limits: QuoteLimits = DEFAULT_LIMITS) -> DataF
     )
 
 
-def arrival_order(ticks: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
-    """Per key, how far the stored order given by `row_id` departs from time order.
+def arrival_order(stored: Sliced) -> DataFrame:
+    """For each group of ticks, how far the order in which they are stored departs from time order.
 
     `backward_steps` counts rows earlier than the one before, `late_rows` those earlier than any one before,
     and `max_late_ms` is the worst such delay. Rows without a timestamp are counted and otherwise skipped.
     """
     time = F.col("timestamp_utc")
-    compared = slice_rows(ticks.select(*keys, row_id, time), keys, [row_id]).with_running(
-        previous=Running.highest(F.when(time.isNotNull(), F.struct(row_id, time))),
+    compared = stored.with_running(
+        previous=Running.highest(F.when(time.isNotNull(), F.struct(*stored.order, time))),
         newest=Running.highest(time),
     )
-    per_key = compared.groupBy(*keys).agg(
+    per_key = compared.groupBy(*stored.keys).agg(
         F.count("*").alias("rows"),
         F.count_if(time.isNull()).alias("null_timestamps"),
         F.count_if(time < F.col("previous.timestamp_utc")).alias("backward_steps"),
@@ -108,6 +156,11 @@ def arrival_order(ticks: DataFrame, keys: Sequence[str], row_id: str) -> DataFra
     return per_key.withColumn("is_sorted", F.expr("backward_steps = 0 AND null_timestamps = 0"))
 
 
+def daily_arrival_order(ticks: DataFrame) -> DataFrame:
+    """`arrival_order` for each daily file."""
+    return arrival_order(DayLayout.of(ticks).slices(ticks, DAY_KEY, ["tick_id"]))
+
+
 def with_utc_timestamps(foreign: DataFrame, text: str = "timestamp_text") -> DataFrame:
     """Add `timestamp_utc`, its `date`, and the `form` in which the text gave it, or `invalid`."""
     form = F.when(F.isnull("timestamp_utc"), "invalid").otherwise(instant_form(text))

@@ -51,7 +51,8 @@ def replace_keys(stored: DataFrame, fresh: DataFrame, replaced: DataFrame) -> Da
 
 def upsert(stored: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`stored` with the rows of `fresh` added, which win where both have a key."""
-    return replace_keys(stored, fresh, fresh.select(*keys))
+    stacked = stored.withColumn("_fresh", F.lit(False)).unionByName(fresh.withColumn("_fresh", F.lit(True)))
+    return latest(stacked, keys, ["_fresh"]).drop("_fresh")
 
 
 def first_rows(rows: DataFrame, key: str, order: Sequence[Column], count: int, *, spread_by: str) -> DataFrame:

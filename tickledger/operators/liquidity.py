@@ -4,12 +4,12 @@ import math
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickledger.functions.clock import (
-    HOUR,
     MICROS_PER_SECOND,
+    MINUTE,
     micros_between,
     millis_between,
     period_number,
@@ -20,6 +20,7 @@ from tickledger.functions.quotes import is_finite, spread, spread_points, total_
 from tickledger.limits import PIPS_PER_UNIT
 from tickledger.operators.bars import candle, merged_candle
 from tickledger.operators.calendar import with_calendar
+from tickledger.operators.day_layout import DayLayout
 from tickledger.operators.runs import merge_runs
 from tickledger.operators.timeline import along_time
 from tickledger.schemas import DAY_KEY
@@ -125,14 +126,20 @@ def pause_quantiles(ticks: DataFrame, accuracy: int = 2_000) -> DataFrame:
 
     Quantiles come from a mergeable sketch whose rank error is at most 1 / `accuracy`. Prices play no part.
     """
-    instants = ticks.where(utc_date("timestamp_utc") == F.col("date")).select("symbol", "timestamp_utc").distinct()
-    paired = along_time(
-        instants, "timestamp_utc", lambda w: {"previous": F.lag("timestamp_utc").over(w)}, before=0, block=HOUR
+    time = F.col("timestamp_utc")
+
+    def previous(window: WindowSpec) -> dict[str, Column]:
+        return {"previous": F.lag(time).over(window)}
+
+    paired = DayLayout.of(ticks).apply(
+        ticks.where(utc_date(time) == F.col("date")).select(*DAY_KEY, time),
+        in_task=lambda days: days.withColumns(previous(Window.partitionBy(*DAY_KEY).orderBy(time))),
+        spread=lambda days: along_time(days.distinct(), "timestamp_utc", previous, before=0, block=MINUTE),
     )
     pause = millis_between("previous", "timestamp_utc")
     quantiles = F.percentile_approx(pause, [0.5, 0.99], accuracy)
     return (
-        paired.where(utc_date("previous") == utc_date("timestamp_utc"))
+        paired.where((F.col("previous") < time) & (utc_date("previous") == F.col("date")))
         .groupBy("symbol", utc_hour("timestamp_utc").alias("hour"))
         .agg(
             F.count("*").alias("gaps"),

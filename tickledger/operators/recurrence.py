@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tickledger.workspace import shuffle_partitions
+
 Block = dict[str, np.ndarray]
 
 
@@ -42,13 +44,15 @@ class Recurrence(Protocol):
 def run_recurrence(rows: DataFrame, block: Column, order: Sequence[str], rule: Recurrence) -> DataFrame:
     """Apply `rule` to each symbol's rows in `order`, giving `symbol` and the rule's output columns.
 
-    `block` is an integer that never falls along the order and bounds the rows that a task holds at once.
+    `block` never falls along the order and bounds the rows that a task holds at once.
     The rule sees, and returns, timestamps as microseconds since 1970.
     """
-    per_block = StructType.fromDDL(f"symbol string, _block bigint, values array<{rule.state_type}>")
+    names = [name for name in rows.columns if name != "symbol"]
+    rows = rows.withColumn("_block", block)
+    block_type = dict(rows.dtypes)["_block"]
+    per_block = StructType.fromDDL(f"symbol string, _block {block_type}, values array<{rule.state_type}>")
     result = StructType.fromDDL(f"symbol string, {rule.output}")
     per_block_arrow, result_arrow = to_arrow_schema(per_block), to_arrow_schema(result)
-    names = [name for name in rows.columns if name != "symbol"]
 
     def in_order(table: pa.Table) -> Block:
         table = table.select(names).sort_by([(name, "ascending") for name in order])
@@ -72,7 +76,8 @@ def run_recurrence(rows: DataFrame, block: Column, order: Sequence[str], rule: R
         symbols = pa.repeat(entry["symbol"][0], len(next(iter(columns.values()))))
         return pa.table({"symbol": symbols, **columns}, schema=result_arrow)
 
-    blocks = rows.withColumn("_block", block.cast("bigint")).groupBy("_block", "symbol")
+    # Both passes read this one shuffle, so whatever comes before it runs only once.
+    blocks = rows.repartition(shuffle_partitions(rows.sparkSession), "_block", "symbol").groupBy("_block", "symbol")
     entries = blocks.applyInArrow(summarize, per_block).groupBy("symbol").applyInArrow(chain, per_block)
     return blocks.cogroup(entries.groupBy("_block", "symbol")).applyInArrow(replay, result)
 

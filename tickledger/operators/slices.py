@@ -16,8 +16,7 @@ from pyspark.sql.types import ArrayType
 
 from tickledger.workspace import shuffle_partitions
 
-SLICE = "_slice"
-
+_SLICE = "_slice"
 _SLICES_PER_TASK = 8
 _SAMPLES_PER_SLICE = 8
 _MAX_SLICES = 1 << 16
@@ -48,37 +47,44 @@ class Running:
 
 @dataclass(frozen=True)
 class Sliced:
-    """Rows with a `SLICE` number that never falls as `keys` and then `order` rise."""
+    """Groups of rows in `order`, divided into slices by a `column` that never falls within a group."""
 
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    column: str = _SLICE
 
     @property
-    def window(self) -> WindowSpec:
-        """The rows of one group within one slice, in order."""
-        return Window.partitionBy(SLICE, *self.keys).orderBy(*self.order)
+    def _parts(self) -> list[str]:
+        return list(dict.fromkeys([*self.keys, self.column]))
 
     def with_running(self, **aggregates: Running) -> DataFrame:
         """Add each aggregate, taken over the rows before the current one in its whole group."""
-        summaries = self.rows.groupBy(SLICE, *self.keys).agg(
-            *(running.combine(running.value).alias(name) for name, running in aggregates.items())
-        )
-        earlier_slices = _earlier(Window.partitionBy(*self.keys).orderBy(SLICE))
-        carried = F.struct(
-            *(running.combine(name).over(earlier_slices).alias(name) for name, running in aggregates.items())
-        )
-        # Only one group can straddle each cut, so fewer than _MAX_SLICES rows are broadcast.
-        carries = summaries.select(
-            SLICE, *self.keys, F.when(F.count("*").over(earlier_slices) > 0, carried).alias("_carried")
-        ).where("_carried IS NOT NULL")
-        earlier_rows = _earlier(self.window)
+        if self.column in self.keys:
+            rows, carried = self.rows, dict.fromkeys(aggregates, F.lit(None))
+        else:
+            # The join would add this filter to one side only, and the two could then not share their shuffles.
+            keyed = self.rows.where(" AND ".join(f"{name} IS NOT NULL" for name in self._parts))
+            rows = keyed.join(self._carries(keyed, aggregates), self._parts, "left")
+            carried = {name: F.col(f"_carried.{name}") for name in aggregates}
+        earlier_rows = _earlier(Window.partitionBy(*self._parts).orderBy(*self.order))
         results = {
-            name: running.join(F.col(f"_carried.{name}"), running.combine(running.value).over(earlier_rows))
+            name: running.join(carried[name], running.combine(running.value).over(earlier_rows))
             for name, running in aggregates.items()
         }
-        joined = self.rows.join(F.broadcast(carries), [SLICE, *self.keys], "left")
-        return joined.withColumns(results).drop(SLICE, "_carried")
+        return rows.withColumns(results).drop(_SLICE, "_carried")
+
+    def _carries(self, rows: DataFrame, aggregates: dict[str, Running]) -> DataFrame:
+        """For each slice that does not begin its group: the aggregates over the earlier slices."""
+        summaries = rows.groupBy(*self._parts).agg(
+            *(running.combine(running.value).alias(name) for name, running in aggregates.items())
+        )
+        earlier_slices = _earlier(Window.partitionBy(*self.keys).orderBy(self.column))
+        totals = [running.combine(name).over(earlier_slices).alias(name) for name, running in aggregates.items()]
+        carried = F.when(F.count("*").over(earlier_slices) > 0, F.struct(*totals))
+        carries = summaries.select(*self._parts, carried.alias("_carried")).where("_carried IS NOT NULL")
+        # Only one group can straddle each sampled cut, so that is fewer than _MAX_SLICES rows.
+        return F.broadcast(carries) if self.column == _SLICE else carries
 
     def with_position(self, name: str = "position") -> DataFrame:
         """Number the rows of each group from 1, without gaps."""
@@ -103,12 +109,12 @@ def slice_rows(
     cut_list = ArrayType(rows.select(*keys, *order).schema)
 
     # A binary search, unrolled: each step finds one more bit of the slice number.
-    rows = rows.withColumn(SLICE, F.lit(0))
-    number = F.col(SLICE)
+    rows = rows.withColumn(_SLICE, F.lit(0))
+    number = F.col(_SLICE)
     stride = len(cuts)
     while stride > 1:
         candidates = F.from_json(F.lit(f"[{','.join(cuts[stride // 2 :: stride])}]"), cut_list, _EXACT_JSON)
-        rows = rows.withColumn(SLICE, number * 2 + F.when(sort_key >= candidates[number], 1).otherwise(0))
+        rows = rows.withColumn(_SLICE, number * 2 + F.when(sort_key >= candidates[number], 1).otherwise(0))
         stride //= 2
     return Sliced(rows, tuple(keys), tuple(order))
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickledger.functions.clock import DAY, MICROS_PER_SECOND, period_number
+from tickledger.workspace import shuffle_partitions
 
 
 def along_time(
@@ -33,7 +34,10 @@ def along_time(
 
     destinations = [home, *(F.when(lent[side], home - side) for side, reach in reaches.items() if reach)]
     nearby = rows.withColumn("_block", F.explode(F.array(*destinations))).where("_block IS NOT NULL")
-    padded = nearby.unionByName(_nearest_beyond_reach(rows.withColumn("_block", home), time, lent))
+    # The far rows are picked from this same shuffle, so whatever comes before it runs only once.
+    nearby = _by_block(nearby)
+    far = _nearest_beyond_reach(nearby, time, F.col("_block") == home, lent)
+    padded = nearby.union(_by_block(far.select(*nearby.columns)))
 
     window = Window.partitionBy("_block", "symbol").orderBy("_micros")
     computed = padded.withColumn("_micros", F.unix_micros(time)).withColumns(columns(window))
@@ -50,9 +54,14 @@ def value_at(value: Column | str, window: WindowSpec, seconds: int) -> Column:
     return F.last(value).over(window.rangeBetween(Window.unboundedPreceding, seconds * MICROS_PER_SECOND))
 
 
-def _nearest_beyond_reach(rows: DataFrame, time: str, lent: dict[int, Column]) -> DataFrame:
+def _by_block(rows: DataFrame) -> DataFrame:
+    return rows.repartition(shuffle_partitions(rows.sparkSession), "_block", "symbol")
+
+
+def _nearest_beyond_reach(rows: DataFrame, time: str, is_own: Column, lent: dict[int, Column]) -> DataFrame:
     """For each block and side, the nearest row of the symbol that the block is not lent anyway."""
-    row = F.struct(time, *(name for name in rows.columns if name not in (time, "symbol", "_block")))
+    others = [name for name in rows.columns if name not in (time, "symbol", "_block")]
+    row = F.when(is_own, F.struct(time, *others))
     blocks = Window.partitionBy("symbol").orderBy("_block")
     edges, picks = [], []
     for side, is_lent in lent.items():
@@ -63,7 +72,8 @@ def _nearest_beyond_reach(rows: DataFrame, time: str, lent: dict[int, Column]) -
         picks.append(F.when(is_adjacent, past_lent).otherwise(F.lead(name, side).over(blocks)))
     return (
         rows.groupBy("_block", "symbol")
-        .agg(*edges)
+        .agg(*edges, F.bool_or(is_own).alias("_has_rows"))
+        .where("_has_rows")
         .withColumn("_picks", F.array(*picks))
         .select("_block", "symbol", F.inline("_picks"))
         .where(F.isnotnull(time))

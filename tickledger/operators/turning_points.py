@@ -16,13 +16,11 @@ from tickledger.functions.clock import DAY, period_number, second_start
 from tickledger.functions.quotes import level
 from tickledger.operators.bars import at_last_tick
 from tickledger.operators.recurrence import Block, run_recurrence
-from tickledger.operators.slices import SLICE, Sliced, slice_rows
+from tickledger.operators.slices import Sliced, slice_rows
 from tickledger.schemas import TICK_ORDER
 from tickledger.workspace import materialize
 
 _FIRST_LOOK = 256
-# Fewer days than this lie between the years 1 and 9999.
-_DAYS_PER_SLICE = 1 << 22
 
 
 def _first_reaching(levels: np.ndarray, measure: Callable[[np.ndarray], np.ndarray], threshold: int) -> int | None:
@@ -172,10 +170,8 @@ def drift_events(ticks: DataFrame, threshold: int = 200) -> DataFrame:
 def reversals(sequence: Sliced, threshold: int = 400) -> DataFrame:
     """An event, alternately up and down, each time the level turns `threshold` away from its last extreme."""
     _require_positive(threshold)
-    # A block ends at every cut and at every midnight, so it is never larger than a slice or a day.
-    block = F.col(SLICE).cast("bigint") * _DAYS_PER_SLICE + period_number("timestamp_utc", DAY)
-    ticks = sequence.rows.select("symbol", SLICE, *TICK_ORDER, level().alias("level"))
-    events = materialize(run_recurrence(ticks, block, TICK_ORDER, _Reversal(threshold)))
+    ticks = sequence.rows.select("symbol", sequence.column, *TICK_ORDER, level().alias("level"))
+    events = materialize(run_recurrence(ticks, F.col(sequence.column), TICK_ORDER, _Reversal(threshold)))
     return (
         slice_rows(events, ["symbol"], TICK_ORDER)
         .with_position("event_no")

@@ -16,8 +16,10 @@ from tickledger.functions.quotes import tick_faults
 from tickledger.functions.text import code_list_text, fill_template, flag_text, number_list_text, timestamp_text
 from tickledger.limits import DEFAULT_LIMITS, PIPS_PER_UNIT, QuoteLimits
 from tickledger.operators.calendar import fill_absent_days, with_calendar
+from tickledger.operators.cleaning import aggregate_copies, copies_together, equals_next, without_nan
 from tickledger.operators.coverage import unexcused_hours
-from tickledger.schemas import DAY_KEY, MANIFEST_CELLS
+from tickledger.operators.day_layout import DayLayout
+from tickledger.schemas import DAY_KEY, MANIFEST_CELLS, QUOTE
 
 CALENDAR_FLAGS = ("is_weekend", "is_us_holiday", "is_expected_data")
 
@@ -87,18 +89,38 @@ QUOTE_RULES = (
 ALL_RULES = (*COMPLETENESS_RULES, *TIMESTAMP_RULES, *QUOTE_RULES)
 
 
-def day_counters(distinct: DataFrame, limits: QuoteLimits = DEFAULT_LIMITS) -> DataFrame:
-    """Reduce deduplicated ticks, which carry `copies`, to one row per day with all that the rules look at."""
-    counters = distinct.groupBy(*DAY_KEY).agg(
-        *tick_span(),
-        F.expr("sum(copies) - count(*) AS dropped_dupes"),
+def day_counters(
+    ticks: DataFrame, limits: QuoteLimits = DEFAULT_LIMITS, layout: DayLayout | None = None
+) -> DataFrame:
+    """Reduce ticks to one row per day with all that the rules look at. Repeats count only as `dropped_dupes`.
+
+    Ticks whose repeats are already merged bring the number of their `copies`.
+    """
+    copies = F.col("copies") if "copies" in ticks.columns else F.lit(1)
+    is_kept = F.col("is_kept")
+    _, *extremes = tick_span()
+    counters = [
+        F.count_if(is_kept).alias("rows"),
+        *extremes,
+        F.expr("sum(copies) - count_if(is_kept) AS dropped_dupes"),
         tickless_hours().alias("missing_mask"),
-        *(F.count_if(fault).alias(name) for name, fault in tick_faults(limits).items()),
-    )
-    # Counted apart, or every counter would be shuffled once per timestamp.
-    instants = distinct.select(*DAY_KEY, "timestamp_utc").distinct().groupBy(*DAY_KEY).count()
-    joined = counters.join(instants, list(DAY_KEY), "left")
-    return joined.withColumn("dup_ts_count", F.expr("rows - count")).drop("count")
+        *(F.count_if(is_kept & fault).alias(name) for name, fault in tick_faults(limits).items()),
+    ]
+
+    def by_sorting(days: DataFrame) -> DataFrame:
+        window = copies_together()
+        marks = {"is_kept": ~equals_next(QUOTE, window), "ends_instant": ~equals_next(["timestamp_utc"], window)}
+        return days.withColumns(marks).groupBy(*DAY_KEY).agg(*counters, F.count_if("ends_instant").alias("instants"))
+
+    def by_aggregating(days: DataFrame) -> DataFrame:
+        counted = aggregate_copies(days).withColumn("is_kept", F.lit(True)).groupBy(*DAY_KEY).agg(*counters)
+        # Counted apart, or every counter would be shuffled once per timestamp.
+        instants = days.select(*DAY_KEY, "timestamp_utc").distinct().groupBy(*DAY_KEY)
+        return counted.join(instants.agg(F.count("*").alias("instants")), list(DAY_KEY), "left")
+
+    weighted = without_nan(ticks).withColumn("copies", copies)
+    days = (layout or DayLayout.of(ticks)).apply(weighted, by_sorting, by_aggregating)
+    return days.withColumn("dup_ts_count", F.expr("rows - instants")).drop("instants")
 
 
 def tick_span() -> list[Column]:
@@ -138,10 +160,15 @@ def judge_days(
 
 
 def judge_ticks(
-    distinct: DataFrame, calendar: DataFrame, limits: QuoteLimits = DEFAULT_LIMITS, *, fill_gaps: bool = True
+    ticks: DataFrame,
+    calendar: DataFrame,
+    limits: QuoteLimits = DEFAULT_LIMITS,
+    layout: DayLayout | None = None,
+    *,
+    fill_gaps: bool = True,
 ) -> DataFrame:
-    """Judge the days of deduplicated ticks and, with `fill_gaps`, the absent days between them."""
-    counters = day_counters(distinct, limits)
+    """Judge the days of `ticks` and, with `fill_gaps`, the absent days between them."""
+    counters = day_counters(ticks, limits, layout)
     return judge_days(fill_absent_days(counters) if fill_gaps else counters, calendar, limits)
 
 

@@ -5,9 +5,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tickledger.operators.archives import Splice
-from tickledger.operators.bars import second_bars, tick_sequence
+from tickledger.operators.bars import second_bars
 from tickledger.operators.calendar import day_calendar, requested_days
-from tickledger.operators.cleaning import valid_ticks
+from tickledger.operators.cleaning import valid_sequence, valid_ticks
 from tickledger.operators.slices import Sliced
 from tickledger.sources.folders import Folder
 from tickledger.sources.releases import Releases
@@ -40,9 +40,8 @@ def valid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence(spark: SparkSession, data_dir: str) -> Sliced:
-    """The valid daily ticks in time order, cut at points sampled from the raw table."""
-    raw = read_table(spark, data_dir, "daily_ticks")
-    return tick_sequence(valid_ticks(raw), like=raw)
+    """The valid daily ticks in time order."""
+    return valid_sequence(read_table(spark, data_dir, "daily_ticks"))
 
 
 def seconds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,12 +18,12 @@ def _ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _judged(spark: SparkSession, data_dir: str, *, fill_gaps: bool = True) -> DataFrame:
-    distinct = cleaning.distinct_ticks(_ticks(spark, data_dir))
-    return validation.judge_ticks(distinct, inputs.calendar(spark, data_dir), fill_gaps=fill_gaps)
+    calendar = inputs.calendar(spark, data_dir)
+    return validation.judge_ticks(_ticks(spark, data_dir), calendar, fill_gaps=fill_gaps)
 
 
 def _tick_issues(spark: SparkSession, data_dir: str, rules: Sequence[validation.Rule]) -> DataFrame:
-    counters = validation.day_counters(cleaning.distinct_ticks(_ticks(spark, data_dir)))
+    counters = validation.day_counters(_ticks(spark, data_dir))
     return validation.issue_rows(validation.with_issues(counters, rules), rules).drop("n")
 
 
@@ -51,7 +51,7 @@ def tick_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per daily file: whether its ticks arrived in time order, and how late the stragglers were."""
-    return cleaning.arrival_order(_ticks(spark, data_dir), DAY_KEY, "tick_id")
+    return cleaning.daily_arrival_order(_ticks(spark, data_dir))
 
 
 def day_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickledger.operators.day_layout import DayLayout
 from tickledger.schemas import DAILY_TICKS, DAY_KEY, column_names
 from tickledger.sources.folders import Folder
 from tickledger.sources.tables import no_rows, read_parquet, write_parquet
-from tickledger.workspace import cached, shuffle_partitions
+from tickledger.workspace import cached
 
 
 def time_order() -> list[Column]:
@@ -33,16 +34,17 @@ class DayStore:
         """All stored ticks. Filters on symbol and date skip whole folders."""
         return read_parquet(self.root, DAILY_TICKS) if self.root.exists() else no_rows(self.root.spark, DAILY_TICKS)
 
-    def replace_days(self, ticks: DataFrame, order: Sequence[Column | str] | None = None) -> None:
+    def replace_days(
+        self, ticks: DataFrame, order: Sequence[Column | str] | None = None, layout: DayLayout | None = None
+    ) -> None:
         """Write every day that has ticks, replacing it, and leave all other days alone.
 
-        Tasks get equal ranges of rows, so an ordinary day is one file, and a huge day is several files whose
-        names continue the `order`, which is time order by default.
+        Ticks are stored in `order`, which is time order by default. An ordinary day is one file, and a hot day
+        is several whose names continue that order.
         """
-        layout = [*DAY_KEY, *(order or time_order())]
-        tasks = shuffle_partitions(ticks.sparkSession)
-        arranged = ticks.select(*column_names(DAILY_TICKS)).repartitionByRange(tasks, *layout)
-        write_parquet(arranged.sortWithinPartitions(*layout), self.root, *DAY_KEY, mode="overwrite")
+        stored = ticks.select(*column_names(DAILY_TICKS))
+        arranged = (layout or DayLayout.of(ticks)).arrange(stored, order or time_order())
+        write_parquet(arranged, self.root, *DAY_KEY, mode="overwrite")
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,7 @@
 
 import itertools
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -48,7 +48,7 @@ def read_archive_files(folder: Folder) -> DataFrame:
     return require_rows(ticks, f"archives with ticks in {folder.path}")
 
 
-def export_daily_files(ticks: DataFrame, folder: Folder, order: Column | str = "tick_id") -> int:
+def export_daily_files(ticks: DataFrame, folder: Folder, order: Sequence[Column | str] = ("tick_id",)) -> int:
     """Write one named file per symbol and day, for tools that cannot read a partitioned store; count them.
 
     Spark cannot choose file names, so tasks stream their days out through Arrow. A file appears under its name
@@ -68,7 +68,7 @@ def export_daily_files(ticks: DataFrame, folder: Folder, order: Column | str = "
             file_system.move(unfinished, f"{root}/{name}")
             yield pa.record_batch({"file_name": [name]})
 
-    days = ticks.repartition(shuffle_partitions(ticks.sparkSession), *DAY_KEY).sortWithinPartitions(*DAY_KEY, order)
+    days = ticks.repartition(shuffle_partitions(ticks.sparkSession), *DAY_KEY).sortWithinPartitions(*DAY_KEY, *order)
     return days.select(daily_file_name().alias("file_name"), *QUOTE).mapInArrow(write, "file_name string").count()
 
 

@@ -15,8 +15,8 @@ _CSV = {
     "ignoreTrailingWhiteSpace": False,
     "lineSep": "\n",
 }
-# By default Spark reads a quoted empty cell as null too. A marker that no text holds keeps the two apart.
-_NULL_MARKER = "﷐"
+# By default Spark reads a quoted empty cell as null too. A Unicode noncharacter keeps the two apart.
+_NULL_MARKER = chr(0xFDD0)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -64,6 +64,12 @@ def read_csv(folder: Folder, schema: str) -> DataFrame:
     return reader.csv(folder.path)
 
 
+def read_foreign_csv(folder: Folder, schema: str) -> DataFrame:
+    """CSV that another tool wrote, with any kind of line end. Its header must name the declared columns."""
+    options = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
+    return folder.spark.read.schema(schema).options(**options).csv(folder.path)
+
+
 def write_csv(rows: DataFrame, folder: Folder, *order: str) -> None:
     """Write CSV files that, taken by name, are sorted by `order`. An empty table keeps its header."""
     rows.orderBy(*order).write.options(**_CSV).csv(folder.path)

@@ -15,7 +15,7 @@ from tickledger.functions.quotes import is_finite, is_usable, spread
 from tickledger.jobs.stages import events_table, seconds_table
 from tickledger.limits import DEFAULT_LIMITS, DEFAULT_THRESHOLDS, EventThresholds, QuoteLimits
 from tickledger.operators.bars import second_bars
-from tickledger.operators.cleaning import merge_copies, without_nan
+from tickledger.operators.cleaning import aggregate_copies, valid_ticks, without_nan
 from tickledger.operators.events import market_events
 from tickledger.operators.keyed import latest, lookup
 from tickledger.schemas import DAILY_TICKS, DAY_KEY, QUOTE, QUOTE_FIELDS
@@ -66,7 +66,7 @@ class SecondBars(StreamJob):
         touched = distinct_dates(usable)
         ticks = BatchLog(self.root / "ticks", DAILY_TICKS)
         ticks.add(usable, batch_id)
-        self.table.replace_dates(second_bars(merge_copies(ticks.read(touched))))
+        self.table.replace_dates(second_bars(valid_ticks(ticks.read(touched), self.limits)))
         return touched
 
     def read(self) -> DataFrame:
@@ -118,7 +118,7 @@ class LatestQuotes(StreamJob):
         newest = ticks.groupBy("symbol").agg(F.max("timestamp_utc").alias("timestamp_utc"))
         at_newest = lookup(ticks, newest, newest.columns, spread_by="tick_id", how="left_semi")
         with Releases(self.root / "quotes").publish() as folder:
-            write_parquet(merge_copies(at_newest).drop("copies"), folder / "contenders")
+            write_parquet(aggregate_copies(at_newest).drop("copies"), folder / "contenders")
             contenders = read_parquet(folder / "contenders", DAILY_TICKS)
             write_parquet(latest(contenders, ["symbol"], ["tick_id"]), folder / "current")
 
