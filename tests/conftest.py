@@ -18,6 +18,8 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # Hundreds of tiny queries end before the optimising compiler could pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         # Far from UTC and with daylight saving, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "Australia/Adelaide",
         # So that tables of a few thousand rows can have a hot day.

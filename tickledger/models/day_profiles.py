@@ -35,7 +35,10 @@ def cluster_days(profiles: DataFrame, releases: Releases, clusters: int = 4, see
     No cluster is empty. There are fewer than `clusters` only if there are fewer distinct profiles.
     """
     profiles = materialize(profiles)
-    centres = [] if profiles.isEmpty() else _settle(profiles, _rough_centres(profiles, clusters, seed), clusters)
+    # With no more distinct profiles than clusters, each is its own centre; MLlib fails on such input.
+    centres = sorted(row.profile for row in profiles.select("profile").distinct().take(clusters + 1))
+    if len(centres) > clusters:
+        centres = _settle(profiles, _rough_centres(profiles, clusters, seed), clusters)
     assigned = _assign(profiles, centres)
     with releases.publish() as folder:
         sizes = assigned.groupBy("cluster").agg(F.count("*").alias("days"))

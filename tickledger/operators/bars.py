@@ -62,14 +62,14 @@ def second_bars(ticks: DataFrame) -> DataFrame:
 def minute_closes(ticks: DataFrame) -> DataFrame:
     """The last mid price of each symbol and minute with ticks."""
     minute = period_start("timestamp_utc", MINUTE).alias("minute_start")
-    return ticks.groupBy("symbol", minute).agg(at_last_tick(mid()).alias("close"))
+    return ticks.groupBy(*DAY_KEY, minute).agg(at_last_tick(mid()).alias("close")).drop("date")
 
 
 def nested_bars(ticks: DataFrame, widths: Sequence[int] = BAR_WIDTHS) -> DataFrame:
     """Bars of several widths. Ticks are aggregated once, and all widths are merged from those narrow bars."""
     if any(width <= 0 or DAY % width for width in widths):
         raise ValueError(f"Every width must divide a day: {widths}")
-    narrow = ticks.groupBy("symbol", period_start("timestamp_utc", math.gcd(*widths)).alias("start")).agg(
+    narrow = ticks.groupBy(*DAY_KEY, period_start("timestamp_utc", math.gcd(*widths)).alias("start")).agg(
         *candle(), F.sum(spread()).alias("spreads"), F.sum(total_volume()).alias("volume")
     )
     return (

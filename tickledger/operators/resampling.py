@@ -19,6 +19,7 @@ from tickledger.functions.clock import (
 from tickledger.functions.quotes import mid, spread
 from tickledger.operators.bars import at_last_tick
 from tickledger.operators.timeline import along_time
+from tickledger.schemas import DAY_KEY
 
 
 def _with_next(rows: DataFrame, time: str, block: int = DAY) -> DataFrame:
@@ -70,7 +71,7 @@ def snapshots(ticks: DataFrame, every: int = 15 * MINUTE) -> DataFrame:
 
 def hourly_standing_averages(ticks: DataFrame, max_standing: int = MINUTE) -> DataFrame:
     """Mid and spread per hour, weighted by how long each quote stood: until the next, or `max_standing` seconds."""
-    standing = ticks.groupBy("symbol", "timestamp_utc").agg(
+    standing = ticks.groupBy(*DAY_KEY, "timestamp_utc").agg(
         F.max_by(mid(), "tick_id").alias("mid"), F.max_by(spread(), "tick_id").alias("spread")
     )
     since = F.unix_micros("timestamp_utc")
@@ -78,7 +79,7 @@ def hourly_standing_averages(ticks: DataFrame, max_standing: int = MINUTE) -> Da
     hours = F.sequence(period_number("timestamp_utc", HOUR), period_number(F.timestamp_micros(until - 1), HOUR))
     hour, hour_micros = F.col("hour"), HOUR * MICROS_PER_SECOND
     return (
-        _with_next(standing, "timestamp_utc", block=HOUR)
+        _with_next(standing.drop("date"), "timestamp_utc", block=HOUR)
         .withColumn("hour", F.explode(hours))
         .withColumn("weight", F.least(until, (hour + 1) * hour_micros) - F.greatest(since, hour * hour_micros))
         .groupBy("symbol", F.timestamp_seconds(hour * HOUR).alias("hour_start"))

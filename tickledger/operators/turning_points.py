@@ -17,7 +17,7 @@ from tickledger.functions.quotes import level
 from tickledger.operators.bars import at_last_tick
 from tickledger.operators.recurrence import Block, run_recurrence
 from tickledger.operators.slices import Sliced, slice_rows
-from tickledger.schemas import TICK_ORDER
+from tickledger.schemas import DAY_KEY, TICK_ORDER
 from tickledger.workspace import materialize
 
 _FIRST_LOOK = 256
@@ -48,7 +48,7 @@ def _running_range(levels: np.ndarray) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class _Drift:
+class Drift:
     """The symmetric CUSUM filter.
 
     Its two sums are the distances from the lowest and from the highest level since the last event, so the state
@@ -108,7 +108,7 @@ class _Drift:
 
 
 @dataclass(frozen=True)
-class _Reversal:
+class Reversal:
     """Directional changes.
 
     At any point, two ticks decide the future: the extreme that the last event left, and the opposite extreme
@@ -162,8 +162,8 @@ def drift_events(ticks: DataFrame, threshold: int = 200) -> DataFrame:
     """An event each time the per-second level has drifted `threshold` one way since the last event."""
     _require_positive(threshold)
     second = second_start("timestamp_utc").alias("ts_second")
-    seconds = ticks.groupBy("symbol", second).agg(at_last_tick(level()).alias("level"))
-    events = run_recurrence(seconds, period_number("ts_second", DAY), ["ts_second"], _Drift(threshold))
+    seconds = ticks.groupBy(*DAY_KEY, second).agg(at_last_tick(level()).alias("level")).drop("date")
+    events = run_recurrence(seconds, period_number("ts_second", DAY), ["ts_second"], Drift(threshold))
     return events.selectExpr("symbol", "ts_second", "if(drift > 0, 'up', 'down') AS direction", "drift", "level")
 
 
@@ -171,7 +171,7 @@ def reversals(sequence: Sliced, threshold: int = 400) -> DataFrame:
     """An event, alternately up and down, each time the level turns `threshold` away from its last extreme."""
     _require_positive(threshold)
     ticks = sequence.rows.select("symbol", sequence.column, *TICK_ORDER, level().alias("level"))
-    events = materialize(run_recurrence(ticks, F.col(sequence.column), TICK_ORDER, _Reversal(threshold)))
+    events = materialize(run_recurrence(ticks, F.col(sequence.column), TICK_ORDER, Reversal(threshold)))
     return (
         slice_rows(events, ["symbol"], TICK_ORDER)
         .with_position("event_no")

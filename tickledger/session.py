@@ -18,5 +18,7 @@ SETTINGS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The active session, or a new one. Without `master`, the one that `spark-submit` names is used."""
+    if session := SparkSession.getActiveSession():
+        return session
     builder = SparkSession.builder.appName("tickledger").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
