@@ -28,7 +28,8 @@ def valid_ticks(data_dir: str) -> dict[str, list[SimpleNamespace]]:
 def minute_returns(ticks: list[SimpleNamespace]) -> list[tuple[dt.datetime, float, float]]:
     """Minute, close and log return."""
     closes = {tick.timestamp_utc.replace(second=0, microsecond=0): tick.mid for tick in ticks}
-    return [(minute, close, math.log(close / last)) for (_, last), (minute, close) in itertools.pairwise(closes.items())]
+    pairs = itertools.pairwise(closes.items())
+    return [(minute, close, math.log(close / last)) for (_, last), (minute, close) in pairs]
 
 
 def drift_events(levels: list[int], threshold: int) -> list[tuple[int, int]]:

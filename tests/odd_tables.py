@@ -109,7 +109,7 @@ def _hour_blobs(chance: random.Random) -> list[tuple]:
     repeated = records(3)
     kinds = [None, b"", b"<html>Not found</html>", body(*records(9))[:-7], body(), body(stray=b"abc")]
     kinds += [body(*repeated), body(*repeated, stray=b"\0"), body(*records(4)), body(*odd_records)]
-    rows += [blob("2025-11-06", chance.randrange(8), chance.choice(kinds), chance.choice((HOT, OTHER))) for _ in range(40)]
+    rows += [blob("2025-11-06", chance.randrange(8), chance.choice(kinds), symbol) for symbol in (HOT, OTHER) * 20]
     return rows + [blob("2025-11-06", 23, chance.choice(kinds), HOT) for _ in range(80)]
 
 
@@ -129,7 +129,8 @@ def _legacy_ticks(chance: random.Random) -> list[tuple]:
         *("2025-10-12T21:09:40.628Z", " 2025-10-12 23:59:59.999999999 ", "2025-10-12T23:30:00-05:30"),
         *("2025-10-05 02:30:00", "2024-02-29 00:00:00+14:00", "1760303871692001999", "999999999999999999"),
         *("9223372036854775808", "17603038716", "2025-02-29 00:00:00", "2025-10-20 24:00:00", "2025-10-20"),
-        *("2025-10-20 10:00:00.", "2025-10-20 10:00:00\n", "2025-10-20t10:00:00", "２０２５-10-20 08:00:00", "NaT", "", None),
+        *("2025-10-20 10:00:00.", "2025-10-20 10:00:00\n", "2025-10-20t10:00:00", "２０２５-10-20 08:00:00"),
+        *("NaT", "", None),
     )
     prices = (
         *("1.10001", " 1.1 ", "+.5", "5.", "-1.5E+2", "1e999", "INF", "-inf", "NaN", "", "  ", None),
@@ -152,7 +153,8 @@ def _run_days(chance: random.Random, count: int) -> list[tuple]:
 
 def _manifest_history(chance: random.Random) -> list[tuple]:
     counts = ("0", "8", "812", "812.0", " 12.9 ", "-3", "1,812", "1e3", "n/a", "", None)
-    times = ("2025-11-03 00:00:07.120000+00:00", " 2025-11-03 00:00:07+00:00", "2025-11-31 00:00:07+00:00", "NaT", "", None)
+    times = ("2025-11-03 00:00:07.120000+00:00", " 2025-11-03 00:00:07+00:00", "2025-11-31 00:00:07+00:00")
+    times += ("NaT", "", None)
     flags = ("True", "False", " TRUE", "yes", "1", "", None)
     cells = {
         **dict.fromkeys(("rows", "dup_ts_count", "dropped_dupes"), counts),
@@ -167,10 +169,10 @@ def _manifest_history(chance: random.Random) -> list[tuple]:
 
 def _report_history(chance: random.Random) -> list[tuple]:
     issues = ("bad_values", "bad_values ", "Bad_values", "missing_hours", "écart", "#note", "")
-    details = ('desk says "gap"', "two\nlines", "dos\r\nend", "cr\r", " padded ", "back\\slash\\", '\\"', "naïve, 日本", '""')
-    details += ("x" * 6000, "", None)
+    details = ('desk says "gap"', "two\nlines", "dos\r\nend", "cr\r", " padded ", "back\\slash\\", '\\"')
+    details += ("naïve, 日本", '""', "x" * 6000, "", None)
     runs = [*_run_days(chance, 160), (1, "REPREP", day("2025-11-03"))]
-    return [(*run, chance.choice(issues), chance.choice(details), chance.choice(("warn", "error", None))) for run in runs]
+    return [(*run, *map(chance.choice, (issues, details, ("warn", "error", None)))) for run in runs]
 
 
 def _stored_files(chance: random.Random) -> list[tuple]:

@@ -94,8 +94,8 @@ def test_windows_along_time_see_past_empty_and_nearly_empty_blocks(spark):
 
 
 def test_runs_are_joined_over_any_number_of_blocks(spark):
-    letters = "aaaaaaaaaaabcbbbbbaccdccca"
-    pieces = frame(spark, [("s", n, letter, 1) for n, letter in enumerate(letters)], "symbol string, n int, letter string, size bigint")
+    letters = [("s", n, letter, 1) for n, letter in enumerate("aaaaaaaaaaabcbbbbbaccdccca")]
+    pieces = frame(spark, letters, "symbol string, n int, letter string, size bigint")
     runs = merge_runs(
         pieces,
         block=F.expr("n div 4"),
@@ -114,8 +114,8 @@ def test_only_the_hot_day_is_split_off(spark, odd_dir, sample_dir):
 
 def test_both_routes_remove_the_same_repeats(spark, odd_dir):
     ticks = read_table(spark, odd_dir, "daily_ticks")
-    all_hot = DayLayout(ticks.select("symbol", "date").distinct())
-    assert_same(distinct_ticks(ticks, all_hot), distinct_ticks(ticks, DayLayout(None)))
+    all_hot = DayLayout(8, ticks.select("symbol", "date").distinct())
+    assert_same(distinct_ticks(ticks, all_hot), distinct_ticks(ticks, DayLayout(8)))
 
 
 def test_a_hot_instant_is_cut_like_any_other_stretch(spark, odd_dir):

@@ -64,7 +64,7 @@ def test_hourly_range_forecast(spark, sample_dir, folder):
     assert all(0 <= forecast < math.inf for (forecast,) in rows_of(result.scored, "forecast_pips"))
     assert result.model_error < 0.85 * result.baseline_error
 
-    other_future = valid.withColumn("bid", F.when(F.col("timestamp_utc") < CUT, F.col("bid")).otherwise(F.col("ask_volume")))
+    other_future = valid.withColumn("bid", F.when(valid.timestamp_utc < CUT, valid.bid).otherwise(valid.ask_volume))
     rescored = hourly_range.score_range(load_model(Releases(folder)), hourly_range.range_inputs(other_future))
     assert_same(*(scored.where(F.col("hour_start") == CUT).drop("range_pips") for scored in (rescored, result.scored)))
 
@@ -79,7 +79,7 @@ def test_event_outcome_model(spark, sample_dir, folder):
 def test_a_move_lasts_only_if_it_holds_on_one_side(spark):
     paths = {"HOLDSS": (1.1002, 1.1001), "RETURN": (1.1002, 1.1), "CROSSS": (1.1002, 1.0998), "ENDSSS": (1.1002,)}
     times = ("2024-01-02 09:00:00", "2024-01-02 10:00:00", "2024-01-02 10:01:00", "2024-01-02 10:05:00")
-    rows = [tick(time, bid, bid, symbol=name) for name, path in paths.items() for time, bid in zip(times, (1.1, 1.1, *path))]
+    rows = [tick(time, bid, bid, symbol=name) for name in paths for time, bid in zip(times, (1.1, 1.1, *paths[name]))]
     outcomes = rows_of(event_outcomes.event_inputs(second_bars(ticks(spark, rows))), "symbol", "lasted")
     assert dict(outcomes) == {"HOLDSS": True, "RETURN": False, "CROSSS": False, "ENDSSS": None}
 
@@ -119,7 +119,8 @@ def test_forward_backward_agrees_with_listing_every_path():
 
     expected_states, expected_moves, expected_likelihood = [], np.zeros((3, 3)), 0
     for observed in days:
-        normal = np.exp(-((observed[:, None] - model.mean) ** 2) / (2 * model.variance)) / np.sqrt(math.tau * model.variance)
+        squares = (observed[:, None] - model.mean) ** 2
+        normal = np.exp(-squares / (2 * model.variance)) / np.sqrt(math.tau * model.variance)
         minutes, visits, moves = np.arange(len(observed)), np.zeros((len(observed), 3)), np.zeros((3, 3))
         for path in map(np.array, itertools.product(range(3), repeat=len(observed))):
             weight = model.start[path[0]] * model.transition[path[:-1], path[1:]].prod() * normal[minutes, path].prod()
@@ -144,16 +145,20 @@ def test_planted_regimes_are_recovered(spark, folder):
         for second in range(1 + chance.poisson(rate)):
             price += chance.normal() * step_pips / 1e4
             time = start + dt.timedelta(seconds=second)
-            rows.append((SYMBOL, time.date(), time, price, price + spread_pips * chance.uniform(0.8, 1.2) / 1e4, 1.0, 1.0))
+            ask = price + spread_pips * chance.uniform(0.8, 1.2) / 1e4
+            rows.append((SYMBOL, time.date(), time, price, ask, 1.0, 1.0))
     found = dict(rows_of(regimes.learn_regimes(ticks(spark, rows), Releases(folder)), "minute_start", "regime"))
     assert found.keys() == planted.keys()
     assert np.mean([found[minute] == regime for minute, regime in planted.items()]) > 0.95
 
 
 def test_every_minute_gets_a_regime(spark, odd_dir):
-    labelled = models.market_regimes(spark, odd_dir).where("probability BETWEEN 0.33 AND 1.000001 AND regime IS NOT NULL")
-    minutes = "SELECT symbol, date_trunc('minute', timestamp_utc) AS minute_start, count(*) AS ticks FROM valid GROUP BY ALL"
-    assert_same(labelled.select("symbol", "minute_start", "ticks"), run_sql(odd_dir, f"WITH {VALID} {minutes}"))
+    labelled = models.market_regimes(spark, odd_dir).where("probability BETWEEN 0.33 AND 1.000001")
+    minutes = f"""
+    WITH {VALID}
+    SELECT symbol, date_trunc('minute', timestamp_utc) AS minute_start, count(*) AS ticks FROM valid GROUP BY ALL
+    """
+    assert_same(labelled.dropna().select("symbol", "minute_start", "ticks"), run_sql(odd_dir, minutes))
 
 
 def test_planted_anomalies_outrank_the_daily_rhythm(spark):
@@ -165,7 +170,8 @@ def test_planted_anomalies_outrank_the_daily_rhythm(spark):
         traits = usual | (planted | flagged_elsewhere).get((date, hour), {})
         for minute in range(traits["count"]):
             bid, size = 1.1 + chance.uniform() / 1e4, traits["size"] * chance.uniform(0.9, 1.1)
-            rows.append(tick(f"2024-01-{date:02d} {hour:02d}:{minute:02d}:00", bid, bid + traits["spread"], (size, size)))
+            time = f"2024-01-{date:02d} {hour:02d}:{minute:02d}:00"
+            rows.append(tick(time, bid, bid + traits["spread"], (size, size)))
     holidays = frame(spark, [(day("2024-01-15"), "Closed")], "holiday_dates")
     scored = unusual_hours.score_hours(unusual_hours.clean_trading_hours(ticks(spark, rows), holidays))
     ranked = sorted(rows_of(scored, "rank", "hour_start", "reason", "score"))

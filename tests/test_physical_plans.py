@@ -40,7 +40,8 @@ def test_completeness_reads_no_prices(spark, sample_dir):
 
 def test_validity_is_pushed_to_the_scan(spark, sample_dir, capsys):
     liquidity.intraday_profile(spark, sample_dir).explain("formatted")
-    assert re.search(r"PushedFilters:.*GreaterThanOrEqual\(bid,0.5\).*LessThanOrEqual\(ask,2.5\)", capsys.readouterr().out)
+    plan = capsys.readouterr().out
+    assert re.search(r"PushedFilters:.*GreaterThanOrEqual\(bid,0.5\).*LessThanOrEqual\(ask,2.5\)", plan)
 
 
 def test_samples_are_trimmed_before_the_shuffle(spark, sample_dir):

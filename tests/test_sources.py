@@ -65,7 +65,8 @@ def test_named_files_keep_every_value_and_its_place(spark, folder, tmp_path):
 
 def test_only_exact_names_are_read_whatever_their_time_unit(folder, tmp_path):
     def write(name, unit="us", zone="UTC"):
-        times = pa.array([1_704_189_600_123_456_789], pa.timestamp("ns", zone)).cast(pa.timestamp(unit, zone), safe=False)
+        nanos = pa.array([1_704_189_600_123_456_789], pa.timestamp("ns", zone))
+        times = nanos.cast(pa.timestamp(unit, zone), safe=False)
         pq.write_table(pa.table({"timestamp_utc": times, **dict.fromkeys(NUMBERS, [1.0])}), tmp_path / name)
 
     daily = f"{SYMBOL}_2024-01-02_ticks_utc.parquet"
@@ -79,7 +80,8 @@ def test_only_exact_names_are_read_whatever_their_time_unit(folder, tmp_path):
     write(daily)
     write(daily.replace("01-02", "01-03"), "ns", zone=None)
     time = at("2024-01-02 10:00:00.123456")
-    assert_same(read_daily_files(folder).select("date", "timestamp_utc"), [(day(f"2024-01-0{n}"), time) for n in (2, 3)])
+    expected = [(day("2024-01-02"), time), (day("2024-01-03"), time)]
+    assert_same(read_daily_files(folder).select("date", "timestamp_utc"), expected)
     assert rows_of(read_archive_files(folder), "symbol", "timestamp_utc") == [(SYMBOL, time)]
 
 

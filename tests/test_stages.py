@@ -1,7 +1,5 @@
 """The stages from ticks to events, and the quarantine."""
 
-import pytest
-
 from tests.building import rows_of, stored_rows, tick, ticks
 from tickledger.jobs import stages
 from tickledger.limits import EventThresholds

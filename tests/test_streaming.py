@@ -64,7 +64,8 @@ def test_shuffled_rows_and_a_batch_that_runs_twice(spark, odd_dir, folder, deliv
 def test_a_late_tick_withdraws_the_only_events_of_the_next_day(folder, deliver):
     job = ticks.MarketEvents(folder)
     assert deliver(job, numbered([tick("2024-01-02 23:00:00", 1.2, 1.1)], 9)).isEmpty()
-    before = deliver(job, numbered([tick("2024-01-02 23:55:00", 1.1, 1.1), tick("2024-01-03 00:02:00", 1.1008, 1.1008)]))
+    far_apart = [tick("2024-01-02 23:55:00", 1.1, 1.1), tick("2024-01-03 00:02:00", 1.1008, 1.1008)]
+    before = deliver(job, numbered(far_apart))
     assert sorted(rows_of(before, "event_type")) == [("feed_gap",), ("price_jump",)]
     assert deliver(job, numbered([tick("2024-01-02 23:59:00", 1.1004, 1.1004)], 3)).isEmpty()
 
@@ -77,8 +78,8 @@ def test_a_late_original_moves_its_quote_back_in_the_order(folder, deliver, kind
 
 
 def test_ingest_incremental(spark, odd_dir):
-    days = []
-    for row in by_hand.select(odd_dir, "SELECT symbol, min(date) AS first, max(date) AS last FROM hour_blobs GROUP BY 1"):
+    days, spans = [], "SELECT symbol, min(date) AS first, max(date) AS last FROM hour_blobs GROUP BY symbol"
+    for row in by_hand.select(odd_dir, spans):
         days += [(row.symbol, row.first + dt.timedelta(n)) for n in range((row.last - row.first).days + 1)]
     assert_same(streams.ingest_incremental(spark, odd_dir), by_hand.ingest_manifest(odd_dir, days))
 

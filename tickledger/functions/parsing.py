@@ -55,7 +55,7 @@ def parse_flag(cell: str) -> Column:
 
 def parse_status(cell: str) -> Column:
     """One of the three statuses in any case, returned in lower case."""
-    return F.lower(_matching(cell, "(?i)" + "|".join(STATUSES)))
+    return F.coalesce(*(F.when(F.isnotnull(_matching(cell, f"(?i){status}")), status) for status in STATUSES))
 
 
 def integer_list_length(cell: str) -> Column:

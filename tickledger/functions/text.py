@@ -41,7 +41,7 @@ def code_list_text(codes: Column | str) -> Column:
 
 def flag_text(flag: str) -> Column:
     """`True`, `False` or null."""
-    return F.initcap(F.col(flag).cast("string"))
+    return F.when(F.col(flag), "True").when(~F.col(flag), "False")
 
 
 def csv_record(*cells: str) -> Column:

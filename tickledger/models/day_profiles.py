@@ -73,7 +73,8 @@ def _settle(profiles: DataFrame, centres: list[list[float]], clusters: int) -> l
 
 def _assign(profiles: DataFrame, centres: list[list[float]]) -> DataFrame:
     def squared_distance(centre: Column) -> Column:
-        return F.aggregate(F.zip_with("profile", centre, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda a, b: a + b)
+        squares = F.zip_with("profile", centre, lambda own, mean: (own - mean) * (own - mean))
+        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
     nearest = F.array_min("squares")
     return (

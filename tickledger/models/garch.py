@@ -20,7 +20,8 @@ BASIS_POINTS = 10_000
 
 # Grid points are whole ten-thousandths, so that all weeks name them alike.
 _UNIT = 10_000
-_MAX_PERSISTENCE = 9_990
+# Just under 0.999, so that alpha plus beta stays within that bound as doubles too.
+_MAX_PERSISTENCE = 9_989
 _GRID_REACH = 10
 
 
@@ -63,7 +64,8 @@ def fit_garch(returns: DataFrame, min_returns: int = 100, steps: tuple[int, ...]
     There is one pass per entry of `steps`, in ten-thousandths. The first grid covers all allowed pairs, and each
     later one closes in on the symbol's best pair so far, so the loss never rises.
     """
-    squares = materialize(returns.select("symbol", "minute_start", (F.pow(F.col("r") * BASIS_POINTS, 2)).alias("square")))
+    square = F.pow(F.col("r") * BASIS_POINTS, 2).alias("square")
+    squares = materialize(returns.select("symbol", "minute_start", square))
     symbols = squares.groupBy("symbol").agg(F.count("*").alias("return_count"), F.avg("square").alias("base_variance"))
     symbols = materialize(symbols.where((F.col("return_count") >= min_returns) & (F.col("base_variance") > 0)))
 
@@ -75,7 +77,7 @@ def fit_garch(returns: DataFrame, min_returns: int = 100, steps: tuple[int, ...]
         weekly = run_recurrence(rows, period_number("minute_start", WEEK), ["minute_start"], _GridLoss(step))
         totals = weekly.groupBy("symbol", "alpha", "beta").agg(F.sum("loss").alias("loss"))
         winners = totals.groupBy("symbol").agg(F.min(F.struct("loss", "alpha", "beta")).alias("winner"))
-        best = symbols.join(winners.select("symbol", "winner.*"), "symbol")
+        best = materialize(symbols.join(winners.select("symbol", "winner.*"), "symbol"))
     return best.select(
         *symbols.columns,
         *((F.col(name) / _UNIT).alias(name) for name in ("alpha", "beta")),

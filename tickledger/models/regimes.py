@@ -23,7 +23,7 @@ from tickledger.operators.keyed import lookup
 from tickledger.schemas import DAY_KEY
 from tickledger.sources.releases import Releases
 from tickledger.sources.tables import write_parquet
-from tickledger.workspace import materialize, shuffle_partitions
+from tickledger.workspace import materialize
 
 REGIMES = ("calm", "active", "stressed")
 OBSERVED = ("return_pips", "spread_pips", "ticks")
@@ -31,6 +31,7 @@ OBSERVED = ("return_pips", "spread_pips", "ticks")
 _DAYS_PER_CHUNK = 256
 # Observations are standardised and partly discrete; without a floor a state would shrink onto a single value.
 _MIN_VARIANCE = 0.25
+_MIN_SCALE = 0.01
 _MAX_DEVIATIONS = 6.0
 
 
@@ -63,7 +64,8 @@ class RegimeModel:
         """The same model with its states as in `REGIMES`: stressed has the largest moves and spreads."""
         stressed = int(self.mean[:, :2].sum(axis=1).argmax())
         order = [*sorted({0, 1, 2} - {stressed}, key=lambda state: self.mean[state, 2]), stressed]
-        return RegimeModel(self.start[order], self.transition[np.ix_(order, order)], self.mean[order], self.variance[order])
+        transition = self.transition[np.ix_(order, order)]
+        return RegimeModel(self.start[order], transition, self.mean[order], self.variance[order])
 
     def expectations(self, days: pa.ListArray) -> tuple[np.ndarray, np.ndarray, float]:
         """Forward-backward on many days at once: each minute's state probabilities, counts, log likelihood."""
@@ -110,16 +112,16 @@ def day_sequences(minutes: DataFrame) -> DataFrame:
     minutes = materialize(minutes)
     sizes = {name: F.log1p(F.abs(name)) for name in OBSERVED}
     norms = minutes.groupBy("symbol").agg(
-        *(F.array(F.avg(size), F.stddev_pop(size)).alias(f"norm_{name}") for name, size in sizes.items())
+        *(F.avg(size).alias(f"mean_{name}") for name, size in sizes.items()),
+        *(F.greatest(F.stddev_pop(size), F.lit(_MIN_SCALE)).alias(f"scale_{name}") for name, size in sizes.items()),
     )
     deviations = [
-        clamp((size - F.expr(f"norm_{name}[0]")) / F.expr(f"greatest(norm_{name}[1], 0.01D)"), -_MAX_DEVIATIONS, _MAX_DEVIATIONS)
+        clamp((size - F.col(f"mean_{name}")) / F.col(f"scale_{name}"), -_MAX_DEVIATIONS, _MAX_DEVIATIONS)
         for name, size in sizes.items()
     ]
     minute = F.struct("minute_start", *OBSERVED, F.array(*deviations).alias("observed"))
-    scaled = lookup(minutes, norms, ["symbol"], spread_by="minute_start").select(*DAY_KEY, minute.alias("minute"))
-    days = scaled.repartition(shuffle_partitions(minutes.sparkSession), *DAY_KEY).groupBy(*DAY_KEY)
-    return days.agg(F.sort_array(F.collect_list("minute")).alias("minutes"))
+    scaled = lookup(minutes, materialize(norms), ["symbol"], spread_by="minute_start")
+    return scaled.groupBy(*DAY_KEY).agg(F.sort_array(F.collect_list(minute)).alias("minutes"))
 
 
 def fit_regimes(sequences: DataFrame, max_iterations: int = 30, tolerance: float = 0.001) -> RegimeModel:
@@ -147,12 +149,13 @@ def label_minutes(sequences: DataFrame, model: RegimeModel) -> DataFrame:
         return pa.ListArray.from_arrays(np.concatenate([[0], ends]), states.ravel())
 
     chances = F.slice("states", F.col("pos") * len(REGIMES) + 1, len(REGIMES))
-    regime = F.element_at(F.lit(list(REGIMES)), F.array_position("chances", F.array_max("chances")).cast("int"))
+    highest = F.array_max("chances")
+    regime = F.element_at(F.lit(list(REGIMES)), F.array_position("chances", highest).cast("int"))
     return (
         sequences.select("symbol", "minutes", state_probabilities("minutes.observed").alias("states"))
         .select("symbol", "states", F.posexplode("minutes"))
         .select("symbol", "col.*", chances.alias("chances"))
-        .select("symbol", "minute_start", regime.alias("regime"), F.array_max("chances").alias("probability"), *OBSERVED)
+        .select("symbol", "minute_start", regime.alias("regime"), highest.alias("probability"), *OBSERVED)
     )
 
 

@@ -4,11 +4,9 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +16,7 @@ from tickledger.sources.releases import Releases
 log = logging.getLogger(__name__)
 
 _RIDGE = 0.001
+_TOLERANCE = 0.001
 _LEAST_PROBABILITY = 1e-6
 
 
@@ -35,31 +34,31 @@ class Evaluation:
 
 
 def fit_classifier(training: DataFrame, features: Sequence[str], outcome: str) -> PipelineModel:
-    """A logistic regression of the boolean column `outcome`."""
-    estimator = LogisticRegression(regParam=_RIDGE, maxIter=50, tol=1e-5)
-    return _fit(estimator, training, features, F.col(outcome).cast("double"), neutral_labels=(0.0, 1.0))
+    """A logistic regression of the boolean column `outcome`. Newton steps need about five passes over it."""
+    return _fit("binomial", training, features, F.col(outcome).cast("double"), neutral_labels=[0.0, 1.0])
 
 
 def fit_regression(training: DataFrame, features: Sequence[str], target: Column) -> PipelineModel:
     """A ridge regression of `target`, solved in one pass over the examples."""
-    estimator = LinearRegression(regParam=_RIDGE, solver="normal")
-    return _fit(estimator, training, features, target, neutral_labels=(-1.0, 1.0))
+    return _fit("gaussian", training, features, target, neutral_labels=[-1.0, 1.0])
 
 
 def _fit(
-    estimator: Estimator, training: DataFrame, features: Sequence[str], label: Column, neutral_labels: Sequence[float]
+    family: str, training: DataFrame, features: Sequence[str], label: Column, neutral_labels: list[float]
 ) -> PipelineModel:
-    # Two featureless examples that cancel out act as a weak prior, so that a short history still gives a model.
-    prior = training.sparkSession.range(0, 1, 1, 1).select(
-        *(F.lit(0.0) for _ in features), F.explode(F.lit(list(neutral_labels)))
-    )
-    examples = training.select(*features, label.alias("label")).union(prior)
-    return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), estimator]).fit(examples)
+    # Two featureless examples that cancel out act as a weak prior, so that any history gives a model.
+    one_row = training.sparkSession.range(1, numPartitions=1)
+    prior = one_row.select(*(F.lit(0.0) for _ in features), F.explode(F.lit(neutral_labels)))
+    stages = [
+        VectorAssembler(inputCols=list(features), outputCol="features"),
+        GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=_TOLERANCE),
+    ]
+    return Pipeline(stages=stages).fit(training.select(*features, label.alias("label")).union(prior))
 
 
 def with_probability(model: PipelineModel, examples: DataFrame, name: str) -> DataFrame:
     """Add a classifier's probability that the outcome is true, strictly between 0 and 1."""
-    probability = clamp(vector_to_array(F.col("probability"))[1], _LEAST_PROBABILITY, 1 - _LEAST_PROBABILITY)
+    probability = clamp(F.col("prediction"), _LEAST_PROBABILITY, 1 - _LEAST_PROBABILITY)
     return model.transform(examples).select(*examples.columns, probability.alias(name))
 
 

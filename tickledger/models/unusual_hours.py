@@ -21,7 +21,8 @@ _MIN_SCALE = 0.1
 def clean_trading_hours(ticks: DataFrame, holidays: DataFrame, limits: QuoteLimits = DEFAULT_LIMITS) -> DataFrame:
     """The `MEASURES` of every trading-day hour in which no tick draws an error or a warning."""
     passes = F.coalesce(is_usable(limits) & (spread() <= limits.elevated_spread), F.lit(False))
-    minute_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(period_number("timestamp_utc", MINUTE), 60).cast("int"))
+    minute = F.pmod(period_number("timestamp_utc", MINUTE), 60).cast("int")
+    minute_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), minute)
     in_day = distinct_ticks(ticks.where(utc_date("timestamp_utc") == F.col("date")))
     hours = in_day.groupBy(*DAY_KEY, period_start("timestamp_utc", HOUR).alias("hour_start")).agg(
         F.bool_and(passes).alias("passes"),
@@ -31,7 +32,8 @@ def clean_trading_hours(ticks: DataFrame, holidays: DataFrame, limits: QuoteLimi
         ((F.max(mid()) - F.min(mid())) * PIPS_PER_UNIT).alias("range_pips"),
         F.avg(total_volume()).alias("mean_volume"),
     )
-    return with_trading_flag(hours, holidays).where("passes AND is_trading_day").select("symbol", "hour_start", *MEASURES)
+    clean = with_trading_flag(hours, holidays).where("passes AND is_trading_day")
+    return clean.select("symbol", "hour_start", *MEASURES)
 
 
 def score_hours(hours: DataFrame, min_days: int = 5) -> DataFrame:

@@ -13,6 +13,7 @@ from tickledger.operators.coverage import day_coverage
 from tickledger.operators.keyed import first_rows, lookup
 from tickledger.operators.slices import slice_rows
 from tickledger.schemas import DAY_KEY, QUOTE
+from tickledger.workspace import materialize
 
 BASE_HEAD, GAP, BASE_TAIL, EXTENSION = range(4)
 SPLICE_ORDER = ("piece", "piece_date", "tick_id")
@@ -95,7 +96,7 @@ def splice_pieces(archive: DataFrame, ticks: DataFrame, splice: Splice) -> DataF
     not time order. Without such a row, the gap follows the whole base.
     """
     reaching = archive.where(F.col("timestamp_utc") >= splice.cutoff)
-    cuts = reaching.groupBy("symbol").agg(F.min("archive_row_id").alias("cut"))
+    cuts = materialize(reaching.groupBy("symbol").agg(F.min("archive_row_id").alias("cut")))
     half = F.when(F.col("tick_id") >= F.col("cut"), BASE_TAIL).otherwise(BASE_HEAD)
     base = lookup(as_daily_ticks(archive), cuts, ["symbol"], spread_by="tick_id", how="left")
     base = base.withColumns({"piece": half, "piece_date": F.lit(None).cast("date")}).drop("cut")
@@ -122,7 +123,7 @@ def merge_by_day(archive: DataFrame, ticks: DataFrame, sources: DataFrame) -> Da
 
 def recoverable_ticks(archive: DataFrame, ticks: DataFrame) -> DataFrame:
     """The distinct archive rows that lie in an hour for which the daily files have no tick."""
-    incomplete = day_coverage(ticks).where("missing_mask <> 0")
+    incomplete = materialize(day_coverage(ticks).where("missing_mask <> 0"))
     candidates = lookup(as_daily_ticks(archive), incomplete, DAY_KEY, spread_by="tick_id")
     hour = utc_hour("timestamp_utc")
     recovered = first_copies(candidates.where(has_hour("missing_mask", hour)))

@@ -23,16 +23,20 @@ Step = Callable[[DataFrame], DataFrame]
 # A day of up to so many ticks is never worth splitting, whatever its share of the table.
 SMALL_DAY_SETTING = "spark.tickledger.smallDayRows"
 _SMALL_DAY_ROWS = "10000"
+# The session's number of shuffle partitions is overruled where it would give a task fewer or more ticks.
+_MIN_TASK_ROWS = 100_000
+_MAX_TASK_ROWS = 20_000_000
 
 
 @dataclass(frozen=True)
 class DayLayout:
-    """`hot_days` lists the days with more than one task's share of a table's ticks; None if there are none.
+    """How many `tasks` share a table's days, and the `hot_days`, if any, that exceed one task's share.
 
-    By that definition there are fewer hot days than tasks, so the list is safe to broadcast.
+    By that definition there are fewer hot days than tasks, so their list is safe to broadcast.
     """
 
-    hot_days: DataFrame | None
+    tasks: int
+    hot_days: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, ticks_per_row: str | None = None) -> DayLayout:
@@ -41,8 +45,12 @@ class DayLayout:
         size = F.count("*") if ticks_per_row is None else F.sum(ticks_per_row)
         days = rows.groupBy(*DAY_KEY).agg(size.alias("size"))
         [(largest, total)] = days.selectExpr("zeroifnull(max(size))", "zeroifnull(sum(size))").collect()
-        limit = max(total // shuffle_partitions(spark), int(spark.conf.get(SMALL_DAY_SETTING, _SMALL_DAY_ROWS)))
-        return cls(materialize(days.where(F.col("size") > limit).drop("size")) if largest > limit else None)
+        worthwhile = max(spark.sparkContext.defaultParallelism, total // _MIN_TASK_ROWS)
+        tasks = max(min(shuffle_partitions(spark), worthwhile), total // _MAX_TASK_ROWS)
+        share = max(total // tasks, int(spark.conf.get(SMALL_DAY_SETTING, _SMALL_DAY_ROWS)))
+        if largest <= share:
+            return cls(tasks)
+        return cls(tasks, materialize(days.where(F.col("size") > share).drop("size")))
 
     def apply(self, ticks: DataFrame, in_task: Step, spread: Step) -> DataFrame:
         """Work on each day by one of two steps that give the same result.
@@ -50,12 +58,12 @@ class DayLayout:
         `in_task` gets the ordinary days and may use windows over whole days. `spread` gets the hot ones.
         """
         if self.hot_days is None:
-            return in_task(_gathered(ticks))
+            return in_task(self._gathered(ticks))
         hot, ordinary = (
             ticks.join(F.broadcast(self.hot_days), list(DAY_KEY), how).select(*ticks.columns)
             for how in ("left_semi", "left_anti")
         )
-        return in_task(_gathered(ordinary)).unionByName(spread(hot))
+        return in_task(self._gathered(ordinary)).unionByName(spread(hot))
 
     def slices(
         self, ticks: DataFrame, keys: Sequence[str], order: Sequence[str], *, like: DataFrame | None = None
@@ -69,10 +77,8 @@ class DayLayout:
         """Each day's ticks in `order`: within one task or, for a hot day, running on over consecutive tasks."""
         layout = [*DAY_KEY, *order]
         if self.hot_days is None:
-            return _gathered(ticks).sortWithinPartitions(*layout)
-        tasks = shuffle_partitions(ticks.sparkSession)
-        return ticks.repartitionByRange(tasks, *layout).sortWithinPartitions(*layout)
+            return self._gathered(ticks).sortWithinPartitions(*layout)
+        return ticks.repartitionByRange(self.tasks, *layout).sortWithinPartitions(*layout)
 
-
-def _gathered(ticks: DataFrame) -> DataFrame:
-    return ticks.repartition(shuffle_partitions(ticks.sparkSession), *DAY_KEY)
+    def _gathered(self, ticks: DataFrame) -> DataFrame:
+        return ticks.repartition(self.tasks, *DAY_KEY)

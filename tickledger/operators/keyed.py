@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickledger.workspace import materialize, shuffle_partitions
+from tickledger.workspace import shuffle_partitions
 
 MAX_BROADCAST_ROWS = 1_000_000
 SALTS = 64
@@ -24,8 +24,8 @@ def lookup(
 
     The table is counted first. If it is small it is broadcast and `rows` stay where they are. Otherwise
     the join is salted with the column `spread_by`, which should differ between the rows of a key.
+    A table that is costly to compute should be materialized beforehand.
     """
-    table = materialize(table)
     if table.count() <= max_broadcast_rows:
         return rows.join(F.broadcast(table), list(keys), how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), SALTS))

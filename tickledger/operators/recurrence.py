@@ -17,8 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickledger.workspace import shuffle_partitions
-
 Block = dict[str, np.ndarray]
 
 
@@ -77,7 +75,7 @@ def run_recurrence(rows: DataFrame, block: Column, order: Sequence[str], rule: R
         return pa.table({"symbol": symbols, **columns}, schema=result_arrow)
 
     # Both passes read this one shuffle, so whatever comes before it runs only once.
-    blocks = rows.repartition(shuffle_partitions(rows.sparkSession), "_block", "symbol").groupBy("_block", "symbol")
+    blocks = rows.repartition("_block", "symbol").groupBy("_block", "symbol")
     entries = blocks.applyInArrow(summarize, per_block).groupBy("symbol").applyInArrow(chain, per_block)
     return blocks.cogroup(entries.groupBy("_block", "symbol")).applyInArrow(replay, result)
 

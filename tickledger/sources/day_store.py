@@ -64,13 +64,16 @@ class DatedTable:
         """The names of the stored columns."""
         return column_names(self.schema)
 
-    def dates(self) -> set[dt.date]:
-        """The dates that have been written."""
-        return {dt.date.fromisoformat(name[5:]) for name in self.root.names() if name.startswith("date=")}
+    def dates(self, among: Collection[dt.date] | None = None) -> set[dt.date]:
+        """The dates that have been written. Asking only about some spares listing all."""
+        if among is not None:
+            return {date for date in among if (self.root / f"date={date}").exists()}
+        names = (name.partition("=") for name in self.root.names())
+        return {dt.date.fromisoformat(value) for column, _, value in names if column == "date"}
 
     def read(self, dates: Collection[dt.date] | None = None) -> DataFrame:
         """The whole table, or only some dates, whose folders are then the only ones listed."""
-        present = self.dates() if dates is None else self.dates() & set(dates)
+        present = self.dates(dates)
         if not present:
             return no_rows(self.root.spark, self.schema)
         parts = [] if dates is None else [f"date={date}" for date in sorted(present)]
@@ -79,7 +82,7 @@ class DatedTable:
     def replace_dates(self, rows: DataFrame, dates: Collection[dt.date] = ()) -> None:
         """Replace the dates that `rows` has. Those of `dates` that it lacks become empty."""
         rows = rows.select(*self.columns)
-        at_risk = self.dates() & set(dates) if dates else set()
+        at_risk = self.dates(dates)
         if not at_risk:
             self._write(rows)
             return

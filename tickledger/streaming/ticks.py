@@ -24,7 +24,7 @@ from tickledger.sources.releases import Releases
 from tickledger.sources.tables import no_rows, read_parquet, write_parquet
 from tickledger.streaming.batch_log import BatchLog
 from tickledger.streaming.runner import StreamJob
-from tickledger.workspace import cached
+from tickledger.workspace import cached, materialize
 
 _DAY_CLOSES = "symbol string, date date, ts_second timestamp, close double, max_spread double"
 _WINDOW_COUNTS = (
@@ -115,7 +115,7 @@ class LatestQuotes(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         ticks = self._stored("contenders").unionByName(batch.where(is_usable(self.limits)))
-        newest = ticks.groupBy("symbol").agg(F.max("timestamp_utc").alias("timestamp_utc"))
+        newest = materialize(ticks.groupBy("symbol").agg(F.max("timestamp_utc").alias("timestamp_utc")))
         at_newest = lookup(ticks, newest, newest.columns, spread_by="tick_id", how="left_semi")
         with Releases(self.root / "quotes").publish() as folder:
             write_parquet(aggregate_copies(at_newest).drop("copies"), folder / "contenders")

@@ -59,4 +59,5 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of shuffle tasks for which the session is sized."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
