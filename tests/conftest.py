@@ -11,6 +11,7 @@ from tests import odd_tables
 from tickledger.operators.day_layout import SMALL_DAY_SETTING
 from tickledger.session import build_session
 from tickledger.sources.folders import Folder
+from tickledger.sources.lake import Lake
 
 
 @pytest.fixture(scope="session")
@@ -53,3 +54,8 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 @pytest.fixture
 def folder(spark: SparkSession, tmp_path: Path) -> Folder:
     return Folder(spark, str(tmp_path))
+
+
+@pytest.fixture
+def lake(folder: Folder) -> Lake:
+    return Lake(folder)

@@ -15,17 +15,11 @@ from tickledger.plans.archives import sample_ticks
 from tickledger.plans.quality_sql import DEDUPE_TICKS
 from tickledger.schemas import QUOTE
 from tickledger.sources.archive_store import read_archives, scan_archives
-from tickledger.sources.lake import Lake
 from tickledger.sources.tables import read_table
 
 SPLICE = archives.Splice(day("2024-01-03"), at("2024-01-04 00:00:00"), day("2024-01-08"))
 
 
-@pytest.fixture
-def lake(folder):
-    return Lake(folder)
-
-
 def test_rebuilt_archives_hold_every_distinct_tick_in_order(spark, odd_dir, lake, tmp_path):
     summary = jobs.rebuild(read_table(spark, odd_dir, "daily_ticks"), calendar(spark), lake)
 
@@ -97,18 +91,6 @@ def test_a_merge_keeps_untimed_rows_aside_and_writes_in_time_order(spark, lake,
     assert len(stored_rows(tmp_path / "untimed", "bid")) == 2
 
 
-def test_a_backfill_repairs_a_store_in_place_and_then_finds_nothing(spark, lake, tmp_path):
-    lake.days.replace_days(ticks(spark, full_day("2024-01-02", [3, 4]) + full_day("2024-01-03")))
-    untouched = list(tmp_path.glob("days/*/date=2024-01-03/part-*"))
-    whole = full_day("2024-01-02") + full_day("2024-01-03")
-    older = archive(spark, whole * 2)
-
-    assert sorted(rows_of(jobs.backfill(lake.days.read(), older, lake.days), "hour")) == [(3,), (4,)]
-    assert jobs.backfill(lake.days.read(), older, lake.days).isEmpty()
-    assert stored_rows(tmp_path / "days", "timestamp_utc") == [(row[2],) for row in whole]
-    assert list(tmp_path.glob("days/*/date=2024-01-03/part-*")) == untouched
-
-
 def test_a_sample_is_repeatable_and_made_of_stored_rows(spark, data_dir):
     stored, drawn = read_table(spark, data_dir, "archive_ticks"), sample_ticks(spark, data_dir)
     sizes = stored.groupBy("symbol").agg(F.least(F.count("*"), F.lit(12)).alias("count"))

@@ -1,4 +1,4 @@
-"""Building, checking, splitting and repairing archives. Inputs are never changed, and every count is proved."""
+"""Building, checking, splitting and extending archives. Inputs are never changed, and every count is proved."""
 
 import logging
 from dataclasses import dataclass
@@ -13,9 +13,9 @@ from tickledger.jobs.records import RunSummary, replace_records, summarize_run,
 from tickledger.limits import DEFAULT_LIMITS, QuoteLimits
 from tickledger.operators import archives
 from tickledger.operators.calendar import date_span
-from tickledger.operators.cleaning import distinct_ticks, with_day_position
+from tickledger.operators.cleaning import distinct_ticks
 from tickledger.operators.day_layout import DayLayout
-from tickledger.operators.keyed import lookup
+from tickledger.operators.keyed import only_days
 from tickledger.operators.reconciliation import compare_counts
 from tickledger.operators.validation import judge_ticks, tick_span
 from tickledger.schemas import DAILY_TICKS, DAY_KEY
@@ -106,7 +106,7 @@ def split(archive: DataFrame, store: DayStore, untimed: Releases) -> DataFrame:
     store.replace_days(ticks.where("timestamp_utc IS NOT NULL"), ["tick_id"])
     set_aside = _set_aside(ticks, untimed)
 
-    stored = lookup(store.read(), source.select(*DAY_KEY), DAY_KEY, spread_by="tick_id", how="left_semi")
+    stored = only_days(store.read(), source)
     written = materialize(stored.unionByName(set_aside).groupBy(*DAY_KEY).agg(*tick_span()))
     require_equal_counts(DAY_KEY, source=source, written=written)
     return written.select(*DAY_KEY, daily_file_name().alias("file_name"), "rows", "min_ts", "max_ts")
@@ -150,21 +150,6 @@ def merge_days(archive: DataFrame, ticks: DataFrame, releases: Releases, untimed
     return described.select(*DAY_KEY, "source", "rows", "replaced_rows", "min_ts", "max_ts")
 
 
-def backfill(ticks: DataFrame, archive: DataFrame, store: DayStore) -> DataFrame:
-    """Fill tickless hours from the archive and write only the repaired days. Return the recovered rows.
-
-    `ticks` may be read from `store` itself. Ids of the two sources are unrelated, so a repaired day's ticks
-    are numbered anew.
-    """
-    recovered = materialize(archives.recoverable_ticks(archive, ticks))
-    old = lookup(ticks, recovered.select(*DAY_KEY).distinct(), DAY_KEY, spread_by="tick_id", how="left_semi")
-    whole_days = materialize(old.unionByName(archives.as_daily_ticks(recovered)))
-    layout = DayLayout.of(whole_days)
-    numbered = with_day_position(whole_days, layout).withColumn("tick_id", F.col("position"))
-    store.replace_days(numbered, ["tick_id"], layout)
-    return recovered
-
-
 def _set_aside(ticks: DataFrame, releases: Releases) -> DataFrame:
     """Release the ticks that have no timestamp, and return them as stored."""
     with releases.publish() as folder:

@@ -10,7 +10,7 @@ from tickledger.functions.clock import utc_date, utc_hour
 from tickledger.functions.hours import has_hour
 from tickledger.operators.cleaning import arrival_order, first_copies
 from tickledger.operators.coverage import day_coverage
-from tickledger.operators.keyed import first_rows, lookup
+from tickledger.operators.keyed import first_rows, lookup, only_days
 from tickledger.operators.slices import slice_rows
 from tickledger.schemas import DAY_KEY, QUOTE
 from tickledger.workspace import materialize
@@ -116,8 +116,7 @@ def day_sources(archive: DataFrame, ticks: DataFrame) -> DataFrame:
 
 def merge_by_day(archive: DataFrame, ticks: DataFrame, sources: DataFrame) -> DataFrame:
     """The distinct ticks of every day, each day taken whole from the side that `day_sources` names."""
-    kept_days = sources.where("source = 'archive'").select(*DAY_KEY)
-    kept = lookup(as_daily_ticks(archive), kept_days, DAY_KEY, spread_by="tick_id", how="left_semi")
+    kept = only_days(as_daily_ticks(archive), sources.where("source = 'archive'"))
     return first_copies(kept.unionByName(ticks.select(*kept.columns)))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickledger.functions.clock import hour_start
+from tickledger.functions.clock import HOUR, hour_start, seconds_between
 from tickledger.functions.hours import ALL_HOURS, has_hour, hour_list, hours_of_day, only_in, tickless_hours
 from tickledger.functions.names import feed_path
 from tickledger.functions.statistics import array_median
@@ -76,16 +76,17 @@ def shared_outages(gaps: DataFrame, min_symbols: int = 2, min_share: float = 0.5
     )
 
 
-def repair_plan(gaps: DataFrame, blobs: DataFrame) -> DataFrame:
-    """For each unexplained hour: `reload` it from the newest landed body with ticks, or else `download` it.
+def downloads_of_gaps(gaps: DataFrame, blobs: DataFrame) -> DataFrame:
+    """The inspected downloads of the unexplained hours. No other body is decompressed."""
+    return inspect_bodies(lookup(blobs, gaps, DAY_KEY, spread_by="blob_id").where(has_hour("gap_mask", "hour")))
 
-    Only the bodies of those hours are decompressed.
-    """
+
+def repair_plan(gaps: DataFrame, blobs: DataFrame) -> DataFrame:
+    """For each unexplained hour: `reload` it from the newest landed body with ticks, or else `download` it."""
     wanted = materialize(gaps.where("gap_mask <> 0"))
-    candidates = lookup(blobs, wanted, DAY_KEY, spread_by="blob_id").where(has_hour("gap_mask", "hour"))
     newest_with_ticks = F.max(F.when(F.col("records") > 0, F.col("blob_id")))
     landed = (
-        inspect_bodies(candidates)
+        downloads_of_gaps(wanted, blobs)
         .groupBy(*HOUR_KEY)
         .agg(F.count("*").alias("downloads"), newest_with_ticks.alias("blob_id"))
     )
@@ -102,6 +103,20 @@ def repair_plan(gaps: DataFrame, blobs: DataFrame) -> DataFrame:
     )
 
 
+def delivery_delays(blobs: DataFrame, late_after: int = HOUR) -> DataFrame:
+    """Per day: how many seconds after each hour's end its first body came, and how many hours came late."""
+    arrival = F.min(F.when(F.length("content") > 0, F.col("fetched_at")))
+    delay = seconds_between(hour_start("date", F.col("hour") + 1), arrival).alias("delay")
+    hours = blobs.groupBy(*HOUR_KEY).agg(F.count("*").alias("downloads"), delay)
+    return hours.groupBy(*DAY_KEY).agg(
+        F.sum("downloads").alias("downloads"),
+        F.count("delay").alias("hours_landed"),
+        F.count_if(F.col("delay") > late_after).alias("hours_late"),
+        F.median("delay").alias("median_delay_seconds"),
+        F.max("delay").alias("max_delay_seconds"),
+    )
+
+
 def compare_missing_hours(blobs: DataFrame, ticks: DataFrame) -> DataFrame:
     """On days that were both downloaded and stored: the hours that each side lacks, and that only it lacks."""
     fetched = inspect_bodies(blobs).groupBy(*DAY_KEY).agg(undelivered_hours().alias("by_fetch"))

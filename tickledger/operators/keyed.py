@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickledger.schemas import DAY_KEY
 from tickledger.workspace import shuffle_partitions
 
 MAX_BROADCAST_ROWS = 1_000_000
@@ -33,6 +34,11 @@ def lookup(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def only_days(ticks: DataFrame, days: DataFrame) -> DataFrame:
+    """The ticks of the symbols and dates that `days` lists."""
+    return lookup(ticks, days.select(*DAY_KEY), DAY_KEY, spread_by="tick_id", how="left_semi")
+
+
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extra: Column) -> DataFrame:
     """The whole row that sorts last within each key, beside any `extra` aggregates over the key's rows.
 

@@ -1,4 +1,4 @@
-"""Comparing archives with daily files and with manifests.
+"""Comparing archives, daily files and manifests with one another.
 
 Tick-by-tick comparisons stack both sides and aggregate by quote instead of joining them. Equal rows collapse
 before the shuffle, so a quote repeated on both sides never multiplies.
@@ -55,6 +55,21 @@ def compare_with_manifest(archive: DataFrame, manifests: DataFrame) -> DataFrame
     return joined.withColumns({"difference": difference, "verdict": verdict})
 
 
+def stale_manifest_rows(judged: DataFrame, manifests: DataFrame) -> DataFrame:
+    """The freshly judged days on which the current manifest disagrees, with the cells that `differ`."""
+    listed = current_cells(manifests, "missing_hours", "status").toDF(
+        *DAY_KEY, "listed_rows", "listed_missing_hours", "listed_status"
+    )
+    agrees = {
+        "rows": "rows = listed_rows",
+        "missing_hours": "replace(missing_hours, ' ') <=> replace(listed_missing_hours, ' ')",
+        "status": "status <=> listed_status",
+    }
+    differ = F.concat_ws(",", *(F.when(~F.expr(test), cell) for cell, test in agrees.items()))
+    cells = [name for cell in agrees for name in (cell, f"listed_{cell}")]
+    return judged.join(listed, list(DAY_KEY)).select(*DAY_KEY, differ.alias("differ"), *cells).where("differ <> ''")
+
+
 def compare_quotes(archive: DataFrame, ticks: DataFrame) -> DataFrame:
     """On days that both sides hold: the distinct quotes on both, on only one, and where they first differ."""
     day = utc_date("timestamp_utc")

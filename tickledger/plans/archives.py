@@ -55,11 +55,6 @@ def merge_archive_dailies(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.merge_days(_archive(spark, data_dir), _ticks(spark, data_dir), merged, untimed)
 
 
-def backfill_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair the days whose tickless hours the archives still hold, and return the recovered ticks."""
-    return jobs.backfill(_ticks(spark, data_dir), _archive(spark, data_dir), DayStore(inputs.output(spark, "days")))
-
-
 def archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each archive holds, and whether it is in time order."""
     return archives.inventory(_archive(spark, data_dir))

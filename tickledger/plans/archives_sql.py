@@ -1,17 +1,14 @@
 """The archive queries in plain DuckDB SQL."""
 
-from tickledger.plans.inputs_sql import COVERAGE, CURRENT, JUDGED, KEPT, QUOTE, QUOTE_WITHOUT_NAN
+from tickledger.plans.inputs_sql import ARCHIVED, CURRENT, JUDGED, KEPT, QUOTE
 
-_ARCHIVED = f"""archived AS (
-    SELECT archive_row_id, symbol, timestamp_utc::DATE AS date, {QUOTE_WITHOUT_NAN} FROM archive_ticks
-)"""
 _SPAN = "min(timestamp_utc) AS min_ts, max(timestamp_utc) AS max_ts"
 _INCOMING = "date = DATE '2025-10-30' OR date >= DATE '2025-11-05'"
 
 REBUILD_ARCHIVE = f"WITH {JUDGED} SELECT * EXCLUDE (warnings) FROM judged"
 
 AUDIT_ONLY = f"""
-WITH {KEPT}, {_ARCHIVED}, counts AS (
+WITH {KEPT}, {ARCHIVED}, counts AS (
     SELECT symbol, date, count(tick_id) AS daily_rows, count(archive_row_id) AS archive_rows,
            archive_rows - daily_rows AS difference
     FROM (FROM kept UNION ALL BY NAME FROM archived) GROUP BY symbol, date
@@ -28,7 +25,7 @@ FROM daily_ticks GROUP BY symbol
 """
 
 SPLIT_ARCHIVE = f"""
-WITH {_ARCHIVED}
+WITH {ARCHIVED}
 SELECT symbol, date, symbol || '_' || date || '_ticks_utc.parquet' AS file_name, count(*) AS rows, {_SPAN}
 FROM archived GROUP BY symbol, date
 """
@@ -46,7 +43,7 @@ FROM pieces
 """
 
 MERGE_ARCHIVE_DAILIES = f"""
-WITH {KEPT}, {_ARCHIVED}
+WITH {KEPT}, {ARCHIVED}
 SELECT symbol, date, 'daily' AS source, count(*) AS rows,
        (SELECT count(*) FROM archived a WHERE a.symbol = kept.symbol AND a.date = kept.date) AS replaced_rows, {_SPAN}
 FROM kept GROUP BY symbol, date
@@ -55,15 +52,6 @@ SELECT symbol, date, 'archive', count(DISTINCT ({QUOTE})), 0, {_SPAN}
 FROM archived ANTI JOIN kept USING (symbol, date) WHERE date IS NOT NULL GROUP BY symbol, date
 """
 
-BACKFILL_MISSING_HOURS = f"""
-WITH {COVERAGE}, {_ARCHIVED}, firsts AS (
-    SELECT min(archive_row_id) AS archive_row_id, symbol, date, hour(timestamp_utc)::INT AS hour
-    FROM archived GROUP BY symbol, date, {QUOTE}
-)
-SELECT archive_row_id, symbol, date, hour, {QUOTE}
-FROM firsts JOIN tickless USING (symbol, date, hour) JOIN archive_ticks USING (archive_row_id, symbol)
-"""
-
 ARCHIVE_INVENTORY = f"""
 WITH stored AS (
     SELECT *, lag(timestamp_utc IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY archive_row_id) AS previous
@@ -86,7 +74,7 @@ FROM (FROM archive_ticks QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY
 """
 
 SPLICE_OVERLAP_AUDIT = f"""
-WITH {KEPT}, {_ARCHIVED}, marked AS (
+WITH {KEPT}, {ARCHIVED}, marked AS (
     SELECT *, count(archive_row_id) OVER (PARTITION BY symbol, date) AS base_rows,
            count(archive_row_id) OVER (PARTITION BY symbol, {QUOTE}) > 0 AS is_held
     FROM (FROM kept UNION ALL BY NAME FROM archived)
@@ -97,7 +85,7 @@ FROM marked WHERE tick_id IS NOT NULL AND ({_INCOMING}) GROUP BY ALL
 """
 
 RECONCILE_ARCHIVE_DAILIES = f"""
-WITH {KEPT}, {_ARCHIVED},
+WITH {KEPT}, {ARCHIVED},
 a AS (SELECT symbol, date, {QUOTE} FROM archived WHERE date IS NOT NULL),
 d AS (SELECT symbol, date, {QUOTE} FROM kept WHERE timestamp_utc::DATE = date),
 quotes AS (
@@ -126,7 +114,7 @@ FROM paired GROUP BY symbol, date
 """
 
 AUDIT_ARCHIVE_MANIFEST = f"""
-WITH {CURRENT}, {_ARCHIVED}, spine AS (
+WITH {CURRENT}, {ARCHIVED}, spine AS (
     SELECT symbol, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
     FROM archived GROUP BY symbol
 )

@@ -10,6 +10,19 @@ SELECT *, date::TIMESTAMPTZ + to_hours(hour) AS hour_start, {FEED_PATH} AS path
 FROM (SELECT symbol, date, unnest(range(24))::INT AS hour FROM requested)
 """
 
+LANDING_DELAYS = """
+WITH hours AS (
+    SELECT symbol, date, count(*) AS tries,
+           (floor(epoch(min(fetched_at) FILTER (octet_length(content) > 0))) - epoch(date) - (hour + 1) * 3600)::BIGINT
+               AS delay
+    FROM hour_blobs GROUP BY symbol, date, hour
+)
+SELECT symbol, date, sum(tries)::BIGINT AS downloads, count(delay) AS hours_landed,
+       count(*) FILTER (delay > 3600) AS hours_late, median(delay) AS median_delay_seconds,
+       max(delay) AS max_delay_seconds
+FROM hours GROUP BY ALL
+"""
+
 NORMALIZE_UTC = r"""
 WITH cells AS (
     SELECT legacy_row_id, symbol, trim(timestamp_text, ' ') AS text,

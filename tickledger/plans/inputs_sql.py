@@ -27,6 +27,10 @@ KEPT = f"""kept AS (
     FROM (SELECT tick_id, symbol, date, {QUOTE_WITHOUT_NAN} FROM daily_ticks) GROUP BY ALL
 )"""
 
+ARCHIVED = f"""archived AS (
+    SELECT archive_row_id, symbol, timestamp_utc::DATE AS date, {QUOTE_WITHOUT_NAN} FROM archive_ticks
+)"""
+
 VALID = f"""valid AS (
     SELECT symbol, date, {QUOTE}, min(tick_id) AS tick_id, (bid + ask) / 2 AS mid, ask - bid AS spread,
            (round(bid * 1e5) + round(ask * 1e5))::BIGINT AS level,

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickledger.jobs.records import publish_report
 from tickledger.jobs.stages import quarantine
 from tickledger.operators import anomalies, cleaning, coverage, validation
+from tickledger.operators.reconciliation import stale_manifest_rows
 from tickledger.plans import inputs
 from tickledger.schemas import DAY_KEY, QUOTE
 from tickledger.sources.lake import Lake
@@ -64,6 +65,11 @@ def manifest_files_only(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.manifest(_judged(spark, data_dir, fill_gaps=False)).select(*DAY_KEY, "rows", "warnings")
 
 
+def manifest_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which the recorded manifest no longer describes the ticks that are stored."""
+    return stale_manifest_rows(_judged(spark, data_dir), read_table(spark, data_dir, "manifest_history"))
+
+
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the report of all thirteen issue codes, and return each issue with its count."""
     lake = Lake(inputs.output(spark, "report"))

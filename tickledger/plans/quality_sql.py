@@ -1,6 +1,6 @@
 """The data-quality queries in plain DuckDB SQL."""
 
-from tickledger.plans.inputs_sql import COVERAGE, IN_ORDER, JUDGED, KEPT, QUOTE, QUOTE_WITHOUT_NAN, VALID
+from tickledger.plans.inputs_sql import COVERAGE, CURRENT, IN_ORDER, JUDGED, KEPT, QUOTE, QUOTE_WITHOUT_NAN, VALID
 
 DEDUPE_TICKS = f"""
 WITH {KEPT}
@@ -50,6 +50,18 @@ DAY_MANIFEST = f"WITH {JUDGED} SELECT * FROM judged"
 
 MANIFEST_FILES_ONLY = f"WITH {JUDGED} SELECT symbol, date, rows, warnings FROM judged WHERE rows > 0"
 
+MANIFEST_DRIFT = f"""
+WITH {JUDGED}, {CURRENT}
+SELECT symbol, date, concat_ws(',',
+           if(j.rows <> c.ticks, 'rows', NULL),
+           if(replace(j.missing_hours, ' ', '') = replace(c.missing_hours, ' ', ''), NULL, 'missing_hours'),
+           if(j.status = c.status, NULL, 'status')
+       ) AS differ,
+       j.rows, c.ticks AS listed_rows, j.missing_hours, c.missing_hours AS listed_missing_hours,
+       j.status, c.status AS listed_status
+FROM judged j JOIN current c USING (symbol, date) WHERE differ <> ''
+"""
+
 VALIDATION_REPORT = f"""
 WITH {JUDGED}
 SELECT symbol, date, issue, severity, arg_max(n, place) AS n FROM issues GROUP BY ALL
