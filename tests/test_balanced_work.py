@@ -14,7 +14,7 @@ from tickledger.operators.cleaning import distinct_ticks, valid_sequence
 from tickledger.operators.day_layout import DayLayout
 from tickledger.operators.keyed import first_rows, lookup, upsert
 from tickledger.operators.runs import merge_runs
-from tickledger.operators.slices import Running, slice_rows
+from tickledger.operators.slices import SLICE, Running, slice_rows
 from tickledger.operators.timeline import along_time, trailing, value_at
 from tickledger.sources.tables import read_table
 from tickledger.workspace import session_setting
@@ -32,7 +32,7 @@ def skewed(spark):
 
 def test_slices_are_balanced_whatever_the_keys_and_ids(skewed):
     sliced = slice_rows(skewed, ["key"], ["id"])
-    sizes = [size for _, size in rows_of(sliced.rows.groupBy(sliced.column).count())]
+    sizes = [size for _, size in rows_of(sliced.cut.groupBy(SLICE).count())]
     assert sum(sizes) == 6_000 and max(sizes) < 300
 
 
@@ -97,8 +97,8 @@ def test_runs_are_joined_over_any_number_of_blocks(spark):
     letters = [("s", n, letter, 1) for n, letter in enumerate("aaaaaaaaaaabcbbbbbaccdccca")]
     pieces = frame(spark, letters, "symbol string, n int, letter string, size bigint")
     runs = merge_runs(
-        pieces,
-        block=F.expr("n div 4"),
+        [pieces.withColumn("block", F.expr("n div 4"))],
+        block=["block"],
         order=["n"],
         continues=lambda previous: previous("letter") == F.col("letter"),
         merged={"n": F.min("n"), "letter": F.min("letter"), "size": F.sum("size")},
@@ -120,5 +120,5 @@ def test_both_routes_remove_the_same_repeats(spark, odd_dir):
 
 def test_a_hot_instant_is_cut_like_any_other_stretch(spark, odd_dir):
     sequence = valid_sequence(read_table(spark, odd_dir, "daily_ticks"))
-    instant = sequence.rows.where(F.col("timestamp_utc") == at("2025-11-05 20:15:00"))
-    assert instant.select(sequence.column).distinct().count() >= 3
+    instant = sequence.cut.where(F.col("timestamp_utc") == at("2025-11-05 20:15:00"))
+    assert instant.select(SLICE).distinct().count() >= 3

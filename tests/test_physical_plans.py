@@ -21,6 +21,8 @@ def executed_plan(result) -> str:
         (quality.price_spikes, 1),
         (signals.realized_volatility, 1),
         (liquidity.approx_tick_gaps, 2),
+        (bars.time_weighted_quotes, 2),
+        (quality.stale_quote_runs, 2),
         (bars.volume_bars, 4),
         (signals.forward_moves, 4),
         (signals.cusum_events, 4),

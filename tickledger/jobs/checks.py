@@ -1,12 +1,12 @@
 """Proof that a job lost and doubled nothing."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickledger.errors import IntegrityError
+from tickledger.operators.keyed import stack
 
 _EXAMPLES = 5
 
@@ -18,8 +18,7 @@ def count_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def require_equal_counts(keys: Sequence[str], **sides: DataFrame) -> None:
     """Raise unless the column `rows` adds up to the same on all sides, for every key. Absent keys count 0."""
-    tagged = [side.select(*keys, "rows", F.lit(name).alias("side")) for name, side in sides.items()]
-    stacked = reduce(lambda left, right: left.union(right), tagged)
+    stacked = stack(side.select(*keys, "rows", F.lit(name).alias("side")) for name, side in sides.items())
     totals = stacked.groupBy(*keys).agg(*(F.expr(f"sum(if(side = '{name}', rows, 0)) AS {name}") for name in sides))
     unequal = totals.where(F.least(*sides) != F.greatest(*sides)).take(_EXAMPLES)
     if unequal:

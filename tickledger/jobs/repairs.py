@@ -93,5 +93,5 @@ def _extend_days(ticks: DataFrame, additions: DataFrame, store: DayStore) -> Non
     additions = additions.select(*column_names(DAILY_TICKS))
     whole_days = materialize(only_days(ticks, additions.select(*DAY_KEY).distinct()).unionByName(additions))
     layout = DayLayout.of(whole_days)
-    numbered = with_day_position(whole_days, layout).withColumn("tick_id", F.col("position"))
+    numbered = with_day_position(layout.split(whole_days)).withColumn("tick_id", F.col("position"))
     store.replace_days(numbered, ["tick_id"], layout)

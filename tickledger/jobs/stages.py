@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickledger.jobs.checks import count_rows, require_equal_counts
 from tickledger.limits import DEFAULT_LIMITS, DEFAULT_THRESHOLDS, EventThresholds, QuoteLimits
-from tickledger.operators.bars import nested_bars, second_bars
+from tickledger.operators.bars import nested_bars, second_bars_from_raw
 from tickledger.operators.cleaning import valid_ticks, with_rejection_reasons
 from tickledger.operators.events import EVENT_TYPES, market_events
 from tickledger.schemas import DAILY_TICKS, DAY_KEY, EVENTS, SECOND_BARS, TICK_ORDER
@@ -41,7 +41,7 @@ def events_table(folder: Folder) -> DatedTable:
 def store_seconds(ticks: DataFrame, table: DatedTable, limits: QuoteLimits = DEFAULT_LIMITS) -> int:
     """Replace the bars of the dates in `ticks`. Return how many ticks were left out as invalid or repeated."""
     raw, dates = ticks.agg(F.count("*"), F.collect_set("date")).first()
-    table.replace_dates(second_bars(valid_ticks(ticks, limits)), dates)
+    table.replace_dates(second_bars_from_raw(ticks, limits), dates)
     left_out = raw - table.read(dates).agg(F.zeroifnull(F.sum("ticks"))).first()[0]
     log.info("Left %d of %d ticks out of the per-second bars", left_out, raw)
     return left_out

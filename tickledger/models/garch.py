@@ -11,9 +11,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickledger.functions.clock import WEEK, period_number
 from tickledger.operators.keyed import lookup
 from tickledger.operators.recurrence import Block, decayed_sums, run_recurrence
+from tickledger.operators.volatility import with_week
 from tickledger.workspace import materialize
 
 BASIS_POINTS = 10_000
@@ -74,7 +74,7 @@ def fit_garch(returns: DataFrame, min_returns: int = 100, steps: tuple[int, ...]
         rows = lookup(squares, best, ["symbol"], spread_by="minute_start").selectExpr(
             "symbol", "minute_start", "square / base_variance AS square", "alpha", "beta"
         )
-        weekly = run_recurrence(rows, period_number("minute_start", WEEK), ["minute_start"], _GridLoss(step))
+        weekly = run_recurrence(with_week(rows), ["week"], ["minute_start"], _GridLoss(step))
         totals = weekly.groupBy("symbol", "alpha", "beta").agg(F.sum("loss").alias("loss"))
         winners = totals.groupBy("symbol").agg(F.min(F.struct("loss", "alpha", "beta")).alias("winner"))
         best = materialize(symbols.join(winners.select("symbol", "winner.*"), "symbol"))

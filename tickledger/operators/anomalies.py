@@ -6,15 +6,16 @@ from pyspark.sql import functions as F
 from tickledger.functions.clock import MICROS_PER_SECOND, micros_between
 from tickledger.functions.quotes import mid
 from tickledger.functions.statistics import array_median
+from tickledger.operators.keyed import stack
 from tickledger.operators.runs import merge_runs
-from tickledger.operators.slices import Sliced
+from tickledger.operators.slices import SLICE, Sliced
 from tickledger.schemas import DAY_KEY, TICK_ORDER
 
 
 def frozen_runs(sequence: Sliced, min_ticks: int = 5, min_seconds: int = 60) -> DataFrame:
     """Runs of consecutive ticks with the same bid and ask that are long enough in both ticks and time."""
-    pieces = sequence.rows.selectExpr(
-        sequence.column,
+    as_run = (
+        *sequence.columns,
         "symbol",
         "tick_id AS first_tick_id",
         "timestamp_utc AS run_start",
@@ -25,8 +26,8 @@ def frozen_runs(sequence: Sliced, min_ticks: int = 5, min_seconds: int = 60) ->
     )
     lasts_long = micros_between("run_start", "run_end") >= min_seconds * MICROS_PER_SECOND
     return merge_runs(
-        pieces,
-        block=F.col(sequence.column),
+        [ticks.selectExpr(*as_run) for ticks in sequence.tables],
+        block=sequence.columns,
         order=["run_start", "first_tick_id"],
         continues=lambda previous: (previous("bid") == F.col("bid")) & (previous("ask") == F.col("ask")),
         merged={
@@ -66,19 +67,22 @@ def _with_neighbours(sequence: Sliced, reach: int, keep: Column) -> DataFrame:
         window = Window.partitionBy(*DAY_KEY, *parts).orderBy(*TICK_ORDER)
         return F.array(*(F.lag("mid", step).over(window) for step in range(-reach, reach + 1) if step))
 
-    ticks = sequence.rows.withColumn("mid", mid())
-    if sequence.column in DAY_KEY:
-        return ticks.withColumn("around", neighbours()).where(keep)
+    def in_whole_days(ticks: DataFrame) -> DataFrame:
+        return ticks.withColumn("around", neighbours())
 
-    in_slice = Window.partitionBy(*DAY_KEY, sequence.column).orderBy(*TICK_ORDER)
-    place = F.row_number().over(in_slice)
-    length = F.count("*").over(in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    depth = F.col("depth")
-    is_inner = depth > 2 * reach
-    across_cuts = neighbours(F.when(is_inner, F.col(sequence.column)))
-    return (
-        ticks.withColumns({"around": neighbours(sequence.column), "depth": F.least(place, length - place + 1)})
-        .where(~is_inner | keep)
-        .withColumn("around", F.when(depth > reach, F.col("around")).otherwise(across_cuts))
-        .where(keep)
-    )
+    def in_cut_days(ticks: DataFrame) -> DataFrame:
+        in_slice = Window.partitionBy(*DAY_KEY, SLICE).orderBy(*TICK_ORDER)
+        place = F.row_number().over(in_slice)
+        length = F.count("*").over(in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        depth = F.col("depth")
+        is_inner = depth > 2 * reach
+        across_cuts = neighbours(F.when(is_inner, F.col(SLICE)))
+        return (
+            ticks.withColumns({"around": neighbours(SLICE), "depth": F.least(place, length - place + 1)})
+            .where(~is_inner | keep)
+            .withColumn("around", F.when(depth > reach, F.col("around")).otherwise(across_cuts))
+            .drop("depth")
+        )
+
+    parts = ((sequence.whole, in_whole_days), (sequence.cut, in_cut_days))
+    return stack(step(ticks.withColumn("mid", mid())) for ticks, step in parts if ticks is not None).where(keep)

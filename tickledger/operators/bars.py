@@ -1,4 +1,4 @@
-"""Price bars by clock time, by trading day and by volume. All of them take `valid_ticks`."""
+"""Price bars by clock time, by trading day and by volume, made from `valid_ticks`."""
 
 import math
 from collections.abc import Sequence
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tickledger.functions.clock import DAY, HOUR, MINUTE, period_start, second_start, trading_date, whole_quotient
 from tickledger.functions.quotes import mid, nearest_whole, spread, total_volume
+from tickledger.limits import DEFAULT_LIMITS, QuoteLimits
+from tickledger.operators.cleaning import valid_days
 from tickledger.operators.slices import Running, Sliced
 from tickledger.schemas import DAY_KEY, TICK_ORDER
 
@@ -59,6 +61,11 @@ def second_bars(ticks: DataFrame) -> DataFrame:
     )
 
 
+def second_bars_from_raw(ticks: DataFrame, limits: QuoteLimits = DEFAULT_LIMITS) -> DataFrame:
+    """`second_bars` of the valid ones among raw ticks. Ordinary days need no shuffle beyond their first."""
+    return valid_days(ticks, limits).then(second_bars).together()
+
+
 def minute_closes(ticks: DataFrame) -> DataFrame:
     """The last mid price of each symbol and minute with ticks."""
     minute = period_start("timestamp_utc", MINUTE).alias("minute_start")

@@ -10,7 +10,7 @@ from tickledger.functions.clock import millis_between, utc_date
 from tickledger.functions.parsing import instant_form, is_unreadable_price, parse_instant, parse_price
 from tickledger.functions.quotes import is_usable, nan_to_null, spread, spread_band, tick_faults
 from tickledger.limits import DEFAULT_LIMITS, PIPS_PER_UNIT, QuoteLimits
-from tickledger.operators.day_layout import DayLayout
+from tickledger.operators.day_layout import DayLayout, SplitDays, split_days
 from tickledger.operators.slices import Running, Sliced
 from tickledger.schemas import DAY_KEY, NUMBERS, QUOTE, TICK_ORDER
 
@@ -42,21 +42,21 @@ def aggregate_copies(ticks: DataFrame) -> DataFrame:
     return ticks.groupBy(*DAY_KEY, *QUOTE).agg(F.min("tick_id").alias("tick_id"), copies.alias("copies"))
 
 
-def merge_copies(ticks: DataFrame, layout: DayLayout) -> DataFrame:
+def merge_copies(days: SplitDays) -> SplitDays:
     """One row per distinct quote of a day, with its lowest `tick_id` and its number of `copies`."""
 
-    def by_sorting(days: DataFrame) -> DataFrame:
+    def by_sorting(ticks: DataFrame) -> DataFrame:
         window = copies_together()
         copies = (F.row_number().over(window) - F.rank().over(window.orderBy(*QUOTE)) + 1).cast("bigint")
-        marked = days.withColumns({"copies": copies, "_repeat": equals_next(QUOTE, window)})
+        marked = ticks.withColumns({"copies": copies, "_repeat": equals_next(QUOTE, window)})
         return marked.where("NOT _repeat").select(*DAY_KEY, *QUOTE, "tick_id", "copies")
 
-    return layout.apply(ticks, by_sorting, aggregate_copies)
+    return days.then(by_sorting, spread=aggregate_copies)
 
 
 def distinct_ticks(ticks: DataFrame, layout: DayLayout | None = None) -> DataFrame:
     """`merge_copies` with NaN read, and returned, as null."""
-    return merge_copies(without_nan(ticks), layout or DayLayout.of(ticks))
+    return merge_copies(split_days(without_nan(ticks), layout)).together()
 
 
 def with_repeat_flag(ticks: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def with_repeat_flag(ticks: DataFrame) -> DataFrame:
         originals = aggregate_copies(without_nan(days)).select(*row_key, "copies")
         return days.join(originals, row_key, "left").select(*days.columns, F.isnull("copies").alias("is_repeat"))
 
-    return DayLayout.of(ticks).apply(ticks, by_sorting, by_joining)
+    return split_days(ticks).then(by_sorting, spread=by_joining).together()
 
 
 def first_copies(ticks: DataFrame) -> DataFrame:
@@ -82,31 +82,30 @@ def first_copies(ticks: DataFrame) -> DataFrame:
     return with_repeat_flag(ticks).where("NOT is_repeat").drop("is_repeat")
 
 
-def valid_ticks(
-    ticks: DataFrame, limits: QuoteLimits = DEFAULT_LIMITS, layout: DayLayout | None = None
-) -> DataFrame:
+def valid_days(ticks: DataFrame, limits: QuoteLimits = DEFAULT_LIMITS) -> SplitDays:
+    """`valid_ticks`, still split, for further work within days."""
+    return merge_copies(split_days(ticks.where(is_usable(limits)), DayLayout.of(ticks)))
+
+
+def valid_ticks(ticks: DataFrame, limits: QuoteLimits = DEFAULT_LIMITS) -> DataFrame:
     """The ticks that analysis may use: within their day, within the limits, and each only once."""
-    return merge_copies(ticks.where(is_usable(limits)), layout or DayLayout.of(ticks)).drop("copies")
+    return valid_days(ticks, limits).together().drop("copies")
 
 
 def valid_sequence(ticks: DataFrame, limits: QuoteLimits = DEFAULT_LIMITS) -> Sliced:
     """Each symbol's `valid_ticks` in time order, sliced for work that goes from one tick to the next."""
-    layout = DayLayout.of(ticks)
-    return layout.slices(valid_ticks(ticks, limits, layout), ["symbol"], TICK_ORDER, like=ticks)
+    return valid_days(ticks, limits).in_order(["symbol"], TICK_ORDER)
 
 
-def with_day_position(ticks: DataFrame, layout: DayLayout, like: DataFrame | None = None) -> DataFrame:
+def with_day_position(days: SplitDays) -> DataFrame:
     """Add each tick's `position` in its day, from 1: by time, nulls last, and then by arrival."""
-    untimed = {"_untimed": F.isnull("timestamp_utc")}
-    sampled = (ticks if like is None else like).withColumns(untimed)
-    sliced = layout.slices(ticks.withColumns(untimed), DAY_KEY, ("_untimed", *TICK_ORDER), like=sampled)
-    return sliced.with_position().drop("_untimed")
+    flagged = days.with_column("_untimed", F.isnull("timestamp_utc"))
+    return flagged.in_order(DAY_KEY, ("_untimed", *TICK_ORDER)).with_position().drop("_untimed")
 
 
 def ordered_distinct_ticks(ticks: DataFrame) -> DataFrame:
     """`distinct_ticks` with their `position` in the day."""
-    layout = DayLayout.of(ticks)
-    return with_day_position(distinct_ticks(ticks, layout), layout, like=ticks)
+    return with_day_position(merge_copies(split_days(without_nan(ticks))))
 
 
 def with_rejection_reasons(ticks: DataFrame, limits: QuoteLimits = DEFAULT_LIMITS) -> DataFrame:
@@ -158,7 +157,7 @@ def arrival_order(stored: Sliced) -> DataFrame:
 
 def daily_arrival_order(ticks: DataFrame) -> DataFrame:
     """`arrival_order` for each daily file."""
-    return arrival_order(DayLayout.of(ticks).slices(ticks, DAY_KEY, ["tick_id"]))
+    return arrival_order(split_days(ticks).in_order(DAY_KEY, ["tick_id"]))
 
 
 def with_utc_timestamps(foreign: DataFrame, text: str = "timestamp_text") -> DataFrame:

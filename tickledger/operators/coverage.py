@@ -54,8 +54,8 @@ def outages(gaps: DataFrame) -> DataFrame:
         {"span_start": hour_start("date", hour), "span_end": hour_start("date", hour + 1), "hours": F.lit(1)}
     )
     return merge_runs(
-        pieces,
-        block=F.trunc("date", "month"),
+        [pieces],
+        block=["date"],
         order=["span_start"],
         continues=lambda previous: previous("span_end") == F.col("span_start"),
         merged={"span_start": F.min("span_start"), "span_end": F.max("span_end"), "hours": F.sum("hours")},

@@ -9,12 +9,12 @@ all tasks: by whole quote for aggregations, and in sampled slices for ordered wo
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickledger.operators.slices import Sliced, slice_rows
+from tickledger.operators.slices import SLICE, Sliced, with_slice_number
 from tickledger.schemas import DAY_KEY
 from tickledger.workspace import materialize, shuffle_partitions
 
@@ -28,6 +28,38 @@ _MIN_TASK_ROWS = 100_000
 _MAX_TASK_ROWS = 20_000_000
 
 
+@dataclass(frozen=True)
+class SplitDays:
+    """Ticks in two parts: `ordinary` days, each whole in one task, and `hot` ones, if there are any.
+
+    `unprocessed` is the hot part as it was read, which is cheap to sample.
+    """
+
+    ordinary: DataFrame
+    hot: DataFrame | None = None
+    unprocessed: DataFrame | None = None
+
+    def then(self, step: Step, spread: Step | None = None) -> SplitDays:
+        """Do work that stays within days. A `step` with windows over whole days needs a `spread` equivalent."""
+        hot = None if self.hot is None else (spread or step)(self.hot)
+        return replace(self, ordinary=step(self.ordinary), hot=hot)
+
+    def with_column(self, name: str, value: Column) -> SplitDays:
+        """Add a column that can then be part of an order."""
+        parts = (self.ordinary, self.hot, self.unprocessed)
+        return SplitDays(*(part.withColumn(name, value) for part in parts if part is not None))
+
+    def together(self) -> DataFrame:
+        """Both parts as one table."""
+        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
+
+    def in_order(self, keys: Sequence[str], order: Sequence[str]) -> Sliced:
+        """Slices for work in an order along which the date never falls. An ordinary day is one slice."""
+        whole = self.ordinary.withColumn(SLICE, F.lit(0))
+        cut = None if self.hot is None else with_slice_number(self.hot, [*DAY_KEY, *order], self.unprocessed)
+        return Sliced(tuple(keys), tuple(order), ("date", SLICE), whole, cut)
+
+
 @dataclass(frozen=True)
 class DayLayout:
     """How many `tasks` share a table's days, and the `hot_days`, if any, that exceed one task's share.
@@ -52,26 +84,15 @@ class DayLayout:
             return cls(tasks)
         return cls(tasks, materialize(days.where(F.col("size") > share).drop("size")))
 
-    def apply(self, ticks: DataFrame, in_task: Step, spread: Step) -> DataFrame:
-        """Work on each day by one of two steps that give the same result.
-
-        `in_task` gets the ordinary days and may use windows over whole days. `spread` gets the hot ones.
-        """
+    def split(self, ticks: DataFrame) -> SplitDays:
+        """Gather each ordinary day of `ticks` in one task, and set the hot ones apart."""
         if self.hot_days is None:
-            return in_task(self._gathered(ticks))
+            return SplitDays(self._gathered(ticks))
         hot, ordinary = (
             ticks.join(F.broadcast(self.hot_days), list(DAY_KEY), how).select(*ticks.columns)
             for how in ("left_semi", "left_anti")
         )
-        return in_task(self._gathered(ordinary)).unionByName(spread(hot))
-
-    def slices(
-        self, ticks: DataFrame, keys: Sequence[str], order: Sequence[str], *, like: DataFrame | None = None
-    ) -> Sliced:
-        """Slices for ordered work in which the date never falls: the days themselves, unless one is hot."""
-        if self.hot_days is None:
-            return Sliced(ticks, tuple(keys), tuple(order), column="date")
-        return slice_rows(ticks, keys, order, like=like)
+        return SplitDays(self._gathered(ordinary), hot, unprocessed=hot)
 
     def arrange(self, ticks: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         """Each day's ticks in `order`: within one task or, for a hot day, running on over consecutive tasks."""
@@ -82,3 +103,8 @@ class DayLayout:
 
     def _gathered(self, ticks: DataFrame) -> DataFrame:
         return ticks.repartition(self.tasks, *DAY_KEY)
+
+
+def split_days(ticks: DataFrame, layout: DayLayout | None = None) -> SplitDays:
+    """Split `ticks` by a layout that is already known, or else by their own."""
+    return (layout or DayLayout.of(ticks)).split(ticks)

@@ -1,6 +1,7 @@
 """Joins and per-key selections that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,11 @@ MAX_BROADCAST_ROWS = 1_000_000
 SALTS = 64
 
 
+def stack(tables: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more tables with the same columns."""
+    return reduce(lambda upper, lower: upper.unionByName(lower), tables)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -20,7 +20,7 @@ from tickledger.functions.quotes import is_finite, spread, spread_points, total_
 from tickledger.limits import PIPS_PER_UNIT
 from tickledger.operators.bars import candle, merged_candle
 from tickledger.operators.calendar import with_calendar
-from tickledger.operators.day_layout import DayLayout
+from tickledger.operators.day_layout import DayLayout, split_days
 from tickledger.operators.runs import merge_runs
 from tickledger.operators.timeline import along_time
 from tickledger.schemas import DAY_KEY
@@ -90,8 +90,8 @@ def bursts(ticks: DataFrame, pause_seconds: int = 30) -> DataFrame:
     )
     pause = pause_seconds * MICROS_PER_SECOND
     sessions = merge_runs(
-        periods,
-        block=F.col("date"),
+        [periods],
+        block=["date"],
         order=["session_start"],
         continues=lambda previous: micros_between(previous("session_end"), "session_start") < pause,
         merged={
@@ -131,11 +131,11 @@ def pause_quantiles(ticks: DataFrame, accuracy: int = 2_000) -> DataFrame:
     def previous(window: WindowSpec) -> dict[str, Column]:
         return {"previous": F.lag(time).over(window)}
 
-    paired = DayLayout.of(ticks).apply(
-        ticks.where(utc_date(time) == F.col("date")).select(*DAY_KEY, time),
-        in_task=lambda days: days.withColumns(previous(Window.partitionBy(*DAY_KEY).orderBy(time))),
+    times = split_days(ticks.where(utc_date(time) == F.col("date")).select(*DAY_KEY, time), DayLayout.of(ticks))
+    paired = times.then(
+        lambda days: days.withColumns(previous(Window.partitionBy(*DAY_KEY).orderBy(time))),
         spread=lambda days: along_time(days.distinct(), "timestamp_utc", previous, before=0, block=MINUTE),
-    )
+    ).together()
     pause = millis_between("previous", "timestamp_utc")
     quantiles = F.percentile_approx(pause, [0.5, 0.99], accuracy)
     return (

@@ -1,28 +1,42 @@
 """Comparing archives, daily files and manifests with one another.
 
-Tick-by-tick comparisons stack both sides and aggregate by quote instead of joining them. Equal rows collapse
-before the shuffle, so a quote repeated on both sides never multiplies.
+Tick-by-tick comparisons first find the days that both sides have, usually a small part of either, and shuffle
+only those. They aggregate by quote rather than pair rows, so a quote repeated on both sides never multiplies.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickledger.functions.clock import utc_date
+from tickledger.functions.clock import DAY, period_number, utc_date
 from tickledger.functions.quotes import is_finite
 from tickledger.operators.archives import GAP, Splice, with_utc_date
 from tickledger.operators.calendar import fill_absent_days
 from tickledger.operators.cleaning import without_nan
 from tickledger.operators.history import current_cells
+from tickledger.operators.keyed import lookup
 from tickledger.schemas import DAY_KEY, PRICES, QUOTE, VOLUMES
+from tickledger.workspace import materialize
+
+# Stands for the day of a null timestamp; no instant lies so many days from 1970.
+_NO_DAY = 1 << 40
 
 
 def _archive_rows_per_day(archive: DataFrame) -> DataFrame:
     return with_utc_date(archive).groupBy(*DAY_KEY).agg(F.count("*").alias("archive_rows"))
 
 
-def _stacked(archive: DataFrame, ticks: DataFrame) -> DataFrame:
-    archived = archive.select("symbol", *QUOTE, F.lit(False).alias("is_daily"))
-    return without_nan(archived.union(ticks.select("symbol", *QUOTE, F.lit(True))))
+def _on_shared_days(archive: DataFrame, ticks: DataFrame) -> DataFrame:
+    """The rows of both sides, told apart by `is_daily`, that could have an equal on the other side.
+
+    Those are the rows whose timestamp lies on a day, or is null, like that of some row of the other side.
+    `date` is the day that a daily tick claims, and null for an archive row.
+    """
+    daily = ticks.select("tick_id", *DAY_KEY, *QUOTE, F.lit(True).alias("is_daily"))
+    both = daily.union(archive.select("archive_row_id", "symbol", F.lit(None), *QUOTE, F.lit(False)))
+    rows = both.withColumn("_day", F.coalesce(period_number("timestamp_utc", DAY), F.lit(_NO_DAY)))
+    days = rows.groupBy("symbol", "_day").agg(F.expr("min(is_daily) <> max(is_daily) AS is_shared"))
+    shared = materialize(days.where("is_shared"))
+    return without_nan(lookup(rows, shared, ["symbol", "_day"], spread_by="tick_id", how="left_semi"))
 
 
 def compare_counts(archive: DataFrame, days: DataFrame) -> DataFrame:
@@ -74,7 +88,7 @@ def compare_quotes(archive: DataFrame, ticks: DataFrame) -> DataFrame:
     """On days that both sides hold: the distinct quotes on both, on only one, and where they first differ."""
     day = utc_date("timestamp_utc")
     quotes = (
-        _stacked(archive.where("timestamp_utc IS NOT NULL"), ticks.where(day == F.col("date")))
+        _on_shared_days(archive.where("timestamp_utc IS NOT NULL"), ticks.where(day == F.col("date")))
         .groupBy("symbol", *QUOTE)
         .agg(F.expr("bool_or(NOT is_daily) AS in_archive"), F.expr("bool_or(is_daily) AS in_daily"))
     )
@@ -89,23 +103,18 @@ def compare_quotes(archive: DataFrame, ticks: DataFrame) -> DataFrame:
 
 def splice_overlap(archive: DataFrame, ticks: DataFrame, splice: Splice) -> DataFrame:
     """For each day that a splice would add: the rows that the archive has for it, and those it would double."""
-    quote = F.struct("symbol", *QUOTE).alias("quote")
-    incoming = without_nan(splice.incoming(ticks)).groupBy(*DAY_KEY, "piece", *QUOTE).count()
-    held = without_nan(archive).select("symbol", *QUOTE).distinct().select(quote, F.lit(True).alias("is_held"))
-    # Both sides are distinct by now, so a quote meets at most one partner per incoming day.
-    days = (
-        incoming.select(*DAY_KEY, "piece", "count", quote)
-        .join(held, "quote", "left")
-        .groupBy(*DAY_KEY, F.when(F.col("piece") == GAP, "gap").otherwise("extension").alias("piece"))
-        .agg(F.expr("sum(count) AS incoming_rows"), F.expr("sum(if(is_held, count, 0)) AS doubled_rows"))
-    )
-    return days.join(_archive_rows_per_day(archive), list(DAY_KEY), "left").selectExpr(
-        *DAY_KEY,
-        "piece",
-        "incoming_rows",
-        "zeroifnull(archive_rows) AS base_rows",
-        "doubled_rows",
-        "archive_rows IS NOT NULL AS has_overlap",
+    incoming = splice.incoming(ticks)
+    copies = _on_shared_days(archive, incoming).groupBy(*DAY_KEY, *QUOTE).count()
+    # By now a quote has one row per day that claims it, and one without a date if the archive holds it.
+    is_held = F.bool_or(F.isnull("date")).over(Window.partitionBy(*QUOTE, "symbol"))
+    doubled = copies.withColumn("is_held", is_held).where("is_held").groupBy(*DAY_KEY)
+    return (
+        incoming.groupBy(*DAY_KEY, F.when(F.col("piece") == GAP, "gap").otherwise("extension").alias("piece"))
+        .agg(F.count("*").alias("incoming_rows"))
+        .join(_archive_rows_per_day(archive).withColumnRenamed("archive_rows", "base_rows"), list(DAY_KEY), "left")
+        .join(doubled.agg(F.sum("count").alias("doubled_rows")), list(DAY_KEY), "left")
+        .fillna(0)
+        .withColumn("has_overlap", F.col("base_rows") > 0)
     )
 
 
@@ -115,7 +124,7 @@ def swapped_volumes(archive: DataFrame, ticks: DataFrame) -> DataFrame:
     """
     telling = is_finite("bid_volume") & is_finite("ask_volume") & F.expr("bid_volume <> ask_volume")
     priced = F.isnotnull("timestamp_utc") & is_finite("bid") & is_finite("ask")
-    rows = _stacked(archive.where(telling), ticks).where(priced)
+    rows = _on_shared_days(archive, ticks).where(priced & (F.col("is_daily") | telling))
     price_key = ("symbol", "timestamp_utc", *PRICES)
 
     # A pair of volumes comes in two arrangements; each side gets one bit for each that it holds.

@@ -13,7 +13,7 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -39,35 +39,33 @@ class Recurrence(Protocol):
         """The block's output rows, given the state before it."""
 
 
-def run_recurrence(rows: DataFrame, block: Column, order: Sequence[str], rule: Recurrence) -> DataFrame:
+def run_recurrence(rows: DataFrame, block: Sequence[str], order: Sequence[str], rule: Recurrence) -> DataFrame:
     """Apply `rule` to each symbol's rows in `order`, giving `symbol` and the rule's output columns.
 
-    `block` never falls along the order and bounds the rows that a task holds at once.
+    The `block` columns never fall along the order, and bound the rows that a task holds at once.
     The rule sees, and returns, timestamps as microseconds since 1970.
     """
-    names = [name for name in rows.columns if name != "symbol"]
-    rows = rows.withColumn("_block", block)
-    block_type = dict(rows.dtypes)["_block"]
-    per_block = StructType.fromDDL(f"symbol string, _block {block_type}, values array<{rule.state_type}>")
+    key = [*block, "symbol"]
+    per_block = StructType.fromDDL(f"{rows.select(*key).schema.toDDL()}, values array<{rule.state_type}>")
     result = StructType.fromDDL(f"symbol string, {rule.output}")
     per_block_arrow, result_arrow = to_arrow_schema(per_block), to_arrow_schema(result)
 
     def in_order(table: pa.Table) -> Block:
-        table = table.select(names).sort_by([(name, "ascending") for name in order])
-        arrays = {name: table[name].to_numpy() for name in names}
+        table = table.drop_columns(key).sort_by([(name, "ascending") for name in order])
+        arrays = {name: table[name].to_numpy() for name in table.column_names}
         return {name: a.view(np.int64) if a.dtype.kind == "M" else a for name, a in arrays.items()}
 
     def summarize(table: pa.Table) -> pa.Table:
         summary = rule.summarize(in_order(table))
-        return pa.table([table["symbol"][:1], table["_block"][:1], [summary]], schema=per_block_arrow)
+        return pa.table([*table.select(key)[:1].columns, [summary]], schema=per_block_arrow)
 
     def chain(table: pa.Table) -> pa.Table:
-        table = table.sort_by("_block")
+        table = table.sort_by([(name, "ascending") for name in block])
         states = [np.empty(0, np.int64)]
         for summary in table["values"].to_numpy()[:-1]:
             states.append(rule.advance(states[-1], summary))
         listed = [state.tolist() for state in states]
-        return pa.table([table["symbol"], table["_block"], listed], schema=per_block_arrow)
+        return pa.table([*table.select(key).columns, listed], schema=per_block_arrow)
 
     def replay(table: pa.Table, entry: pa.Table) -> pa.Table:
         columns = rule.replay(entry["values"].to_numpy()[0], in_order(table))
@@ -75,9 +73,9 @@ def run_recurrence(rows: DataFrame, block: Column, order: Sequence[str], rule: R
         return pa.table({"symbol": symbols, **columns}, schema=result_arrow)
 
     # Both passes read this one shuffle, so whatever comes before it runs only once.
-    blocks = rows.repartition("_block", "symbol").groupBy("_block", "symbol")
+    blocks = rows.repartition(*key).groupBy(*key)
     entries = blocks.applyInArrow(summarize, per_block).groupBy("symbol").applyInArrow(chain, per_block)
-    return blocks.cogroup(entries.groupBy("_block", "symbol")).applyInArrow(replay, result)
+    return blocks.cogroup(entries.groupBy(*key)).applyInArrow(replay, result)
 
 
 def decayed_sums(values: np.ndarray, decays: np.ndarray) -> np.ndarray:

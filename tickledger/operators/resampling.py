@@ -4,26 +4,18 @@ None of these joins quotes to a grid. Each quote learns when the next one comes,
 points for which it is in force.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickledger.functions.clock import (
-    DAY,
-    HOUR,
-    MICROS_PER_SECOND,
-    MINUTE,
-    millis_between,
-    period_number,
-    seconds_between,
-)
+from tickledger.functions.clock import HOUR, MICROS_PER_SECOND, MINUTE, millis_between, period_number, seconds_between
 from tickledger.functions.quotes import mid, spread
 from tickledger.operators.bars import at_last_tick
 from tickledger.operators.timeline import along_time
 from tickledger.schemas import DAY_KEY
 
 
-def _with_next(rows: DataFrame, time: str, block: int = DAY) -> DataFrame:
-    return along_time(rows, time, lambda window: {"next": F.lead(time).over(window)}, after=0, block=block)
+def _with_next(rows: DataFrame, time: str) -> DataFrame:
+    return along_time(rows, time, lambda window: {"next": F.lead(time).over(window)}, after=0)
 
 
 def second_grid(bars: DataFrame, max_age: int = 10) -> DataFrame:
@@ -70,22 +62,43 @@ def snapshots(ticks: DataFrame, every: int = 15 * MINUTE) -> DataFrame:
 
 
 def hourly_standing_averages(ticks: DataFrame, max_standing: int = MINUTE) -> DataFrame:
-    """Mid and spread per hour, weighted by how long each quote stood: until the next, or `max_standing` seconds."""
-    standing = ticks.groupBy(*DAY_KEY, "timestamp_utc").agg(
-        F.max_by(mid(), "tick_id").alias("mid"), F.max_by(spread(), "tick_id").alias("spread")
+    """Mid and spread per hour, weighted by how long each quote stood: until the next, or `max_standing` seconds.
+
+    Quotes are weighted within their own hour. Only an hour's last one waits to learn when the next hour's first
+    comes, and its time is then divided among the hours that it reaches.
+    """
+    longest, hour_micros = max_standing * MICROS_PER_SECOND, HOUR * MICROS_PER_SECOND
+    since, hour = F.col("since"), F.col("hour")
+    quotes = ticks.groupBy(*DAY_KEY, "timestamp_utc").agg(
+        F.max_by(mid(), "tick_id").alias("mid"),
+        F.max_by(spread(), "tick_id").alias("spread"),
+        F.unix_micros("timestamp_utc").alias("since"),
+        period_number("timestamp_utc", HOUR).alias("own_hour"),
+    )
+    until_next = F.lead(since).over(Window.partitionBy(*DAY_KEY, "own_hour").orderBy(since)) - since
+    hours = (
+        quotes.withColumn("stood", F.least(F.zeroifnull(until_next), F.lit(longest)))
+        .groupBy(*DAY_KEY, "own_hour")
+        .agg(
+            F.expr("struct(sum(stood) AS time, sum(stood * mid) AS mid, sum(stood * spread) AS spread) AS earlier"),
+            F.min(since).alias("first"),
+            F.max(since).alias("since"),
+            F.max_by("mid", since).alias("mid"),
+            F.max_by("spread", since).alias("spread"),
+        )
     )
-    since = F.unix_micros("timestamp_utc")
-    until = F.least(F.unix_micros("next"), since + max_standing * MICROS_PER_SECOND)
-    hours = F.sequence(period_number("timestamp_utc", HOUR), period_number(F.timestamp_micros(until - 1), HOUR))
-    hour, hour_micros = F.col("hour"), HOUR * MICROS_PER_SECOND
+    until = F.least(F.lead("first").over(Window.partitionBy("symbol").orderBy("own_hour")), since + longest)
+    reached = F.sequence("own_hour", period_number(F.timestamp_micros(F.col("until") - 1), HOUR))
+    time = F.expr("sum(stood + zeroifnull(earlier.time))")
     return (
-        _with_next(standing.drop("date"), "timestamp_utc", block=HOUR)
-        .withColumn("hour", F.explode(hours))
-        .withColumn("weight", F.least(until, (hour + 1) * hour_micros) - F.greatest(since, hour * hour_micros))
+        hours.withColumn("until", until)
+        .withColumn("hour", F.explode(reached))
+        .withColumn("stood", F.least("until", (hour + 1) * hour_micros) - F.greatest(since, hour * hour_micros))
+        .withColumn("earlier", F.when(hour == F.col("own_hour"), F.col("earlier")))
         .groupBy("symbol", F.timestamp_seconds(hour * HOUR).alias("hour_start"))
         .agg(
-            (F.sum("weight") / MICROS_PER_SECOND).alias("covered_seconds"),
-            F.expr("sum(weight * mid) / sum(weight) AS mean_mid"),
-            F.expr("sum(weight * spread) / sum(weight) AS mean_spread"),
+            (time / MICROS_PER_SECOND).alias("covered_seconds"),
+            (F.expr("sum(stood * mid + zeroifnull(earlier.mid))") / time).alias("mean_mid"),
+            (F.expr("sum(stood * spread + zeroifnull(earlier.spread))") / time).alias("mean_spread"),
         )
     )

@@ -5,12 +5,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickledger.operators.keyed import stack
+
 Previous = Callable[[str], Column]
 
 
 def merge_runs(
-    pieces: DataFrame,
-    block: Column,
+    pieces: Sequence[DataFrame],
+    block: Sequence[str],
     order: Sequence[str],
     continues: Callable[[Previous], Column],
     merged: dict[str, Column],
@@ -20,7 +22,8 @@ def merge_runs(
 
     `continues(previous)` tells whether a piece extends the one before, whose columns `previous(name)` gives.
     `merged` holds the aggregates that turn several pieces into one longer piece with the same columns, the
-    `order` columns included. `block` never falls along the order, and bounds the rows that a task sorts.
+    `order` columns included. The `block` columns never fall along the order, and bound the rows that a task
+    sorts. Pieces may come in several tables, as long as each block lies in one.
 
     Runs are first found inside each block. Only the first and the last run of a block can be incomplete, so
     only those two meet the other blocks. `keep` selects among the finished runs.
@@ -28,16 +31,16 @@ def merge_runs(
     keep = F.lit(True) if keep is None else keep
     aggregates = [aggregate.alias(name) for name, aggregate in merged.items()]
 
-    def collapse(rows: DataFrame, may_continue: Column) -> DataFrame:
-        window = Window.partitionBy("_block", "symbol").orderBy(*order)
+    def collapse(rows: DataFrame, group: Sequence[str], may_continue: Column) -> DataFrame:
+        window = Window.partitionBy("symbol", *group).orderBy(*order)
         extends = may_continue & continues(lambda name: F.lag(name).over(window))
         marks = {"_starts": F.when(extends, 0).otherwise(1), "_ends": F.isnull(F.lead("symbol").over(window))}
         run = F.sum("_starts").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         numbered = rows.withColumns(marks).withColumn("_run", run)
-        return numbered.groupBy("_block", "symbol", "_run").agg(*aggregates, F.bool_or("_ends").alias("_ends"))
+        return numbered.groupBy("symbol", *group, "_run").agg(*aggregates, F.bool_or("_ends").alias("_ends"))
 
     opens_block = F.col("_run") == 1
     at_edge = opens_block | F.col("_ends")
-    within_blocks = collapse(pieces.withColumn("_block", block), F.lit(True)).where(at_edge | keep)
-    edges_together = within_blocks.withColumn("_block", F.when(~at_edge, F.col("_block")))
-    return collapse(edges_together, opens_block).where(keep).select("symbol", *merged)
+    within_blocks = stack(collapse(rows, block, F.lit(True)).where(at_edge | keep) for rows in pieces)
+    edges_together = within_blocks.withColumn("_inside", F.when(~at_edge, F.struct(*block)))
+    return collapse(edges_together, ["_inside"], opens_block).where(keep).select("symbol", *merged)

@@ -14,9 +14,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tickledger.operators.keyed import stack
 from tickledger.workspace import shuffle_partitions
 
-_SLICE = "_slice"
+SLICE = "_slice"
+
 _SLICES_PER_TASK = 8
 _SAMPLES_PER_SLICE = 8
 _MAX_SLICES = 1 << 16
@@ -47,44 +49,54 @@ class Running:
 
 @dataclass(frozen=True)
 class Sliced:
-    """Groups of rows in `order`, divided into slices by a `column` that never falls within a group."""
+    """The rows of each group of `keys` in `order`, divided into slices by `columns` that never fall along it.
+
+    The rows come in up to two tables. In `whole`, every slice is an entire day; `cut` has sampled slices.
+    """
 
-    rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    column: str = _SLICE
+    columns: tuple[str, ...]
+    whole: DataFrame | None
+    cut: DataFrame | None
+
+    @property
+    def tables(self) -> list[DataFrame]:
+        """The tables that there are. Work on them one by one keeps whatever partitioning each has."""
+        return [table for table in (self.whole, self.cut) if table is not None]
 
     @property
-    def _parts(self) -> list[str]:
-        return list(dict.fromkeys([*self.keys, self.column]))
+    def _slice_key(self) -> list[str]:
+        return list(dict.fromkeys([*self.keys, *self.columns]))
 
     def with_running(self, **aggregates: Running) -> DataFrame:
         """Add each aggregate, taken over the rows before the current one in its whole group."""
-        if self.column in self.keys:
-            rows, carried = self.rows, dict.fromkeys(aggregates, F.lit(None))
-        else:
+        earlier_rows = _earlier(Window.partitionBy(*self._slice_key).orderBy(*self.order))
+        in_slice = {name: running.combine(running.value).over(earlier_rows) for name, running in aggregates.items()}
+
+        def finish(rows: DataFrame, carried: Callable[[str], Column]) -> DataFrame:
+            results = {name: running.join(carried(name), in_slice[name]) for name, running in aggregates.items()}
+            return rows.withColumns(results).drop(SLICE, "_carried")
+
+        finished, linked = [], self.tables
+        if self.whole is not None and "date" in self.keys:
+            finished.append(finish(linked.pop(0), lambda name: F.lit(None)))
+        if linked:
             # The join would add this filter to one side only, and the two could then not share their shuffles.
-            keyed = self.rows.where(" AND ".join(f"{name} IS NOT NULL" for name in self._parts))
-            rows = keyed.join(self._carries(keyed, aggregates), self._parts, "left")
-            carried = {name: F.col(f"_carried.{name}") for name in aggregates}
-        earlier_rows = _earlier(Window.partitionBy(*self._parts).orderBy(*self.order))
-        results = {
-            name: running.join(carried[name], running.combine(running.value).over(earlier_rows))
-            for name, running in aggregates.items()
-        }
-        return rows.withColumns(results).drop(_SLICE, "_carried")
-
-    def _carries(self, rows: DataFrame, aggregates: dict[str, Running]) -> DataFrame:
-        """For each slice that does not begin its group: the aggregates over the earlier slices."""
-        summaries = rows.groupBy(*self._parts).agg(
-            *(running.combine(running.value).alias(name) for name, running in aggregates.items())
-        )
-        earlier_slices = _earlier(Window.partitionBy(*self.keys).orderBy(self.column))
+            has_key = " AND ".join(f"{name} IS NOT NULL" for name in self._slice_key if name != SLICE)
+            linked = [rows.where(has_key) for rows in linked]
+            carries = self._carries(linked, aggregates)
+            joined = (rows.join(carries, self._slice_key, "left") for rows in linked)
+            finished += [finish(rows, lambda name: F.col(f"_carried.{name}")) for rows in joined]
+        return stack(finished)
+
+    def _carries(self, tables: list[DataFrame], aggregates: dict[str, Running]) -> DataFrame:
+        """For each slice, the aggregates over the earlier slices of its group."""
+        summary = [running.combine(running.value).alias(name) for name, running in aggregates.items()]
+        summaries = stack(rows.groupBy(*self._slice_key).agg(*summary) for rows in tables)
+        earlier_slices = _earlier(Window.partitionBy(*self.keys).orderBy(*self.columns))
         totals = [running.combine(name).over(earlier_slices).alias(name) for name, running in aggregates.items()]
-        carried = F.when(F.count("*").over(earlier_slices) > 0, F.struct(*totals))
-        carries = summaries.select(*self._parts, carried.alias("_carried")).where("_carried IS NOT NULL")
-        # Only one group can straddle each sampled cut, so that is fewer than _MAX_SLICES rows.
-        return F.broadcast(carries) if self.column == _SLICE else carries
+        return summaries.select(*self._slice_key, F.struct(*totals).alias("_carried"))
 
     def with_position(self, name: str = "position") -> DataFrame:
         """Number the rows of each group from 1, without gaps."""
@@ -98,25 +110,30 @@ class Sliced:
 def slice_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, like: DataFrame | None = None
 ) -> Sliced:
-    """Cut `rows` into slices at sampled points. `keys` are never null, and `order` is unique within them.
+    """Slices for groups of `keys`, which are never null, and within which `order` is unique."""
+    return Sliced(tuple(keys), tuple(order), (SLICE,), None, with_slice_number(rows, [*keys, *order], like))
+
+
+def with_slice_number(rows: DataFrame, order: Sequence[str], like: DataFrame | None = None) -> DataFrame:
+    """Add `SLICE`, which rises along `order` at sampled points.
 
     The cuts go into the plan as constants, so a row lands in the same slice however often it is recomputed.
     They affect only the balance of the work, never a result; `like` may therefore name a similar table that
     is cheaper to sample, such as the ticks before deduplication.
     """
-    sort_key = F.struct(*keys, *order)
+    sort_key = F.struct(*order)
     cuts = _sample_cuts((rows if like is None else like).select(sort_key.alias("cut")))
-    cut_list = ArrayType(rows.select(*keys, *order).schema)
+    cut_list = ArrayType(rows.select(*order).schema)
 
     # A binary search, unrolled: each step finds one more bit of the slice number.
-    rows = rows.withColumn(_SLICE, F.lit(0))
-    number = F.col(_SLICE)
+    rows = rows.withColumn(SLICE, F.lit(0))
+    number = F.col(SLICE)
     stride = len(cuts)
     while stride > 1:
         candidates = F.from_json(F.lit(f"[{','.join(cuts[stride // 2 :: stride])}]"), cut_list, _EXACT_JSON)
-        rows = rows.withColumn(_SLICE, number * 2 + F.when(sort_key >= candidates[number], 1).otherwise(0))
+        rows = rows.withColumn(SLICE, number * 2 + F.when(sort_key >= candidates[number], 1).otherwise(0))
         stride //= 2
-    return Sliced(rows, tuple(keys), tuple(order))
+    return rows
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:

@@ -12,9 +12,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickledger.functions.clock import DAY, period_number, second_start
+from tickledger.functions.clock import second_start
 from tickledger.functions.quotes import level
 from tickledger.operators.bars import at_last_tick
+from tickledger.operators.keyed import stack
 from tickledger.operators.recurrence import Block, run_recurrence
 from tickledger.operators.slices import Sliced, slice_rows
 from tickledger.schemas import DAY_KEY, TICK_ORDER
@@ -162,16 +163,16 @@ def drift_events(ticks: DataFrame, threshold: int = 200) -> DataFrame:
     """An event each time the per-second level has drifted `threshold` one way since the last event."""
     _require_positive(threshold)
     second = second_start("timestamp_utc").alias("ts_second")
-    seconds = ticks.groupBy(*DAY_KEY, second).agg(at_last_tick(level()).alias("level")).drop("date")
-    events = run_recurrence(seconds, period_number("ts_second", DAY), ["ts_second"], Drift(threshold))
+    seconds = ticks.groupBy(*DAY_KEY, second).agg(at_last_tick(level()).alias("level"))
+    events = run_recurrence(seconds, ["date"], ["ts_second"], Drift(threshold))
     return events.selectExpr("symbol", "ts_second", "if(drift > 0, 'up', 'down') AS direction", "drift", "level")
 
 
 def reversals(sequence: Sliced, threshold: int = 400) -> DataFrame:
     """An event, alternately up and down, each time the level turns `threshold` away from its last extreme."""
     _require_positive(threshold)
-    ticks = sequence.rows.select("symbol", sequence.column, *TICK_ORDER, level().alias("level"))
-    events = materialize(run_recurrence(ticks, F.col(sequence.column), TICK_ORDER, Reversal(threshold)))
+    ticks = stack(sequence.tables).select("symbol", *sequence.columns, *TICK_ORDER, level().alias("level"))
+    events = materialize(run_recurrence(ticks, sequence.columns, TICK_ORDER, Reversal(threshold)))
     return (
         slice_rows(events, ["symbol"], TICK_ORDER)
         .with_position("event_no")

@@ -18,7 +18,7 @@ from tickledger.limits import DEFAULT_LIMITS, PIPS_PER_UNIT, QuoteLimits
 from tickledger.operators.calendar import fill_absent_days, with_calendar
 from tickledger.operators.cleaning import aggregate_copies, copies_together, equals_next, without_nan
 from tickledger.operators.coverage import unexcused_hours
-from tickledger.operators.day_layout import DayLayout
+from tickledger.operators.day_layout import DayLayout, split_days
 from tickledger.schemas import DAY_KEY, MANIFEST_CELLS, QUOTE
 
 CALENDAR_FLAGS = ("is_weekend", "is_us_holiday", "is_expected_data")
@@ -119,7 +119,7 @@ def day_counters(
         return counted.join(instants.agg(F.count("*").alias("instants")), list(DAY_KEY), "left")
 
     weighted = without_nan(ticks).withColumn("copies", copies)
-    days = (layout or DayLayout.of(ticks)).apply(weighted, by_sorting, by_aggregating)
+    days = split_days(weighted, layout).then(by_sorting, spread=by_aggregating).together()
     return days.withColumn("dup_ts_count", F.expr("rows - instants")).drop("instants")
 
 

@@ -48,6 +48,11 @@ def minute_returns(closes: DataFrame) -> DataFrame:
     return paired.where("r IS NOT NULL")
 
 
+def with_week(returns: DataFrame) -> DataFrame:
+    """Add `week`, a block of at most 10,080 minutes."""
+    return returns.withColumn("week", period_number("minute_start", WEEK))
+
+
 @dataclass(frozen=True)
 class _FadingVariance:
     """A block maps the incoming variance v to `decay ** length * v + own`, so three numbers summarise it."""
@@ -77,4 +82,4 @@ def fading_volatility(returns: DataFrame, decay: float = 0.94) -> DataFrame:
     """The exponentially weighted volatility after each of `minute_returns`, over a symbol's whole history."""
     if not 0 <= decay <= 1:
         raise ValueError(f"The decay must lie between 0 and 1, but is {decay}")
-    return run_recurrence(returns, period_number("minute_start", WEEK), ["minute_start"], _FadingVariance(decay))
+    return run_recurrence(with_week(returns), ["week"], ["minute_start"], _FadingVariance(decay))

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tickledger.operators.archives import Splice
-from tickledger.operators.bars import second_bars
+from tickledger.operators.bars import second_bars_from_raw
 from tickledger.operators.calendar import day_calendar, requested_days
 from tickledger.operators.cleaning import valid_sequence, valid_ticks
 from tickledger.operators.slices import Sliced
@@ -46,7 +46,7 @@ def sequence(spark: SparkSession, data_dir: str) -> Sliced:
 
 def seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-second bars, freshly made from the daily ticks."""
-    return second_bars(valid(spark, data_dir))
+    return second_bars_from_raw(read_table(spark, data_dir, "daily_ticks"))
 
 
 def output(spark: SparkSession, purpose: str) -> Folder:

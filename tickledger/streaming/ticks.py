@@ -14,8 +14,8 @@ from tickledger.functions.clock import MINUTE, millis_between, period_start, utc
 from tickledger.functions.quotes import is_finite, is_usable, spread
 from tickledger.jobs.stages import events_table, seconds_table
 from tickledger.limits import DEFAULT_LIMITS, DEFAULT_THRESHOLDS, EventThresholds, QuoteLimits
-from tickledger.operators.bars import second_bars
-from tickledger.operators.cleaning import aggregate_copies, valid_ticks, without_nan
+from tickledger.operators.bars import second_bars_from_raw
+from tickledger.operators.cleaning import aggregate_copies, without_nan
 from tickledger.operators.events import market_events
 from tickledger.operators.keyed import latest, lookup
 from tickledger.schemas import DAILY_TICKS, DAY_KEY, QUOTE, QUOTE_FIELDS
@@ -41,7 +41,12 @@ class DistinctTicks(StreamJob):
         return BatchLog(self.root / "ticks", f"symbol string, date date, {QUOTE_FIELDS}")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        known = self._table.read(distinct_dates(batch), before=batch_id).withColumn("is_new", F.lit(False))
+        micros = F.unix_micros("timestamp_utc")
+        dates, *extremes = batch.agg(F.collect_set("date"), F.min(micros), F.max(micros)).first()
+        # Only stored ticks within the batch's span of time can equal one of it; most files are then skipped.
+        time = F.col("timestamp_utc")
+        may_match = time.isNull() | time.between(*(F.timestamp_micros(F.lit(end).cast("bigint")) for end in extremes))
+        known = self._table.read(dates, before=batch_id).where(may_match).withColumn("is_new", F.lit(False))
         arrived = without_nan(batch).select(*DAY_KEY, *QUOTE, F.lit(True).alias("is_new"))
         quotes = arrived.union(known).groupBy(*DAY_KEY, *QUOTE).agg(F.bool_and("is_new").alias("is_new"))
         self._table.add(quotes.where("is_new"), batch_id)
@@ -66,7 +71,7 @@ class SecondBars(StreamJob):
         touched = distinct_dates(usable)
         ticks = BatchLog(self.root / "ticks", DAILY_TICKS)
         ticks.add(usable, batch_id)
-        self.table.replace_dates(second_bars(valid_ticks(ticks.read(touched), self.limits)))
+        self.table.replace_dates(second_bars_from_raw(ticks.read(touched), self.limits))
         return touched
 
     def read(self) -> DataFrame:
