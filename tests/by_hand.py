@@ -8,12 +8,18 @@ import struct
 from collections import defaultdict
 from types import SimpleNamespace
 
+import pyarrow as pa
+
 from tests.comparing import run_sql
 from tickledger.plans.inputs_sql import REQUESTED, VALID
 
 
+def records(table: pa.Table) -> list[SimpleNamespace]:
+    return [SimpleNamespace(**row) for row in table.to_pylist()]
+
+
 def select(data_dir: str, statement: str) -> list[SimpleNamespace]:
-    return [SimpleNamespace(**row) for row in run_sql(data_dir, statement).to_pylist()]
+    return records(run_sql(data_dir, statement))
 
 
 def by_symbol(rows: list[SimpleNamespace]) -> dict[str, list[SimpleNamespace]]:

@@ -1,17 +1,23 @@
 """Comparing Spark results with DuckDB's and with plain Python's."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from tickledger.schemas import INPUT_TABLES
 
 
+def running(query: Callable) -> pytest.MarkDecorator:
+    """Give a test the `result` of this ready-made query, once for each set of tables."""
+    return pytest.mark.parametrize("query", [query], ids=[query.__name__])
+
+
 def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
     """The result of a statement over the input tables that the folder has."""
     with duckdb.connect() as connection:

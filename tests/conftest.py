@@ -2,8 +2,10 @@
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
@@ -19,8 +21,8 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # Hundreds of tiny queries end before the optimising compiler could pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # Hundreds of different queries generate more code than the JVM keeps compiled by default.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         # Far from UTC and with daylight saving, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "Australia/Adelaide",
         # So that tables of a few thousand rows can have a hot day.
@@ -51,6 +53,27 @@ def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def started_queries(request, spark: SparkSession, sample_dir: str, odd_dir: str) -> Iterator[dict[str, Future]]:
+    """Start the query of each of a module's tests that has one. One tiny query alone leaves most cores idle."""
+    folders = {"sample_dir": sample_dir, "odd_dir": odd_dir}
+
+    def run(test: pytest.Function) -> pa.Table:
+        parameters = test.callspec.params
+        return parameters["query"](spark.newSession(), folders[parameters["data_dir"]]).toArrow()
+
+    tests = [test for test in request.session.items if test.module is request.module and "result" in test.fixturenames]
+    pool = ThreadPoolExecutor(5)
+    yield {test.nodeid: pool.submit(run, test) for test in tests}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, started_queries: dict[str, Future], query, data_dir: str) -> pa.Table:
+    """What the test's `query` returns on `data_dir`."""
+    return started_queries[request.node.nodeid].result()
+
+
 @pytest.fixture
 def folder(spark: SparkSession, tmp_path: Path) -> Folder:
     return Folder(spark, str(tmp_path))

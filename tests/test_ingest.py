@@ -4,7 +4,7 @@ import pytest
 
 from tests import by_hand
 from tests.building import SYMBOL, at, blob, blobs, body, calendar, day, frame, full_day_blobs, rows_of, stored_rows
-from tests.comparing import assert_same
+from tests.comparing import assert_same, running
 from tickledger.errors import IntegrityError
 from tickledger.jobs import ingest as jobs
 from tickledger.operators.decoding import decode_records
@@ -21,13 +21,14 @@ def days(spark, *dates: str):
     return frame(spark, [(SYMBOL, day(date)) for date in dates], "symbol string, date date")
 
 
-def test_decode_hours(spark, data_dir):
+@running(ingest.decode_hours)
+def test_decode_hours(result, data_dir):
     expected = [
         (row.blob_id, number, row.symbol, row.date, row.hour, *tick)
         for row in by_hand.downloads(data_dir)
         for number, tick in enumerate(row.ticks or [])
     ]
-    assert_same(ingest.decode_hours(spark, data_dir), expected)
+    assert_same(result, expected)
 
 
 def test_price_scale_and_volume_order_can_be_chosen(spark):
@@ -43,7 +44,8 @@ def test_bodies_larger_than_a_batch(spark):
     assert_same(placed.groupBy("blob_id").count(), [(1, 70_000), (2, 70_000), (3, 70_000)])
 
 
-def test_download_outcomes(spark, data_dir):
+@running(ingest.download_outcomes)
+def test_download_outcomes(result, data_dir):
     downloads, previous, expected = by_hand.downloads(data_dir), {}, []
     current = {(row.symbol, row.date, row.hour): row.blob_id for row in downloads if row.ticks is not None}
     for row in downloads:
@@ -57,10 +59,11 @@ def test_download_outcomes(spark, data_dir):
         previous[hour] = records
         outcome, sizes = "ok" if records else "no_records", divmod(len(row.payload), 20)
         expected.append((row.blob_id, *hour, outcome, *sizes, revision, current[hour] == row.blob_id))
-    assert_same(ingest.download_outcomes(spark, data_dir), expected)
+    assert_same(result, expected)
 
 
-def test_missing_hours_compare(spark, data_dir):
+@running(quality.missing_hours_compare)
+def test_missing_hours_compare(result, data_dir):
     fetched = {(row.symbol, row.date) for row in by_hand.downloads(data_dir)}
     ingested, expected = by_hand.ingested_days(data_dir), []
     for row in by_hand.select(data_dir, f"WITH {COVERAGE} FROM coverage SEMI JOIN daily_ticks USING (symbol, date)"):
@@ -68,10 +71,11 @@ def test_missing_hours_compare(spark, data_dir):
             by_fetch, by_data = set(range(24)) - set(ingested[row.symbol, row.date].hours), set(row.missing)
             lists = (str(sorted(hours)) for hours in (by_fetch, by_data, by_fetch - by_data, by_data - by_fetch))
             expected.append((row.symbol, row.date, *lists))
-    assert_same(quality.missing_hours_compare(spark, data_dir), expected)
+    assert_same(result, expected)
 
 
-def test_refetch_plan(spark, data_dir):
+@running(quality.refetch_plan)
+def test_refetch_plan(result, data_dir):
     downloads, expected = by_hand.downloads(data_dir), []
     hours = "SELECT symbol, date, unnest(unexcused) AS hour FROM coverage"
     for gap in by_hand.select(data_dir, f"WITH {COVERAGE} SELECT *, {FEED_PATH} AS path FROM ({hours})"):
@@ -79,23 +83,26 @@ def test_refetch_plan(spark, data_dir):
         landed = [row for row in downloads if (row.symbol, row.date, row.hour) == hour]
         newest = max((row.blob_id for row in landed if row.ticks), default=None)
         expected.append((*hour, gap.path, len(landed), newest, "download" if newest is None else "reload"))
-    assert_same(quality.refetch_plan(spark, data_dir), expected)
+    assert_same(result, expected)
 
 
-def test_ingest_range(spark, data_dir):
+@running(ingest.ingest_range)
+def test_ingest_range(result, data_dir):
     expected = by_hand.ingest_manifest(data_dir, by_hand.requested_days(data_dir))
-    assert_same(ingest.ingest_range(spark, data_dir), expected)
+    assert_same(result, expected)
 
 
-def test_ingest_to_archive(spark, data_dir):
+@running(ingest.ingest_to_archive)
+def test_ingest_to_archive(result, data_dir):
     ingested, archives = by_hand.ingested_days(data_dir), {}
     for symbol, date in by_hand.requested_days(data_dir):
         archives.setdefault(symbol, []).extend((date, *tick) for tick in ingested[symbol, date].ticks)
     expected = [(symbol, position, *row) for symbol, rows in archives.items() for position, row in enumerate(rows, 1)]
-    assert_same(ingest.ingest_to_archive(spark, data_dir), expected)
+    assert_same(result, expected)
 
 
-def test_ingest_rerun(spark, data_dir):
+@running(ingest.ingest_rerun)
+def test_ingest_rerun(result, data_dir):
     statement = """
     SELECT symbol, date, count(*) AS n, min(timestamp_utc) AS first, max(timestamp_utc) AS last
     FROM daily_ticks GROUP BY ALL
@@ -105,16 +112,17 @@ def test_ingest_rerun(spark, data_dir):
         if found.ticks:
             before = ("replaced", store[key][1]) if key in store else ("added", 0)
             store[key] = (*before, len(found.ticks), found.ticks[0][0], found.ticks[-1][0])
-    assert_same(ingest.ingest_rerun(spark, data_dir), [(*key, *row) for key, row in store.items()])
+    assert_same(result, [(*key, *row) for key, row in store.items()])
 
 
-def test_ingest_resume(spark, data_dir):
+@running(ingest.ingest_resume)
+def test_ingest_resume(result, data_dir):
     statuses = {(row.symbol, row.date): row.status for row in by_hand.select(data_dir, f"WITH {CURRENT} FROM current")}
     ingested, expected = by_hand.ingested_days(data_dir), []
     for key in by_hand.requested_days(data_dir):
         loaded = "redone" if key in statuses else "new", len(ingested[key].hours), len(ingested[key].ticks)
         expected.append((*key, *(("skipped", None, None) if statuses.get(key) == "ok" else loaded)))
-    assert_same(ingest.ingest_resume(spark, data_dir), expected)
+    assert_same(result, expected)
 
 
 def test_a_second_ingest_merges_into_the_lake(spark, folder, tmp_path):

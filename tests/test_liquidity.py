@@ -6,13 +6,14 @@ import pytest
 
 from tests import by_hand
 from tests.building import rows_of, tick, ticks
-from tests.comparing import assert_same
+from tests.comparing import assert_same, running
 from tickledger.operators.liquidity import learned_spread_limits
 from tickledger.plans import liquidity
 from tickledger.plans.inputs_sql import VALID
 
 
-def test_clipped_spread_limits(spark, data_dir):
+@running(liquidity.clipped_spread_limits)
+def test_clipped_spread_limits(result, data_dir):
     expected = []
     groups = f"WITH {VALID} SELECT symbol, hour(timestamp_utc) AS hour, list(points) AS spreads FROM valid GROUP BY ALL"
     for group in by_hand.select(data_dir, groups):
@@ -24,7 +25,7 @@ def test_clipped_spread_limits(spark, data_dir):
                 break
             kept, passes = inside, passes + 1
         expected.append((group.symbol, group.hour, len(group.spreads), len(kept), passes, mean, mean + 4 * deviation))
-    assert_same(liquidity.clipped_spread_limits(spark, data_dir), expected)
+    assert_same(result, expected)
 
 
 @pytest.mark.parametrize(("ordinary", "passes"), [(16, 0), (17, 1)])
@@ -33,7 +34,8 @@ def test_a_spread_exactly_four_deviations_out_stays(spark, ordinary, passes):
     assert rows_of(learned_spread_limits(ticks(spark, quotes)), "kept", "rounds") == [(17, passes)]
 
 
-def test_tick_gap_quantiles_are_gaps_of_nearly_the_right_rank(spark, data_dir):
+@running(liquidity.approx_tick_gaps)
+def test_tick_gap_quantiles_are_gaps_of_nearly_the_right_rank(result, data_dir):
     statement = """
     SELECT symbol, hour(timestamp_utc) AS hour, list(gap // 1000) AS gaps FROM (
         SELECT *, epoch_us(timestamp_utc - lag(timestamp_utc) OVER w) AS gap FROM daily_ticks
@@ -41,7 +43,7 @@ def test_tick_gap_quantiles_are_gaps_of_nearly_the_right_rank(spark, data_dir):
     ) WHERE gap > 0 GROUP BY ALL
     """
     groups = {(row.symbol, row.hour): row.gaps for row in by_hand.select(data_dir, statement)}
-    estimates = liquidity.approx_tick_gaps(spark, data_dir).collect()
+    estimates = by_hand.records(result)
     assert len(estimates) == len(groups)
     for row in estimates:
         gaps = groups[row.symbol, row.hour]
@@ -52,7 +54,8 @@ def test_tick_gap_quantiles_are_gaps_of_nearly_the_right_rank(spark, data_dir):
             assert sum(gap <= estimate for gap in gaps) / len(gaps) >= share - 0.005
 
 
-def test_distinct_counts_are_within_five_percent(spark, data_dir):
+@running(liquidity.approx_active_seconds)
+def test_distinct_counts_are_within_five_percent(result, data_dir):
     statement = """
     SELECT symbol, date_trunc('week', timestamp_utc)::DATE AS week_start, count(*) AS rows,
            count(DISTINCT date_trunc('second', timestamp_utc)) AS seconds,
@@ -61,7 +64,7 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
     GROUP BY symbol, ROLLUP (week_start)
     """
     exact = {(row.symbol, row.week_start): row for row in by_hand.select(data_dir, statement)}
-    estimates = liquidity.approx_active_seconds(spark, data_dir).collect()
+    estimates = by_hand.records(result)
     assert len(estimates) == len(exact)
     for row in estimates:
         truth = exact[row.symbol, row.week_start]

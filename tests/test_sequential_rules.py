@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests import by_hand
-from tests.comparing import assert_same
+from tests.comparing import assert_same, running
 from tickledger.operators.recurrence import decayed_sums
 from tickledger.operators.turning_points import Drift, Reversal
 from tickledger.plans import models, signals
@@ -59,16 +59,18 @@ def test_decayed_sums():
         assert np.allclose(sums, list(itertools.accumulate(values, lambda total, value: decay * total + value)))
 
 
-def test_cusum_events(spark, data_dir):
+@running(signals.cusum_events)
+def test_cusum_events(result, data_dir):
     expected = []
     for symbol, ticks in by_hand.valid_ticks(data_dir).items():
         seconds, levels = zip(*{tick.timestamp_utc.replace(microsecond=0): tick.level for tick in ticks}.items())
         for index, drift in by_hand.drift_events(levels, 200):
             expected.append((symbol, seconds[index], "up" if drift > 0 else "down", drift, levels[index]))
-    assert_same(signals.cusum_events(spark, data_dir), expected)
+    assert_same(result, expected)
 
 
-def test_directional_changes(spark, data_dir):
+@running(signals.directional_changes)
+def test_directional_changes(result, data_dir):
     expected = []
     for symbol, ticks in by_hand.valid_ticks(data_dir).items():
         for number, indices in enumerate(by_hand.reversals([tick.level for tick in ticks], 400), start=1):
@@ -76,25 +78,27 @@ def test_directional_changes(spark, data_dir):
             direction = "up" if event.level > extreme.level else "down"
             described = event.tick_id, event.timestamp_utc, event.level, extreme.level, extreme.timestamp_utc
             expected.append((symbol, number, direction, *described))
-    assert_same(signals.directional_changes(spark, data_dir), expected)
+    assert_same(result, expected)
 
 
-def test_ewma_volatility(spark, data_dir):
+@running(signals.ewma_volatility)
+def test_ewma_volatility(result, data_dir):
     expected = []
     for symbol, ticks in by_hand.valid_ticks(data_dir).items():
         variance = None
         for minute, close, r in by_hand.minute_returns(ticks):
             variance = r * r if variance is None else 0.94 * variance + 0.06 * r * r
             expected.append((symbol, minute, close, math.sqrt(variance)))
-    assert_same(signals.ewma_volatility(spark, data_dir), expected)
+    assert_same(result, expected)
 
 
-def test_garch_beats_every_pair_of_a_coarse_grid(spark, data_dir):
+@running(models.garch_fit)
+def test_garch_beats_every_pair_of_a_coarse_grid(result, data_dir):
     series = {
         symbol: [r * 1e4 for _, _, r in by_hand.minute_returns(ticks)]
         for symbol, ticks in by_hand.valid_ticks(data_dir).items()
     }
-    fits = models.garch_fit(spark, data_dir).collect()
+    fits = by_hand.records(result)
     assert sorted(fit.symbol for fit in fits) == [symbol for symbol, returns in series.items() if len(returns) >= 100]
     for fit in fits:
         returns = series[fit.symbol]

@@ -12,6 +12,7 @@ from tests.building import blob, body, calendar, full_day_blobs, numbered, rows_
 from tests.comparing import assert_same, run_sql
 from tickledger.plans import inputs, streams, streams_sql
 from tickledger.schemas import DAILY_TICKS, HOUR_BLOBS, INPUT_TABLES
+from tickledger.sources.day_store import DatedTable
 from tickledger.sources.lake import Lake
 from tickledger.sources.tables import table_path
 from tickledger.streaming import records, ticks
@@ -77,6 +78,21 @@ def test_a_late_original_moves_its_quote_back_in_the_order(folder, deliver, kind
     assert rows_of(deliver(kind(folder), [(1, *first)]), column) == [(1.2,)]
 
 
+def test_a_repeated_batch_restores_a_day_that_the_stop_destroyed(folder, deliver, monkeypatch):
+    job, replace_dates = ticks.SecondBars(folder), DatedTable.replace_dates
+    deliver(job, numbered([tick("2024-01-02 09:00:00")]))
+
+    def lose_the_day_and_stop(self, rows):
+        replace_dates(self, rows.limit(0), self.dates())
+        raise OSError("stopped between removing the old day and moving the new one in")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped between"):
+        patch.setattr(DatedTable, "replace_dates", lose_the_day_and_stop)
+        deliver(job, numbered([tick("2024-01-02 10:00:00")], 2))
+    assert job.read().isEmpty()
+    assert deliver(job, numbered([tick("2024-01-02 11:00:00")], 3)).count() == 3
+
+
 def test_ingest_incremental(spark, odd_dir):
     days, spans = [], "SELECT symbol, min(date) AS first, max(date) AS last FROM hour_blobs GROUP BY symbol"
     for row in by_hand.select(odd_dir, spans):

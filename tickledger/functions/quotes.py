@@ -5,10 +5,22 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickledger.functions.clock import utc_date
+from tickledger.functions.clock import DAY, utc_date
 from tickledger.limits import POINTS_PER_UNIT, QuoteLimits
 from tickledger.schemas import NUMBERS, VOLUMES
 
+# Everything that can be wrong with a single tick, as SQL in which `{name}` stands for one of the limits.
+FAULTS = {
+    "null_timestamp": "timestamp_utc IS NULL",
+    "outside_day": f"floor(unix_seconds(timestamp_utc) / {DAY}) <> unix_date(date)",
+    **{f"bad_{name}": f"(abs({name}) < double('inf')) IS NOT TRUE" for name in NUMBERS},
+    **{f"negative_{name}": f"{name} < 0" for name in VOLUMES},
+    "crossed": "nanvl(bid, NULL) > ask",
+    "elevated": "nanvl(ask - bid, NULL) > double('{elevated_spread}')",
+    "too_wide": "nanvl(ask - bid, NULL) > double('{max_spread}')",
+    "off_scale": "bid < double('{min_price}') OR nanvl(ask, NULL) > double('{max_price}')",
+}
+
 
 def nan_to_null(value: Column | str) -> Column:
     """Spark ranks NaN above every number; as null it fails comparisons, which is what the rules want."""
@@ -73,18 +85,8 @@ def spread_band(limits: QuoteLimits) -> Column:
 
 
 def tick_faults(limits: QuoteLimits) -> dict[str, Column]:
-    """Everything that can be wrong with a single tick, by name. A test that yields null did not fire."""
-    bid, ask, width = nan_to_null("bid"), nan_to_null("ask"), spread()
-    return {
-        "null_timestamp": F.isnull("timestamp_utc"),
-        "outside_day": utc_date("timestamp_utc") != F.col("date"),
-        **{f"bad_{name}": ~is_finite(name) for name in NUMBERS},
-        **{f"negative_{name}": F.col(name) < 0 for name in VOLUMES},
-        "crossed": bid > ask,
-        "elevated": width > limits.elevated_spread,
-        "too_wide": width > limits.max_spread,
-        "off_scale": (bid < limits.min_price) | (ask > limits.max_price),
-    }
+    """The tests in `FAULTS` for these limits. A test that yields null did not fire."""
+    return {name: F.expr(test.format_map(vars(limits))) for name, test in FAULTS.items()}
 
 
 def is_usable(limits: QuoteLimits) -> Column:

@@ -84,12 +84,12 @@ class DayLayout:
             return cls(tasks)
         return cls(tasks, materialize(days.where(F.col("size") > share).drop("size")))
 
-    def split(self, ticks: DataFrame) -> SplitDays:
-        """Gather each ordinary day of `ticks` in one task, and set the hot ones apart."""
+    def split(self, rows: DataFrame, unpack: Step = lambda ticks: ticks) -> SplitDays:
+        """Gather each ordinary day in one task, and set the hot ones apart. `unpack` turns `rows` into ticks."""
         if self.hot_days is None:
-            return SplitDays(self._gathered(ticks))
+            return SplitDays(self._gathered(unpack(rows)))
         hot, ordinary = (
-            ticks.join(F.broadcast(self.hot_days), list(DAY_KEY), how).select(*ticks.columns)
+            unpack(rows.join(F.broadcast(self.hot_days), list(DAY_KEY), how).select(*rows.columns))
             for how in ("left_semi", "left_anti")
         )
         return SplitDays(self._gathered(ordinary), hot, unprocessed=hot)

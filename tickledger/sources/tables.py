@@ -1,5 +1,7 @@
 """Parquet and CSV as this library reads and writes them."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickledger.errors import MissingInputError
@@ -73,3 +75,20 @@ def read_foreign_csv(folder: Folder, schema: str) -> DataFrame:
 def write_csv(rows: DataFrame, folder: Folder, *order: str) -> None:
     """Write CSV files that, taken by name, are sorted by `order`. An empty table keeps its header."""
     rows.orderBy(*order).write.options(**_CSV).csv(folder.path)
+
+
+@dataclass(frozen=True)
+class Journal:
+    """A table of facts that never change, so rows are only added, and each `key` only once."""
+
+    root: Folder
+    schema: str
+    key: str
+
+    def read(self) -> DataFrame:
+        """All rows so far."""
+        return read_parquet(self.root, self.schema) if self.root.exists() else no_rows(self.root.spark, self.schema)
+
+    def add(self, rows: DataFrame) -> None:
+        """Append the rows whose key is new."""
+        write_parquet(rows.join(self.read(), self.key, "left_anti"), self.root, mode="append")

@@ -6,6 +6,7 @@ job would make it from the same ticks, because both use the same operators.
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from tickledger.schemas import DAILY_TICKS, DAY_KEY, QUOTE, QUOTE_FIELDS
 from tickledger.sources.day_store import DatedTable, distinct_dates
 from tickledger.sources.releases import Releases
 from tickledger.sources.tables import no_rows, read_parquet, write_parquet
-from tickledger.streaming.batch_log import BatchLog
+from tickledger.streaming.batch_log import BatchLog, HourlyView
 from tickledger.streaming.runner import StreamJob
 from tickledger.workspace import cached, materialize
 
@@ -57,7 +58,7 @@ class DistinctTicks(StreamJob):
 
 @dataclass(frozen=True)
 class SecondBars(StreamJob):
-    """The per-second table. The dates that a batch touches are rebuilt from all their ticks so far."""
+    """The per-second table. The hours that a batch touches are rebuilt from all their ticks so far."""
 
     limits: QuoteLimits = DEFAULT_LIMITS
 
@@ -67,12 +68,9 @@ class SecondBars(StreamJob):
         return seconds_table(self.root / "seconds")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> set[dt.date]:
-        usable = batch.where(is_usable(self.limits))
-        touched = distinct_dates(usable)
         ticks = BatchLog(self.root / "ticks", DAILY_TICKS)
-        ticks.add(usable, batch_id)
-        self.table.replace_dates(second_bars_from_raw(ticks.read(touched), self.limits))
-        return touched
+        bars = HourlyView(ticks, self.table, "ts_second", partial(second_bars_from_raw, limits=self.limits))
+        return bars.update(batch.where(is_usable(self.limits)), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()
