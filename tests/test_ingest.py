@@ -3,7 +3,21 @@
 import pytest
 
 from tests import by_hand
-from tests.building import SYMBOL, at, blob, blobs, body, calendar, day, frame, full_day_blobs, rows_of, stored_rows
+from tests.building import (
+    SYMBOL,
+    at,
+    blob,
+    blobs,
+    body,
+    calendar,
+    day,
+    frame,
+    full_day_blobs,
+    rows_of,
+    stored_rows,
+    tick,
+    ticks,
+)
 from tests.comparing import assert_same, running
 from tickledger.errors import IntegrityError
 from tickledger.jobs import ingest as jobs
@@ -24,9 +38,9 @@ def days(spark, *dates: str):
 @running(ingest.decode_hours)
 def test_decode_hours(result, data_dir):
     expected = [
-        (row.blob_id, number, row.symbol, row.date, row.hour, *tick)
+        (row.blob_id, number, row.symbol, row.date, row.hour, *quote)
         for row in by_hand.downloads(data_dir)
-        for number, tick in enumerate(row.ticks or [])
+        for number, quote in enumerate(row.ticks or [])
     ]
     assert_same(result, expected)
 
@@ -96,7 +110,7 @@ def test_ingest_range(result, data_dir):
 def test_ingest_to_archive(result, data_dir):
     ingested, archives = by_hand.ingested_days(data_dir), {}
     for symbol, date in by_hand.requested_days(data_dir):
-        archives.setdefault(symbol, []).extend((date, *tick) for tick in ingested[symbol, date].ticks)
+        archives.setdefault(symbol, []).extend((date, *quote) for quote in ingested[symbol, date].ticks)
     expected = [(symbol, position, *row) for symbol, rows in archives.items() for position, row in enumerate(rows, 1)]
     assert_same(result, expected)
 
@@ -147,6 +161,16 @@ def test_a_second_ingest_merges_into_the_lake(spark, folder, tmp_path):
     assert list(tmp_path.glob("days/*/date=2024-01-03/part-*")) == untouched
 
 
+def test_refreshing_twice_changes_nothing_and_an_empty_day_stays(spark, lake, tmp_path):
+    lake.days.replace_days(ticks(spark, [tick("2024-01-02 09:00:00"), tick("2024-01-03 09:00:00")]))
+    untouched = list(tmp_path.glob("days/*/date=2024-01-03/part-*"))
+    landed = blobs(spark, [*full_day_blobs("2024-01-02"), blob("2024-01-03", 9, body())])
+    for old_rows in (1, 24):
+        outcome = jobs.refresh_days(landed, lake.days).orderBy("date")
+        assert rows_of(outcome, "action", "old_rows", "rows") == [("replaced", old_rows, 24), ("kept", 1, 1)]
+    assert list(tmp_path.glob("days/*/date=2024-01-03/part-*")) == untouched
+
+
 def test_a_day_is_done_only_once_its_ticks_are_stored(spark, folder, monkeypatch):
     lake, written, store = Lake(folder), [], DayStore.replace_days
     landed = blobs(spark, full_day_blobs("2024-01-02") + full_day_blobs("2024-01-03"))

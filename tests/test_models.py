@@ -71,7 +71,7 @@ def test_hourly_range_forecast(spark, sample_dir, folder):
 
 def test_event_outcome_model(spark, sample_dir, folder):
     result = event_outcomes.train_event_outcomes(inputs.seconds(spark, sample_dir), inputs.TEST_FROM, Releases(folder))
-    assert result.model_error < 0.99 * result.baseline_error
+    assert result.model_error < 0.95 * result.baseline_error
     events = {(row.symbol, row.ts_second, row.event_type) for row in by_hand.select(sample_dir, SECONDS_TO_EVENTS)}
     assert set(rows_of(result.scored, "symbol", "ts_second", "event_type")) < events
 

@@ -3,11 +3,13 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from tests.building import INF, NAN, SYMBOL, at, body, day, frame, rows_of, tick, ticks
 from tests.comparing import assert_same
 from tickledger import workspace
 from tickledger.errors import MissingInputError
+from tickledger.operators.calendar import requested_days
 from tickledger.schemas import NUMBERS
 from tickledger.sources.day_store import DatedTable
 from tickledger.sources.feed import Feed, hour_addresses, land_hours
@@ -48,6 +50,17 @@ def test_hours_land_with_their_body_or_their_error(spark, folder, tmp_path):
     assert max(row.blob_id for row in first) < min(row.blob_id for row in second)
 
 
+def test_as_many_tasks_download_as_connections_are_allowed(spark, folder):
+    def tell_task(url, timeout):
+        return bytes([TaskContext.get().partitionId()])
+
+    requests = frame(spark, [(1, SYMBOL, day("2024-01-01"), day("2024-03-31"))], "ingest_requests")
+    for connections in (3, 8):
+        feed = Feed("file:///feed", connections, wait_between_hours=0, read=tell_task)
+        landed = land_hours(hour_addresses(requested_days(requests)), feed, folder)
+        assert landed.select("content").distinct().count() == connections
+
+
 def test_named_files_keep_every_value_and_its_place(spark, folder, tmp_path):
     rows = [
         tick("2024-01-02 10:00:00.000001", NAN, INF, (None, -1.0)),

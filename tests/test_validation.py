@@ -92,15 +92,15 @@ CASES = {
 
 
 @pytest.fixture(scope="module")
-def judged(spark):
+def assessed(spark):
     rows = [(name, *row[1:]) for name, (case, _) in CASES.items() for row in case]
-    return validation.judge_ticks(ticks(spark, rows), calendar(spark, "2024-01-15"))
+    return validation.assess_ticks(ticks(spark, rows), calendar(spark, "2024-01-15"))
 
 
 @pytest.fixture(scope="module")
-def reported(judged):
+def reported(assessed):
     issues = defaultdict(list)
-    for name, *issue in sorted(rows_of(validation.report(judged), "symbol", "issue", "detail", "severity")):
+    for name, *issue in sorted(rows_of(validation.report(assessed), "symbol", "issue", "detail", "severity")):
         issues[name].append(tuple(issue))
     return issues
 
@@ -110,8 +110,8 @@ def test_report(reported, name):
     assert reported[name] == CASES[name][1]
 
 
-def test_manifest_cells_as_text(judged):
-    [row] = rows_of(validation.manifest_text(judged).where("symbol = 'two infinities have no spread'"))
+def test_manifest_cells_as_text(assessed):
+    [row] = rows_of(validation.manifest_text(assessed).where("symbol = 'two infinities have no spread'"))
     times = "2024-01-02 00:30:00+00:00", "2024-01-02 23:30:00+00:00"
     codes = '["bad_values", "bad_values", "price_out_of_bounds"]'
     assert row[2:] == ("25", *times, "[]", "0", "0", "False", "False", "True", "error", codes)
@@ -120,7 +120,7 @@ def test_manifest_cells_as_text(judged):
 def test_limits_reach_both_the_rules_and_the_wording(spark):
     limits = QuoteLimits(min_price=1.2, elevated_spread=0.0005, max_missing_hours=0)
     rows = ticks(spark, [*full_day("2024-01-02", [5]), tick(NOON, 1.3, 1.301)])
-    report = validation.report(validation.judge_ticks(rows, calendar(spark), limits), limits)
+    report = validation.report(validation.assess_ticks(rows, calendar(spark), limits), limits)
     assert sorted(rows_of(report, "detail", "severity")) == [
         ("1 hours missing: [5]", "error"),
         ("1 rows with spread > 0.0005 (5 pips)", "warn"),

@@ -17,7 +17,7 @@ from tickledger.operators.cleaning import distinct_ticks
 from tickledger.operators.day_layout import DayLayout
 from tickledger.operators.keyed import only_days
 from tickledger.operators.reconciliation import compare_counts
-from tickledger.operators.validation import judge_ticks, tick_span
+from tickledger.operators.validation import assess_ticks, tick_span
 from tickledger.schemas import DAILY_TICKS, DAY_KEY
 from tickledger.sources.archive_store import read_archives, scan_archives, write_archives
 from tickledger.sources.day_store import DayStore, time_order
@@ -53,16 +53,16 @@ def rebuild(
     require_rows(ticks, "daily ticks to rebuild from")
     layout = DayLayout.of(ticks)
     with cached(distinct_ticks(ticks, layout)) as distinct, lake.archives.publish() as folder:
-        judged = materialize(judge_ticks(distinct, calendar, limits, layout, fill_gaps=fill_gaps))
-        write_archives(distinct, judged.groupBy("symbol").agg(*date_span()), ["date", *time_order()], folder)
+        assessed = materialize(assess_ticks(distinct, calendar, limits, layout, fill_gaps=fill_gaps))
+        write_archives(distinct, assessed.groupBy("symbol").agg(*date_span()), ["date", *time_order()], folder)
         require_equal_counts(
             DAY_KEY,
             archive=count_rows(scan_archives(folder), DAY_KEY),
             cleaned=count_rows(distinct, DAY_KEY),
-            manifest=judged,
+            manifest=assessed,
         )
-    replace_records(lake, judged, limits)
-    return summarize_run(judged)
+    replace_records(lake, assessed, limits)
+    return summarize_run(assessed)
 
 
 def audit(
@@ -73,12 +73,12 @@ def audit(
     Symbols whose totals agree get their manifest and report refreshed; the others go to `lake.failed_audits`.
     """
     require_rows(archive, "archives to verify")
-    judged = materialize(judge_ticks(ticks, calendar, limits))
-    compared = materialize(compare_counts(archive, judged))
+    assessed = materialize(assess_ticks(ticks, calendar, limits))
+    compared = materialize(compare_counts(archive, assessed))
     failed = compared.where("NOT symbol_matches").groupBy("symbol")
     lake.failed_audits.publish(failed.agg(*(F.sum(side).alias(side) for side in ("daily_rows", "archive_rows"))))
     failures = lake.failed_audits.read()
-    update_records(lake, judged.join(failures, "symbol", "left_anti"), limits, retract_issues=True)
+    update_records(lake, assessed.join(failures, "symbol", "left_anti"), limits, retract_issues=True)
     if count := failures.count():
         log.warning("%d symbols failed the audit; their totals are in %s", count, lake.failed_audits.root.path)
     return compared
@@ -100,6 +100,7 @@ def split(archive: DataFrame, store: DayStore, untimed: Releases) -> DataFrame:
     """Write archive rows to their UTC days in stored order, replacing those days. Return one row on each day.
 
     Rows without a timestamp belong to no day. They are released in `untimed`, and listed under a null date.
+    A day's `file_name` is the one that `named_files.export_daily_files` gives it.
     """
     ticks = archives.as_daily_ticks(archive)
     source = materialize(count_rows(ticks, DAY_KEY))

@@ -98,9 +98,9 @@ def publish_bars(ticks: DataFrame, releases: Releases, limits: QuoteLimits = DEF
 def quarantine(ticks: DataFrame, releases: Releases, limits: QuoteLimits = DEFAULT_LIMITS) -> DataFrame:
     """Release all ticks, unchanged, as the tables `verdict=accepted` and `verdict=rejected`; return the latter."""
     verdict = F.when(F.col("reasons") == "", "accepted").otherwise("rejected")
-    judged = with_rejection_reasons(ticks, limits).withColumn("verdict", verdict)
+    assessed = with_rejection_reasons(ticks, limits).withColumn("verdict", verdict)
     with releases.publish() as folder:
-        write_parquet(judged.sortWithinPartitions("verdict", *DAY_KEY, *TICK_ORDER), folder, "verdict")
+        write_parquet(assessed.sortWithinPartitions("verdict", *DAY_KEY, *TICK_ORDER), folder, "verdict")
         stored = read_parquet(folder, f"{DAILY_TICKS}, reasons string, verdict string")
         require_equal_counts(DAY_KEY, source=count_rows(ticks, DAY_KEY), written=count_rows(stored, DAY_KEY))
     return stored.where("verdict = 'rejected'").drop("verdict")

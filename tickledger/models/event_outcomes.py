@@ -3,10 +3,10 @@
 import datetime as dt
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickledger.functions.clock import hour_start, seconds_between
+from tickledger.functions.clock import HOUR, hour_start, period_number, seconds_between
 from tickledger.limits import DEFAULT_THRESHOLDS, PIPS_PER_UNIT, EventThresholds
 from tickledger.models import supervised
 from tickledger.operators.events import EVENT_TYPES, fired_events, move_after, step_from_previous
@@ -15,8 +15,29 @@ from tickledger.schemas import DAY_KEY
 from tickledger.sources.releases import Releases
 from tickledger.workspace import materialize
 
-_CONTEXT = ("change_size", "pause_size", "spread_size", "bar_activity", "recent_activity", "recent_range")
-FEATURES = (*(f"is_{kind}" for kind in EVENT_TYPES), *_CONTEXT)
+BAR_COLUMNS = (*DAY_KEY, "ts_second", "ticks", "close", "max_spread")
+
+# Means over so many quoted hours before the event's own: the current session, and the symbol's usual state.
+_MEMORIES = (3, 48)
+_BACKGROUND = tuple(f"{measure}_{hours}" for measure in ("range", "activity") for hours in _MEMORIES)
+_MOMENT = ("change_size", "pause_size", "spread_size", "bar_activity", "recent_activity", "recent_range")
+FEATURES = (*(f"is_{kind}" for kind in EVENT_TYPES), *_MOMENT, *_BACKGROUND, *supervised.TIME_OF_DAY)
+
+
+def _log_pips(distance: Column) -> Column:
+    return F.log1p(F.abs(distance) * PIPS_PER_UNIT)
+
+
+def _background(bars: DataFrame) -> DataFrame:
+    """For each symbol and quoted `hour`, the `_BACKGROUND` of the hours before it; 0 in the first."""
+    hours = bars.groupBy("symbol", period_number("ts_second", HOUR).alias("hour")).agg(
+        _log_pips(F.max("close") - F.min("close")).alias("range"), F.log(F.count("*")).alias("activity")
+    )
+    history = Window.partitionBy("symbol").orderBy("hour")
+    means = (
+        F.avg(measure).over(history.rowsBetween(-count, -1)) for measure in ("range", "activity") for count in _MEMORIES
+    )
+    return hours.select("symbol", "hour", *(F.zeroifnull(mean).alias(name) for name, mean in zip(_BACKGROUND, means)))
 
 
 def event_inputs(
@@ -32,33 +53,33 @@ def event_inputs(
     side. That is null where the symbol's bars end too early to tell.
     """
 
-    def in_pips(distance: Column) -> Column:
-        return F.log1p(F.abs(distance) * PIPS_PER_UNIT)
-
     def around(window: WindowSpec) -> dict[str, Column]:
         recent = trailing(window, soon)
         return {
             **step_from_previous(window),
             "recent_activity": F.log(F.sum("ticks").over(recent)),
-            "recent_range": in_pips(F.max("close").over(recent) - F.min("close").over(recent)),
+            "recent_range": _log_pips(F.max("close").over(recent) - F.min("close").over(recent)),
             "first_pips": F.round(move_after(window, soon) * PIPS_PER_UNIT, 6),
             "move_pips": F.round(move_after(window, later) * PIPS_PER_UNIT, 6),
         }
 
-    narrow = bars.select(*DAY_KEY, "ts_second", "ticks", "close", "max_spread")
+    narrow = bars.select(*BAR_COLUMNS)
     stepped = along_time(narrow, "ts_second", around, before=soon, after=later)
     moves = ("first_pips", "move_pips")
     lasted = (F.least(*moves) >= min_pips) | (F.greatest(*moves) <= -min_pips)
     inputs = {
         **{f"is_{kind}": (F.col("event_type") == kind).cast("double") for kind in EVENT_TYPES},
-        "change_size": in_pips(F.zeroifnull("change")),
+        "change_size": _log_pips(F.zeroifnull("change")),
         "pause_size": F.log1p(F.zeroifnull("pause")),
-        "spread_size": in_pips(F.col("max_spread")),
+        "spread_size": _log_pips(F.col("max_spread")),
         "bar_activity": F.log("ticks"),
+        **supervised.time_of_day("ts_second"),
+        "hour": period_number("ts_second", HOUR),
         "lasted": F.when(F.isnotnull("move_pips"), lasted),
     }
     events = fired_events(stepped, thresholds, *stepped.columns).withColumns(inputs)
-    return events.select(*DAY_KEY, "ts_second", "event_type", "magnitude", "move_pips", "lasted", *FEATURES)
+    described = events.join(_background(narrow), ["symbol", "hour"])
+    return described.select(*DAY_KEY, "ts_second", "event_type", "magnitude", "move_pips", "lasted", *FEATURES)
 
 
 def score_events(model: PipelineModel, inputs: DataFrame) -> DataFrame:

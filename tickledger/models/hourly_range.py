@@ -1,7 +1,6 @@
 """Forecasting how far the price will range in the coming hour."""
 
 import datetime as dt
-import math
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Window
@@ -18,12 +17,7 @@ from tickledger.workspace import materialize
 # Trailing means over so many quoted hours: the last one, a session, a day and a trading week.
 _MEMORIES = (1, 6, 24, 120)
 _SAME_HOUR_DAYS = 20
-FEATURES = (
-    *(f"range_{hours}" for hours in _MEMORIES),
-    "range_same_hour",
-    "activity_surprise",
-    *(f"{wave}_{turns}" for wave in ("sin", "cos") for turns in (1, 2)),
-)
+FEATURES = (*(f"range_{hours}" for hours in _MEMORIES), "range_same_hour", "activity_surprise", *supervised.TIME_OF_DAY)
 
 
 def range_inputs(ticks: DataFrame) -> DataFrame:
@@ -40,14 +34,12 @@ def range_inputs(ticks: DataFrame) -> DataFrame:
     same_hour = Window.partitionBy("symbol", hour_of_day).orderBy("hour_start").rowsBetween(-_SAME_HOUR_DAYS, -1)
     mean_range = F.avg(F.log1p("range_pips"))
     usual_activity = F.avg("activity").over(history.rowsBetween(-_MEMORIES[-1], -1))
-    angle = hour_of_day * (math.tau / 24)
     inputs = {
         "pause": seconds_between(F.lag("hour_start").over(history), "hour_start"),
         "previous_pips": F.lag("range_pips").over(history),
         **{f"range_{count}": mean_range.over(history.rowsBetween(-count, -1)) for count in _MEMORIES},
         "activity_surprise": F.lag("activity").over(history) - usual_activity,
-        **{f"sin_{turns}": F.sin(angle * turns) for turns in (1, 2)},
-        **{f"cos_{turns}": F.cos(angle * turns) for turns in (1, 2)},
+        **supervised.time_of_day("hour_start"),
     }
     return (
         hours.withColumns(inputs)

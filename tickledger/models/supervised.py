@@ -1,6 +1,7 @@
 """Fitting, storing and applying the linear models that the forecasts share."""
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,11 +11,14 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickledger.functions.clock import utc_hour
 from tickledger.functions.statistics import clamp, log_loss
 from tickledger.sources.releases import Releases
 
 log = logging.getLogger(__name__)
 
+TIME_OF_DAY = ("day_sine", "day_cosine", "half_day_sine", "half_day_cosine")
+
 _RIDGE = 0.001
 _TOLERANCE = 0.001
 _LEAST_PROBABILITY = 1e-6
@@ -33,6 +37,12 @@ class Evaluation:
         return f"held-out {self.metric} {self.model_error}, baseline {self.baseline_error}"
 
 
+def time_of_day(timestamp: str) -> dict[str, Column]:
+    """The `TIME_OF_DAY` features: the hour as waves, with which a linear model can follow the trading sessions."""
+    angle = utc_hour(timestamp) * (math.tau / 24)
+    return dict(zip(TIME_OF_DAY, (F.sin(angle), F.cos(angle), F.sin(2 * angle), F.cos(2 * angle))))
+
+
 def fit_classifier(training: DataFrame, features: Sequence[str], outcome: str) -> PipelineModel:
     """A logistic regression of the boolean column `outcome`. Newton steps need about five passes over it."""
     return _fit("binomial", training, features, F.col(outcome).cast("double"), neutral_labels=[0.0, 1.0])

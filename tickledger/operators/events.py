@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickledger.functions.clock import seconds_between
 from tickledger.limits import DEFAULT_THRESHOLDS, EventThresholds
-from tickledger.operators.timeline import along_time, trailing, value_at
+from tickledger.operators.timeline import along_time, trailing, trailing_mean, value_at
 from tickledger.schemas import DAY_KEY
 
 EVENT_TYPES = ("price_jump", "feed_gap", "wide_spread")
@@ -57,7 +57,7 @@ def trailing_stats(bars: DataFrame, short: int = 60, long: int = 300) -> DataFra
             f"ticks_{short}": F.sum("ticks").over(recent),
             f"range_{short}": F.max("close").over(recent) - F.min("close").over(recent),
             f"bid_share_{short}": F.try_divide(bid_volume, bid_volume + ask_volume),
-            f"mean_close_{long}": F.avg("close").over(trailing(window, long)),
+            f"mean_close_{long}": trailing_mean("close", window, long),
             f"change_{short}": F.col("close") - value_at("close", window, -short),
         }
 

@@ -69,8 +69,8 @@ def compare_with_manifest(archive: DataFrame, manifests: DataFrame) -> DataFrame
     return joined.withColumns({"difference": difference, "verdict": verdict})
 
 
-def stale_manifest_rows(judged: DataFrame, manifests: DataFrame) -> DataFrame:
-    """The freshly judged days on which the current manifest disagrees, with the cells that `differ`."""
+def stale_manifest_rows(assessed: DataFrame, manifests: DataFrame) -> DataFrame:
+    """The freshly assessed days on which the current manifest disagrees, with the cells that `differ`."""
     listed = current_cells(manifests, "missing_hours", "status").toDF(
         *DAY_KEY, "listed_rows", "listed_missing_hours", "listed_status"
     )
@@ -81,7 +81,7 @@ def stale_manifest_rows(judged: DataFrame, manifests: DataFrame) -> DataFrame:
     }
     differ = F.concat_ws(",", *(F.when(~F.expr(test), cell) for cell, test in agrees.items()))
     cells = [name for cell in agrees for name in (cell, f"listed_{cell}")]
-    return judged.join(listed, list(DAY_KEY)).select(*DAY_KEY, differ.alias("differ"), *cells).where("differ <> ''")
+    return assessed.join(listed, list(DAY_KEY)).select(*DAY_KEY, differ.alias("differ"), *cells).where("differ <> ''")
 
 
 def compare_quotes(archive: DataFrame, ticks: DataFrame) -> DataFrame:

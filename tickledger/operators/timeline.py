@@ -49,9 +49,24 @@ def trailing(window: WindowSpec, seconds: int) -> WindowSpec:
     return window.rangeBetween(1 - seconds * MICROS_PER_SECOND, Window.currentRow)
 
 
+def trailing_mean(value: str, window: WindowSpec, seconds: int) -> Column:
+    """The mean over `trailing`, for values of similar size such as prices.
+
+    Spark adds a sliding frame up anew for every row. The difference of two running totals costs the same however
+    long the frame is.
+    """
+    now, then = _up_to(window, 0), _up_to(window, -seconds)
+    total, count = F.sum(value), F.count(value)
+    return (total.over(now) - F.zeroifnull(total.over(then))) / (count.over(now) - count.over(then))
+
+
 def value_at(value: Column | str, window: WindowSpec, seconds: int) -> Column:
     """The value in force `seconds` after the current row, or before it if negative, however old it is."""
-    return F.last(value).over(window.rangeBetween(Window.unboundedPreceding, seconds * MICROS_PER_SECOND))
+    return F.last(value).over(_up_to(window, seconds))
+
+
+def _up_to(window: WindowSpec, seconds: int) -> WindowSpec:
+    return window.rangeBetween(Window.unboundedPreceding, seconds * MICROS_PER_SECOND)
 
 
 def _by_block(rows: DataFrame) -> DataFrame:

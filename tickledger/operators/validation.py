@@ -1,4 +1,4 @@
-"""Judging each day by thirteen rules, and shaping the verdicts into the manifest and the report.
+"""Assessing each day by thirteen rules, and shaping the findings into the manifest and the report.
 
 Ticks are reduced to one row of counters per day, and every rule is a test on that row. Rules only report:
 no tick is removed for failing one.
@@ -170,7 +170,7 @@ def with_issues(
     return days.withColumn("issues", fired).withColumn("status", status)
 
 
-def judge_days(
+def assess_days(
     counters: DataFrame,
     calendar: DataFrame,
     limits: QuoteLimits = DEFAULT_LIMITS,
@@ -183,7 +183,7 @@ def judge_days(
     return with_issues(with_calendar(days, calendar).withColumns(hours), rules, limits)
 
 
-def judge_ticks(
+def assess_ticks(
     ticks: DataFrame,
     calendar: DataFrame,
     limits: QuoteLimits = DEFAULT_LIMITS,
@@ -191,25 +191,25 @@ def judge_ticks(
     *,
     fill_gaps: bool = True,
 ) -> DataFrame:
-    """Judge the days of `ticks` and, with `fill_gaps`, the absent days between them."""
+    """Assess the days of `ticks` and, with `fill_gaps`, the absent days between them."""
     counters = day_counters(ticks, limits, layout)
-    return judge_days(fill_absent_days(counters) if fill_gaps else counters, calendar, limits)
+    return assess_days(fill_absent_days(counters) if fill_gaps else counters, calendar, limits)
 
 
-def judge_completeness(ticks: DataFrame, calendar: DataFrame, limits: QuoteLimits = DEFAULT_LIMITS) -> DataFrame:
+def assess_completeness(ticks: DataFrame, calendar: DataFrame, limits: QuoteLimits = DEFAULT_LIMITS) -> DataFrame:
     """Only the rules on empty days and missing hours. Repeats cannot affect them, so no tick is shuffled."""
     stored = ticks.groupBy(*DAY_KEY).agg(F.count("*").alias("rows"), tickless_hours().alias("missing_mask"))
-    return judge_days(fill_absent_days(stored), calendar, limits, COMPLETENESS_RULES)
+    return assess_days(fill_absent_days(stored), calendar, limits, COMPLETENESS_RULES)
 
 
-def manifest(judged: DataFrame) -> DataFrame:
-    """One row per judged day: counts, time range, missing hours, calendar flags, status and issue codes."""
-    return judged.withColumn("warnings", code_list_text("issues.issue")).select(*DAY_KEY, *MANIFEST_CELLS)
+def manifest(assessed: DataFrame) -> DataFrame:
+    """One row per assessed day: counts, time range, missing hours, calendar flags, status and issue codes."""
+    return assessed.withColumn("warnings", code_list_text("issues.issue")).select(*DAY_KEY, *MANIFEST_CELLS)
 
 
-def manifest_text(judged: DataFrame) -> DataFrame:
+def manifest_text(assessed: DataFrame) -> DataFrame:
     """`manifest` with every cell as the text that its CSV file holds."""
-    return manifest(judged).withColumns(
+    return manifest(assessed).withColumns(
         {
             **{name: F.col(name).cast("string") for name in ("rows", "dup_ts_count", "dropped_dupes")},
             **{name: timestamp_text(name) for name in ("min_ts", "max_ts")},
@@ -219,20 +219,20 @@ def manifest_text(judged: DataFrame) -> DataFrame:
 
 
 def issue_rows(
-    judged: DataFrame, rules: Sequence[Rule] = ALL_RULES, limits: QuoteLimits = DEFAULT_LIMITS
+    assessed: DataFrame, rules: Sequence[Rule] = ALL_RULES, limits: QuoteLimits = DEFAULT_LIMITS
 ) -> DataFrame:
     """One row per day, issue and column, with its count `n` and its `detail`. `rules` are those applied."""
     detail = _detail({rule.issue for rule in rules}, limits).alias("detail")
-    issues = judged.select("*", F.inline("issues"))
+    issues = assessed.select("*", F.inline("issues"))
     return issues.select(*DAY_KEY, "issue", "column_name", detail, "severity", "n")
 
 
-def report(judged: DataFrame, limits: QuoteLimits = DEFAULT_LIMITS) -> DataFrame:
+def report(assessed: DataFrame, limits: QuoteLimits = DEFAULT_LIMITS) -> DataFrame:
     """One row per day and issue code. Where a code fired for both sides, the ask side is reported."""
     last_of_each_code = F.expr(
         "filter(issues, (entry, i) -> NOT array_contains(slice(issues.issue, i + 2, size(issues)), entry.issue))"
     )
-    return issue_rows(judged.withColumn("issues", last_of_each_code), limits=limits).drop("column_name")
+    return issue_rows(assessed.withColumn("issues", last_of_each_code), limits=limits).drop("column_name")
 
 
 def _detail(issues: Collection[str], limits: QuoteLimits) -> Column:

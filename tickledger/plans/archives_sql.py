@@ -1,11 +1,11 @@
 """The archive queries in plain DuckDB SQL."""
 
-from tickledger.plans.inputs_sql import ARCHIVED, CURRENT, JUDGED, KEPT, QUOTE
+from tickledger.plans.inputs_sql import ARCHIVED, ASSESSED, CURRENT, KEPT, QUOTE
 
 _SPAN = "min(timestamp_utc) AS min_ts, max(timestamp_utc) AS max_ts"
 _INCOMING = "date = DATE '2025-10-30' OR date >= DATE '2025-11-05'"
 
-REBUILD_ARCHIVE = f"WITH {JUDGED} SELECT * EXCLUDE (warnings) FROM judged"
+REBUILD_ARCHIVE = f"WITH {ASSESSED} SELECT * EXCLUDE (warnings) FROM assessed"
 
 AUDIT_ONLY = f"""
 WITH {KEPT}, {ARCHIVED}, counts AS (

@@ -8,6 +8,7 @@ from tickledger.operators.archives import Splice
 from tickledger.operators.bars import second_bars_from_raw
 from tickledger.operators.calendar import day_calendar, requested_days
 from tickledger.operators.cleaning import valid_sequence, valid_ticks
+from tickledger.operators.decoding import for_all_cores
 from tickledger.operators.slices import Sliced
 from tickledger.sources.folders import Folder
 from tickledger.sources.releases import Releases
@@ -34,6 +35,11 @@ def requested(spark: SparkSession, data_dir: str) -> DataFrame:
     return requested_days(read_table(spark, data_dir, "ingest_requests"))
 
 
+def bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The downloads, ready to be decompressed."""
+    return for_all_cores(read_table(spark, data_dir, "hour_blobs"))
+
+
 def valid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid daily ticks."""
     return valid_ticks(read_table(spark, data_dir, "daily_ticks"))

@@ -70,7 +70,7 @@ COVERAGE = f"""{CALENDAR}, spine AS (
     LEFT JOIN (SELECT symbol, date, list(hour ORDER BY hour) AS hours FROM tickless GROUP BY ALL) USING (symbol, date)
 )"""
 
-JUDGED = f"""{KEPT}, {COVERAGE}, totals AS (
+ASSESSED = f"""{KEPT}, {COVERAGE}, totals AS (
     SELECT symbol, date, count(tick_id) AS rows, min(timestamp_utc) AS min_ts, max(timestamp_utc) AS max_ts,
            count(tick_id) - count(DISTINCT [timestamp_utc]) FILTER (tick_id IS NOT NULL) AS dup_ts_count,
            coalesce(sum(copies - 1), 0)::BIGINT AS dropped_dupes
@@ -104,7 +104,7 @@ JUDGED = f"""{KEPT}, {COVERAGE}, totals AS (
     FROM coverage WHERE len(unexcused) > 0
     UNION ALL
     SELECT symbol, date, 6, 'high_dup_ts_count', '', dup_ts_count, 'warn' FROM totals WHERE dup_ts_count > 100
-), judged AS (
+), assessed AS (
     SELECT symbol, date, rows, min_ts, max_ts, missing::VARCHAR AS missing_hours, dup_ts_count, dropped_dupes,
            is_weekend, is_us_holiday, is_expected_data, coalesce(worst, 'ok') AS status,
            '[' || coalesce(codes, '') || ']' AS warnings

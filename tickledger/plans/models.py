@@ -7,6 +7,7 @@ from tickledger.operators.bars import minute_closes
 from tickledger.operators.volatility import minute_returns
 from tickledger.plans import inputs
 from tickledger.sources.tables import read_table
+from tickledger.workspace import materialize
 
 
 def next_move_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,8 +29,8 @@ def hourly_range_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each event of the held-out days, the chance that the price moves a pip and stays there."""
-    releases = inputs.releases(spark, "model")
-    return event_outcomes.train_event_outcomes(inputs.seconds(spark, data_dir), inputs.TEST_FROM, releases).scored
+    bars = materialize(inputs.seconds(spark, data_dir).select(*event_outcomes.BAR_COLUMNS))
+    return event_outcomes.train_event_outcomes(bars, inputs.TEST_FROM, inputs.releases(spark, "model")).scored
 
 
 def garch_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,9 +18,9 @@ def _ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "daily_ticks")
 
 
-def _judged(spark: SparkSession, data_dir: str, *, fill_gaps: bool = True) -> DataFrame:
+def _assessed(spark: SparkSession, data_dir: str, *, fill_gaps: bool = True) -> DataFrame:
     calendar = inputs.calendar(spark, data_dir)
-    return validation.judge_ticks(_ticks(spark, data_dir), calendar, fill_gaps=fill_gaps)
+    return validation.assess_ticks(_ticks(spark, data_dir), calendar, fill_gaps=fill_gaps)
 
 
 def _tick_issues(spark: SparkSession, data_dir: str, rules: Sequence[validation.Rule]) -> DataFrame:
@@ -57,29 +57,29 @@ def arrival_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full manifest, absent days included, without writing anything: which days are bad, and how badly."""
-    return validation.manifest(_judged(spark, data_dir))
+    return validation.manifest(_assessed(spark, data_dir))
 
 
 def manifest_files_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tick count and the issue codes of each day that has a file."""
-    return validation.manifest(_judged(spark, data_dir, fill_gaps=False)).select(*DAY_KEY, "rows", "warnings")
+    return validation.manifest(_assessed(spark, data_dir, fill_gaps=False)).select(*DAY_KEY, "rows", "warnings")
 
 
 def manifest_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which the recorded manifest no longer describes the ticks that are stored."""
-    return stale_manifest_rows(_judged(spark, data_dir), read_table(spark, data_dir, "manifest_history"))
+    return stale_manifest_rows(_assessed(spark, data_dir), read_table(spark, data_dir, "manifest_history"))
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the report of all thirteen issue codes, and return each issue with its count."""
     lake = Lake(inputs.output(spark, "report"))
-    return publish_report(lake, _judged(spark, data_dir)).select(*DAY_KEY, "issue", "severity", "n")
+    return publish_report(lake, _assessed(spark, data_dir)).select(*DAY_KEY, "issue", "severity", "n")
 
 
 def completeness_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's lines on empty trading days and on hours that are missing without a reason."""
-    judged = validation.judge_completeness(_ticks(spark, data_dir), inputs.calendar(spark, data_dir))
-    return validation.issue_rows(judged, validation.COMPLETENESS_RULES).drop("column_name", "n")
+    assessed = validation.assess_completeness(_ticks(spark, data_dir), inputs.calendar(spark, data_dir))
+    return validation.issue_rows(assessed, validation.COMPLETENESS_RULES).drop("column_name", "n")
 
 
 def timestamp_issues(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def quote_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_hours_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours that the feed never delivered beside hours that the store lacks, to tell whose fault a gap is."""
-    return coverage.compare_missing_hours(read_table(spark, data_dir, "hour_blobs"), _ticks(spark, data_dir))
+    return coverage.compare_missing_hours(inputs.bodies(spark, data_dir), _ticks(spark, data_dir))
 
 
 def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The data-quality queries in plain DuckDB SQL."""
 
-from tickledger.plans.inputs_sql import COVERAGE, CURRENT, IN_ORDER, JUDGED, KEPT, QUOTE, QUOTE_WITHOUT_NAN, VALID
+from tickledger.plans.inputs_sql import ASSESSED, COVERAGE, CURRENT, IN_ORDER, KEPT, QUOTE, QUOTE_WITHOUT_NAN, VALID
 
 DEDUPE_TICKS = f"""
 WITH {KEPT}
@@ -46,42 +46,42 @@ SELECT symbol, date, count(*) AS rows, count(*) - count(timestamp_utc) AS null_t
 FROM arrivals GROUP BY symbol, date
 """
 
-DAY_MANIFEST = f"WITH {JUDGED} SELECT * FROM judged"
+DAY_MANIFEST = f"WITH {ASSESSED} SELECT * FROM assessed"
 
-MANIFEST_FILES_ONLY = f"WITH {JUDGED} SELECT symbol, date, rows, warnings FROM judged WHERE rows > 0"
+MANIFEST_FILES_ONLY = f"WITH {ASSESSED} SELECT symbol, date, rows, warnings FROM assessed WHERE rows > 0"
 
 MANIFEST_DRIFT = f"""
-WITH {JUDGED}, {CURRENT}
+WITH {ASSESSED}, {CURRENT}
 SELECT symbol, date, concat_ws(',',
-           if(j.rows <> c.ticks, 'rows', NULL),
-           if(replace(j.missing_hours, ' ', '') = replace(c.missing_hours, ' ', ''), NULL, 'missing_hours'),
-           if(j.status = c.status, NULL, 'status')
+           if(a.rows <> c.ticks, 'rows', NULL),
+           if(replace(a.missing_hours, ' ', '') = replace(c.missing_hours, ' ', ''), NULL, 'missing_hours'),
+           if(a.status = c.status, NULL, 'status')
        ) AS differ,
-       j.rows, c.ticks AS listed_rows, j.missing_hours, c.missing_hours AS listed_missing_hours,
-       j.status, c.status AS listed_status
-FROM judged j JOIN current c USING (symbol, date) WHERE differ <> ''
+       a.rows, c.ticks AS listed_rows, a.missing_hours, c.missing_hours AS listed_missing_hours,
+       a.status, c.status AS listed_status
+FROM assessed a JOIN current c USING (symbol, date) WHERE differ <> ''
 """
 
 VALIDATION_REPORT = f"""
-WITH {JUDGED}
+WITH {ASSESSED}
 SELECT symbol, date, issue, severity, arg_max(n, place) AS n FROM issues GROUP BY ALL
 """
 
 COMPLETENESS_ISSUES = f"""
-WITH {JUDGED}
+WITH {ASSESSED}
 SELECT symbol, date, issue,
        if(place = 1, '0 rows on expected-data day (weekend=False, holiday=False)',
           n || ' hours missing: ' || missing_hours) AS detail,
        severity
-FROM issues JOIN judged USING (symbol, date) WHERE place <= 2
+FROM issues JOIN assessed USING (symbol, date) WHERE place <= 2
 """
 
 TIMESTAMP_ISSUES = f"""
-WITH {JUDGED}, texts AS (
+WITH {ASSESSED}, texts AS (
     SELECT symbol, date, printf('[%s 00:00:00+00:00, %s 00:00:00+00:00)', date, date + 1) AS span,
            replace(strftime(min_ts, 'min=%Y-%m-%d %H:%M:%S.%f+00:00'), '.000000', '') AS earliest,
            replace(strftime(max_ts, 'max=%Y-%m-%d %H:%M:%S.%f+00:00'), '.000000', '') AS latest
-    FROM judged
+    FROM assessed
 )
 SELECT symbol, date, issue,
        CASE place WHEN 3 THEN earliest || ', ' || latest || ', expected ' || span
@@ -92,7 +92,7 @@ FROM issues JOIN texts USING (symbol, date) WHERE place BETWEEN 3 AND 6
 """
 
 QUOTE_ISSUES = f"""
-WITH {JUDGED}
+WITH {ASSESSED}
 SELECT symbol, date, issue, column_name,
        n || CASE issue WHEN 'bad_values' THEN ' NaN/inf in column ''' || column_name || ''''
                        WHEN 'bad_volume_values' THEN ' NaN/inf in ''' || column_name || ''''

@@ -1,6 +1,6 @@
 """The final state of the streaming jobs in plain DuckDB SQL."""
 
-from tickledger.plans.inputs_sql import BARS, CURRENT, JUDGED, KEPT, QUOTE, VALID
+from tickledger.plans.inputs_sql import ASSESSED, BARS, CURRENT, KEPT, QUOTE, VALID
 from tickledger.plans.signals_sql import SECONDS_TO_EVENTS
 
 STREAM_DEDUPE_TICKS = f"WITH {KEPT} SELECT symbol, date, {QUOTE} FROM kept"
@@ -10,8 +10,8 @@ STREAM_SECOND_BARS = f"WITH {BARS} SELECT * EXCLUDE (date, last_bid, last_ask) F
 STREAM_MARKET_EVENTS = SECONDS_TO_EVENTS
 
 STREAM_DAY_VALIDATION = f"""
-WITH {JUDGED}
-SELECT symbol, date, rows, dropped_dupes, dup_ts_count, missing_hours, status FROM judged WHERE rows > 0
+WITH {ASSESSED}
+SELECT symbol, date, rows, dropped_dupes, dup_ts_count, missing_hours, status FROM assessed WHERE rows > 0
 """
 
 STREAM_LATEST_QUOTES = f"""

@@ -88,9 +88,10 @@ def land_hours(hours: DataFrame, feed: Feed, landing: Folder) -> DataFrame:
 
     landing.create()
     first_id = read_parquet(landing, LANDED).agg(F.zeroifnull(F.max("blob_id")) + 1).first()[0]
-    # A task has one download open at a time, so the number of tasks is the limit.
-    queues = hours.select(*HOUR_KEY, "path").repartition(feed.connections, *DAY_KEY).sortWithinPartitions(*HOUR_KEY)
-    answered = queues.mapInArrow(download, LANDED.removeprefix("blob_id bigint, "))
+    # A task has one download open at a time, so the number of tasks is the limit. With the plain columns as key,
+    # Spark could take an earlier shuffle for this one, and merge its few rows into a single task.
+    queues = hours.select(*HOUR_KEY, "path").repartition(feed.connections, F.xxhash64(*DAY_KEY))
+    answered = queues.sortWithinPartitions(*HOUR_KEY).mapInArrow(download, LANDED.removeprefix("blob_id bigint, "))
     landed = answered.withColumn("blob_id", F.monotonically_increasing_id() + first_id)
     write_parquet(landed.select(*column_names(LANDED)), landing, mode="append")
     return read_parquet(landing, LANDED).where(F.col("blob_id") >= first_id)
