@@ -9,15 +9,17 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame
 
-from tickledger.errors import TickLedgerError
+from tickledger.errors import MissingInputError, TickLedgerError
 from tickledger.jobs import archives as archive_jobs
 from tickledger.jobs import ingest as ingest_jobs
+from tickledger.jobs import repairs
 from tickledger.jobs.calendar import publish_calendar, read_calendar
 from tickledger.jobs.records import import_records
 from tickledger.jobs.stages import run_stages
 from tickledger.limits import POINTS_PER_UNIT, QuoteLimits
 from tickledger.operators import archives
 from tickledger.operators.calendar import FIRST_DAY, LAST_DAY, federal_holidays, requested_days
+from tickledger.operators.decoding import for_all_cores, still_needed
 from tickledger.operators.history import status_counts, with_typed_cells
 from tickledger.schemas import DAY_KEY, HOUR_BLOBS, INPUT_TABLES, QUOTE
 from tickledger.session import build_session
@@ -48,13 +50,16 @@ def calendar(lake: Lake, args: Arguments) -> None:
 def fetch(lake: Lake, args: Arguments) -> None:
     """Download the hourly files of some symbols and days into the lake."""
     feed = Feed(args.feed_url, args.connections, args.attempts, wait_between_hours=args.wait_between_hours)
-    landed = land_hours(hour_addresses(_days(lake, args)), feed, lake.landing)
+    hours = hour_addresses(_days(lake, args))
+    if args.missing_only and lake.landing.exists():
+        hours = still_needed(hours, _downloads(lake))
+    landed = land_hours(hours, feed, lake.landing)
     print("{} of {} hours landed".format(*landed.selectExpr("count(content)", "count(*)").first()))
 
 
 def ingest(lake: Lake, args: Arguments) -> None:
     """Decode, clean, validate and store downloaded days, and update manifest and report."""
-    inputs = _days(lake, args), read_parquet(lake.landing, HOUR_BLOBS), read_calendar(lake.calendar)
+    inputs = _days(lake, args), _downloads(lake), read_calendar(lake.calendar)
     if args.archive or args.retire_days:
         folder = ingest_jobs.ingest_and_archive(*inputs, lake, _options(args), retire_days=args.retire_days)
         print(f"Archives are in {folder.path}")
@@ -65,7 +70,8 @@ def ingest(lake: Lake, args: Arguments) -> None:
 def follow(lake: Lake, args: Arguments) -> None:
     """Ingest whatever has been downloaded since the last call; with --every, keep doing so."""
     job = IncrementalIngest(lake.root, read_calendar(lake.calendar), _options(args))
-    job.start(watch_folder(lake.landing, HOUR_BLOBS), args.every).awaitTermination()
+    job.start(watch_folder(_landing(lake), HOUR_BLOBS), args.every).awaitTermination()
+    job.read().agg(*status_counts()).show()
 
 
 def rebuild(lake: Lake, args: Arguments) -> None:
@@ -82,6 +88,27 @@ def audit(lake: Lake, args: Arguments) -> None:
     print("All archives match")
 
 
+def compact(lake: Lake, args: Arguments) -> None:
+    """Copy the daily ticks, uncleaned, into one archive per symbol."""
+    written = archive_jobs.compact(_ticks(lake, args), lake.archives)
+    print("{} archives, {} rows".format(*written.selectExpr("count(*)", "sum(rows)").first()))
+
+
+def merge(lake: Lake, args: Arguments) -> None:
+    """Publish archives in which each of the daily files replaces its day."""
+    written = archive_jobs.merge_days(_archive(lake, args), _ticks(lake, args), lake.archives, lake.untimed)
+    print("{} days, {} rows".format(*written.selectExpr("count(*)", "sum(rows)").first()))
+
+
+def repair(lake: Lake, args: Arguments) -> None:
+    """Fill the missing hours of the lake's days from downloads or from archives. Rebuild afterwards."""
+    if args.source == "archives":
+        print(f"{repairs.backfill(lake.days.read(), _archive(lake, args), lake.days).count()} ticks recovered")
+        return
+    inputs = lake.days.read(), _downloads(lake), read_calendar(lake.calendar)
+    print(f"{repairs.reload_hours(*inputs, lake.days, _options(args)).count()} hours reloaded")
+
+
 def split(lake: Lake, args: Arguments) -> None:
     """Write the archives back into the lake's daily ticks."""
     written = archive_jobs.split(_archive(lake, args), lake.days, lake.untimed)
@@ -138,6 +165,16 @@ def _days(lake: Lake, args: Arguments) -> DataFrame:
     return requested_days(lake.root.spark.createDataFrame(requests, "symbol string, start_date date, end_date date"))
 
 
+def _landing(lake: Lake) -> Folder:
+    if not lake.landing.exists():
+        raise MissingInputError(f"Nothing has been fetched into {lake.landing.path}")
+    return lake.landing
+
+
+def _downloads(lake: Lake) -> DataFrame:
+    return for_all_cores(read_parquet(_landing(lake), HOUR_BLOBS))
+
+
 def _ticks(lake: Lake, args: Arguments) -> DataFrame:
     return read_daily_files(Folder(lake.root.spark, args.daily_files)) if args.daily_files else lake.days.read()
 
@@ -171,6 +208,7 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="tickledger", description=__doc__)
     parser.add_argument("lake", help="the lake's folder")
+    parser.set_defaults(retract_issues=False)
     commands = parser.add_subparsers(required=True, metavar="job")
 
     def command(run: Callable[[Lake, Arguments], None], *shared: argparse.ArgumentParser) -> Callable:
@@ -184,6 +222,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--last", type=day, default=LAST_DAY)
     option = command(fetch, days)
     option("--feed-url", required=True)
+    option("--missing-only", action="store_true", help="skip hours that already have a readable body")
     option("--connections", type=int, default=Feed.connections)
     option("--attempts", type=int, default=Feed.attempts)
     option("--wait-between-hours", type=float, default=Feed.wait_between_hours)
@@ -197,6 +236,10 @@ def _parser() -> argparse.ArgumentParser:
     option = command(rebuild, dailies, limits)
     option("--files-only", action="store_true", help="give absent days no manifest row")
     command(audit, dailies, archived, limits)
+    command(compact, dailies)
+    command(merge, dailies, archived)
+    option = command(repair, archived, limits, decoding)
+    option("source", choices=["downloads", "archives"])
     command(split, archived)
     option = command(splice, dailies, archived)
     option("--gap-day", type=day, required=True)

@@ -2,7 +2,11 @@
 
 
 class TickLedgerError(Exception):
-    """Base of every error that this library raises about data."""
+    """Base of every error that this library raises."""
+
+
+class SettingError(TickLedgerError, ValueError):
+    """A parameter has a value with which the job makes no sense."""
 
 
 class MissingInputError(TickLedgerError):

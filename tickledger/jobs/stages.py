@@ -39,7 +39,10 @@ def events_table(folder: Folder) -> DatedTable:
 
 
 def store_seconds(ticks: DataFrame, table: DatedTable, limits: QuoteLimits = DEFAULT_LIMITS) -> int:
-    """Replace the bars of the dates in `ticks`. Return how many ticks were left out as invalid or repeated."""
+    """Replace the bars of the dates in `ticks`, which should hold all symbols of those dates.
+
+    Return how many ticks were left out as invalid or repeated.
+    """
     raw, dates = ticks.agg(F.count("*"), F.collect_set("date")).first()
     table.replace_dates(second_bars_from_raw(ticks, limits), dates)
     left_out = raw - table.read(dates).agg(F.zeroifnull(F.sum("ticks"))).first()[0]

@@ -1,9 +1,11 @@
 """Grouping days by how their ticks are spread over the 24 hours."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +15,9 @@ from tickledger.operators.cleaning import distinct_ticks
 from tickledger.schemas import DAY_KEY
 from tickledger.sources.releases import Releases
 from tickledger.sources.tables import write_parquet
-from tickledger.workspace import materialize
+from tickledger.workspace import cached, materialize
 
+_STARTS = 5
 _MAX_ITERATIONS = 200
 
 
@@ -47,9 +50,16 @@ def cluster_days(profiles: DataFrame, releases: Releases, clusters: int = 4, see
 
 
 def _rough_centres(profiles: DataFrame, clusters: int, seed: int) -> list[list[float]]:
-    vectors = profiles.select(array_to_vector(F.col("profile")).alias("features"))
-    model = KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-9).fit(vectors)
-    return sorted(centre.tolist() for centre in model.clusterCenters())
+    """The best of several k-means runs, side by side. A single one often misses the rare kinds of day."""
+    with cached(profiles.select(array_to_vector(F.col("profile")).alias("features"))) as vectors:
+
+        @inheritable_thread_target(profiles.sparkSession)
+        def fit(start: int) -> KMeansModel:
+            return KMeans(k=clusters, seed=seed + start, maxIter=_MAX_ITERATIONS, tol=1e-9).fit(vectors)
+
+        with ThreadPoolExecutor(_STARTS) as pool:
+            best = min(pool.map(fit, range(_STARTS)), key=lambda model: model.summary.trainingCost)
+    return sorted(centre.tolist() for centre in best.clusterCenters())
 
 
 def _settle(profiles: DataFrame, centres: list[list[float]], clusters: int) -> list[list[float]]:

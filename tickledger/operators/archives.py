@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickledger.errors import SettingError
 from tickledger.functions.clock import utc_date, utc_hour
 from tickledger.functions.hours import has_hour
 from tickledger.operators.cleaning import arrival_order, first_copies
@@ -29,9 +30,9 @@ class Splice:
 
     def __post_init__(self) -> None:
         if self.cutoff.tzinfo is None:
-            raise ValueError("The cutoff needs a time zone")
+            raise SettingError("The cutoff needs a time zone")
         if self.gap_day >= self.extension_from:
-            raise ValueError("The gap day must lie before the first extension day")
+            raise SettingError("The gap day must lie before the first extension day")
 
     def incoming(self, ticks: DataFrame) -> DataFrame:
         """The daily ticks that go in, each with its `piece`."""

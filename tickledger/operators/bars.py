@@ -6,12 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickledger.errors import SettingError
 from tickledger.functions.clock import DAY, HOUR, MINUTE, period_start, second_start, trading_date, whole_quotient
 from tickledger.functions.quotes import mid, nearest_whole, spread, total_volume
 from tickledger.limits import DEFAULT_LIMITS, QuoteLimits
 from tickledger.operators.cleaning import valid_days
 from tickledger.operators.slices import Running, Sliced
-from tickledger.schemas import DAY_KEY, TICK_ORDER
+from tickledger.schemas import DAY_KEY, PRICES, TICK_ORDER
 
 BAR_WIDTHS = (MINUTE, 5 * MINUTE, HOUR, DAY)
 
@@ -26,15 +27,20 @@ def at_last_tick(value: Column | str) -> Column:
     return F.max_by(value, F.struct(*TICK_ORDER))
 
 
+def last_quote() -> Column:
+    """Aggregate: `bid` and `ask` of the group's last tick. Spark computes it once, however often it is used."""
+    return F.max(F.struct(*TICK_ORDER, *PRICES))
+
+
 def candle() -> list[Column]:
     """Aggregates: the number of `ticks`, and `open`, `high`, `low` and `close` of their mid price."""
-    price = mid()
+    price, last = mid(), last_quote()
     return [
         F.count("*").alias("ticks"),
         at_first_tick(price).alias("open"),
         F.max(price).alias("high"),
         F.min(price).alias("low"),
-        at_last_tick(price).alias("close"),
+        ((last["bid"] + last["ask"]) / 2).alias("close"),
     ]
 
 
@@ -53,8 +59,7 @@ def second_bars(ticks: DataFrame) -> DataFrame:
     """One bar per symbol and second with ticks: candle, last quote, widest spread and summed volumes."""
     return ticks.groupBy(*DAY_KEY, second_start("timestamp_utc").alias("ts_second")).agg(
         *candle(),
-        at_last_tick("bid").alias("last_bid"),
-        at_last_tick("ask").alias("last_ask"),
+        *(last_quote()[side].alias(f"last_{side}") for side in PRICES),
         F.max(spread()).alias("max_spread"),
         F.sum("bid_volume").alias("bid_volume"),
         F.sum("ask_volume").alias("ask_volume"),
@@ -75,7 +80,7 @@ def minute_closes(ticks: DataFrame) -> DataFrame:
 def nested_bars(ticks: DataFrame, widths: Sequence[int] = BAR_WIDTHS) -> DataFrame:
     """Bars of several widths. Ticks are aggregated once, and all widths are merged from those narrow bars."""
     if any(width <= 0 or DAY % width for width in widths):
-        raise ValueError(f"Every width must divide a day: {widths}")
+        raise SettingError(f"Every width must divide a day: {widths}")
     narrow = ticks.groupBy(*DAY_KEY, period_start("timestamp_utc", math.gcd(*widths)).alias("start")).agg(
         *candle(), F.sum(spread()).alias("spreads"), F.sum(total_volume()).alias("volume")
     )

@@ -21,7 +21,10 @@ def without_nan(ticks: DataFrame) -> DataFrame:
 
 
 def copies_together(quote: Sequence[Column | str] = QUOTE) -> WindowSpec:
-    """A day's ticks in time order, with equal quotes side by side and the original last among them."""
+    """A day's ticks in time order, with equal quotes side by side and the original last among them.
+
+    Only for the ordinary days of a `SplitDays`, which are known to fit a task.
+    """
     return Window.partitionBy(*DAY_KEY).orderBy(*quote, F.desc("tick_id"))
 
 

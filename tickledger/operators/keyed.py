@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickledger.errors import SettingError
 from tickledger.schemas import DAY_KEY
 from tickledger.workspace import shuffle_partitions
 
@@ -70,7 +71,7 @@ def upsert(stored: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFram
 def first_rows(rows: DataFrame, key: str, order: Sequence[Column], count: int, *, spread_by: str) -> DataFrame:
     """The `count` rows that sort first within each key, without sending a whole key to one task."""
     if count < 0:
-        raise ValueError(f"The number of rows cannot be negative, but is {count}")
+        raise SettingError(f"The number of rows cannot be negative, but is {count}")
 
     def keep(candidates: DataFrame, *groups: Column | str) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))

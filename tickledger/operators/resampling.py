@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickledger.functions.clock import HOUR, MICROS_PER_SECOND, MINUTE, millis_between, period_number, seconds_between
 from tickledger.functions.quotes import mid, spread
-from tickledger.operators.bars import at_last_tick
+from tickledger.operators.bars import last_quote
 from tickledger.operators.timeline import along_time
 from tickledger.schemas import DAY_KEY
 
@@ -41,9 +41,8 @@ def snapshots(ticks: DataFrame, every: int = 15 * MINUTE) -> DataFrame:
     step = every * MICROS_PER_SECOND
     micros = F.unix_micros("timestamp_utc")
     due = F.timestamp_micros(micros + F.pmod(-micros, step)).alias("due")
-    quotes = ticks.groupBy("symbol", due).agg(
-        F.max("timestamp_utc").alias("quote_ts"), at_last_tick("bid").alias("bid"), at_last_tick("ask").alias("ask")
-    )
+    last = ticks.groupBy("symbol", due).agg(last_quote().alias("last"))
+    quotes = last.selectExpr("symbol", "due", "last.timestamp_utc AS quote_ts", "last.bid", "last.ask")
     until = F.coalesce(F.unix_micros("next") - step, F.unix_micros("due"))
     snapshot = F.timestamp_micros("at")
     return (

@@ -29,12 +29,13 @@ _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone":
 class Running:
     """An aggregate over all earlier rows of a group.
 
-    `combine` must be associative and skip nulls, since it is also applied to its own results for whole slices.
+    `aggregate` must be associative and skip nulls, since it is also applied to its own results for whole slices.
+    `merge` does the same for two values: that of the earlier slices and that of the row's own.
     """
 
     value: Column
-    combine: Callable[[Column], Column]
-    join: Callable[[Column, Column], Column]
+    aggregate: Callable[[Column | str], Column]
+    merge: Callable[[Column, Column], Column]
 
     @classmethod
     def total(cls, value: Column) -> Running:
@@ -72,14 +73,15 @@ class Sliced:
     def with_running(self, **aggregates: Running) -> DataFrame:
         """Add each aggregate, taken over the rows before the current one in its whole group."""
         earlier_rows = _earlier(Window.partitionBy(*self._slice_key).orderBy(*self.order))
-        in_slice = {name: running.combine(running.value).over(earlier_rows) for name, running in aggregates.items()}
+        in_slice = {name: running.aggregate(running.value).over(earlier_rows) for name, running in aggregates.items()}
 
         def finish(rows: DataFrame, carried: Callable[[str], Column]) -> DataFrame:
-            results = {name: running.join(carried(name), in_slice[name]) for name, running in aggregates.items()}
+            results = {name: running.merge(carried(name), in_slice[name]) for name, running in aggregates.items()}
             return rows.withColumns(results).drop(SLICE, "_carried")
 
         finished, linked = [], self.tables
         if self.whole is not None and "date" in self.keys:
+            # Each of these groups is a single slice, so nothing has to be carried.
             finished.append(finish(linked.pop(0), lambda name: F.lit(None)))
         if linked:
             # The join would add this filter to one side only, and the two could then not share their shuffles.
@@ -92,10 +94,10 @@ class Sliced:
 
     def _carries(self, tables: list[DataFrame], aggregates: dict[str, Running]) -> DataFrame:
         """For each slice, the aggregates over the earlier slices of its group."""
-        summary = [running.combine(running.value).alias(name) for name, running in aggregates.items()]
+        summary = [running.aggregate(running.value).alias(name) for name, running in aggregates.items()]
         summaries = stack(rows.groupBy(*self._slice_key).agg(*summary) for rows in tables)
         earlier_slices = _earlier(Window.partitionBy(*self.keys).orderBy(*self.columns))
-        totals = [running.combine(name).over(earlier_slices).alias(name) for name, running in aggregates.items()]
+        totals = [running.aggregate(name).over(earlier_slices).alias(name) for name, running in aggregates.items()]
         return summaries.select(*self._slice_key, F.struct(*totals).alias("_carried"))
 
     def with_position(self, name: str = "position") -> DataFrame:

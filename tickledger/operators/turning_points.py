@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickledger.errors import SettingError
 from tickledger.functions.clock import second_start
 from tickledger.functions.quotes import level
 from tickledger.operators.bars import at_last_tick
@@ -183,4 +184,4 @@ def reversals(sequence: Sliced, threshold: int = 400) -> DataFrame:
 
 def _require_positive(threshold: int) -> None:
     if threshold <= 0:
-        raise ValueError(f"The threshold must be positive, but is {threshold}")
+        raise SettingError(f"The threshold must be positive, but is {threshold}")

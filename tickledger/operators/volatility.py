@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickledger.errors import SettingError
 from tickledger.functions.clock import WEEK, period_number
 from tickledger.operators.recurrence import Block, decayed_sums, run_recurrence
 from tickledger.operators.timeline import along_time
@@ -81,5 +82,5 @@ class _FadingVariance:
 def fading_volatility(returns: DataFrame, decay: float = 0.94) -> DataFrame:
     """The exponentially weighted volatility after each of `minute_returns`, over a symbol's whole history."""
     if not 0 <= decay <= 1:
-        raise ValueError(f"The decay must lie between 0 and 1, but is {decay}")
+        raise SettingError(f"The decay must lie between 0 and 1, but is {decay}")
     return run_recurrence(with_week(returns), ["week"], ["minute_start"], _FadingVariance(decay))

@@ -8,90 +8,81 @@ from tickledger.plans import inputs
 from tickledger.schemas import QUOTE
 from tickledger.sources.day_store import DayStore
 from tickledger.sources.lake import Lake
-from tickledger.sources.tables import read_table
-
-
-def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "archive_ticks")
-
-
-def _ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "daily_ticks")
 
 
 def rebuild_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make archives, manifest and report anew from the daily files, and return the manifest."""
     lake = Lake(inputs.output(spark, "rebuild"))
-    return jobs.rebuild(_ticks(spark, data_dir), inputs.calendar(spark, data_dir), lake).manifest.drop("warnings")
+    return jobs.rebuild(inputs.ticks(spark, data_dir), inputs.calendar(spark, data_dir), lake).manifest.drop("warnings")
 
 
 def audit_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the archives against the cleaned daily files, and refresh the records of the symbols that agree."""
-    lake = Lake(inputs.output(spark, "audit"))
-    return jobs.audit(_ticks(spark, data_dir), _archive(spark, data_dir), inputs.calendar(spark, data_dir), lake)
+    ticks, archive = inputs.ticks(spark, data_dir), inputs.archive(spark, data_dir)
+    return jobs.audit(ticks, archive, inputs.calendar(spark, data_dir), Lake(inputs.output(spark, "audit")))
 
 
 def compact_dailies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy each symbol's daily files, uncleaned, into one archive, and describe it."""
-    return jobs.compact(_ticks(spark, data_dir), inputs.releases(spark, "archives"))
+    return jobs.compact(inputs.ticks(spark, data_dir), inputs.releases(spark, "archives"))
 
 
 def split_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the archives back out as days, and account for every row."""
     store = DayStore(inputs.output(spark, "days"))
-    return jobs.split(_archive(spark, data_dir), store, inputs.releases(spark, "untimed"))
+    return jobs.split(inputs.archive(spark, data_dir), store, inputs.releases(spark, "untimed"))
 
 
 def splice_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the missing day into each archive, append the newer days, and return the ticks as stored."""
     releases = inputs.releases(spark, "archives")
-    spliced = jobs.splice(_archive(spark, data_dir), _ticks(spark, data_dir), inputs.SPLICE, releases)
+    spliced = jobs.splice(inputs.archive(spark, data_dir), inputs.ticks(spark, data_dir), inputs.SPLICE, releases)
     return spliced.ticks.selectExpr("symbol", "archive_row_id AS position", "piece", *QUOTE)
 
 
 def merge_archive_dailies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the daily files into the archives by whole days, so that no day is held twice."""
     merged, untimed = inputs.releases(spark, "archives"), inputs.releases(spark, "untimed")
-    return jobs.merge_days(_archive(spark, data_dir), _ticks(spark, data_dir), merged, untimed)
+    return jobs.merge_days(inputs.archive(spark, data_dir), inputs.ticks(spark, data_dir), merged, untimed)
 
 
 def archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each archive holds, and whether it is in time order."""
-    return archives.inventory(_archive(spark, data_dir))
+    return archives.inventory(inputs.archive(spark, data_dir))
 
 
 def head_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first twelve rows of each archive."""
-    return archives.head(_archive(spark, data_dir))
+    return archives.head(inputs.archive(spark, data_dir))
 
 
 def tail_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last twelve rows of each archive."""
-    return archives.tail(_archive(spark, data_dir))
+    return archives.tail(inputs.archive(spark, data_dir))
 
 
 def sample_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve random rows of each archive, the same on every run."""
-    drawn = archives.sample(_archive(spark, data_dir))
+    drawn = archives.sample(inputs.archive(spark, data_dir))
     return drawn.selectExpr("symbol", "position AS draw_no", "archive_row_id", *QUOTE)
 
 
 def splice_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a splice would double: incoming days and ticks that the archive already has."""
-    return reconciliation.splice_overlap(_archive(spark, data_dir), _ticks(spark, data_dir), inputs.SPLICE)
+    return reconciliation.splice_overlap(inputs.archive(spark, data_dir), inputs.ticks(spark, data_dir), inputs.SPLICE)
 
 
 def reconcile_archive_dailies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far archive and daily file agree, quote by quote, on each day that both hold."""
-    return reconciliation.compare_quotes(_archive(spark, data_dir), _ticks(spark, data_dir))
+    return reconciliation.compare_quotes(inputs.archive(spark, data_dir), inputs.ticks(spark, data_dir))
 
 
 def volume_swap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive days whose bid and ask volumes are the other way around from the daily files'."""
-    return reconciliation.swapped_volumes(_archive(spark, data_dir), _ticks(spark, data_dir))
+    return reconciliation.swapped_volumes(inputs.archive(spark, data_dir), inputs.ticks(spark, data_dir))
 
 
 def audit_archive_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archive day's rows against the manifest's claim, for when the daily files are gone."""
-    manifests = read_table(spark, data_dir, "manifest_history")
-    return reconciliation.compare_with_manifest(_archive(spark, data_dir), manifests)
+    manifests = inputs.manifests(spark, data_dir)
+    return reconciliation.compare_with_manifest(inputs.archive(spark, data_dir), manifests)

@@ -6,13 +6,13 @@ from tickledger.jobs import stages
 from tickledger.operators import bars, resampling
 from tickledger.plans import inputs
 from tickledger.sources.folders import Folder
-from tickledger.sources.tables import read_table, table_path
+from tickledger.sources.tables import table_path
 
 
 def ticks_to_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the per-second bars on which events and forecasts build, and return them."""
     table = stages.seconds_table(inputs.output(spark, "seconds"))
-    stages.store_seconds(read_table(spark, data_dir, "daily_ticks"), table)
+    stages.store_seconds(inputs.ticks(spark, data_dir), table)
     return table.read().drop("date")
 
 
@@ -24,7 +24,7 @@ def run_tick_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rollup_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish bars of one minute, five minutes, one hour and one day, and return them."""
-    return stages.publish_bars(read_table(spark, data_dir, "daily_ticks"), inputs.releases(spark, "bars"))
+    return stages.publish_bars(inputs.ticks(spark, data_dir), inputs.releases(spark, "bars"))
 
 
 def trading_day_bars(spark: SparkSession, data_dir: str) -> DataFrame:

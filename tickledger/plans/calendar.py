@@ -5,12 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tickledger.jobs.calendar import publish_calendar
 from tickledger.operators.calendar import following_holidays, summarize_calendar
 from tickledger.plans import inputs
-from tickledger.sources.tables import read_table
 
 
 def build_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the days of 2020 to 2026 with the weekend and holiday flags that validation needs."""
-    return publish_calendar(read_table(spark, data_dir, "holiday_dates"), inputs.releases(spark, "calendar"))
+    return publish_calendar(inputs.holidays(spark, data_dir), inputs.releases(spark, "calendar"))
 
 
 def holiday_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,4 +24,4 @@ def calendar_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extend_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten more years of federal holidays, so that closures stay excused once the stored list runs out."""
-    return following_holidays(read_table(spark, data_dir, "holiday_dates"))
+    return following_holidays(inputs.holidays(spark, data_dir))

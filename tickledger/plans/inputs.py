@@ -1,4 +1,4 @@
-"""What the ready-made queries share: derived inputs, output folders and standing dates."""
+"""What the ready-made queries share: their inputs, output folders and standing dates."""
 
 import datetime as dt
 
@@ -25,9 +25,49 @@ SPLICE = Splice(
 TEST_FROM = dt.date(2025, 11, 10)
 
 
+def ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily ticks, as delivered."""
+    return read_table(spark, data_dir, "daily_ticks")
+
+
+def archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The combined archives."""
+    return read_table(spark, data_dir, "archive_ticks")
+
+
+def downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every finished download."""
+    return read_table(spark, data_dir, "hour_blobs")
+
+
+def foreign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ticks that other tools exported."""
+    return read_table(spark, data_dir, "legacy_ticks")
+
+
+def manifests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest rows of all runs."""
+    return read_table(spark, data_dir, "manifest_history")
+
+
+def reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report rows of all runs."""
+    return read_table(spark, data_dir, "report_history")
+
+
+def listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listing of the long-term folder."""
+    return read_table(spark, data_dir, "stored_files")
+
+
+def holidays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holiday list."""
+    return read_table(spark, data_dir, "holiday_dates")
+
+
 def calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day calendar for the stored holiday list."""
-    return day_calendar(read_table(spark, data_dir, "holiday_dates"))
+    return day_calendar(holidays(spark, data_dir))
 
 
 def requested(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,22 +77,22 @@ def requested(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The downloads, ready to be decompressed."""
-    return for_all_cores(read_table(spark, data_dir, "hour_blobs"))
+    return for_all_cores(downloads(spark, data_dir))
 
 
 def valid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid daily ticks."""
-    return valid_ticks(read_table(spark, data_dir, "daily_ticks"))
+    return valid_ticks(ticks(spark, data_dir))
 
 
 def sequence(spark: SparkSession, data_dir: str) -> Sliced:
     """The valid daily ticks in time order."""
-    return valid_sequence(read_table(spark, data_dir, "daily_ticks"))
+    return valid_sequence(ticks(spark, data_dir))
 
 
 def seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-second bars, freshly made from the daily ticks."""
-    return second_bars_from_raw(read_table(spark, data_dir, "daily_ticks"))
+    return second_bars_from_raw(ticks(spark, data_dir))
 
 
 def output(spark: SparkSession, purpose: str) -> Folder:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickledger.operators import liquidity
+from tickledger.operators.keyed import stack
 from tickledger.plans import inputs
-from tickledger.sources.tables import read_table
 
 
 def intraday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,13 +34,10 @@ def approx_spread_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_tick_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual and the long pauses of the feed by hour of day, for setting the feed-gap threshold."""
-    return liquidity.pause_quantiles(read_table(spark, data_dir, "daily_ticks"))
+    return liquidity.pause_quantiles(inputs.ticks(spark, data_dir))
 
 
 def approx_active_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many seconds and price levels archives and daily files hold together, per week and in all."""
-    daily, archived = (
-        read_table(spark, data_dir, name).select("symbol", "timestamp_utc", "bid")
-        for name in ("daily_ticks", "archive_ticks")
-    )
-    return liquidity.distinct_activity(daily.union(archived))
+    tables = inputs.ticks(spark, data_dir), inputs.archive(spark, data_dir)
+    return liquidity.distinct_activity(stack(table.select("symbol", "timestamp_utc", "bid") for table in tables))

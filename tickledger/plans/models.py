@@ -6,7 +6,6 @@ from tickledger.models import day_profiles, event_outcomes, garch, hourly_range,
 from tickledger.operators.bars import minute_closes
 from tickledger.operators.volatility import minute_returns
 from tickledger.plans import inputs
-from tickledger.sources.tables import read_table
 from tickledger.workspace import materialize
 
 
@@ -40,7 +39,7 @@ def garch_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days in four groups by the shape of their activity, such as full days, short sessions and outages."""
-    profiles = day_profiles.hourly_profiles(read_table(spark, data_dir, "daily_ticks"))
+    profiles = day_profiles.hourly_profiles(inputs.ticks(spark, data_dir))
     return day_profiles.cluster_days(profiles, inputs.releases(spark, "clusters"))
 
 
@@ -51,5 +50,5 @@ def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trading hours that pass validation, ranked by how unlike the symbol's normal hours they are."""
-    ticks, holidays = (read_table(spark, data_dir, name) for name in ("daily_ticks", "holiday_dates"))
+    ticks, holidays = inputs.ticks(spark, data_dir), inputs.holidays(spark, data_dir)
     return unusual_hours.score_hours(unusual_hours.clean_trading_hours(ticks, holidays))

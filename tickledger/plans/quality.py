@@ -11,48 +11,43 @@ from tickledger.operators.reconciliation import stale_manifest_rows
 from tickledger.plans import inputs
 from tickledger.schemas import DAY_KEY, QUOTE
 from tickledger.sources.lake import Lake
-from tickledger.sources.tables import read_table
-
-
-def _ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "daily_ticks")
 
 
 def _assessed(spark: SparkSession, data_dir: str, *, fill_gaps: bool = True) -> DataFrame:
     calendar = inputs.calendar(spark, data_dir)
-    return validation.assess_ticks(_ticks(spark, data_dir), calendar, fill_gaps=fill_gaps)
+    return validation.assess_ticks(inputs.ticks(spark, data_dir), calendar, fill_gaps=fill_gaps)
 
 
 def _tick_issues(spark: SparkSession, data_dir: str, rules: Sequence[validation.Rule]) -> DataFrame:
-    counters = validation.day_counters(_ticks(spark, data_dir))
+    counters = validation.day_counters(inputs.ticks(spark, data_dir))
     return validation.issue_rows(validation.with_issues(counters, rules), rules).drop("n")
 
 
 def _gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return coverage.day_gaps(_ticks(spark, data_dir), inputs.calendar(spark, data_dir))
+    return coverage.day_gaps(inputs.ticks(spark, data_dir), inputs.calendar(spark, data_dir))
 
 
 def dedupe_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's distinct ticks, numbered in time order, with how often each was delivered."""
-    ordered = cleaning.ordered_distinct_ticks(_ticks(spark, data_dir))
+    ordered = cleaning.ordered_distinct_ticks(inputs.ticks(spark, data_dir))
     return ordered.select("tick_id", *DAY_KEY, "position", *QUOTE, "copies")
 
 
 def quarantine_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store usable and rejected ticks apart, and list the rejected ones with all their reasons."""
-    rejected = quarantine(_ticks(spark, data_dir), inputs.releases(spark, "quarantine"))
+    rejected = quarantine(inputs.ticks(spark, data_dir), inputs.releases(spark, "quarantine"))
     return rejected.select("tick_id", *DAY_KEY, "reasons")
 
 
 def tick_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tick's spread, and the band in which the limits put it."""
-    graded = cleaning.with_spread(_ticks(spark, data_dir))
+    graded = cleaning.with_spread(inputs.ticks(spark, data_dir))
     return graded.select("tick_id", "symbol", "timestamp_utc", "spread", "spread_pips", "band")
 
 
 def arrival_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per daily file: whether its ticks arrived in time order, and how late the stragglers were."""
-    return cleaning.daily_arrival_order(_ticks(spark, data_dir))
+    return cleaning.daily_arrival_order(inputs.ticks(spark, data_dir))
 
 
 def day_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +62,7 @@ def manifest_files_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def manifest_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which the recorded manifest no longer describes the ticks that are stored."""
-    return stale_manifest_rows(_assessed(spark, data_dir), read_table(spark, data_dir, "manifest_history"))
+    return stale_manifest_rows(_assessed(spark, data_dir), inputs.manifests(spark, data_dir))
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +73,7 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def completeness_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's lines on empty trading days and on hours that are missing without a reason."""
-    assessed = validation.assess_completeness(_ticks(spark, data_dir), inputs.calendar(spark, data_dir))
+    assessed = validation.assess_completeness(inputs.ticks(spark, data_dir), inputs.calendar(spark, data_dir))
     return validation.issue_rows(assessed, validation.COMPLETENESS_RULES).drop("column_name", "n")
 
 
@@ -94,12 +89,12 @@ def quote_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_hours_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours that the feed never delivered beside hours that the store lacks, to tell whose fault a gap is."""
-    return coverage.compare_missing_hours(inputs.bodies(spark, data_dir), _ticks(spark, data_dir))
+    return coverage.compare_missing_hours(inputs.bodies(spark, data_dir), inputs.ticks(spark, data_dir))
 
 
 def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each unexplained missing hour: whether a landed body can fill it or it must be downloaded."""
-    return coverage.repair_plan(_gaps(spark, data_dir), read_table(spark, data_dir, "hour_blobs"))
+    return coverage.repair_plan(_gaps(spark, data_dir), inputs.downloads(spark, data_dir))
 
 
 def outage_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +109,7 @@ def feed_wide_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def thin_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trading day's ticks against the days before, flagging those with less than half as many."""
-    return coverage.day_activity(_ticks(spark, data_dir), read_table(spark, data_dir, "holiday_dates"))
+    return coverage.day_activity(inputs.ticks(spark, data_dir), inputs.holidays(spark, data_dir))
 
 
 def stale_quote_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,81 +6,73 @@ from tickledger.jobs import records
 from tickledger.operators import history
 from tickledger.plans import inputs
 from tickledger.schemas import DAY_KEY, MANIFEST_CELLS
-from tickledger.sources.tables import read_table, require_rows
-
-
-def _manifests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "manifest_history")
-
-
-def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "report_history")
+from tickledger.sources.tables import require_rows
 
 
 def upsert_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one manifest for all runs, with each day as its newest run saw it."""
-    merged = records.merge_manifest_runs(_manifests(spark, data_dir), inputs.output(spark, "manifest"))
+    merged = records.merge_manifest_runs(inputs.manifests(spark, data_dir), inputs.output(spark, "manifest"))
     return merged.select(*DAY_KEY, "run_id", *MANIFEST_CELLS)
 
 
 def upsert_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one report for all runs, with the newest word on every issue that was ever raised."""
-    merged = records.merge_report_runs(_reports(spark, data_dir), inputs.output(spark, "report"))
+    merged = records.merge_report_runs(inputs.reports(spark, data_dir), inputs.output(spark, "report"))
     return merged.select(*history.ISSUE_KEY, "run_id", "detail", "severity")
 
 
 def replace_report_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish only the issues that are still open after each day's latest run."""
     folder = inputs.output(spark, "report")
-    merged = records.merge_open_issues(_reports(spark, data_dir), _manifests(spark, data_dir), folder)
+    merged = records.merge_open_issues(inputs.reports(spark, data_dir), inputs.manifests(spark, data_dir), folder)
     return merged.select(*history.ISSUE_KEY, "run_id", "first_run_id", "detail", "severity")
 
 
 def export_audit_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each symbol's manifest and report as CSV files for spreadsheets, and return their records."""
     releases = inputs.releases(spark, "export")
-    return records.export_symbol_files(_manifests(spark, data_dir), _reports(spark, data_dir), releases)
+    return records.export_symbol_files(inputs.manifests(spark, data_dir), inputs.reports(spark, data_dir), releases)
 
 
 def parse_manifest_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every manifest row with its text cells as typed values, and its two lists as their lengths."""
     lengths = {"missing_hours": "missing_count", "warnings": "warning_count"}
-    typed = history.with_typed_cells(_manifests(spark, data_dir))
+    typed = history.with_typed_cells(inputs.manifests(spark, data_dir))
     return typed.select("entry_id", *DAY_KEY, *(lengths.get(cell, cell) for cell in MANIFEST_CELLS))
 
 
 def status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current manifest in a few numbers per symbol, and in all."""
-    return history.summarize_status(_manifests(spark, data_dir), _reports(spark, data_dir))
+    return history.summarize_status(inputs.manifests(spark, data_dir), inputs.reports(spark, data_dir))
 
 
 def days_needing_attention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work list for repairs: the days that are currently not `ok`."""
-    return history.troubled_days(_manifests(spark, data_dir))
+    return history.troubled_days(inputs.manifests(spark, data_dir))
 
 
 def manifest_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day's current state, with the days that no run covered filled in."""
-    return history.all_days(_manifests(spark, data_dir))
+    return history.all_days(inputs.manifests(spark, data_dir))
 
 
 def rerun_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each rerun of a day improved it, worsened it or left it as it was."""
-    return history.reruns(_manifests(spark, data_dir))
+    return history.reruns(inputs.manifests(spark, data_dir))
 
 
 def coverage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of good trading days by month, year and symbol, for choosing history that is fit for research."""
-    return history.quality_by_period(_manifests(spark, data_dir), read_table(spark, data_dir, "holiday_dates"))
+    return history.quality_by_period(inputs.manifests(spark, data_dir), inputs.holidays(spark, data_dir))
 
 
 def list_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily files in the folder listing, marked where they would extend the archives."""
-    listing = read_table(spark, data_dir, "stored_files")
+    listing = inputs.listing(spark, data_dir)
     require_rows(history.daily_file_entries(listing), "daily files in the listing")
     return history.with_extension_flag(history.listed_daily_files(listing), inputs.SPLICE.extension_from)
 
 
 def manifest_for_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol: the ticks that merging its daily files should give, and where files and manifest disagree."""
-    return history.compare_with_files(_manifests(spark, data_dir), read_table(spark, data_dir, "stored_files"))
+    return history.compare_with_files(inputs.manifests(spark, data_dir), inputs.listing(spark, data_dir))

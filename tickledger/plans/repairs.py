@@ -6,29 +6,28 @@ from tickledger.jobs import repairs
 from tickledger.plans import inputs
 from tickledger.schemas import QUOTE
 from tickledger.sources.day_store import DayStore
-from tickledger.sources.tables import read_table
 
 
 def backfill_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the days whose tickless hours the archives still hold, and return the recovered ticks."""
-    ticks, archive = (read_table(spark, data_dir, name) for name in ("daily_ticks", "archive_ticks"))
+    ticks, archive = inputs.ticks(spark, data_dir), inputs.archive(spark, data_dir)
     return repairs.backfill(ticks, archive, DayStore(inputs.output(spark, "days")))
 
 
 def reload_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the days whose missing hours were downloaded after all, and return the hours reloaded."""
-    ticks, blobs = (read_table(spark, data_dir, name) for name in ("daily_ticks", "hour_blobs"))
+    ticks, blobs = inputs.ticks(spark, data_dir), inputs.downloads(spark, data_dir)
     return repairs.reload_hours(ticks, blobs, inputs.calendar(spark, data_dir), DayStore(inputs.output(spark, "days")))
 
 
 def import_legacy_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store other tools' exports as daily ticks, and account for their rows day by day."""
-    foreign, store = read_table(spark, data_dir, "legacy_ticks"), DayStore(inputs.output(spark, "days"))
+    foreign, store = inputs.foreign(spark, data_dir), DayStore(inputs.output(spark, "days"))
     return repairs.import_foreign(foreign, "legacy_row_id", store, inputs.releases(spark, "rejects"))
 
 
 def repair_swapped_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archives with bid and ask volumes put right on the swapped days, and return their ticks."""
-    archive, ticks = (read_table(spark, data_dir, name) for name in ("archive_ticks", "daily_ticks"))
+    archive, ticks = inputs.archive(spark, data_dir), inputs.ticks(spark, data_dir)
     repaired = repairs.unswap_volumes(archive, ticks, inputs.releases(spark, "archives"))
     return repaired.selectExpr("symbol", "archive_row_id AS position", "was_swapped", *QUOTE)

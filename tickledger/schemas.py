@@ -28,8 +28,10 @@ MANIFEST_CELLS = (
     "status",
     "warnings",
 )
-MANIFEST = "symbol string, date date, " + ", ".join(f"{cell} string" for cell in MANIFEST_CELLS)
-REPORT = "symbol string, date date, issue string, detail string, severity string"
+SYMBOL_MANIFEST = "date date, " + ", ".join(f"{cell} string" for cell in MANIFEST_CELLS)
+SYMBOL_REPORT = "date date, issue string, detail string, severity string"
+MANIFEST = f"symbol string, {SYMBOL_MANIFEST}"
+REPORT = f"symbol string, {SYMBOL_REPORT}"
 
 CALENDAR = (
     "date date, year int, month int, quarter int, day_of_week int, day_name string, is_weekend boolean, "
@@ -43,9 +45,8 @@ EVENTS = "symbol string, date date, ts_second timestamp, event_type string, magn
 
 # `date` is the day that a tick's file claims, which its timestamp may contradict.
 DAILY_TICKS = f"tick_id bigint, symbol string, date date, {QUOTE_FIELDS}"
-HOUR_BLOBS = (
-    "blob_id bigint, symbol string, date date, hour int, fetched_at timestamp, content binary, error string"
-)
+DOWNLOAD = "symbol string, date date, hour int, fetched_at timestamp, content binary, error string"
+HOUR_BLOBS = f"blob_id bigint, {DOWNLOAD}"
 
 INPUT_TABLES = {
     "daily_ticks": DAILY_TICKS,

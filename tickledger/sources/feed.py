@@ -14,7 +14,7 @@ from tickledger import __version__
 from tickledger.functions.clock import hour_start
 from tickledger.functions.hours import hours_of_day
 from tickledger.functions.names import feed_path
-from tickledger.schemas import DAY_KEY, HOUR_BLOBS, HOUR_KEY, column_names
+from tickledger.schemas import DAY_KEY, DOWNLOAD, HOUR_BLOBS, HOUR_KEY, column_names
 from tickledger.sources.folders import Folder
 from tickledger.sources.tables import read_parquet, write_parquet
 
@@ -91,7 +91,7 @@ def land_hours(hours: DataFrame, feed: Feed, landing: Folder) -> DataFrame:
     # A task has one download open at a time, so the number of tasks is the limit. With the plain columns as key,
     # Spark could take an earlier shuffle for this one, and merge its few rows into a single task.
     queues = hours.select(*HOUR_KEY, "path").repartition(feed.connections, F.xxhash64(*DAY_KEY))
-    answered = queues.sortWithinPartitions(*HOUR_KEY).mapInArrow(download, LANDED.removeprefix("blob_id bigint, "))
+    answered = queues.sortWithinPartitions(*HOUR_KEY).mapInArrow(download, f"{DOWNLOAD}, attempts int")
     landed = answered.withColumn("blob_id", F.monotonically_increasing_id() + first_id)
     write_parquet(landed.select(*column_names(LANDED)), landing, mode="append")
     return read_parquet(landing, LANDED).where(F.col("blob_id") >= first_id)

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickledger.errors import MissingInputError
+from tickledger.errors import MissingInputError, SettingError
 from tickledger.schemas import INPUT_TABLES, column_names
 from tickledger.sources.folders import Folder
 from tickledger.workspace import session_setting
@@ -53,7 +53,7 @@ def read_parquet(folder: Folder, schema: str, *parts: str) -> DataFrame:
 def write_parquet(rows: DataFrame, folder: Folder, *partition_by: str, mode: str = "error") -> None:
     """Write Snappy Parquet. The mode `overwrite` replaces only the partitions that get rows."""
     if mode == "overwrite" and not partition_by:
-        raise ValueError("Only partitions can be replaced; publish a whole table as a new release")
+        raise SettingError("Only partitions can be replaced; publish a whole table as a new release")
     writer = rows.write.mode(mode).options(compression="snappy", partitionOverwriteMode="dynamic")
     # Spark's default, INT96, has no statistics to prune by, and other tools read it without a zone.
     with session_setting(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):

@@ -67,7 +67,11 @@ class SecondBars(StreamJob):
         """The stored bars."""
         return seconds_table(self.root / "seconds")
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> set[dt.date]:
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.update(batch, batch_id)
+
+    def update(self, batch: DataFrame, batch_id: int) -> set[dt.date]:
+        """Apply a batch, and return the dates whose bars it changed."""
         ticks = BatchLog(self.root / "ticks", DAILY_TICKS)
         bars = HourlyView(ticks, self.table, "ts_second", partial(second_bars_from_raw, limits=self.limits))
         return bars.update(batch.where(is_usable(self.limits)), batch_id)
@@ -85,7 +89,7 @@ class MarketEvents(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         bars = SecondBars(self.root, self.limits)
-        touched = bars.apply_batch(batch, batch_id)
+        touched = bars.update(batch, batch_id)
 
         # Each day's last bar is all that the following day needs to know about it.
         closes = DatedTable(self.root / "day_closes", _DAY_CLOSES, ["symbol"])
