@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tests.building import at, frame, rows_of
 from tests.comparing import assert_same
 from tests.odd_tables import HOT
-from tickledger.operators.cleaning import distinct_ticks, valid_sequence
+from tickledger.operators.cleaning import merge_copies, valid_sequence
+from tickledger.operators.counters import day_counters
 from tickledger.operators.day_layout import DayLayout
 from tickledger.operators.keyed import first_rows, lookup, upsert
 from tickledger.operators.runs import merge_runs
@@ -112,10 +113,12 @@ def test_only_the_hot_day_is_split_off(spark, odd_dir, sample_dir):
     assert DayLayout.of(read_table(spark, sample_dir, "daily_ticks")).hot_days is None
 
 
-def test_both_routes_remove_the_same_repeats(spark, odd_dir):
+def test_both_routes_give_the_same_ticks_and_counters(spark, odd_dir):
     ticks = read_table(spark, odd_dir, "daily_ticks")
     all_hot = DayLayout(8, ticks.select("symbol", "date").distinct())
-    assert_same(distinct_ticks(ticks, all_hot), distinct_ticks(ticks, DayLayout(8)))
+    hot, ordinary = all_hot.split(ticks), DayLayout(8).split(ticks)
+    assert_same(merge_copies(hot).together(), merge_copies(ordinary).together())
+    assert_same(day_counters(hot), day_counters(ordinary))
 
 
 def test_a_hot_instant_is_cut_like_any_other_stretch(spark, odd_dir):

@@ -172,17 +172,17 @@ def test_refreshing_twice_changes_nothing_and_an_empty_day_stays(spark, lake, tm
 
 
 def test_a_day_is_done_only_once_its_ticks_are_stored(spark, folder, monkeypatch):
-    lake, written, store = Lake(folder), [], DayStore.replace_days
+    lake, written, store = Lake(folder), [], DayStore.replace_split_days
     landed = blobs(spark, full_day_blobs("2024-01-02") + full_day_blobs("2024-01-03"))
     inputs = days(spark, "2024-01-02", "2024-01-03"), frame(spark, [], "manifest_history"), landed, calendar(spark)
 
-    def fail_once(self, ticks, **options):
-        written.append(str(ticks.first().date))
+    def fail_once(self, split):
+        written.append(str(split.together().first().date))
         if len(written) == 2:
             raise OSError("storage is away")
-        store(self, ticks, **options)
+        store(self, split)
 
-    monkeypatch.setattr(DayStore, "replace_days", fail_once)
+    monkeypatch.setattr(DayStore, "replace_split_days", fail_once)
     with pytest.raises(OSError):
         jobs.resume_ingest(*inputs, lake, dates_per_step=1)
     assert rows_of(lake.manifest.read(), "date") == [(day("2024-01-02"),)]

@@ -1,20 +1,24 @@
 """The feed, named files, releases and dated tables."""
 
+from collections import Counter
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 
-from tests.building import INF, NAN, SYMBOL, at, body, day, frame, rows_of, tick, ticks
+from tests.building import INF, NAN, SYMBOL, at, body, day, frame, rows_of, stored_rows, tick, ticks
 from tests.comparing import assert_same
+from tests.odd_tables import HOT
 from tickledger import workspace
 from tickledger.errors import MissingInputError
 from tickledger.operators.calendar import requested_days
 from tickledger.schemas import NUMBERS
-from tickledger.sources.day_store import DatedTable
+from tickledger.sources.day_store import DatedTable, time_order
 from tickledger.sources.feed import Feed, hour_addresses, land_hours
 from tickledger.sources.named_files import export_daily_files, read_archive_files, read_daily_files
 from tickledger.sources.releases import Releases
+from tickledger.sources.tables import read_table
 
 
 def test_waits_double_and_an_empty_body_is_retried(monkeypatch):
@@ -98,6 +102,16 @@ def test_only_exact_names_are_read_whatever_their_time_unit(folder, tmp_path):
     assert rows_of(read_archive_files(folder), "symbol", "timestamp_utc") == [(SYMBOL, time)]
 
 
+def test_a_hot_day_is_stored_as_several_files_that_continue_one_another(spark, odd_dir, lake, tmp_path):
+    daily = read_table(spark, odd_dir, "daily_ticks")
+    lake.days.replace_days(daily)
+    assert_same(lake.days.read(), daily)
+    in_order = daily.orderBy("symbol", "date", *time_order())
+    assert stored_rows(tmp_path / "days", "tick_id") == rows_of(in_order, "tick_id")
+    files = Counter(path.parent.relative_to(tmp_path).as_posix() for path in tmp_path.rglob("part-*"))
+    assert [name for name, count in files.items() if count > 1] == [f"days/symbol={HOT}/date=2025-11-05"]
+
+
 def test_an_unfinished_release_is_neither_read_nor_reused(folder):
     releases = Releases(folder / "output")
     with pytest.raises(MissingInputError):

@@ -12,12 +12,12 @@ from tickledger.jobs.checks import count_rows, require_equal_counts
 from tickledger.jobs.records import RunSummary, replace_records, summarize_run, update_records
 from tickledger.limits import DEFAULT_LIMITS, QuoteLimits
 from tickledger.operators import archives
-from tickledger.operators.calendar import date_span
-from tickledger.operators.cleaning import distinct_ticks
-from tickledger.operators.day_layout import DayLayout
+from tickledger.operators.calendar import date_span, fill_absent_days
+from tickledger.operators.cleaning import distinct_days
+from tickledger.operators.counters import day_counters, tick_span
 from tickledger.operators.keyed import only_days
 from tickledger.operators.reconciliation import compare_counts
-from tickledger.operators.validation import assess_ticks, tick_span
+from tickledger.operators.validation import assess_days, assess_ticks
 from tickledger.schemas import DAILY_TICKS, DAY_KEY
 from tickledger.sources.archive_store import read_archives, scan_archives, write_archives
 from tickledger.sources.day_store import DayStore, time_order
@@ -51,9 +51,9 @@ def rebuild(
 ) -> RunSummary:
     """Make archives, manifest and report anew from daily ticks. Repeats go; bad quotes stay, and are reported."""
     require_rows(ticks, "daily ticks to rebuild from")
-    layout = DayLayout.of(ticks)
-    with cached(distinct_ticks(ticks, layout)) as distinct, lake.archives.publish() as folder:
-        assessed = materialize(assess_ticks(distinct, calendar, limits, layout, fill_gaps=fill_gaps))
+    with distinct_days(ticks).cached() as days, lake.archives.publish() as folder:
+        distinct, counters = days.together(), day_counters(days, limits)
+        assessed = materialize(assess_days(fill_absent_days(counters) if fill_gaps else counters, calendar, limits))
         write_archives(distinct, assessed.groupBy("symbol").agg(*date_span()), ["date", *time_order()], folder)
         require_equal_counts(
             DAY_KEY,

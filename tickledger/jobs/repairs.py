@@ -8,7 +8,7 @@ from tickledger.jobs.ingest import DEFAULT_OPTIONS, IngestOptions
 from tickledger.operators import archives, coverage
 from tickledger.operators.calendar import date_span
 from tickledger.operators.cleaning import conform_numbers, distinct_ticks, with_day_position, with_utc_timestamps
-from tickledger.operators.day_layout import DayLayout
+from tickledger.operators.day_layout import split_days
 from tickledger.operators.decoding import current_bodies
 from tickledger.operators.keyed import lookup, only_days
 from tickledger.operators.reconciliation import swapped_volumes
@@ -36,7 +36,7 @@ def reload_hours(
     """
     gaps = materialize(coverage.day_gaps(ticks, calendar, options.limits).where("gap_mask <> 0"))
     bodies = materialize(current_bodies(coverage.downloads_of_gaps(gaps, blobs).where("records > 0")))
-    _extend_days(ticks, options.distinct_ticks(bodies, DayLayout.of(bodies, ticks_per_row="records")), store)
+    _extend_days(ticks, options.distinct_days(bodies).together(), store)
     return bodies.select(*HOUR_KEY, "blob_id", "records")
 
 
@@ -92,6 +92,5 @@ def _extend_days(ticks: DataFrame, additions: DataFrame, store: DayStore) -> Non
     """
     additions = additions.select(*column_names(DAILY_TICKS))
     whole_days = materialize(only_days(ticks, additions.select(*DAY_KEY).distinct()).unionByName(additions))
-    layout = DayLayout.of(whole_days)
-    numbered = with_day_position(layout.split(whole_days)).withColumn("tick_id", F.col("position"))
-    store.replace_days(numbered, ["tick_id"], layout)
+    numbered = with_day_position(split_days(whole_days)).withColumn("tick_id", F.col("position"))
+    store.replace_days(numbered, ["tick_id"])

@@ -10,7 +10,7 @@ from tickledger.functions.clock import millis_between, utc_date
 from tickledger.functions.parsing import instant_form, is_unreadable_price, parse_instant, parse_price
 from tickledger.functions.quotes import is_usable, nan_to_null, spread, spread_band, tick_faults
 from tickledger.limits import DEFAULT_LIMITS, PIPS_PER_UNIT, QuoteLimits
-from tickledger.operators.day_layout import DayLayout, SplitDays, split_days
+from tickledger.operators.day_layout import SplitDays, split_days
 from tickledger.operators.slices import Running, Sliced
 from tickledger.schemas import DAY_KEY, NUMBERS, QUOTE, TICK_ORDER
 
@@ -57,9 +57,14 @@ def merge_copies(days: SplitDays) -> SplitDays:
     return days.then(by_sorting, spread=aggregate_copies)
 
 
-def distinct_ticks(ticks: DataFrame, layout: DayLayout | None = None) -> DataFrame:
+def distinct_days(ticks: DataFrame) -> SplitDays:
     """`merge_copies` with NaN read, and returned, as null."""
-    return merge_copies(split_days(without_nan(ticks), layout)).together()
+    return merge_copies(split_days(without_nan(ticks)))
+
+
+def distinct_ticks(ticks: DataFrame) -> DataFrame:
+    """`distinct_days` as one table."""
+    return distinct_days(ticks).together()
 
 
 def with_repeat_flag(ticks: DataFrame) -> DataFrame:
@@ -87,7 +92,7 @@ def first_copies(ticks: DataFrame) -> DataFrame:
 
 def valid_days(ticks: DataFrame, limits: QuoteLimits = DEFAULT_LIMITS) -> SplitDays:
     """`valid_ticks`, still split, for further work within days."""
-    return merge_copies(split_days(ticks.where(is_usable(limits)), DayLayout.of(ticks)))
+    return merge_copies(split_days(ticks, where=is_usable(limits)))
 
 
 def valid_ticks(ticks: DataFrame, limits: QuoteLimits = DEFAULT_LIMITS) -> DataFrame:
@@ -108,7 +113,7 @@ def with_day_position(days: SplitDays) -> DataFrame:
 
 def ordered_distinct_ticks(ticks: DataFrame) -> DataFrame:
     """`distinct_ticks` with their `position` in the day."""
-    return with_day_position(merge_copies(split_days(without_nan(ticks))))
+    return with_day_position(distinct_days(ticks))
 
 
 def with_rejection_reasons(ticks: DataFrame, limits: QuoteLimits = DEFAULT_LIMITS) -> DataFrame:

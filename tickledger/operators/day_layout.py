@@ -8,7 +8,8 @@ all tasks: by whole quote for aggregations, and in sampled slices for ordered wo
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tickledger.operators.slices import SLICE, Sliced, with_slice_number
 from tickledger.schemas import DAY_KEY
-from tickledger.workspace import materialize, shuffle_partitions
+from tickledger.workspace import cached, materialize, shuffle_partitions
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -53,6 +54,20 @@ class SplitDays:
         """Both parts as one table."""
         return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
 
+    @contextmanager
+    def cached(self) -> Iterator[SplitDays]:
+        """Cache both parts for the length of a block, each with its partitioning."""
+        with cached(self.ordinary), nullcontext() if self.hot is None else cached(self.hot):
+            yield self
+
+    def sorted_parts(self, order: Sequence[Column | str]) -> list[DataFrame]:
+        """The parts with each day in `order`: within one task or, if hot, running on over consecutive tasks."""
+        layout = [*DAY_KEY, *order]
+        parts = [self.ordinary]
+        if self.hot is not None:
+            parts.append(self.hot.repartitionByRange(shuffle_partitions(self.hot.sparkSession), *layout))
+        return [part.sortWithinPartitions(*layout) for part in parts]
+
     def in_order(self, keys: Sequence[str], order: Sequence[str]) -> Sliced:
         """Slices for work in an order along which the date never falls. An ordinary day is one slice."""
         whole = self.ordinary.withColumn(SLICE, F.lit(0))
@@ -94,17 +109,10 @@ class DayLayout:
         )
         return SplitDays(self._gathered(ordinary), hot, unprocessed=hot)
 
-    def arrange(self, ticks: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-        """Each day's ticks in `order`: within one task or, for a hot day, running on over consecutive tasks."""
-        layout = [*DAY_KEY, *order]
-        if self.hot_days is None:
-            return self._gathered(ticks).sortWithinPartitions(*layout)
-        return ticks.repartitionByRange(self.tasks, *layout).sortWithinPartitions(*layout)
-
     def _gathered(self, ticks: DataFrame) -> DataFrame:
         return ticks.repartition(self.tasks, *DAY_KEY)
 
 
-def split_days(ticks: DataFrame, layout: DayLayout | None = None) -> SplitDays:
-    """Split `ticks` by a layout that is already known, or else by their own."""
-    return (layout or DayLayout.of(ticks)).split(ticks)
+def split_days(ticks: DataFrame, where: Column | None = None) -> SplitDays:
+    """Split the ticks that pass `where`. Days are counted without it, so that no further column is read."""
+    return DayLayout.of(ticks).split(ticks if where is None else ticks.where(where))

@@ -20,7 +20,7 @@ from tickledger.functions.quotes import is_finite, spread, spread_points, total_
 from tickledger.limits import PIPS_PER_UNIT
 from tickledger.operators.bars import candle, merged_candle
 from tickledger.operators.calendar import with_calendar
-from tickledger.operators.day_layout import DayLayout, split_days
+from tickledger.operators.day_layout import split_days
 from tickledger.operators.runs import merge_runs
 from tickledger.operators.timeline import along_time
 from tickledger.schemas import DAY_KEY
@@ -131,7 +131,7 @@ def pause_quantiles(ticks: DataFrame, accuracy: int = 2_000) -> DataFrame:
     def previous(window: WindowSpec) -> dict[str, Column]:
         return {"previous": F.lag(time).over(window)}
 
-    times = split_days(ticks.where(utc_date(time) == F.col("date")).select(*DAY_KEY, time), DayLayout.of(ticks))
+    times = split_days(ticks.select(*DAY_KEY, time), where=utc_date(time) == F.col("date"))
     paired = times.then(
         lambda days: days.withColumns(previous(Window.partitionBy(*DAY_KEY).orderBy(time))),
         spread=lambda days: along_time(days.distinct(), "timestamp_utc", previous, before=0, block=MINUTE),

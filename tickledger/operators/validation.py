@@ -10,22 +10,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickledger.functions.clock import HOUR, hour_start, period_start
+from tickledger.functions.clock import hour_start
 from tickledger.functions.hours import ALL_HOURS, hour_list, tickless_hours
-from tickledger.functions.quotes import FAULTS, tick_faults
 from tickledger.functions.text import code_list_text, fill_template, flag_text, number_list_text, timestamp_text
 from tickledger.limits import DEFAULT_LIMITS, PIPS_PER_UNIT, QuoteLimits
 from tickledger.operators.calendar import fill_absent_days, with_calendar
-from tickledger.operators.cleaning import aggregate_copies, copies_together, equals_next, without_nan
+from tickledger.operators.counters import day_counters
 from tickledger.operators.coverage import unexcused_hours
-from tickledger.operators.day_layout import DayLayout, split_days
-from tickledger.schemas import DAY_KEY, MANIFEST_CELLS, QUOTE
+from tickledger.operators.day_layout import split_days
+from tickledger.schemas import DAY_KEY, MANIFEST_CELLS
 
 CALENDAR_FLAGS = ("is_weekend", "is_us_holiday", "is_expected_data")
-COUNTER_FIELDS = (
-    "rows bigint, min_ts timestamp, max_ts timestamp, dropped_dupes bigint, dup_ts_count bigint, missing_mask int, "
-    + ", ".join(f"{fault} bigint" for fault in FAULTS)
-)
 
 # The issue codes, each with the wording of its detail in the report.
 WORDING = {
@@ -93,69 +88,6 @@ QUOTE_RULES = (
 ALL_RULES = (*COMPLETENESS_RULES, *TIMESTAMP_RULES, *QUOTE_RULES)
 
 
-def day_counters(ticks: DataFrame, limits: QuoteLimits = DEFAULT_LIMITS, layout: DayLayout | None = None) -> DataFrame:
-    """Reduce ticks to one row per day with all that the rules look at. Repeats count only as `dropped_dupes`.
-
-    Ticks whose repeats are already merged bring the number of their `copies`.
-    """
-    return _counters(ticks, DAY_KEY, limits, layout)
-
-
-def hour_counters(ticks: DataFrame, limits: QuoteLimits = DEFAULT_LIMITS) -> DataFrame:
-    """`day_counters` apart for each `hour_start` of the timestamps. No repeat spans two hours, so they add up."""
-    return _counters(ticks, (*DAY_KEY, period_start("timestamp_utc", HOUR).alias("hour_start")), limits, None)
-
-
-def add_up_hours(hours: DataFrame) -> DataFrame:
-    """`day_counters` from `hour_counters`."""
-    return _add_up(hours.drop("hour_start"), DAY_KEY)
-
-
-def _add_up(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    combine = {"min_ts": F.min, "max_ts": F.max, "missing_mask": F.bit_and}
-    counters = [name for name in parts.columns if name not in keys]
-    return parts.groupBy(*keys).agg(*(combine.get(name, F.sum)(name).alias(name) for name in counters))
-
-
-def _counters(
-    ticks: DataFrame, keys: Sequence[Column | str], limits: QuoteLimits, layout: DayLayout | None
-) -> DataFrame:
-    copies = F.col("copies") if "copies" in ticks.columns else F.lit(1)
-    is_kept = F.col("is_kept")
-    _, *extremes = tick_span()
-    counters = [
-        F.count_if(is_kept).alias("rows"),
-        *extremes,
-        F.expr("sum(copies) - count_if(is_kept) AS dropped_dupes"),
-        tickless_hours().alias("missing_mask"),
-        *(F.count_if(is_kept & fault).alias(name) for name, fault in tick_faults(limits).items()),
-    ]
-
-    def by_sorting(days: DataFrame) -> DataFrame:
-        window = copies_together()
-        marks = {"is_kept": ~equals_next(QUOTE, window), "ends_instant": ~equals_next(["timestamp_utc"], window)}
-        return days.withColumns(marks).groupBy(*keys).agg(*counters, F.count_if("ends_instant").alias("instants"))
-
-    def by_aggregating(days: DataFrame) -> DataFrame:
-        counted = aggregate_copies(days).withColumn("is_kept", F.lit(True)).groupBy(*keys).agg(*counters)
-        # Counted apart, or every counter would be shuffled once per timestamp.
-        instants = days.select(*DAY_KEY, "timestamp_utc").distinct().groupBy(*keys).agg(F.count("*").alias("instants"))
-        return _add_up(counted.unionByName(instants, allowMissingColumns=True), counted.columns[: len(keys)])
-
-    weighted = without_nan(ticks).withColumn("copies", copies)
-    days = split_days(weighted, layout).then(by_sorting, spread=by_aggregating).together()
-    return days.withColumn("dup_ts_count", F.expr("rows - instants")).drop("instants")
-
-
-def tick_span() -> list[Column]:
-    """Aggregates: the number of `rows`, and `min_ts` and `max_ts`, their extreme timestamps."""
-    return [
-        F.count("*").alias("rows"),
-        F.min("timestamp_utc").alias("min_ts"),
-        F.max("timestamp_utc").alias("max_ts"),
-    ]
-
-
 def with_issues(
     days: DataFrame, rules: Sequence[Rule] = ALL_RULES, limits: QuoteLimits = DEFAULT_LIMITS
 ) -> DataFrame:
@@ -184,15 +116,10 @@ def assess_days(
 
 
 def assess_ticks(
-    ticks: DataFrame,
-    calendar: DataFrame,
-    limits: QuoteLimits = DEFAULT_LIMITS,
-    layout: DayLayout | None = None,
-    *,
-    fill_gaps: bool = True,
+    ticks: DataFrame, calendar: DataFrame, limits: QuoteLimits = DEFAULT_LIMITS, *, fill_gaps: bool = True
 ) -> DataFrame:
     """Assess the days of `ticks` and, with `fill_gaps`, the absent days between them."""
-    counters = day_counters(ticks, limits, layout)
+    counters = day_counters(split_days(ticks), limits)
     return assess_days(fill_absent_days(counters) if fill_gaps else counters, calendar, limits)
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tickledger.jobs.records import publish_report
 from tickledger.jobs.stages import quarantine
 from tickledger.operators import anomalies, cleaning, coverage, validation
+from tickledger.operators.counters import day_counters
+from tickledger.operators.day_layout import split_days
 from tickledger.operators.reconciliation import stale_manifest_rows
 from tickledger.plans import inputs
 from tickledger.schemas import DAY_KEY, QUOTE
@@ -19,7 +21,7 @@ def _assessed(spark: SparkSession, data_dir: str, *, fill_gaps: bool = True) ->
 
 
 def _tick_issues(spark: SparkSession, data_dir: str, rules: Sequence[validation.Rule]) -> DataFrame:
-    counters = validation.day_counters(inputs.ticks(spark, data_dir))
+    counters = day_counters(split_days(inputs.ticks(spark, data_dir)))
     return validation.issue_rows(validation.with_issues(counters, rules), rules).drop("n")
 
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickledger.operators.day_layout import DayLayout
+from tickledger.operators.day_layout import SplitDays, split_days
 from tickledger.schemas import DAILY_TICKS, DAY_KEY, column_names
 from tickledger.sources.folders import Folder
 from tickledger.sources.tables import no_rows, read_parquet, write_parquet
@@ -34,17 +34,18 @@ class DayStore:
         """All stored ticks. Filters on symbol and date skip whole folders."""
         return read_parquet(self.root, DAILY_TICKS) if self.root.exists() else no_rows(self.root.spark, DAILY_TICKS)
 
-    def replace_days(
-        self, ticks: DataFrame, order: Sequence[Column | str] | None = None, layout: DayLayout | None = None
-    ) -> None:
+    def replace_days(self, ticks: DataFrame, order: Sequence[Column | str] | None = None) -> None:
         """Write every day that has ticks, replacing it, and leave all other days alone.
 
         Ticks are stored in `order`, which is time order by default. An ordinary day is one file, and a hot day
         is several whose names continue that order.
         """
-        stored = ticks.select(*column_names(DAILY_TICKS))
-        arranged = (layout or DayLayout.of(ticks)).arrange(stored, order or time_order())
-        write_parquet(arranged, self.root, *DAY_KEY, mode="overwrite")
+        self.replace_split_days(split_days(ticks), order)
+
+    def replace_split_days(self, days: SplitDays, order: Sequence[Column | str] | None = None) -> None:
+        """`replace_days` for ticks that are already split, whose ordinary days need no further shuffle."""
+        for part in days.sorted_parts(order or time_order()):
+            write_parquet(part.select(*column_names(DAILY_TICKS)), self.root, *DAY_KEY, mode="overwrite")
 
 
 @dataclass(frozen=True)
