@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import by_hand
 from tests.building import blob, body, calendar, full_day_blobs, numbered, rows_of, table, tick
-from tests.comparing import assert_same, run_sql
+from tests.comparing import assert_same, run_sql, running
 from tickledger.plans import inputs, streams, streams_sql
 from tickledger.schemas import DAILY_TICKS, HOUR_BLOBS, INPUT_TABLES
 from tickledger.sources.day_store import DatedTable
@@ -93,11 +93,12 @@ def test_a_repeated_batch_restores_a_day_that_the_stop_destroyed(folder, deliver
     assert deliver(job, numbered([tick("2024-01-02 11:00:00")], 3)).count() == 3
 
 
-def test_ingest_incremental(spark, odd_dir):
+@running(streams.ingest_incremental)
+def test_ingest_incremental(result, data_dir):
     days, spans = [], "SELECT symbol, min(date) AS first, max(date) AS last FROM hour_blobs GROUP BY symbol"
-    for row in by_hand.select(odd_dir, spans):
+    for row in by_hand.select(data_dir, spans):
         days += [(row.symbol, row.first + dt.timedelta(n)) for n in range((row.last - row.first).days + 1)]
-    assert_same(streams.ingest_incremental(spark, odd_dir), by_hand.ingest_manifest(odd_dir, days))
+    assert_same(result, by_hand.ingest_manifest(data_dir, days))
 
 
 def test_a_late_hour_repairs_its_day(spark, folder, deliver):

@@ -50,7 +50,7 @@ class DistinctTicks(StreamJob):
         known = self._table.read(dates, before=batch_id).where(may_match).withColumn("is_new", F.lit(False))
         arrived = without_nan(batch).select(*DAY_KEY, *QUOTE, F.lit(True).alias("is_new"))
         quotes = arrived.union(known).groupBy(*DAY_KEY, *QUOTE).agg(F.bool_and("is_new").alias("is_new"))
-        self._table.add(quotes.where("is_new"), batch_id)
+        self._table.add(quotes.where("is_new").hint("rebalance", "date"), batch_id)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -164,7 +164,7 @@ class SpreadAlerts(StreamJob):
         counts = BatchLog(self.root / "window_counts", _WINDOW_COUNTS)
         with cached(self._add_up(windows)) as arrived:
             touched = distinct_dates(arrived)
-            counts.add(arrived, batch_id)
+            counts.add(arrived.hint("rebalance", "date"), batch_id)
 
         is_error = (F.col("crossed") > 0) | (F.col("max_spread") > self.limits.max_spread)
         alerts = self._add_up(counts.read(touched)).where("crossed > 0 OR wide > 0")
