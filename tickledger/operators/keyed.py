@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from tickledger.errors import SettingError
 from tickledger.schemas import DAY_KEY
-from tickledger.workspace import shuffle_partitions
+from tickledger.workspace import materialize, shuffle_partitions
 
 MAX_BROADCAST_ROWS = 1_000_000
-SALTS = 64
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -30,15 +29,20 @@ def lookup(
 ) -> DataFrame:
     """Join many `rows` to a narrow `table` that has one row per key, such as per symbol or per day.
 
-    The table is counted first. If it is small it is broadcast and `rows` stay where they are. Otherwise
-    the join is salted with the column `spread_by`, which should differ between the rows of a key.
-    A table that is costly to compute should be materialized beforehand.
+    The table is counted first. If it is small it is broadcast and `rows` stay where they are. Otherwise the keys that
+    hold more than a task's share of the rows are salted with the column `spread_by`, which should differ between the
+    rows of a key, and only their table rows are copied. A table that is costly to compute should be materialized.
     """
     if table.count() <= max_broadcast_rows:
         return rows.join(F.broadcast(table), list(keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), SALTS))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    share = max(1.0, rows.count() / shuffle_partitions(rows.sparkSession))
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / share).alias("_salts"))
+    # Fewer keys than there are shuffle partitions can exceed the share.
+    hot = F.broadcast(materialize(sizes.where("_salts > 1")))
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = rows.join(hot, list(keys), "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    copies = table.join(hot, list(keys), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
 def only_days(ticks: DataFrame, days: DataFrame) -> DataFrame:
