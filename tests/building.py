@@ -14,7 +14,7 @@ from tickledger.operators.calendar import day_calendar
 from tickledger.schemas import DAILY_TICKS, HOUR_BLOBS, INPUT_TABLES
 
 NAN, INF = float("nan"), float("inf")
-SYMBOL = "AAABBB"
+SYMBOL, OTHER = "AAABBB", "CCCDDD"
 
 _TYPES = {
     "bigint": pa.int64(),
@@ -93,9 +93,13 @@ def blobs(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return frame(spark, numbered(rows), HOUR_BLOBS)
 
 
-def full_day_blobs(date: str, without: Iterable[int] = ()) -> list[tuple]:
+def full_day_blobs(date: str, without: Iterable[int] = (), symbol: str = SYMBOL) -> list[tuple]:
     """A body with one clean record for every hour but those left out."""
-    return [blob(date, hour, body((5, 110002, 110000, 1.5, 2.25))) for hour in range(24) if hour not in without]
+    return [blob(date, hour, body((5, 110002, 110000, 1.5, 2.25)), symbol) for hour in range(24) if hour not in without]
+
+
+def days(spark: SparkSession, *dates: str, symbol: str = SYMBOL) -> DataFrame:
+    return frame(spark, [(symbol, day(date)) for date in dates], "symbol string, date date")
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:

@@ -7,17 +7,18 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.building import at, frame, rows_of
+from tests.building import at, frame, rows_of, tick, ticks
 from tests.comparing import assert_same
 from tests.odd_tables import HOT
 from tickledger.operators.cleaning import merge_copies, valid_sequence
 from tickledger.operators.counters import day_counters
-from tickledger.operators.day_layout import DayLayout
+from tickledger.operators.day_layout import DayLayout, split_days
 from tickledger.operators.keyed import first_rows, lookup, upsert
 from tickledger.operators.runs import merge_runs
 from tickledger.operators.slices import SLICE, Running, slice_rows
 from tickledger.operators.timeline import along_time, trailing, value_at
-from tickledger.sources.tables import read_table
+from tickledger.schemas import DAILY_TICKS
+from tickledger.sources.tables import read_parquet, read_table, write_parquet
 from tickledger.workspace import session_setting
 
 
@@ -108,19 +109,49 @@ def test_runs_are_joined_over_any_number_of_blocks(spark):
     assert_same(runs.drop("symbol"), [(0, "a", 11), (13, "b", 5), (19, "c", 2), (22, "c", 3)])
 
 
+def both_routes(daily):
+    sizes = {(symbol, date): rows for symbol, date, rows in rows_of(daily.groupBy("symbol", "date").count())}
+    return DayLayout(8, sizes).split(daily), DayLayout(8).split(daily)
+
+
 def test_only_the_hot_day_is_split_off(spark, odd_dir, sample_dir):
-    assert rows_of(DayLayout.of(read_table(spark, odd_dir, "daily_ticks")).hot_days) == [(HOT, dt.date(2025, 11, 5))]
-    assert DayLayout.of(read_table(spark, sample_dir, "daily_ticks")).hot_days is None
+    assert list(DayLayout.of(read_table(spark, odd_dir, "daily_ticks")).hot_days) == [(HOT, dt.date(2025, 11, 5))]
+    assert not DayLayout.of(read_table(spark, sample_dir, "daily_ticks")).hot_days
+
+
+def test_days_are_counted_in_one_pass(spark, odd_dir):
+    daily, seen = read_table(spark, odd_dir, "daily_ticks"), spark.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    assert DayLayout.of(daily.mapInArrow(tally, daily.schema)).hot_days and seen.value == daily.count()
+
+
+def test_work_on_a_hot_day_reads_no_other_date(spark, odd_dir, folder, tmp_path):
+    write_parquet(read_table(spark, odd_dir, "daily_ticks"), folder / "ticks", "date")
+    days = split_days(read_parquet(folder / "ticks", DAILY_TICKS))
+    for file in set(tmp_path.glob("ticks/*/part-*")) - set(tmp_path.glob("ticks/date=2025-11-05/part-*")):
+        file.write_text("deliberately broken, so that any further read fails")
+    assert days.in_order(["symbol"], ["tick_id"]).cut.count() == days.hot_rows > 0
 
 
 def test_both_routes_give_the_same_ticks_and_counters(spark, odd_dir):
-    ticks = read_table(spark, odd_dir, "daily_ticks")
-    all_hot = DayLayout(8, ticks.select("symbol", "date").distinct())
-    hot, ordinary = all_hot.split(ticks), DayLayout(8).split(ticks)
+    hot, ordinary = both_routes(read_table(spark, odd_dir, "daily_ticks"))
     assert_same(merge_copies(hot).together(), merge_copies(ordinary).together())
     assert_same(day_counters(hot), day_counters(ordinary))
 
 
+def test_both_routes_keep_the_sign_of_zero_and_add_up_copies(spark):
+    sizes = {"10": (-0.0, 0.0, 0.0), "11": (0.0, -0.0)}
+    rows = [tick(f"2024-01-02 {hour}:00:00", volumes=(size, 1.0)) for hour in sizes for size in sizes[hour]]
+    for route in both_routes(ticks(spark, rows)):
+        twice = merge_copies(merge_copies(route)).together()
+        assert repr(sorted(rows_of(twice, "tick_id", "bid_volume", "copies"))) == "[(1, -0.0, 3), (4, 0.0, 2)]"
+
+
 def test_a_hot_instant_is_cut_like_any_other_stretch(spark, odd_dir):
     sequence = valid_sequence(read_table(spark, odd_dir, "daily_ticks"))
     instant = sequence.cut.where(F.col("timestamp_utc") == at("2025-11-05 20:15:00"))

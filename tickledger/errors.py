@@ -13,6 +13,14 @@ class MissingInputError(TickLedgerError):
     """An input that the job cannot do without is absent or empty."""
 
 
+class AmbiguousInputError(TickLedgerError):
+    """Several inputs could be meant, so the caller has to name one."""
+
+
+class ConvergenceError(TickLedgerError):
+    """A model did not settle within the passes allowed."""
+
+
 class IntegrityError(TickLedgerError):
     """A check on the job's own result failed, so the result was not published."""
 

@@ -104,7 +104,9 @@ def market_day_bars(ticks: DataFrame, zone: str = "America/New_York", rollover_h
 
 def equal_volume_bars(sequence: Sliced, lots_per_bar: int = 20_000, lots_per_million: int = 100) -> DataFrame:
     """Bars that each span the same quoted volume. A tick belongs whole to the bar in which it begins."""
-    lots = nearest_whole(total_volume() * lots_per_million)
+    size = total_volume() * lots_per_million
+    refusal = F.format_string("Tick %d of %s has a volume too large to count in whole lots", "tick_id", "symbol")
+    lots = F.when(size < 2.0**53, nearest_whole(size)).otherwise(F.raise_error(refusal))
     ticks, *prices = candle()
     return (
         sequence.with_running(earlier_lots=Running.total(lots))

@@ -1,6 +1,6 @@
 """Removing repeats, separating usable ticks from the rest, and converting foreign tick files."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -20,12 +20,12 @@ def without_nan(ticks: DataFrame) -> DataFrame:
     return ticks.withColumns({name: nan_to_null(name) for name in NUMBERS})
 
 
-def copies_together(quote: Sequence[Column | str] = QUOTE) -> WindowSpec:
+def copies_together(quote: Sequence[Column | str] = QUOTE, day: Sequence[str] = DAY_KEY) -> WindowSpec:
     """A day's ticks in time order, with equal quotes side by side and the original last among them.
 
     Only for the ordinary days of a `SplitDays`, which are known to fit a task.
     """
-    return Window.partitionBy(*DAY_KEY).orderBy(*quote, F.desc("tick_id"))
+    return Window.partitionBy(*day).orderBy(*quote, F.desc("tick_id"))
 
 
 def equals_next(values: Sequence[Column | str], window: WindowSpec) -> Column:
@@ -36,21 +36,31 @@ def equals_next(values: Sequence[Column | str], window: WindowSpec) -> Column:
     return same
 
 
-def aggregate_copies(ticks: DataFrame) -> DataFrame:
+def aggregate_copies(ticks: DataFrame, *extra: Column, compared: Callable[[str], Column] = F.col) -> DataFrame:
     """`merge_copies` for days of any size: copies collapse before the shuffle, whose key is the whole quote.
 
-    Rows that already carry `copies` add them up.
+    `extra` are further aggregates over a quote's copies, and `compared` gives the form in which numbers must agree.
     """
     copies = F.sum("copies") if "copies" in ticks.columns else F.count("*")
-    return ticks.groupBy(*DAY_KEY, *QUOTE).agg(F.min("tick_id").alias("tick_id"), copies.alias("copies"))
+    # A grouping key loses the sign of zero, so the numbers are taken from the original row.
+    keys = [*DAY_KEY, "timestamp_utc", *(compared(name).alias(f"_{name}") for name in NUMBERS)]
+    originals = (F.min_by(name, "tick_id").alias(name) for name in NUMBERS)
+    merged = ticks.groupBy(*keys).agg(*originals, F.min("tick_id").alias("tick_id"), copies.alias("copies"), *extra)
+    return merged.drop(*(f"_{name}" for name in NUMBERS))
 
 
 def merge_copies(days: SplitDays) -> SplitDays:
-    """One row per distinct quote of a day, with its lowest `tick_id` and its number of `copies`."""
+    """For each distinct quote of a day, its row with the lowest `tick_id`, and its number of `copies`.
+
+    Rows that already carry `copies` add them up.
+    """
 
     def by_sorting(ticks: DataFrame) -> DataFrame:
         window = copies_together()
-        copies = (F.row_number().over(window) - F.rank().over(window.orderBy(*QUOTE)) + 1).cast("bigint")
+        if "copies" in ticks.columns:
+            copies = F.sum("copies").over(window.orderBy(*QUOTE).rangeBetween(Window.currentRow, Window.currentRow))
+        else:
+            copies = (F.row_number().over(window) - F.rank().over(window.orderBy(*QUOTE)) + 1).cast("bigint")
         marked = ticks.withColumns({"copies": copies, "_repeat": equals_next(QUOTE, window)})
         return marked.where("NOT _repeat").select(*DAY_KEY, *QUOTE, "tick_id", "copies")
 
@@ -67,22 +77,24 @@ def distinct_ticks(ticks: DataFrame) -> DataFrame:
     return distinct_days(ticks).together()
 
 
+def flag_repeats_by_sorting(days: DataFrame, day: Sequence[str] = DAY_KEY) -> DataFrame:
+    """`with_repeat_flag` for ticks whose every `day` fits a task."""
+    compared = {f"_{name}": nan_to_null(name) for name in NUMBERS}
+    quote = ["timestamp_utc", *compared]
+    is_repeat = equals_next(quote, copies_together(quote, day))
+    return days.withColumns(compared).select(*days.columns, is_repeat.alias("is_repeat"))
+
+
 def with_repeat_flag(ticks: DataFrame) -> DataFrame:
     """Add `is_repeat`: whether the day has an equal quote under a lower id. NaN equals null, but is kept."""
 
-    def by_sorting(days: DataFrame) -> DataFrame:
-        compared = {f"_{name}": nan_to_null(name) for name in NUMBERS}
-        quote = ["timestamp_utc", *compared]
-        is_repeat = equals_next(quote, copies_together(quote))
-        return days.withColumns(compared).select(*days.columns, is_repeat.alias("is_repeat"))
-
     def by_joining(days: DataFrame) -> DataFrame:
         # Joined by id and not by quote, so that the copies of one quote spread over all tasks.
         row_key = ["tick_id", *DAY_KEY]
         originals = aggregate_copies(without_nan(days)).select(*row_key, "copies")
         return days.join(originals, row_key, "left").select(*days.columns, F.isnull("copies").alias("is_repeat"))
 
-    return split_days(ticks).then(by_sorting, spread=by_joining).together()
+    return split_days(ticks).then(flag_repeats_by_sorting, spread=by_joining).together()
 
 
 def first_copies(ticks: DataFrame) -> DataFrame:

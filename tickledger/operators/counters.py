@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickledger.functions.clock import HOUR, period_start
+from tickledger.functions.clock import period_start
 from tickledger.functions.hours import tickless_hours
 from tickledger.functions.quotes import FAULTS, tick_faults
 from tickledger.limits import DEFAULT_LIMITS, QuoteLimits
@@ -37,15 +37,27 @@ def day_counters(days: SplitDays, limits: QuoteLimits = DEFAULT_LIMITS) -> DataF
     return _counters(days, DAY_KEY, limits)
 
 
-def hour_counters(ticks: DataFrame, limits: QuoteLimits = DEFAULT_LIMITS) -> DataFrame:
-    """`day_counters` apart for each `hour_start` of the timestamps. No repeat spans two hours, so they add up."""
-    return _counters(split_days(ticks), (*DAY_KEY, period_start("timestamp_utc", HOUR).alias("hour_start")), limits)
+def period_counters(ticks: DataFrame, seconds: int, limits: QuoteLimits = DEFAULT_LIMITS) -> DataFrame:
+    """`day_counters` apart for each `period_start` of the timestamps. No repeat spans two periods, so they add up."""
+    period = period_start("timestamp_utc", seconds).alias("period_start")
+    return _counters(split_days(ticks), (*DAY_KEY, period), limits)
+
+
+def fault_counters(limits: QuoteLimits, counted: Column) -> list[Column]:
+    """Aggregates: the `missing_mask`, and the number of `counted` ticks with each fault."""
+    faults = (F.count_if(counted & fault).alias(name) for name, fault in tick_faults(limits).items())
+    return [tickless_hours().alias("missing_mask"), *faults]
+
+
+def count_instants(ticks: DataFrame, keys: Sequence[Column | str] = DAY_KEY) -> DataFrame:
+    """`instants`, the number of distinct timestamps, null being one."""
+    return ticks.select(*DAY_KEY, "timestamp_utc").distinct().groupBy(*keys).agg(F.count("*").alias("instants"))
 
 
 def add_up(parts: DataFrame, keys: Sequence[str] = DAY_KEY) -> DataFrame:
     """Join rows of counters, such as a day's hours, into one per key."""
     combine = {"min_ts": F.min, "max_ts": F.max, "missing_mask": F.bit_and}
-    counters = [name for name in parts.columns if name not in (*keys, "hour_start")]
+    counters = [name for name in parts.columns if name not in (*keys, "period_start")]
     return parts.groupBy(*keys).agg(*(combine.get(name, F.sum)(name).alias(name) for name in counters))
 
 
@@ -55,8 +67,7 @@ def _counters(days: SplitDays, keys: Sequence[Column | str], limits: QuoteLimits
         F.count_if(is_kept).alias("rows"),
         *time_span(),
         F.expr("sum(copies) - count_if(is_kept) AS dropped_dupes"),
-        tickless_hours().alias("missing_mask"),
-        *(F.count_if(is_kept & fault).alias(name) for name, fault in tick_faults(limits).items()),
+        *fault_counters(limits, is_kept),
     ]
 
     def by_sorting(ticks: DataFrame) -> DataFrame:
@@ -71,7 +82,7 @@ def _counters(days: SplitDays, keys: Sequence[Column | str], limits: QuoteLimits
     def by_aggregating(ticks: DataFrame) -> DataFrame:
         counted = aggregate_copies(ticks).withColumn("is_kept", F.lit(True)).groupBy(*keys).agg(*counters)
         # Counted apart, or every counter would be shuffled once per timestamp.
-        instants = ticks.select(*DAY_KEY, "timestamp_utc").distinct().groupBy(*keys).agg(F.count("*").alias("instants"))
+        instants = count_instants(ticks, keys)
         return add_up(counted.unionByName(instants, allowMissingColumns=True), counted.columns[: len(keys)])
 
     counted = days.then(without_nan).then(by_sorting, spread=by_aggregating).together()

@@ -8,16 +8,17 @@ all tasks: by whole quote for aggregations, and in sampled slices for ordered wo
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import datetime as dt
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, nullcontext
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickledger.operators.slices import SLICE, Sliced, with_slice_number
 from tickledger.schemas import DAY_KEY
-from tickledger.workspace import cached, materialize, shuffle_partitions
+from tickledger.workspace import cached, shuffle_partitions
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -33,12 +34,13 @@ _MAX_TASK_ROWS = 20_000_000
 class SplitDays:
     """Ticks in two parts: `ordinary` days, each whole in one task, and `hot` ones, if there are any.
 
-    `unprocessed` is the hot part as it was read, which is cheap to sample.
+    `unprocessed` is the hot part as it was read, which is cheap to sample, and has about `hot_rows` rows.
     """
 
     ordinary: DataFrame
     hot: DataFrame | None = None
     unprocessed: DataFrame | None = None
+    hot_rows: int = 0
 
     def then(self, step: Step, spread: Step | None = None) -> SplitDays:
         """Do work that stays within days. A `step` with windows over whole days needs a `spread` equivalent."""
@@ -48,7 +50,7 @@ class SplitDays:
     def with_column(self, name: str, value: Column) -> SplitDays:
         """Add a column that can then be part of an order."""
         parts = (self.ordinary, self.hot, self.unprocessed)
-        return SplitDays(*(part.withColumn(name, value) for part in parts if part is not None))
+        return SplitDays(*(part.withColumn(name, value) for part in parts if part is not None), hot_rows=self.hot_rows)
 
     def together(self) -> DataFrame:
         """Both parts as one table."""
@@ -71,48 +73,72 @@ class SplitDays:
     def in_order(self, keys: Sequence[str], order: Sequence[str]) -> Sliced:
         """Slices for work in an order along which the date never falls. An ordinary day is one slice."""
         whole = self.ordinary.withColumn(SLICE, F.lit(0))
-        cut = None if self.hot is None else with_slice_number(self.hot, [*DAY_KEY, *order], self.unprocessed)
+        cut = None
+        if self.hot is not None:
+            cut = with_slice_number(self.hot, [*DAY_KEY, *order], self.unprocessed, size=self.hot_rows)
         return Sliced(tuple(keys), tuple(order), ("date", SLICE), whole, cut)
 
 
 @dataclass(frozen=True)
 class DayLayout:
-    """How many `tasks` share a table's days, and the `hot_days`, if any, that exceed one task's share.
+    """How many `tasks` share a table's days, and the sizes of the `hot_days`, which exceed one task's share.
 
-    By that definition there are fewer hot days than tasks, so their list is safe to broadcast.
+    By that definition there are fewer hot days than tasks, so they can stand in a filter that scans prune by.
     """
 
     tasks: int
-    hot_days: DataFrame | None = None
+    hot_days: Mapping[tuple[str, dt.date | None], int] = field(default_factory=dict)
+    rows: int = 0
 
     @classmethod
-    def of(cls, rows: DataFrame, ticks_per_row: str | None = None) -> DayLayout:
+    def of(cls, rows: DataFrame, ticks_per_row: Column | None = None) -> DayLayout:
         """Count the days of `rows`, which are ticks unless a column says how many each row stands for."""
-        spark = rows.sparkSession
-        size = F.count("*") if ticks_per_row is None else F.sum(ticks_per_row)
-        days = rows.groupBy(*DAY_KEY).agg(size.alias("size"))
-        [(largest, total)] = days.selectExpr("zeroifnull(max(size))", "zeroifnull(sum(size))").collect()
-        worthwhile = max(spark.sparkContext.defaultParallelism, total // _MIN_TASK_ROWS)
-        tasks = max(min(shuffle_partitions(spark), worthwhile), total // _MAX_TASK_ROWS)
+        size = F.count("*") if ticks_per_row is None else F.zeroifnull(F.sum(ticks_per_row))
+        return cls.of_counts(rows.groupBy(*DAY_KEY).agg(size.alias("rows")))
+
+    @classmethod
+    def of_counts(cls, days: DataFrame) -> DayLayout:
+        """From each day's number of `rows`. One pass gives both the total and the largest days."""
+        spark, observed = days.sparkSession, Observation()
+        days, partitions = days.select(*DAY_KEY, "rows"), shuffle_partitions(spark)
+        largest = days.observe(observed, F.sum("rows").alias("total")).orderBy(F.desc("rows")).take(partitions)
+        total = observed.get["total"] if largest else 0
+        tasks = task_count(spark, total)
         share = max(total // tasks, int(spark.conf.get(SMALL_DAY_SETTING, _SMALL_DAY_ROWS)))
-        if largest <= share:
-            return cls(tasks)
-        return cls(tasks, materialize(days.where(F.col("size") > share).drop("size")))
+        if len(largest) == partitions and largest[-1].rows > share:
+            largest = days.where(F.col("rows") > share).collect()
+        return cls(tasks, {(symbol, date): size for symbol, date, size in largest if size > share}, total)
+
+    @property
+    def hot_rows(self) -> int:
+        """The ticks of all hot days."""
+        return sum(self.hot_days.values())
+
+    def is_hot(self) -> Column:
+        """Whether a row belongs to a hot day; never null."""
+        symbols, dates = map(set, zip(*self.hot_days))
+        on_date = F.col("date").isin(list(dates - {None}))
+        prunable = F.col("symbol").isin(list(symbols)) & (on_date | F.isnull("date") if None in dates else on_date)
+        day = F.concat(F.coalesce(F.col("date").cast("string"), F.lit("")), F.lit("/"), "symbol")
+        return prunable & day.isin([f"{date or ''}/{symbol}" for symbol, date in self.hot_days])
 
     def split(self, rows: DataFrame, unpack: Step = lambda ticks: ticks) -> SplitDays:
         """Gather each ordinary day in one task, and set the hot ones apart. `unpack` turns `rows` into ticks."""
-        if self.hot_days is None:
+        if not self.hot_days:
             return SplitDays(self._gathered(unpack(rows)))
-        hot, ordinary = (
-            unpack(rows.join(F.broadcast(self.hot_days), list(DAY_KEY), how).select(*rows.columns))
-            for how in ("left_semi", "left_anti")
-        )
-        return SplitDays(self._gathered(ordinary), hot, unprocessed=hot)
+        hot, ordinary = unpack(rows.where(self.is_hot())), unpack(rows.where(~self.is_hot()))
+        return SplitDays(self._gathered(ordinary), hot, hot, self.hot_rows)
 
     def _gathered(self, ticks: DataFrame) -> DataFrame:
         return ticks.repartition(self.tasks, *DAY_KEY)
 
 
+def task_count(spark: SparkSession, ticks: int) -> int:
+    """How many tasks should share so many ticks."""
+    worthwhile = max(spark.sparkContext.defaultParallelism, ticks // _MIN_TASK_ROWS)
+    return max(min(shuffle_partitions(spark), worthwhile), ticks // _MAX_TASK_ROWS)
+
+
 def split_days(ticks: DataFrame, where: Column | None = None) -> SplitDays:
     """Split the ticks that pass `where`. Days are counted without it, so that no further column is read."""
     return DayLayout.of(ticks).split(ticks if where is None else ticks.where(where))

@@ -11,11 +11,12 @@ from tickledger.schemas import DAY_KEY
 from tickledger.workspace import materialize, shuffle_partitions
 
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_PUSHED_SYMBOLS = 1_000
 
 
-def stack(tables: Iterable[DataFrame]) -> DataFrame:
-    """All rows of one or more tables with the same columns."""
-    return reduce(lambda upper, lower: upper.unionByName(lower), tables)
+def stack(tables: Iterable[DataFrame], *, fill_missing: bool = False) -> DataFrame:
+    """All rows of one or more tables with the same columns or, with `fill_missing`, nulls for those that one lacks."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, fill_missing), tables)
 
 
 def lookup(
@@ -23,7 +24,7 @@ def lookup(
     table: DataFrame,
     keys: Sequence[str],
     *,
-    spread_by: str,
+    spread_by: str | None,
     how: str = "inner",
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
@@ -31,10 +32,13 @@ def lookup(
 
     The table is counted first. If it is small it is broadcast and `rows` stay where they are. Otherwise the keys that
     hold more than a task's share of the rows are salted with the column `spread_by`, which should differ between the
-    rows of a key, and only their table rows are copied. A table that is costly to compute should be materialized.
+    rows of a key, and only their table rows are copied. None says that no key is frequent, which spares the search
+    for them. A table that is costly to compute should be materialized.
     """
     if table.count() <= max_broadcast_rows:
         return rows.join(F.broadcast(table), list(keys), how)
+    if spread_by is None:
+        return rows.join(table, list(keys), how)
     share = max(1.0, rows.count() / shuffle_partitions(rows.sparkSession))
     sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / share).alias("_salts"))
     # Fewer keys than there are shuffle partitions can exceed the share.
@@ -45,9 +49,23 @@ def lookup(
     return salted.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
-def only_days(ticks: DataFrame, days: DataFrame) -> DataFrame:
-    """The ticks of the symbols and dates that `days` lists."""
-    return lookup(ticks, days.select(*DAY_KEY), DAY_KEY, spread_by="tick_id", how="left_semi")
+def only_days(rows: DataFrame, days: DataFrame, spread_by: str = "tick_id") -> DataFrame:
+    """The rows of the symbols and dates that `days` lists."""
+    return lookup(rows, days.select(*DAY_KEY), DAY_KEY, spread_by=spread_by, how="left_semi")
+
+
+def only_symbols(rows: DataFrame, table: DataFrame, spread_by: str = "tick_id") -> DataFrame:
+    """The rows of the symbols that `table` has. Unless those are very many, by a filter that reaches the scan."""
+    symbols = table.select("symbol").distinct()
+    if len(few := symbols.take(MAX_PUSHED_SYMBOLS + 1)) <= MAX_PUSHED_SYMBOLS:
+        return rows.where(F.col("symbol").isin([row.symbol for row in few]))
+    return lookup(rows, symbols, ["symbol"], spread_by=spread_by, how="left_semi")
+
+
+def within_dates(rows: DataFrame, days: DataFrame) -> DataFrame:
+    """The rows from the first to the last date of `days`, by a filter that reaches the scan."""
+    first, last = (F.lit(end).cast("date") for end in days.agg(F.min("date"), F.max("date")).first())
+    return rows.where(F.col("date").between(first, last))
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extra: Column) -> DataFrame:

@@ -116,15 +116,24 @@ def slice_rows(
     return Sliced(tuple(keys), tuple(order), (SLICE,), None, with_slice_number(rows, [*keys, *order], like))
 
 
-def with_slice_number(rows: DataFrame, order: Sequence[str], like: DataFrame | None = None) -> DataFrame:
-    """Add `SLICE`, which rises along `order` at sampled points.
+def with_slice_number(
+    rows: DataFrame,
+    order: Sequence[str],
+    like: DataFrame | None = None,
+    *,
+    size: int | None = None,
+    slices: int | None = None,
+) -> DataFrame:
+    """Add `SLICE`, which rises along `order` at sampled points, for at least `slices` slices.
 
     The cuts go into the plan as constants, so a row lands in the same slice however often it is recomputed.
     They affect only the balance of the work, never a result; `like` may therefore name a similar table that
-    is cheaper to sample, such as the ticks before deduplication.
+    is cheaper to sample, such as the ticks before deduplication. A known `size` spares counting it.
     """
     sort_key = F.struct(*order)
-    cuts = _sample_cuts((rows if like is None else like).select(sort_key.alias("cut")))
+    candidates = (rows if like is None else like).select(sort_key.alias("cut"))
+    wanted = slices or shuffle_partitions(rows.sparkSession) * _SLICES_PER_TASK
+    cuts = _sample_cuts(candidates, candidates.count() if size is None else size, wanted)
     cut_list = ArrayType(rows.select(*order).schema)
 
     # A binary search, unrolled: each step finds one more bit of the slice number.
@@ -142,11 +151,10 @@ def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _sample_cuts(candidates: DataFrame) -> list[str]:
+def _sample_cuts(candidates: DataFrame, size: int, wanted: int) -> list[str]:
     """Evenly spaced values of the column `cut` as JSON, ascending. Their number is 0 or a power of two."""
-    wanted = shuffle_partitions(candidates.sparkSession) * _SLICES_PER_TASK
     slices = min(1 << (wanted - 1).bit_length(), _MAX_SLICES)
-    share = min(1.0, slices * _SAMPLES_PER_SLICE / max(candidates.count(), 1))
+    share = min(1.0, slices * _SAMPLES_PER_SLICE / max(size, 1))
     ascending = F.sort_array(F.collect_list("cut"))
     as_json = F.transform(ascending, lambda cut: F.to_json(cut, _EXACT_JSON))
     sample = candidates.sample(fraction=share, seed=0).agg(as_json).first()[0]
