@@ -12,7 +12,7 @@ from tickledger.limits import DEFAULT_LIMITS, QuoteLimits
 from tickledger.operators.calendar import FRIDAY, fill_absent_days, with_calendar, with_trading_flag
 from tickledger.operators.cleaning import distinct_ticks
 from tickledger.operators.decoding import inspect_bodies, undelivered_hours
-from tickledger.operators.keyed import lookup
+from tickledger.operators.keyed import lookup, within_dates
 from tickledger.operators.runs import merge_runs
 from tickledger.schemas import DAY_KEY, HOUR_KEY
 from tickledger.workspace import materialize
@@ -78,7 +78,8 @@ def shared_outages(gaps: DataFrame, min_symbols: int = 2, min_share: float = 0.5
 
 def downloads_of_gaps(gaps: DataFrame, blobs: DataFrame) -> DataFrame:
     """The inspected downloads of the unexplained hours. No other body is decompressed."""
-    return inspect_bodies(lookup(blobs, gaps, DAY_KEY, spread_by="blob_id").where(has_hour("gap_mask", "hour")))
+    of_days = lookup(within_dates(blobs, gaps), gaps, DAY_KEY, spread_by="blob_id")
+    return inspect_bodies(of_days.where(has_hour("gap_mask", "hour")))
 
 
 def repair_plan(gaps: DataFrame, blobs: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Downloading hourly files from the quote feed."""
 
+import datetime as dt
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from http.client import HTTPException
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
@@ -17,6 +17,7 @@ from tickledger.functions.names import feed_path
 from tickledger.schemas import DAY_KEY, DOWNLOAD, HOUR_BLOBS, HOUR_KEY, column_names
 from tickledger.sources.folders import Folder
 from tickledger.sources.tables import read_parquet, write_parquet
+from tickledger.workspace import materialize
 
 LANDED = f"{HOUR_BLOBS}, attempts int"
 
@@ -42,7 +43,8 @@ class Feed:
     """Where the feed is and how gently to treat it. Times are in seconds.
 
     `connections` is the number of downloads at one time over the whole cluster. `read` makes one attempt, and
-    can be exchanged, for instance for a client that signs its requests.
+    can be exchanged, for instance for a client that signs its requests; whatever it raises fails only that attempt.
+    Downloads are stored after every `hours_per_wave` hours, rounded up to whole dates.
     """
 
     base_url: str
@@ -52,6 +54,7 @@ class Feed:
     first_retry_wait: float = 0.8
     wait_between_hours: float = 0.05
     read: Callable[[str, float], bytes] = read_url
+    hours_per_wave: int = 5_000
 
     def download(self, path: str) -> dict:
         """One hour's body or, after the last attempt, its error. Each wait is twice the one before."""
@@ -62,7 +65,7 @@ class Feed:
             try:
                 content = self.read(f"{self.base_url.rstrip('/')}/{path}", self.timeout) or None
                 error = None if content else "empty body"
-            except (OSError, HTTPException) as failure:
+            except Exception as failure:
                 error = f"{type(failure).__name__}: {failure}"
         return {"fetched_at": time.time_ns() // 1_000, "content": content, "error": error, "attempts": made}
 
@@ -76,7 +79,8 @@ def hour_addresses(days: DataFrame) -> DataFrame:
 def land_hours(hours: DataFrame, feed: Feed, landing: Folder) -> DataFrame:
     """Download each row's `path` and add one row per hour to the table in `landing`; return the added rows.
 
-    Downloads are written out at once, so no later step, and no lost executor, asks the feed for them again.
+    The table has a folder per date. It grows in waves of dates, each with all connections at work, so a stopped fetch
+    keeps its finished waves and a lost executor repeats only its part of one.
     """
 
     def download(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,12 +90,30 @@ def land_hours(hours: DataFrame, feed: Feed, landing: Folder) -> DataFrame:
                 answers = pa.RecordBatch.from_pylist(list(map(feed.download, asked["path"].to_pylist())), _ANSWER)
                 yield pa.record_batch([*asked.select(HOUR_KEY).columns, *answers.columns], [*HOUR_KEY, *_ANSWER.names])
 
+    def next_id(rows: DataFrame) -> int:
+        return rows.agg(F.zeroifnull(F.max("blob_id")) + 1).first()[0]
+
     landing.create()
-    first_id = read_parquet(landing, LANDED).agg(F.zeroifnull(F.max("blob_id")) + 1).first()[0]
-    # A task has one download open at a time, so the number of tasks is the limit. With the plain columns as key,
-    # Spark could take an earlier shuffle for this one, and merge its few rows into a single task.
-    queues = hours.select(*HOUR_KEY, "path").repartition(feed.connections, F.xxhash64(*DAY_KEY))
-    answered = queues.sortWithinPartitions(*HOUR_KEY).mapInArrow(download, f"{DOWNLOAD}, attempts int")
-    landed = answered.withColumn("blob_id", F.monotonically_increasing_id() + first_id)
-    write_parquet(landed.select(*column_names(LANDED)), landing, mode="append")
+    hours = materialize(hours.select(*HOUR_KEY, "path"))
+    first_id = free_id = next_id(read_parquet(landing, LANDED))
+    for dates in _waves(hours, feed.hours_per_wave):
+        # A task has one download open at a time, so the number of tasks is the limit. With the plain columns as
+        # key, Spark could take an earlier shuffle for this one, and merge its few rows into a single task.
+        wave = hours.where(F.col("date").between(dates[0], dates[-1]))
+        queues = wave.repartition(feed.connections, F.xxhash64(*DAY_KEY)).sortWithinPartitions(*HOUR_KEY)
+        answered = queues.mapInArrow(download, f"{DOWNLOAD}, attempts int")
+        landed = answered.withColumn("blob_id", F.monotonically_increasing_id() + free_id)
+        write_parquet(landed.select(*column_names(LANDED)), landing, "date", mode="append")
+        free_id = next_id(read_parquet(landing, LANDED, *(f"date={date}" for date in dates)))
     return read_parquet(landing, LANDED).where(F.col("blob_id") >= first_id)
+
+
+def _waves(hours: DataFrame, size: int) -> Iterator[list[dt.date]]:
+    dates, pending = [], 0
+    for date, count in sorted(hours.groupBy("date").count().collect()):
+        dates.append(date)
+        if (pending := pending + count) >= size:
+            yield dates
+            dates, pending = [], 0
+    if dates:
+        yield dates
