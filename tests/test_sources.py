@@ -7,22 +7,23 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 
-from tests.building import INF, NAN, SYMBOL, at, body, day, frame, rows_of, stored_rows, tick, ticks
+from tests.building import INF, NAN, SYMBOL, at, body, day, days, frame, rows_of, stored_rows, tick, ticks
 from tests.comparing import assert_same
 from tests.odd_tables import HOT
 from tickledger import workspace
-from tickledger.errors import MissingInputError
+from tickledger.errors import AmbiguousInputError, MissingInputError, SchemaError
 from tickledger.operators.calendar import requested_days
-from tickledger.schemas import NUMBERS
+from tickledger.schemas import NUMBERS, QUOTE
+from tickledger.sources import feed as feed_module
 from tickledger.sources.day_store import DatedTable, time_order
 from tickledger.sources.feed import Feed, hour_addresses, land_hours
-from tickledger.sources.named_files import export_daily_files, read_archive_files, read_daily_files
-from tickledger.sources.releases import Releases
+from tickledger.sources.named_files import ArchiveSearch, export_daily_files, open_archives, read_daily_files
+from tickledger.sources.releases import CsvTable, Releases
 from tickledger.sources.tables import read_table
 
 
 def test_waits_double_and_an_empty_body_is_retried(monkeypatch):
-    waits, asked, answers = [], [], [TimeoutError("slow"), b"", ConnectionError("reset"), b"anything"]
+    waits, asked, answers = [], [], [TimeoutError("slow"), b"", KeyError("no such signature"), b"anything"]
 
     def read(url, timeout):
         asked.append((url, timeout))
@@ -65,6 +66,69 @@ def test_as_many_tasks_download_as_connections_are_allowed(spark, folder):
         assert landed.select("content").distinct().count() == connections
 
 
+def test_a_stopped_fetch_keeps_its_finished_waves(spark, folder, tmp_path, monkeypatch):
+    feed = Feed("file:///feed", wait_between_hours=0, read=lambda *_: b"x", hours_per_wave=48)
+    write = feed_module.write_parquet
+
+    def write_once(*arguments, **options):
+        monkeypatch.setattr(feed_module, "write_parquet", None)
+        write(*arguments, **options)
+
+    monkeypatch.setattr(feed_module, "write_parquet", write_once)
+    hours = hour_addresses(days(spark, "2024-01-02", "2024-01-03", "2024-01-04"))
+    with pytest.raises(TypeError):
+        land_hours(hours, feed, folder)
+    assert sorted(path.name for path in tmp_path.glob("date=*")) == ["date=2024-01-02", "date=2024-01-03"]
+
+    monkeypatch.undo()
+    assert land_hours(hours, feed, folder).count() == 72 and len(set(stored_rows(tmp_path, "blob_id"))) == 120
+
+
+def write_quotes(path, times: pa.Array, **options) -> None:
+    pq.write_table(pa.table({"timestamp_utc": times, **dict.fromkeys(NUMBERS, [1.0] * len(times))}), path, **options)
+
+
+def test_each_file_is_read_in_its_own_time_unit(folder, tmp_path):
+    times = [at("1969-12-31 23:59:59"), at("1970-01-01 00:00:01"), at("2024-01-02 03:00:00.250")]
+    for number, unit in enumerate(["ms", "us", "ns"], 1):
+        path = tmp_path / f"{SYMBOL}_2024-01-0{number}_ticks_utc.parquet"
+        write_quotes(path, pa.array(times, pa.timestamp(unit, "UTC")))
+    assert_same(read_daily_files(folder).select("tick_id", "timestamp_utc"), list(enumerate(times)) * 3)
+
+
+@pytest.mark.parametrize("kind", [pa.int64(), pa.timestamp("ns")], ids=["plain numbers", "INT96"])
+def test_a_file_whose_time_unit_is_unknown_is_refused(folder, tmp_path, kind):
+    write_quotes(tmp_path / "old.parquet", pa.array([1], kind), use_deprecated_int96_timestamps=True)
+    with pytest.raises(SchemaError, match="old.parquet"):
+        open_archives({SYMBOL: folder / "old.parquet"})
+
+
+def test_a_search_takes_a_sole_match_and_refuses_none_or_several(folder, tmp_path):
+    (parts := tmp_path / f"{SYMBOL}_ticks_utc_combined_FULL.parquet").mkdir()
+    for name, seconds in (("b", [3]), ("a", [9, 1]), ("c", [])):
+        write_quotes(parts / f"{name}.parquet", pa.array(seconds, pa.timestamp("s", "UTC")))
+    opened = open_archives({SYMBOL: ArchiveSearch(folder).find(SYMBOL)})
+    assert_same(opened.selectExpr("archive_row_id", "unix_seconds(timestamp_utc)"), [(0, 9), (1, 1), (2, 3)])
+    with pytest.raises(MissingInputError):
+        ArchiveSearch(folder).find("CCCDDD")
+    (tmp_path / f"{SYMBOL}_ticks_utc_combined_OLD.parquet").touch()
+    with pytest.raises(AmbiguousInputError, match="FULL.*OLD"):
+        ArchiveSearch(folder).find(SYMBOL)
+
+
+def test_a_hot_day_is_exported_as_one_file_in_order(spark, odd_dir, folder):
+    daily = read_table(spark, odd_dir, "daily_ticks")
+    assert export_daily_files(daily, folder) == daily.select("symbol", "date").distinct().count()
+    place = "bigint(row_number() OVER (PARTITION BY symbol, date ORDER BY tick_id)) - 1 AS tick_id"
+    assert_same(read_daily_files(folder), daily.selectExpr(place, "symbol", "date", *QUOTE))
+
+
+def test_csv_cells_come_back_as_they_were(spark, folder):
+    cells, table = list(enumerate([None, "", "\ufdd0", " a\n"])), CsvTable(folder, "n int, cell string", ["n"])
+    table.publish(frame(spark, cells, table.schema))
+    assert_same(table.read(), cells)
+
+
 def test_named_files_keep_every_value_and_its_place(spark, folder, tmp_path):
     rows = [
         tick("2024-01-02 10:00:00.000001", NAN, INF, (None, -1.0)),
@@ -99,7 +163,7 @@ def test_only_exact_names_are_read_whatever_their_time_unit(folder, tmp_path):
     time = at("2024-01-02 10:00:00.123456")
     expected = [(day("2024-01-02"), time), (day("2024-01-03"), time)]
     assert_same(read_daily_files(folder).select("date", "timestamp_utc"), expected)
-    assert rows_of(read_archive_files(folder), "symbol", "timestamp_utc") == [(SYMBOL, time)]
+    assert rows_of(open_archives(ArchiveSearch(folder).find_all()), "symbol", "timestamp_utc") == [(SYMBOL, time)]
 
 
 def test_a_hot_day_is_stored_as_several_files_that_continue_one_another(spark, odd_dir, lake, tmp_path):
@@ -127,13 +191,14 @@ def test_an_unfinished_release_is_neither_read_nor_reused(folder):
     assert releases.current() == third
 
 
-def test_dates_are_replaced_alone_and_can_become_empty(spark, folder):
+def test_days_are_replaced_alone_and_can_become_empty(spark, folder):
     schema = "symbol string, date date, value int"
     table, (first, second, third) = DatedTable(folder, schema, ["symbol"]), (day(f"2024-01-0{n}") for n in (1, 2, 3))
     assert table.read().isEmpty()
-    table.replace_dates(frame(spark, [("a", first, 1), ("a", second, 1), ("b", second, 1), ("a", third, 1)], schema))
-    table.replace_dates(frame(spark, [("a", second, 2)], schema), [second, third])
-    assert_same(table.read(), [("a", first, 1), ("a", second, 2)])
+    rows = frame(spark, [("a", first, 1), ("a", second, 1), ("b", second, 1), ("a", third, 1)], schema)
+    table.replace_days(rows, rows)
+    table.replace_days(frame(spark, [("a", second, 2)], schema), days(spark, str(second), str(third), symbol="a"))
+    assert_same(table.read(), [("a", first, 1), ("a", second, 2), ("b", second, 1)])
     assert all("date=2024-01-02" in file for file in table.read([second]).inputFiles())
 
 

@@ -11,7 +11,6 @@ FEED_PATH = "%s/%04d/%02d/%02d/%02dh_ticks.bi5"
 DAILY_NAME = "{symbol}_{date}_ticks_utc.parquet"
 ARCHIVE_NAME = "{symbol}_ticks_utc_combined_{first}_{last}.parquet"
 DAILY_PATTERN = rf"\A([A-Z]{{6}})_({DATE})_ticks_utc\.parquet\z"
-ARCHIVE_PATTERN = r"\A([A-Z]{6})_ticks_utc_combined_\d{8}_\d{8}\.parquet\z"
 
 
 def feed_path() -> Column:

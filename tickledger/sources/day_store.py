@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickledger.operators.day_layout import SplitDays, split_days
+from tickledger.operators.keyed import lookup
 from tickledger.schemas import DAILY_TICKS, DAY_KEY, column_names
 from tickledger.sources.folders import Folder
-from tickledger.sources.tables import no_rows, read_parquet, write_parquet
-from tickledger.workspace import cached
+from tickledger.sources.tables import file_number, no_rows, read_parquet, write_parquet
+from tickledger.workspace import materialize
 
 
 def time_order() -> list[Column]:
@@ -34,6 +35,13 @@ class DayStore:
         """All stored ticks. Filters on symbol and date skip whole folders."""
         return read_parquet(self.root, DAILY_TICKS) if self.root.exists() else no_rows(self.root.spark, DAILY_TICKS)
 
+    def read_in_stored_order(self) -> DataFrame:
+        """`read`, but with a `tick_id` that rises along each day's files."""
+        if not self.root.exists():
+            return self.read()
+        place = F.shiftleft(file_number(F.col("_metadata.file_name")), 30) + F.col("_metadata.row_index")
+        return self.read().withColumn("tick_id", place)
+
     def replace_days(self, ticks: DataFrame, order: Sequence[Column | str] | None = None) -> None:
         """Write every day that has ticks, replacing it, and leave all other days alone.
 
@@ -52,7 +60,7 @@ class DayStore:
 class DatedTable:
     """A derived table, such as bars or events, with all symbols of a day in one folder `date=...`.
 
-    Spark replaces only the partitions that receive rows. A day that has lost all its rows is therefore written
+    Spark replaces only the partitions that receive rows. A date that has lost all its rows is therefore written
     as a single row without a symbol, which `read` leaves out.
     """
 
@@ -80,17 +88,19 @@ class DatedTable:
         parts = [] if dates is None else [f"date={date}" for date in sorted(present)]
         return read_parquet(self.root, self.schema, *parts).where("symbol IS NOT NULL")
 
-    def replace_dates(self, rows: DataFrame, dates: Collection[dt.date] = ()) -> None:
-        """Replace the dates that `rows` has. Those of `dates` that it lacks become empty."""
+    def replace_days(self, rows: DataFrame, days: DataFrame) -> None:
+        """Make `rows` the content of the symbols and dates in `days`. Other symbols keep their rows of those dates."""
         rows = rows.select(*self.columns)
-        at_risk = self.dates(dates)
-        if not at_risk:
+        if not self.dates():
             self._write(rows)
             return
-        with cached(rows):
-            emptied = F.lit(sorted(at_risk - distinct_dates(rows))).cast("array<date>")
-            markers = rows.sparkSession.range(1).select(F.explode(emptied).alias("date"))
-            self._write(rows.unionByName(markers, allowMissingColumns=True))
+        days = materialize(days.select(*DAY_KEY).distinct())
+        at_risk = self.dates(distinct_dates(days))
+        others = lookup(self.read(at_risk), days, DAY_KEY, spread_by=self.order[-1], how="left_anti")
+        whole_dates = materialize(rows.unionByName(others))
+        emptied = F.lit(sorted(at_risk - distinct_dates(whole_dates))).cast("array<date>")
+        markers = rows.sparkSession.range(1).select(F.explode(emptied).alias("date"))
+        self._write(whole_dates.unionByName(markers, allowMissingColumns=True))
 
     def _write(self, rows: DataFrame) -> None:
         # Rebalancing gathers a small day in one file and spreads a large one over many tasks.

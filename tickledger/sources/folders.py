@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -26,7 +28,16 @@ class Folder:
     def address(self) -> str:
         """The full URI as libraries outside Hadoop spell it."""
         file_system, path = _resolve(self)
-        return re.sub(r"^s3a:", "s3:", file_system.makeQualified(path).toUri().toASCIIString())
+        return outside_hadoop(file_system.makeQualified(path).toUri().toASCIIString())
+
+    def qualified(self) -> str:
+        """The full path as Spark's file listings spell it."""
+        file_system, path = _resolve(self)
+        return file_system.makeQualified(path).toString()
+
+    def without_globs(self) -> str:
+        """The path for a Spark reader, which would take some characters of a name for wildcards."""
+        return re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path)
 
     def exists(self) -> bool:
         """Whether anything is there."""
@@ -46,8 +57,18 @@ class Folder:
 
     def mark(self, name: str) -> None:
         """Put an empty file inside."""
-        file_system, path = _resolve(self / name)
-        file_system.create(path).close()
+        (self / name).write_text("")
+
+    def write_text(self, text: str) -> None:
+        """Make this path a small text file."""
+        file_system, path = _resolve(self)
+        with closing(file_system.create(path)) as stream:
+            stream.write(text.encode())
+
+
+def outside_hadoop(uri: str) -> str:
+    """One of Hadoop's URIs as other libraries spell it."""
+    return re.sub(r"^s3a:", "s3:", quote(uri, safe=string.punctuation))
 
 
 @contextmanager

@@ -1,75 +1,177 @@
-"""Flat folders of single Parquet files that tell their symbol and days only by their names."""
+"""Plain Parquet files of quotes that tell their symbol and days only by their names, or not at all."""
 
 import itertools
+import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickledger.errors import AmbiguousInputError, MissingInputError, SchemaError
 from tickledger.functions.clock import whole_quotient
-from tickledger.functions.names import ARCHIVE_PATTERN, daily_file_name, day_from_name
+from tickledger.functions.names import daily_file_name, day_from_name
+from tickledger.operators.day_layout import split_days
+from tickledger.operators.keyed import lookup
 from tickledger.schemas import DAY_KEY, NUMBER_FIELDS, NUMBERS, QUOTE
-from tickledger.sources.folders import Folder
-from tickledger.sources.tables import require_rows
-from tickledger.workspace import shuffle_partitions
+from tickledger.sources.folders import Folder, outside_hadoop, staging_folder
+from tickledger.sources.tables import read_parquet, require_rows, write_parquet
+from tickledger.workspace import materialize
 
-# As microseconds this is past the year 9999; as nanoseconds it is in 1978, before any electronic quote.
-_MAX_MICROS = 253_402_300_800_000_000
 _FILE_SCHEMA = pa.schema([("timestamp_utc", pa.timestamp("us", "UTC")), *((name, pa.float64()) for name in NUMBERS)])
+_DAILY_NAMES = "??????_????-??-??_ticks_utc.parquet"
 
 
-def _scan(folder: Folder, names: str) -> DataFrame:
-    """Ticks with `file_name` and `row_index`. Spark rejects nanosecond timestamps, so they are read as numbers."""
-    reader = folder.spark.read.schema(f"timestamp_utc bigint, {NUMBER_FIELDS}").option("pathGlobFilter", names)
-    stored = F.col("timestamp_utc")
-    micros = F.when(stored.between(-_MAX_MICROS, _MAX_MICROS), stored).otherwise(whole_quotient(stored, 1_000))
-    return reader.parquet(folder.path).select(
-        "_metadata.file_name", "_metadata.row_index", F.timestamp_micros(micros).alias("timestamp_utc"), *NUMBERS
-    )
+class ArchiveSearch:
+    """The entries of a folder that are named `SYMBOL_ticks_utc_combined_*.parquet`, listed once."""
+
+    def __init__(self, folder: Folder) -> None:
+        self._folder, self._names = folder, defaultdict(list)
+        for name in sorted(folder.names()):
+            if found := re.fullmatch(r"(.+?)_ticks_utc_combined_.*\.parquet", name):
+                self._names[found[1]].append(name)
+
+    def find(self, symbol: str) -> Folder:
+        """The symbol's only archive. Several are refused, since neither mixing nor guessing would be right."""
+        names = self._names.get(symbol, [])
+        if not names:
+            raise MissingInputError(f"There is no archive of {symbol} in {self._folder.path}")
+        if len(names) > 1:
+            raise AmbiguousInputError(f"{symbol} has several archives in {self._folder.path}: {', '.join(names)}")
+        return self._folder / names[0]
+
+    def find_all(self) -> dict[str, Folder]:
+        """`find` for every symbol that has an archive here."""
+        if not self._names:
+            raise MissingInputError(f"There are no archives in {self._folder.path}")
+        return {symbol: self.find(symbol) for symbol in self._names}
 
 
 def read_daily_files(folder: Folder) -> DataFrame:
     """The ticks of all files with an exact daily name. `tick_id` is a row's place in its file, from 0."""
-    named = _scan(folder, "??????_????-??-??_ticks_utc.parquet").withColumns(day_from_name("file_name"))
-    ticks = named.where("date IS NOT NULL").select(F.col("row_index").alias("tick_id"), *DAY_KEY, *QUOTE)
-    return require_rows(ticks, f"daily files with ticks in {folder.path}")
+    listed = _listing([folder], _DAILY_NAMES).withColumns(day_from_name("file_name")).where("date IS NOT NULL")
+    files = _with_footers(listed.select("file_path", *DAY_KEY))
+    require_rows(files.where("rows > 0"), f"daily files with ticks in {folder.path}")
+    return _quotes([folder], _DAILY_NAMES, files).select(F.col("row_index").alias("tick_id"), *DAY_KEY, *QUOTE)
 
 
-def read_archive_files(folder: Folder) -> DataFrame:
-    """The ticks of single-file archives, one per symbol. `archive_row_id` is a row's place in its file."""
-    symbol = F.regexp_extract("file_name", ARCHIVE_PATTERN, 1).alias("symbol")
-    rows = _scan(folder, "??????_ticks_utc_combined_*.parquet")
-    ticks = rows.select(F.col("row_index").alias("archive_row_id"), symbol, *QUOTE).where("symbol <> ''")
-    return require_rows(ticks, f"archives with ticks in {folder.path}")
+def open_archives(paths: Mapping[str, Folder]) -> DataFrame:
+    """The ticks of each symbol's archive: a Parquet file of any name, or a folder of files in the order of their names.
+
+    `archive_row_id` is a row's place in its archive, from 0.
+    """
+    if not paths:
+        raise MissingInputError("No archive was named")
+    places = list(dict.fromkeys(paths.values()))
+    owners = places[0].spark.createDataFrame(
+        pa.table({"symbol": list(paths), "place": [path.qualified() for path in paths.values()]})
+    )
+    own_path_or_folder = F.explode(F.array("path", F.regexp_replace("path", "/[^/]*$", "")))
+    listed = _listing(places, "*").withColumn("place", own_path_or_folder).join(owners, "place")
+    files = _with_footers(listed.select("file_path", "symbol"))
+    for empty in owners.join(files, "symbol", "left_anti").take(1):
+        raise MissingInputError(f"There is no Parquet file at {empty.place}")
+
+    earlier_files = Window.partitionBy("symbol").orderBy("file_path").rowsBetween(Window.unboundedPreceding, -1)
+    ticks = _quotes(places, "*", files.withColumn("offset", F.zeroifnull(F.sum("rows").over(earlier_files))))
+    return ticks.select(F.expr("offset + row_index AS archive_row_id"), "symbol", *QUOTE)
 
 
 def export_daily_files(ticks: DataFrame, folder: Folder, order: Sequence[Column | str] = ("tick_id",)) -> int:
     """Write one named file per symbol and day, for tools that cannot read a partitioned store; count them.
 
-    Spark cannot choose file names, so tasks stream their days out through Arrow. A file appears under its name
-    only when complete, and a repeated task writes the same file again. Since one file has one writer, a
-    `DayStore` is the better home for very large days.
+    Spark cannot choose file names, so tasks stream their days out through Arrow. A file appears under its name only
+    when complete, and a repeated task writes the same file again. A hot day is sorted and staged by many tasks, and
+    its file's one writer only strings the parts together.
     """
     folder.create()
     address = folder.address()
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(address)
+    def write_days(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, pieces in itertools.groupby(_split_by_file(batches), key=lambda piece: piece[0]):
-            unfinished = f"{root}/.{name}.{uuid.uuid4().hex}"
-            with pq.ParquetWriter(unfinished, _FILE_SCHEMA, filesystem=file_system, compression="snappy") as writer:
-                for _, piece in pieces:
-                    writer.write_batch(piece.cast(_FILE_SCHEMA))
-            file_system.move(unfinished, f"{root}/{name}")
-            yield pa.record_batch({"file_name": [name]})
-
-    days = ticks.repartition(shuffle_partitions(ticks.sparkSession), *DAY_KEY).sortWithinPartitions(*DAY_KEY, *order)
-    return days.select(daily_file_name().alias("file_name"), *QUOTE).mapInArrow(write, "file_name string").count()
+            yield _write_file(address, name, (piece for _, piece in pieces))
+
+    def join_parts(parts: pa.Table) -> pa.Table:
+        name, addresses = parts["file_name"][0].as_py(), sorted(parts["part"].to_pylist())
+        return pa.table(_write_file(address, name, (batch for part in addresses for batch in _batches(part))))
+
+    ordinary, *hot = split_days(ticks).sorted_parts(order)
+    written = ordinary.select(daily_file_name().alias("file_name"), *QUOTE).mapInArrow(write_days, "file_name string")
+    count = written.count()
+    for sorted_days in hot:
+        with staging_folder(folder.spark, "export") as staging:
+            write_parquet(sorted_days.select(*DAY_KEY, *QUOTE), staging / "days", *DAY_KEY)
+            staged = read_parquet(staging / "days", "symbol string, date date, bid double")
+            parts = staged.select(daily_file_name().alias("file_name"), F.col("_metadata.file_path").alias("part"))
+            count += parts.distinct().groupBy("file_name").applyInArrow(join_parts, "file_name string").count()
+    return count
+
+
+def _listing(places: Sequence[Folder], names: str) -> DataFrame:
+    for place in places:
+        if not place.exists():
+            raise MissingInputError(f"There is nothing at {place.path}")
+    reader = places[0].spark.read.format("binaryFile").options(pathGlobFilter=names)
+    files = reader.load([place.without_globs() for place in places])
+    return files.select("path", "_metadata.file_path", "_metadata.file_name")
+
+
+def _with_footers(files: DataFrame) -> DataFrame:
+    """Add each file's `rows` and the `unit` of its timestamps, which executors look up in its footer."""
+
+    @F.arrow_udf("rows bigint, unit string")
+    def footer(addresses: pa.Array) -> pa.Array:
+        found = []
+        for address in addresses.to_pylist():
+            with _open(address) as file:
+                types = dict(zip(file.schema_arrow.names, file.schema_arrow.types))
+                stored_as = {column.path: column.physical_type for column in file.schema}
+                is_complete = set(QUOTE) <= set(types) and stored_as.get("timestamp_utc") == "INT64"
+                is_readable = is_complete and pa.types.is_timestamp(types["timestamp_utc"])
+                found.append((file.metadata.num_rows, types["timestamp_utc"].unit if is_readable else None))
+        return pa.array(found, pa.struct({"rows": pa.int64(), "unit": pa.string()}))
+
+    described = materialize(files.select("*", F.inline(F.array(footer("file_path")))))
+    for unreadable in described.where("unit IS NULL").take(1):
+        raise SchemaError(f"{unreadable.file_path} lacks a quote column, or its timestamps are not in ms, µs or ns")
+    return described
+
+
+def _quotes(places: Sequence[Folder], names: str, files: DataFrame) -> DataFrame:
+    """The rows of `files`, with `row_index`. Spark rejects nanosecond timestamps, so all are read as numbers."""
+    reader = places[0].spark.read.schema(f"timestamp_utc bigint, {NUMBER_FIELDS}").options(pathGlobFilter=names)
+    rows = reader.parquet(*(place.without_globs() for place in places))
+    located = rows.select("*", "_metadata.file_path", "_metadata.row_index")
+    stored, unit = F.col("timestamp_utc"), F.col("unit")
+    from_nanos = whole_quotient(stored - F.pmod(stored, 1_000), 1_000)
+    micros = F.when(unit == "ms", stored * 1_000).when(unit == "ns", from_nanos).otherwise(stored)
+    described = lookup(located, files, ["file_path"], spread_by="row_index")
+    return described.withColumn("timestamp_utc", F.timestamp_micros(micros))
+
+
+def _open(address: str) -> pq.ParquetFile:
+    file_system, path = FileSystem.from_uri(outside_hadoop(address))
+    return pq.ParquetFile(path, filesystem=file_system)
+
+
+def _batches(address: str) -> Iterator[pa.RecordBatch]:
+    with _open(address) as file:
+        yield from file.iter_batches()
+
+
+def _write_file(address: str, name: str, batches: Iterable[pa.RecordBatch]) -> pa.RecordBatch:
+    file_system, root = FileSystem.from_uri(address)
+    unfinished = f"{root}/.{name}.{uuid.uuid4().hex}"
+    with pq.ParquetWriter(unfinished, _FILE_SCHEMA, filesystem=file_system, compression="snappy") as writer:
+        for batch in batches:
+            writer.write_batch(batch.cast(_FILE_SCHEMA))
+    file_system.move(unfinished, f"{root}/{name}")
+    return pa.record_batch({"file_name": [name]})
 
 
 def _split_by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:

@@ -1,8 +1,11 @@
 """Parquet and CSV as this library reads and writes them."""
 
+import json
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickledger.errors import MissingInputError, SettingError
 from tickledger.schemas import INPUT_TABLES, column_names
@@ -17,8 +20,6 @@ _CSV = {
     "ignoreTrailingWhiteSpace": False,
     "lineSep": "\n",
 }
-# By default Spark reads a quoted empty cell as null too. A Unicode noncharacter keeps the two apart.
-_NULL_MARKER = chr(0xFDD0)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -60,9 +61,16 @@ def write_parquet(rows: DataFrame, folder: Folder, *partition_by: str, mode: str
         writer.partitionBy(*partition_by).parquet(folder.path)
 
 
+def file_number(name: Column) -> Column:
+    """The order of the files of one write, which Spark numbers by task and then by their place within the task."""
+    task, place = (F.regexp_extract(name, r"part-(\d+)-[^/]*c(\d+)\.[^/]*$", group).cast("bigint") for group in (1, 2))
+    return F.shiftleft(task, 14) + place
+
+
 def read_csv(folder: Folder, schema: str) -> DataFrame:
     """CSV files with a header, in which a quoted cell may span lines."""
-    reader = folder.spark.read.schema(schema).options(**_CSV, multiLine=True, nullValue=_NULL_MARKER)
+    # By default Spark reads a quoted empty cell as null too. A marker that no cell can hold keeps the two apart.
+    reader = folder.spark.read.schema(schema).options(**_CSV, multiLine=True, nullValue=uuid.uuid4().hex)
     return reader.csv(folder.path)
 
 
@@ -77,6 +85,11 @@ def write_csv(rows: DataFrame, folder: Folder, *order: str) -> None:
     rows.orderBy(*order).write.options(**_CSV).csv(folder.path)
 
 
+def store_figures(file: Folder, **figures: object) -> None:
+    """Keep a job's few figures as one line of JSON."""
+    file.write_text(json.dumps(figures) + "\n")
+
+
 @dataclass(frozen=True)
 class Journal:
     """A table of facts that never change, so rows are only added, and each `key` only once."""
