@@ -1,17 +1,19 @@
 """One Spark session, and the tables that the tests run on."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests import odd_tables
+from tickledger.functions.clock import utc_hour
 from tickledger.operators.day_layout import SMALL_DAY_SETTING
 from tickledger.session import build_session
+from tickledger.sources import archive_store
 from tickledger.sources.folders import Folder
 from tickledger.sources.lake import Lake
 
@@ -82,3 +84,15 @@ def folder(spark: SparkSession, tmp_path: Path) -> Folder:
 @pytest.fixture
 def lake(folder: Folder) -> Lake:
     return Lake(folder)
+
+
+@pytest.fixture
+def lose_archived_hour(monkeypatch: pytest.MonkeyPatch) -> Callable[[], None]:
+    """Once called, archives that are read back lack their ticks of 23:00 to 24:00, as if storage had lost them."""
+    read = archive_store.read_parquet
+
+    def lossy(folder: Folder, schema: str) -> DataFrame:
+        rows = read(folder, schema)
+        return rows.where(utc_hour("timestamp_utc") < 23) if "timestamp_utc" in rows.columns else rows
+
+    return lambda: monkeypatch.setattr(archive_store, "read_parquet", lossy)

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import SYMBOL, archive, at, calendar, day, full_day, rows_of, stored_rows, tick, ticks
+from tests.building import OTHER, SYMBOL, archive, at, calendar, day, full_day, rows_of, stored_rows, tick, ticks
 from tests.comparing import assert_same, run_sql
 from tickledger.errors import IntegrityError, MissingInputError
 from tickledger.jobs import archives as jobs
@@ -14,7 +14,7 @@ from tickledger.operators import archives
 from tickledger.plans.archives import sample_ticks
 from tickledger.plans.quality_sql import DEDUPE_TICKS
 from tickledger.schemas import QUOTE
-from tickledger.sources.archive_store import read_archives, scan_archives
+from tickledger.sources.archive_store import ArchiveStore
 from tickledger.sources.tables import read_table
 
 SPLICE = archives.Splice(day("2024-01-03"), at("2024-01-04 00:00:00"), day("2024-01-08"))
@@ -24,8 +24,9 @@ def test_rebuilt_archives_hold_every_distinct_tick_in_order(spark, odd_dir, lake
     summary = jobs.rebuild(read_table(spark, odd_dir, "daily_ticks"), calendar(spark), lake)
 
     expected = run_sql(odd_dir, f"{DEDUPE_TICKS} ORDER BY symbol, date, position").select(["date", *QUOTE])
-    assert stored_rows(tmp_path / "archives", "date", *QUOTE) == [tuple(row.values()) for row in expected.to_pylist()]
-    files = list(tmp_path.glob("archives/*/*/archive=HOTHOT_ticks_utc_combined_20251029_20251113.parquet/part-*"))
+    stored = stored_rows(tmp_path / "archives/v000001/ticks", "date", *QUOTE)
+    assert stored == [tuple(row.values()) for row in expected.to_pylist()]
+    files = list(tmp_path.glob("archives/*/*/*/archive=HOTHOT_ticks_utc_combined_20251029_20251113.parquet/part-*"))
     assert len(files) > 1
     column = pq.ParquetFile(files[0]).metadata.row_group(0).column(1)
     assert (column.path_in_schema, column.physical_type, column.compression) == ("timestamp_utc", "INT64", "SNAPPY")
@@ -33,11 +34,36 @@ def test_rebuilt_archives_hold_every_distinct_tick_in_order(spark, odd_dir, lake
     assert summary.total_ticks == expected.num_rows
 
 
-def test_a_rebuild_that_loses_a_row_publishes_nothing(spark, lake, monkeypatch):
-    monkeypatch.setattr(jobs, "scan_archives", lambda folder: scan_archives(folder).limit(23))
-    with pytest.raises(IntegrityError, match="'archive': 23, 'cleaned': 24, 'manifest': 24"):
+def test_a_rebuild_that_loses_a_row_publishes_nothing(spark, lake, lose_archived_hour):
+    lose_archived_hour()
+    with pytest.raises(IntegrityError, match="'archive': 23, 'cleaned': 24"):
         jobs.rebuild(ticks(spark, full_day("2024-01-02")), calendar(spark), lake)
-    assert lake.archives.latest() is None and lake.manifest.read().isEmpty()
+    assert lake.archives.catalog().isEmpty() and lake.manifest.read().isEmpty()
+
+
+def test_rebuilding_one_symbol_leaves_the_others(spark, lake):
+    jobs.rebuild(ticks(spark, full_day("2024-01-02") + full_day("2024-01-02", [5], OTHER)), calendar(spark), lake)
+    for _ in range(2):
+        jobs.rebuild(ticks(spark, full_day("2024-01-03")), calendar(spark), lake)
+        expected = [(SYMBOL, day("2024-01-03"), 24), (OTHER, day("2024-01-02"), 23)]
+        assert_same(lake.archives.read().groupBy("symbol", "date").count(), expected)
+        assert_same(lake.manifest.read().selectExpr("symbol", "date", "int(rows)"), expected)
+        assert rows_of(lake.report.read(), "symbol") == [(OTHER,)]
+
+
+def test_order_holds_across_many_files_per_task(spark, odd_dir, folder, tmp_path):
+    daily, store = read_table(spark, odd_dir, "daily_ticks"), ArchiveStore(folder / "with space", file_rows=60)
+    jobs.compact(daily, store)
+    assert max(pq.ParquetFile(file).metadata.num_rows for file in tmp_path.glob("*/*/ticks/*/*/part-*")) == 60
+    assert list(tmp_path.rglob("part-*c003*"))
+
+    position = F.expr("bigint(row_number() OVER (PARTITION BY symbol ORDER BY date, tick_id)) AS archive_row_id")
+    expected = daily.select("symbol", "date", *QUOTE, position)
+    assert_same(store.read().drop("archive"), expected)
+    ends = store.read_ends("HOTHOT", 70).drop("archive")
+    assert len(ends.inputFiles()) <= 6
+    for pick in (archives.head, archives.tail):
+        assert_same(pick(ends, 70), pick(expected.where("symbol = 'HOTHOT'"), 70))
 
 
 def test_jobs_refuse_empty_inputs(spark, lake):
@@ -66,7 +92,7 @@ def test_splitting_undoes_compaction_and_leaves_other_days(spark, lake, tmp_path
     lake.days.replace_days(ticks(spark, [tick("2024-01-01 09:00:00"), tick("2024-01-02 09:00:00")]))
 
     jobs.compact(ticks(spark, [*rows, tick(None, date="2024-01-02")]), lake.archives)
-    jobs.split(read_archives(lake.archives.current()), lake.days, lake.untimed)
+    jobs.split(lake.archives.read(), lake.days, lake.untimed)
 
     assert stored_rows(tmp_path / "days", "timestamp_utc") == [(at("2024-01-01 09:00:00"),), *((r[2],) for r in rows)]
     assert stored_rows(tmp_path / "untimed", "symbol", "timestamp_utc") == [(SYMBOL, None)]
@@ -87,7 +113,8 @@ def test_a_merge_keeps_untimed_rows_aside_and_writes_in_time_order(spark, lake,
     old = [tick("2024-01-02 09:00:00"), tick("2024-01-01 09:00:00"), tick(None, date="2024-01-01")]
     new = [tick("2024-01-02 11:00:00"), tick("2024-01-02 10:00:00")]
     jobs.merge_days(archive(spark, old + old), ticks(spark, new), lake.archives, lake.untimed)
-    assert stored_rows(tmp_path / "archives", "timestamp_utc") == [(old[1][2],), (new[1][2],), (new[0][2],)]
+    stored = stored_rows(tmp_path / "archives/v000001/ticks", "timestamp_utc")
+    assert stored == [(old[1][2],), (new[1][2],), (new[0][2],)]
     assert len(stored_rows(tmp_path / "untimed", "bid")) == 2
 
 

@@ -1,9 +1,13 @@
 """Decoding and the ingest jobs, against a record-by-record decoder and on small lakes."""
 
+import lzma
+from collections import Counter
+
 import pytest
 
 from tests import by_hand
 from tests.building import (
+    OTHER,
     SYMBOL,
     at,
     blob,
@@ -11,7 +15,9 @@ from tests.building import (
     body,
     calendar,
     day,
+    days,
     frame,
+    full_day,
     full_day_blobs,
     rows_of,
     stored_rows,
@@ -21,18 +27,35 @@ from tests.building import (
 from tests.comparing import assert_same, running
 from tickledger.errors import IntegrityError
 from tickledger.jobs import ingest as jobs
-from tickledger.operators.decoding import decode_records
+from tickledger.jobs.archives import rebuild
+from tickledger.operators.decoding import decode_records, decompress
 from tickledger.plans import ingest, quality
 from tickledger.plans.ingest_sql import FEED_PATH
 from tickledger.plans.inputs_sql import COVERAGE, CURRENT
-from tickledger.schemas import QUOTE
-from tickledger.sources.archive_store import scan_archives
+from tickledger.schemas import HOUR_BLOBS, QUOTE
 from tickledger.sources.day_store import DayStore
 from tickledger.sources.lake import Lake
+from tickledger.sources.tables import read_parquet, write_parquet
+
+
+def archived_rows(lake) -> dict[str, int]:
+    return Counter(symbol for (symbol,) in rows_of(lake.archives.read(), "symbol"))
+
+
+def test_bodies_with_a_huge_dictionary_or_several_streams_decode_in_full():
+    first, second = body((1, 2, 1, 0, 0)), body((2, 4, 3, 0, 0))
+    assert decompress(first[:1] + (1 << 30).to_bytes(4, "little") + first[5:]) == lzma.decompress(first)
+    assert decompress(first + second) == lzma.decompress(first) + lzma.decompress(second)
+    assert decompress(first + second[:-7]) is None
 
 
-def days(spark, *dates: str):
-    return frame(spark, [(SYMBOL, day(date)) for date in dates], "symbol string, date date")
+def test_lack_of_memory_is_not_called_a_corrupt_body(monkeypatch):
+    def exhausted(content):
+        raise MemoryError
+
+    monkeypatch.setattr(lzma, "decompress", exhausted)
+    with pytest.raises(MemoryError):
+        decompress(body())
 
 
 @running(ingest.decode_hours)
@@ -192,16 +215,57 @@ def test_a_day_is_done_only_once_its_ticks_are_stored(spark, folder, monkeypatch
     assert written == ["2024-01-02", "2024-01-03", "2024-01-03"] and lake.days.read().count() == 48
 
 
-def test_daily_files_are_retired_only_after_the_archive_passed(spark, folder, tmp_path, monkeypatch):
+def test_daily_files_are_retired_only_after_the_archive_passed(
+    spark, folder, tmp_path, monkeypatch, lose_archived_hour
+):
     lake = Lake(folder / "lake")
     inputs = days(spark, "2024-01-05", "2024-01-06"), blobs(spark, full_day_blobs("2024-01-05")), calendar(spark), lake
     monkeypatch.setattr("tickledger.sources.folders.new_folder", lambda *_: str(tmp_path / "staging"))
 
-    archive = jobs.ingest_and_archive(*inputs, retire_days=True)
-    assert scan_archives(archive).first().archive == f"{SYMBOL}_ticks_utc_combined_20240105_20240106.parquet"
+    archived = jobs.ingest_and_archive(*inputs, retire_days=True)
+    assert archived.first().archive == f"{SYMBOL}_ticks_utc_combined_20240105_20240106.parquet"
     assert not (tmp_path / "staging").exists() and not lake.days.root.exists()
 
-    monkeypatch.setattr(jobs, "scan_archives", lambda folder: scan_archives(folder).limit(23))
+    catalog = rows_of(lake.archives.catalog())
+    lose_archived_hour()
     with pytest.raises(IntegrityError):
         jobs.ingest_and_archive(*inputs, retire_days=True)
-    assert len(stored_rows(tmp_path / "staging", "bid")) == 24 and lake.archives.current() == archive
+    assert len(stored_rows(tmp_path / "staging", "bid")) == 24 and rows_of(lake.archives.catalog()) == catalog
+
+
+def test_archiving_keeps_other_symbols_and_retired_days(spark, lake):
+    dates = ("2024-01-02", "2024-01-03", "2024-01-04")
+    landed = blobs(spark, [row for date in dates for name in (SYMBOL, OTHER) for row in full_day_blobs(date, (), name)])
+    jobs.ingest_and_archive(days(spark, dates[1]), landed, calendar(spark), lake, retire_days=True)
+    jobs.ingest_and_archive(days(spark, dates[1], symbol=OTHER), landed, calendar(spark), lake)
+    for _ in range(2):
+        jobs.ingest_and_extend(days(spark, dates[0], dates[2]), landed, calendar(spark), lake)
+        assert archived_rows(lake) == {SYMBOL: 72, OTHER: 24} and lake.failed_audits.read().isEmpty()
+    in_order = rows_of(lake.archives.read().orderBy("symbol", "archive_row_id"), "symbol", "timestamp_utc")
+    assert in_order == sorted(set(in_order))
+
+
+def test_only_archives_that_match_the_stored_manifest_are_extended(spark, lake):
+    history = ticks(spark, full_day("2024-01-02") + full_day("2024-01-02", symbol=OTHER))
+    lake.days.replace_days(history)
+    rebuild(history, calendar(spark), lake)
+    # The other symbol's first day comes back empty, so its manifest no longer describes its stored ticks.
+    wanted = days(spark, "2024-01-03").union(days(spark, "2024-01-02", "2024-01-03", symbol=OTHER))
+    landed = blobs(spark, full_day_blobs("2024-01-03") + full_day_blobs("2024-01-03", [0], OTHER))
+
+    outcome = jobs.ingest_and_extend(wanted, landed, calendar(spark), lake).orderBy("symbol", "date")
+    assert rows_of(outcome, "source", "rows", "manifest_rows", "first_position", "verified") == [
+        ("kept", 24, 24, 1, True),
+        ("ingested", 24, 24, 25, True),
+        ("kept", 24, 0, 1, False),
+        ("ingested", 23, 23, 25, False),
+    ]
+    assert archived_rows(lake) == {SYMBOL: 48, OTHER: 24} and rows_of(lake.failed_audits.read()) == [(OTHER, 23, 47)]
+
+
+def test_an_ingest_opens_only_the_downloads_of_its_dates(spark, lake, tmp_path):
+    write_parquet(blobs(spark, full_day_blobs("2024-01-02") + full_day_blobs("2024-01-03")), lake.landing, "date")
+    for file in tmp_path.glob("landing/date=2024-01-03/part-*"):
+        file.write_text("deliberately broken, so that any read fails")
+    landed = read_parquet(lake.landing, HOUR_BLOBS)
+    assert jobs.ingest_days(days(spark, "2024-01-02"), landed, calendar(spark), lake).total_ticks == 24

@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from tickledger.plans import archives, bars, liquidity, quality, signals
+from tickledger.operators.archive_layout import DayRanges
+from tickledger.plans import archives, bars, inputs, liquidity, quality, signals
 
 
 def executed_plan(result) -> str:
@@ -36,6 +37,11 @@ def test_ticks_are_scanned_once(spark, sample_dir, query, shuffles):
     assert not re.search("Cartesian|NestedLoop|BatchEvalPython|SinglePartition", plan)
 
 
+def test_archives_are_cleaned_and_ordered_with_one_shuffle(spark, sample_dir):
+    plan = executed_plan(DayRanges.of(inputs.ticks(spark, sample_dir)).distinct_by_time())
+    assert (plan.count("FileScan"), plan.count("- Exchange "), plan.count("InMemoryTableScan")) == (1, 1, 0)
+
+
 def test_completeness_reads_no_prices(spark, sample_dir):
     assert "bid" not in executed_plan(quality.completeness_issues(spark, sample_dir))
 

@@ -3,28 +3,29 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tickledger.errors import MissingInputError
+from tickledger.errors import IntegrityError, MissingInputError
 from tickledger.functions.names import daily_file_name
 from tickledger.jobs.checks import count_rows, require_equal_counts
 from tickledger.jobs.records import RunSummary, replace_records, summarize_run, update_records
 from tickledger.limits import DEFAULT_LIMITS, QuoteLimits
 from tickledger.operators import archives
+from tickledger.operators.archive_layout import DayRanges, in_order
 from tickledger.operators.calendar import date_span, fill_absent_days
-from tickledger.operators.cleaning import distinct_days
-from tickledger.operators.counters import day_counters, tick_span
-from tickledger.operators.keyed import only_days
+from tickledger.operators.cleaning import without_nan
+from tickledger.operators.counters import add_up, count_instants, fault_counters, tick_span
+from tickledger.operators.keyed import only_days, stack
 from tickledger.operators.reconciliation import compare_counts
 from tickledger.operators.validation import assess_days, assess_ticks
 from tickledger.schemas import DAILY_TICKS, DAY_KEY
-from tickledger.sources.archive_store import read_archives, scan_archives, write_archives
-from tickledger.sources.day_store import DayStore, time_order
+from tickledger.sources.archive_store import ArchiveStore, Draft
+from tickledger.sources.day_store import DayStore
 from tickledger.sources.lake import Lake
 from tickledger.sources.releases import Releases
 from tickledger.sources.tables import read_parquet, require_rows, write_parquet
-from tickledger.workspace import cached, materialize
+from tickledger.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -49,20 +50,27 @@ class Spliced:
 def rebuild(
     ticks: DataFrame, calendar: DataFrame, lake: Lake, limits: QuoteLimits = DEFAULT_LIMITS, *, fill_gaps: bool = True
 ) -> RunSummary:
-    """Make archives, manifest and report anew from daily ticks. Repeats go; bad quotes stay, and are reported."""
-    require_rows(ticks, "daily ticks to rebuild from")
-    with distinct_days(ticks).cached() as days, lake.archives.publish() as folder:
-        distinct, counters = days.together(), day_counters(days, limits)
-        assessed = materialize(assess_days(fill_absent_days(counters) if fill_gaps else counters, calendar, limits))
-        write_archives(distinct, assessed.groupBy("symbol").agg(*date_span()), ["date", *time_order()], folder)
-        require_equal_counts(
-            DAY_KEY,
-            archive=count_rows(scan_archives(folder), DAY_KEY),
-            cleaned=count_rows(distinct, DAY_KEY),
-            manifest=assessed,
-        )
+    """Make archives, manifest and report anew from daily ticks. Repeats go; bad quotes stay, and are reported.
+
+    Symbols that `ticks` lacks keep their archives and records.
+    """
+    ranges = _day_ranges(without_nan(ticks), "rebuild from")
+    instants = F.count_if("is_new_instant").alias("instants")
+    draft = _write_distinct(ranges, lake.archives, instants, *fault_counters(limits, F.lit(True)))
+
+    # The manifest describes the archive as it was read back, so the ticks are neither cached nor shuffled again.
+    parts = [draft.contents.drop("archive", "file"), ranges.days.withColumnRenamed("rows", "delivered")]
+    if ranges.layout.hot_days:
+        parts.append(count_instants(draft.ticks.where(ranges.layout.is_hot())))
+    counters = add_up(stack(parts, fill_missing=True)).withColumns(
+        {"dropped_dupes": F.expr("delivered - rows"), "dup_ts_count": F.expr("rows - instants")}
+    )
+    assessed = materialize(assess_days(fill_absent_days(counters) if fill_gaps else counters, calendar, limits))
+    summary = summarize_run(assessed)
+    _require_equal(archive=draft.rows, manifest=summary.total_ticks)
+    lake.archives.publish(draft)
     replace_records(lake, assessed, limits)
-    return summarize_run(assessed)
+    return summary
 
 
 def audit(
@@ -84,16 +92,19 @@ def audit(
     return compared
 
 
-def compact(ticks: DataFrame, releases: Releases) -> DataFrame:
+def compact(ticks: DataFrame, store: ArchiveStore) -> DataFrame:
     """Copy each symbol's daily ticks, as they are, into one archive. Return one row on each archive."""
-    require_rows(ticks, "daily ticks to compact")
-    source = materialize(ticks.groupBy("symbol").agg(*date_span(), F.count("*").alias("rows")))
-    with releases.publish() as folder:
-        write_archives(ticks, source, ["date", "tick_id"], folder)
-        archived = scan_archives(folder).groupBy("symbol", F.col("archive").alias("archive_name"))
-        written = materialize(archived.agg(*date_span(), F.count_distinct("date").alias("days"), *tick_span()))
-        require_equal_counts(["symbol"], source=source, written=written)
-    return written
+    ranges = _day_ranges(ticks, "compact")
+    draft = store.write(ranges.by_arrival())
+    require_equal_counts(DAY_KEY, source=ranges.days, written=draft.contents)
+    store.publish(draft)
+    return draft.contents.groupBy("symbol", F.col("archive").alias("archive_name")).agg(
+        *date_span(),
+        F.count_distinct("date").alias("days"),
+        F.sum("rows").alias("rows"),
+        F.min("min_ts").alias("min_ts"),
+        F.max("max_ts").alias("max_ts"),
+    )
 
 
 def split(archive: DataFrame, store: DayStore, untimed: Releases) -> DataFrame:
@@ -113,8 +124,16 @@ def split(archive: DataFrame, store: DayStore, untimed: Releases) -> DataFrame:
     return written.select(*DAY_KEY, daily_file_name().alias("file_name"), "rows", "min_ts", "max_ts")
 
 
-def splice(archive: DataFrame, ticks: DataFrame, plan: archives.Splice, releases: Releases) -> Spliced:
-    """Release new archives with a missing day put in its place and the newer days appended."""
+def splice(
+    archive: DataFrame, ticks: DataFrame, plan: archives.Splice, store: ArchiveStore, gap: DataFrame | None = None
+) -> Spliced:
+    """Release new archives with a missing day put in its place and the newer days appended.
+
+    Both come from the daily `ticks`, unless `gap` brings the missing day apart, in the shape of an archive.
+    """
+    if gap is not None:
+        gap_ticks = archives.as_daily_ticks(gap).withColumn("date", F.lit(plan.gap_day))
+        ticks = ticks.where(F.col("date") != plan.gap_day).unionByName(gap_ticks)
     pieces = archives.splice_pieces(archive, ticks, plan)
     piece = F.col("piece")
     parts = {
@@ -129,9 +148,9 @@ def splice(archive: DataFrame, ticks: DataFrame, plan: archives.Splice, releases
     if empty := [name.removesuffix("_rows") for name, count in counts.items() if not count]:
         raise MissingInputError(f"Nothing to splice: no rows in {', '.join(empty)}")
 
-    with releases.publish() as folder:
-        write_archives(pieces, symbols, archives.SPLICE_ORDER, folder, extra=["piece"])
-    result = Spliced(read_archives(folder, "piece int"), **counts, written_rows=scan_archives(folder).count())
+    draft = store.write(in_order(pieces, symbols, archives.SPLICE_ORDER, sum(counts.values())), extra=["piece"])
+    store.publish(draft)
+    result = Spliced(store.read_published(draft), **counts, written_rows=draft.rows)
     if result.written_rows == sum(counts.values()):
         log.info("Spliced %s", result)
     else:
@@ -139,16 +158,42 @@ def splice(archive: DataFrame, ticks: DataFrame, plan: archives.Splice, releases
     return result
 
 
-def merge_days(archive: DataFrame, ticks: DataFrame, releases: Releases, untimed: Releases) -> DataFrame:
+def merge_days(archive: DataFrame, ticks: DataFrame, store: ArchiveStore, untimed: Releases) -> DataFrame:
     """Release archives in which every daily file replaces its day. Return one row on each day written."""
     sources = materialize(archives.day_sources(archive, ticks))
-    with cached(archives.merge_by_day(archive, ticks, sources)) as merged, releases.publish() as folder:
-        write_archives(merged, sources.groupBy("symbol").agg(*date_span()), ["date", *time_order()], folder)
-        written = materialize(scan_archives(folder).groupBy(*DAY_KEY).agg(*tick_span()))
-        require_equal_counts(DAY_KEY, merged=count_rows(merged, DAY_KEY), written=written)
-        _set_aside(archives.as_daily_ticks(archive), untimed)
-    described = written.join(sources, list(DAY_KEY))
-    return described.select(*DAY_KEY, "source", "rows", "replaced_rows", "min_ts", "max_ts")
+    ranges = DayRanges.of(archives.winning_days(archive, ticks, sources))
+    draft = _write_distinct(ranges, store)
+    written = add_up(draft.contents.drop("archive", "file"))
+    _set_aside(archives.as_daily_ticks(archive), untimed)
+    store.publish(draft)
+    return written.join(sources, list(DAY_KEY)).select(*DAY_KEY, "source", "rows", "replaced_rows", "min_ts", "max_ts")
+
+
+def _day_ranges(ticks: DataFrame, purpose: str) -> DayRanges:
+    ranges = DayRanges.of(ticks)
+    if not ranges.layout.rows:
+        raise MissingInputError(f"There are no daily ticks to {purpose}")
+    return ranges
+
+
+def _write_distinct(ranges: DayRanges, store: ArchiveStore, *aggregates: Column) -> Draft:
+    """Write the distinct ticks, and prove that the files hold as many of each day as the cleaning let through.
+
+    The days' counts are compared through their sum with a hash of the day as weight, which the write itself observes.
+    """
+    cleaned, day_weight = Observation(), F.xxhash64(*DAY_KEY) % (1 << 18)
+    totals = F.count("*").alias("rows"), F.zeroifnull(F.sum(day_weight)).alias("by_day")
+    draft = store.write(ranges.distinct_by_time().observe(cleaned, *totals), *aggregates, extra=["is_new_instant"])
+    if ranges.layout.rows:
+        _require_equal(archive=draft.rows, cleaned=cleaned.get["rows"])
+        by_day = draft.contents.agg(F.sum(day_weight * F.col("rows"))).first()[0]
+        _require_equal(archive_by_day=by_day, cleaned_by_day=cleaned.get["by_day"])
+    return draft
+
+
+def _require_equal(**counts: int) -> None:
+    if len(set(counts.values())) > 1:
+        raise IntegrityError(f"Row counts differ: {counts}")
 
 
 def _set_aside(ticks: DataFrame, releases: Releases) -> DataFrame:

@@ -115,10 +115,10 @@ def day_sources(archive: DataFrame, ticks: DataFrame) -> DataFrame:
     )
 
 
-def merge_by_day(archive: DataFrame, ticks: DataFrame, sources: DataFrame) -> DataFrame:
-    """The distinct ticks of every day, each day taken whole from the side that `day_sources` names."""
+def winning_days(archive: DataFrame, ticks: DataFrame, sources: DataFrame) -> DataFrame:
+    """The ticks of every day, each day taken whole from the side that `day_sources` names."""
     kept = only_days(as_daily_ticks(archive), sources.where("source = 'archive'"))
-    return first_copies(kept.unionByName(ticks.select(*kept.columns)))
+    return kept.unionByName(ticks.select(*kept.columns))
 
 
 def recoverable_ticks(archive: DataFrame, ticks: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def audit_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_dailies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy each symbol's daily files, uncleaned, into one archive, and describe it."""
-    return jobs.compact(inputs.ticks(spark, data_dir), inputs.releases(spark, "archives"))
+    return jobs.compact(inputs.ticks(spark, data_dir), inputs.archive_store(spark))
 
 
 def split_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,14 +35,14 @@ def split_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def splice_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the missing day into each archive, append the newer days, and return the ticks as stored."""
-    releases = inputs.releases(spark, "archives")
+    releases = inputs.archive_store(spark)
     spliced = jobs.splice(inputs.archive(spark, data_dir), inputs.ticks(spark, data_dir), inputs.SPLICE, releases)
     return spliced.ticks.selectExpr("symbol", "archive_row_id AS position", "piece", *QUOTE)
 
 
 def merge_archive_dailies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the daily files into the archives by whole days, so that no day is held twice."""
-    merged, untimed = inputs.releases(spark, "archives"), inputs.releases(spark, "untimed")
+    merged, untimed = inputs.archive_store(spark), inputs.releases(spark, "untimed")
     return jobs.merge_days(inputs.archive(spark, data_dir), inputs.ticks(spark, data_dir), merged, untimed)
 
 

@@ -10,6 +10,7 @@ from tickledger.operators.calendar import day_calendar, requested_days
 from tickledger.operators.cleaning import valid_sequence, valid_ticks
 from tickledger.operators.decoding import for_all_cores
 from tickledger.operators.slices import Sliced
+from tickledger.sources.archive_store import ArchiveStore
 from tickledger.sources.folders import Folder
 from tickledger.sources.releases import Releases
 from tickledger.sources.tables import read_table
@@ -100,6 +101,11 @@ def output(spark: SparkSession, purpose: str) -> Folder:
     return Folder(spark, new_folder(spark, purpose))
 
 
+def archive_store(spark: SparkSession) -> ArchiveStore:
+    """A new place for archives."""
+    return ArchiveStore(output(spark, "archives"))
+
+
 def releases(spark: SparkSession, purpose: str) -> Releases:
     """A new place for an output that is released whole."""
     return Releases(output(spark, purpose))

@@ -40,9 +40,17 @@ class Releases:
     @contextmanager
     def publish(self) -> Iterator[Folder]:
         """An unused folder to write and check. It becomes the release in force if the block succeeds."""
-        folder = self._folder(max(self._numbers(), default=0) + 1)
+        folder = self.draft()
         yield folder
-        folder.mark(_PUBLISHED)
+        self.put_in_force(folder)
+
+    def draft(self) -> Folder:
+        """The folder of the next release."""
+        return self._folder(max(self._numbers(), default=0) + 1)
+
+    def put_in_force(self, draft: Folder) -> None:
+        """Mark a written and checked `draft` as published."""
+        draft.mark(_PUBLISHED)
 
     def _numbers(self) -> list[int]:
         return [int(name[1:]) for name in self.root.names() if re.fullmatch(r"v[0-9]{6,}", name)]
