@@ -1,6 +1,7 @@
 """Repairs change only the days that need them, and a second run finds nothing left to do."""
 
 from tests.building import (
+    OTHER,
     SYMBOL,
     archive,
     at,
@@ -53,11 +54,28 @@ def test_only_the_missing_hour_is_reloaded(spark, lake, tmp_path):
     assert stored_rows(tmp_path / "days", "timestamp_utc") == sorted(times)
 
 
+def test_a_body_whose_ticks_lie_past_its_hour_is_added_only_once(spark, lake):
+    lake.days.replace_days(ticks(spark, full_day("2024-01-02", [3]) + full_day("2024-01-02", symbol=OTHER)))
+    landed = blobs(spark, [blob("2024-01-02", 3, body((3_600_005, 110002, 110000, 1, 1)))])
+    for _ in range(2):
+        assert jobs.reload_hours(lake.days.read(), landed, calendar(spark), lake.days).isEmpty()
+        assert_same(lake.days.read().groupBy("symbol").count(), [(SYMBOL, 24), (OTHER, 24)])
+
+
 def test_an_import_never_displaces_a_stored_day(spark, lake, folder, tmp_path):
     lake.days.replace_days(ticks(spark, [tick("2024-01-02 09:00:00", 1.1)]))
     # The third row's price is deliberately broken.
     exported = [("2024-01-02 10:00:00", "1.2"), ("2024-01-02 23:00:00-05:00", "1.3"), ("2024-01-03 10:00:00", "1,4")]
-    foreign = frame(spark, numbered((SYMBOL, time, bid, "1.5", 1.0, 1.0) for time, bid in exported), "legacy_ticks")
-    jobs.import_foreign(foreign, "legacy_row_id", lake.days, Releases(folder / "rejects"))
-    assert stored_rows(tmp_path / "days", "bid") == [(1.1,), (1.3,)]
-    assert stored_rows(tmp_path / "rejects", "bid", "failed_columns") == [("1,4", "bid")]
+    rows = [(SYMBOL, time, bid, "1.5", 1.0, 1.0) for time, bid in exported]
+    foreign = frame(spark, numbered([*rows, rows[1], (OTHER, *rows[0][1:])]), "legacy_ticks")
+
+    def fates() -> list[tuple]:
+        account = jobs.import_foreign(foreign, "legacy_row_id", lake.days, Releases(folder / "set_aside"))
+        assert stored_rows(tmp_path / "days", "bid") == [(1.1,), (1.3,), (1.2,)]
+        columns = (f"{fate}_rows" for fate in ("source", "rejected", "skipped", "duplicate", "stored"))
+        return rows_of(account.orderBy("symbol", "date"), *columns)
+
+    assert fates() == [(1, 0, 1, 0, 0), (3, 1, 0, 1, 1), (1, 0, 0, 0, 1)]
+    set_aside = stored_rows(tmp_path / "set_aside", "bid", "fate", "failed_columns")
+    assert sorted(set_aside) == [("1,4", "rejected", "bid"), ("1.2", "skipped", "")]
+    assert fates() == [(1, 0, 1, 0, 0), (3, 1, 2, 0, 0), (1, 0, 1, 0, 0)]

@@ -3,17 +3,27 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickledger.functions.clock import utc_date, utc_hour
+from tickledger.functions.quotes import nan_to_null
 from tickledger.jobs.checks import count_rows, require_equal_counts
 from tickledger.jobs.ingest import DEFAULT_OPTIONS, IngestOptions
 from tickledger.operators import archives, coverage
+from tickledger.operators.archive_layout import in_order
 from tickledger.operators.calendar import date_span
-from tickledger.operators.cleaning import conform_numbers, distinct_ticks, with_day_position, with_utc_timestamps
+from tickledger.operators.cleaning import (
+    aggregate_copies,
+    conform_numbers,
+    distinct_ticks,
+    with_day_position,
+    with_utc_timestamps,
+)
+from tickledger.operators.counters import add_up
 from tickledger.operators.day_layout import split_days
-from tickledger.operators.decoding import current_bodies
-from tickledger.operators.keyed import lookup, only_days
+from tickledger.operators.decoding import current_bodies, unpack_bodies
+from tickledger.operators.keyed import lookup, only_days, stack
 from tickledger.operators.reconciliation import swapped_volumes
 from tickledger.schemas import DAILY_TICKS, DAY_KEY, HOUR_KEY, column_names
-from tickledger.sources.archive_store import read_archives, scan_archives, write_archives
+from tickledger.sources.archive_store import ArchiveStore
 from tickledger.sources.day_store import DayStore
 from tickledger.sources.releases import Releases
 from tickledger.sources.tables import write_parquet
@@ -32,39 +42,53 @@ def reload_hours(
 ) -> DataFrame:
     """Fill unexplained missing hours from bodies that have already landed, and write only the repaired days.
 
-    Return one row per reloaded hour, with the body used and its number of `records`.
+    Ticks that their day already holds are not added again. Return one row per hour that gained a tick within it, with
+    the body used and its number of `records`.
     """
     gaps = materialize(coverage.day_gaps(ticks, calendar, options.limits).where("gap_mask <> 0"))
     bodies = materialize(current_bodies(coverage.downloads_of_gaps(gaps, blobs).where("records > 0")))
-    _extend_days(ticks, options.distinct_days(bodies).together(), store)
-    return bodies.select(*HOUR_KEY, "blob_id", "records")
+    offered = options.ticks_of(unpack_bodies(bodies)).withColumn("is_new", F.lit(True))
+    stored = only_days(ticks, bodies.select(*DAY_KEY).distinct()).withColumn("is_new", F.lit(False))
+    quotes = aggregate_copies(offered.unionByName(stored), F.bool_and("is_new").alias("is_new"), compared=nan_to_null)
+    additions = materialize(quotes.where("is_new"))
+    _extend_days(ticks, additions, store)
 
+    in_day = additions.where(utc_date("timestamp_utc") == F.col("date"))
+    gained = in_day.select(*DAY_KEY, utc_hour("timestamp_utc").alias("hour")).distinct()
+    return bodies.join(gained, list(HOUR_KEY), "left_semi").select(*HOUR_KEY, "blob_id", "records")
 
-def import_foreign(foreign: DataFrame, row_id: str, store: DayStore, rejects: Releases) -> DataFrame:
+
+def import_foreign(foreign: DataFrame, row_id: str, store: DayStore, set_aside: Releases) -> DataFrame:
     """Store the distinct ticks that another tool exported as text, on the UTC days that the store lacks.
 
-    Rows whose time or numbers cannot be read are released, unchanged, in `rejects`. Return for each symbol and
-    day the `source_rows`, the `rejected_rows` among them, and the `stored_rows` of the day afterwards.
+    Return for each symbol and day its `source_rows` and their four fates, which must add up: `rejected_rows` cannot be
+    read, `skipped_rows` belong to a day already stored, `duplicate_rows` repeat another, and `stored_rows` were read
+    back from the store. The first two kinds are released, unchanged and with their `fate`, in `set_aside`.
     """
     typed = conform_numbers(with_utc_timestamps(foreign.withColumn("original", F.struct("*"))))
-    rows = materialize(typed.withColumn("is_rejected", F.expr("form = 'invalid' OR failed_columns <> ''")))
-    with rejects.publish() as folder:
-        write_parquet(rows.where("is_rejected").select("original.*", "form", "failed_columns"), folder)
-
-    held = materialize(store.read().select(*DAY_KEY).distinct())
-    readable = rows.where("NOT is_rejected").withColumnRenamed(row_id, "tick_id")
-    store.replace_days(distinct_ticks(lookup(readable, held, DAY_KEY, spread_by="tick_id", how="left_anti")))
-
-    stored = count_rows(store.read(), DAY_KEY).withColumnRenamed("rows", "stored_rows")
-    return (
-        rows.groupBy(*DAY_KEY)
-        .agg(F.count("*").alias("source_rows"), F.count_if("is_rejected").alias("rejected_rows"))
-        .join(stored, list(DAY_KEY), "left")
-        .fillna({"stored_rows": 0})
+    held = materialize(store.read().select(*DAY_KEY, F.lit(True).alias("is_held")).distinct())
+    fate = F.when(F.expr("form = 'invalid' OR failed_columns <> ''"), "rejected").when(F.col("is_held"), "skipped")
+    rows = materialize(lookup(typed, held, DAY_KEY, spread_by=row_id, how="left").withColumn("fate", fate))
+    with set_aside.publish() as folder:
+        write_parquet(rows.where("fate IS NOT NULL").select("original.*", "fate", "form", "failed_columns"), folder)
+
+    distinct = materialize(distinct_ticks(rows.where("fate IS NULL").withColumnRenamed(row_id, "tick_id")))
+    store.replace_days(distinct)
+
+    repeats = distinct.groupBy(*DAY_KEY).agg(F.expr("sum(copies - 1) AS duplicate_rows"))
+    stored = count_rows(only_days(store.read(), repeats), DAY_KEY).withColumnRenamed("rows", "stored_rows")
+    counts = (F.count_if(F.col("fate") == name).alias(f"{name}_rows") for name in ("rejected", "skipped"))
+    source = rows.groupBy(*DAY_KEY).agg(F.count("*").alias("source_rows"), *counts)
+    account = materialize(add_up(stack([source, repeats, stored], fill_missing=True)).fillna(0))
+    require_equal_counts(
+        DAY_KEY,
+        source=account.withColumnRenamed("source_rows", "rows"),
+        accounted=account.withColumn("rows", F.expr("rejected_rows + skipped_rows + duplicate_rows + stored_rows")),
     )
+    return account
 
 
-def unswap_volumes(archive: DataFrame, ticks: DataFrame, releases: Releases) -> DataFrame:
+def unswap_volumes(archive: DataFrame, ticks: DataFrame, store: ArchiveStore) -> DataFrame:
     """Release the archives with their two volumes exchanged back on the days where the daily files show a swap.
 
     Every row keeps its place. Return the archives as stored, with `was_swapped` on the corrected rows.
@@ -79,10 +103,11 @@ def unswap_volumes(archive: DataFrame, ticks: DataFrame, releases: Releases) ->
         }
     )
     source = materialize(rows.groupBy("symbol").agg(*date_span(), F.count("*").alias("rows")))
-    with releases.publish() as folder:
-        write_archives(corrected, source, ["tick_id"], folder, extra=["was_swapped"])
-        require_equal_counts(["symbol"], source=source, written=count_rows(scan_archives(folder), ["symbol"]))
-    return read_archives(folder, "was_swapped boolean")
+    total = source.agg(F.zeroifnull(F.sum("rows"))).first()[0]
+    draft = store.write(in_order(corrected, source, ["tick_id"], total), extra=["was_swapped"])
+    require_equal_counts(["symbol"], source=source, written=draft.contents)
+    store.publish(draft)
+    return store.read_published(draft)
 
 
 def _extend_days(ticks: DataFrame, additions: DataFrame, store: DayStore) -> None:

@@ -29,5 +29,5 @@ def import_legacy_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_swapped_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archives with bid and ask volumes put right on the swapped days, and return their ticks."""
     archive, ticks = inputs.archive(spark, data_dir), inputs.ticks(spark, data_dir)
-    repaired = repairs.unswap_volumes(archive, ticks, inputs.releases(spark, "archives"))
+    repaired = repairs.unswap_volumes(archive, ticks, inputs.archive_store(spark))
     return repaired.selectExpr("symbol", "archive_row_id AS position", "was_swapped", *QUOTE)

@@ -14,6 +14,8 @@ FROM firsts JOIN tickless USING (symbol, date, hour) JOIN archive_ticks USING (a
 
 IMPORT_LEGACY_TICKS = f"""
 SELECT symbol, date, count(*) AS source_rows, count(*) FILTER (is_rejected) AS rejected_rows,
+       0::BIGINT AS skipped_rows,
+       source_rows - rejected_rows - count(DISTINCT ({QUOTE})) FILTER (NOT is_rejected) AS duplicate_rows,
        count(DISTINCT ({QUOTE})) FILTER (NOT is_rejected) AS stored_rows
 FROM (
     SELECT *, date IS NULL OR failed_columns <> '' AS is_rejected
