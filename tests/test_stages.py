@@ -1,11 +1,15 @@
 """The stages from ticks to events, and the quarantine."""
 
-from tests.building import rows_of, stored_rows, tick, ticks
+from tests import by_hand
+from tests.building import OTHER, blob, blobs, body, numbered, rows_of, stored_rows, tick, ticks, write_table
+from tests.comparing import assert_same, run_sql, running
 from tickledger.jobs import stages
 from tickledger.limits import EventThresholds
 from tickledger.operators.bars import second_bars
 from tickledger.operators.cleaning import valid_ticks
 from tickledger.operators.events import market_events
+from tickledger.plans.bars import refresh_tick_stages
+from tickledger.plans.signals_sql import SECONDS_TO_EVENTS
 from tickledger.sources.lake import Lake
 from tickledger.sources.releases import Releases
 
@@ -13,10 +17,57 @@ FIRST, SECOND = tick("2024-01-05 20:59:59", 1.1, 1.1), tick("2024-01-05 20:59:59
 QUOTES = [FIRST, SECOND, FIRST, tick("2024-01-05 20:59:59.500", 1.3, 1.2), tick("2024-01-07 22:00:00", 1.25, 1.26)]
 
 
-def test_a_late_copy_does_not_become_the_close(spark, folder):
+def test_a_late_copy_does_not_become_the_close(spark, folder, tmp_path):
     table = stages.seconds_table(folder)
     assert stages.store_seconds(ticks(spark, QUOTES), table) == 2
     assert rows_of(table.read([FIRST[1]]), "ticks", "open", "close") == [(2, 1.1, 1.2)]
+    assert (tmp_path / "_last_run.json").read_text() == '{"ticks": 5, "left_out": 2}\n'
+
+
+def test_deriving_one_symbol_again_leaves_the_others(spark, folder):
+    seconds, events = stages.seconds_table(folder / "seconds"), stages.events_table(folder / "events")
+    stages.store_seconds(ticks(spark, QUOTES + [(OTHER, *row[1:]) for row in QUOTES]), seconds)
+    stages.store_events(seconds.read(), events)
+    before = seconds.read().toArrow(), events.read().toArrow()
+    for _ in range(2):
+        assert stages.store_seconds(ticks(spark, QUOTES), seconds) == 2
+        stages.store_events(seconds.read([FIRST[1]]).where(f"symbol <> '{OTHER}'"), events)
+    assert_same(seconds.read(), before[0])
+    assert_same(events.read(), before[1])
+
+
+def test_a_refresh_equals_a_rebuild_however_long_a_symbol_paused(spark, folder, tmp_path):
+    seconds, events = stages.seconds_table(folder / "seconds"), stages.events_table(folder / "events")
+    every_day = [tick(f"2024-01-{date:02d} 10:00:00", symbol=OTHER) for date in range(1, 31)]
+    kept = [*every_day, tick("2024-01-02 10:00:00", 1.1, 1.1), tick("2024-01-29 10:00:00", 1.2, 1.2)]
+    stages.store_seconds(ticks(spark, [*kept, tick("2024-01-15 10:00:00"), tick("2024-01-16 10:00:00")]), seconds)
+    stages.store_events(seconds.read(), events)
+    untouched = set(tmp_path.glob("*/date=2024-01-20/part-*"))
+
+    # The second day's only record is crossed, so that day has no bars afterwards.
+    landed = [blob("2024-01-15", 9, body((0, 120000, 120000, 1, 2))), blob("2024-01-16", 9, body((0, 1, 2, 1, 2)))]
+    rebuilt = second_bars(ticks(spark, [*kept, tick("2024-01-15 09:00:00", 1.2, 1.2)]))
+    for changes in ({"added": 2, "withdrawn": 3, "revised": 1}, {}):
+        changed = stages.refresh_stages(blobs(spark, landed), seconds, events)
+        assert dict(rows_of(changed.groupBy("change").count())) == changes
+        assert_same(seconds.read(), rebuilt)
+        assert_same(events.read(), market_events(rebuilt))
+    assert set(tmp_path.glob("*/date=2024-01-20/part-*")) == untouched
+
+
+@running(refresh_tick_stages)
+def test_refresh_tick_stages(result, data_dir, tmp_path):
+    fresh = {key: found.ticks for key, found in by_hand.ingested_days(data_dir).items() if found.ticks}
+    stored = [tuple(row.values())[1:] for row in run_sql(data_dir, "FROM daily_ticks ORDER BY tick_id").to_pylist()]
+    rows = [row for row in stored if row[:2] not in fresh] + [(*key, *quote) for key in fresh for quote in fresh[key]]
+    write_table(tmp_path, "daily_ticks", numbered(rows))
+    old, new = (
+        {(row.symbol, row.ts_second, row.event_type): row.magnitude for row in by_hand.select(path, SECONDS_TO_EVENTS)}
+        for path in (data_dir, tmp_path)
+    )
+    changes = dict.fromkeys(new.keys() - old.keys(), "added") | dict.fromkeys(old.keys() - new.keys(), "withdrawn")
+    changes |= {key: "revised" for key in old.keys() & new.keys() if abs(old[key] - new[key]) > 1e-9}
+    assert_same(result, [(*key, change, old.get(key), new.get(key)) for key, change in changes.items()])
 
 
 def test_thresholds_decide_which_events_fire(spark):

@@ -1,23 +1,25 @@
 """The derived tables: clean ticks, per-second bars, wider bars and market events."""
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickledger.functions.quotes import is_usable
 from tickledger.jobs.checks import count_rows, require_equal_counts
+from tickledger.jobs.ingest import DEFAULT_OPTIONS, IngestOptions
 from tickledger.limits import DEFAULT_LIMITS, DEFAULT_THRESHOLDS, EventThresholds, QuoteLimits
-from tickledger.operators.bars import nested_bars, second_bars_from_raw
-from tickledger.operators.cleaning import valid_ticks, with_rejection_reasons
+from tickledger.operators import events as event_rules
+from tickledger.operators.bars import nested_bars, second_bars, second_bars_from_raw
+from tickledger.operators.cleaning import merge_copies, valid_ticks, with_rejection_reasons
 from tickledger.operators.events import EVENT_TYPES, market_events
+from tickledger.operators.keyed import latest, only_days, only_symbols
 from tickledger.schemas import DAILY_TICKS, DAY_KEY, EVENTS, SECOND_BARS, TICK_ORDER
-from tickledger.sources.day_store import DatedTable
+from tickledger.sources.day_store import DatedTable, distinct_dates
 from tickledger.sources.folders import Folder
 from tickledger.sources.releases import Releases
-from tickledger.sources.tables import read_parquet, write_parquet
-
-log = logging.getLogger(__name__)
+from tickledger.sources.tables import read_parquet, store_figures, write_parquet
+from tickledger.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -39,20 +41,63 @@ def events_table(folder: Folder) -> DatedTable:
 
 
 def store_seconds(ticks: DataFrame, table: DatedTable, limits: QuoteLimits = DEFAULT_LIMITS) -> int:
-    """Replace the bars of the dates in `ticks`, which should hold all symbols of those dates.
+    """Replace the bars of the symbols and dates in `ticks`.
 
-    Return how many ticks were left out as invalid or repeated.
+    Return how many ticks were left out as invalid or repeated, which is also kept in the table's `_last_run.json`.
     """
     raw, dates = ticks.agg(F.count("*"), F.collect_set("date")).first()
-    table.replace_dates(second_bars_from_raw(ticks, limits), dates)
-    left_out = raw - table.read(dates).agg(F.zeroifnull(F.sum("ticks"))).first()[0]
-    log.info("Left %d of %d ticks out of the per-second bars", left_out, raw)
+    shares_dates = bool(table.dates(dates))
+    table.replace_days(second_bars_from_raw(ticks, limits), ticks)
+    bars = table.read(dates)
+    if shares_dates:
+        bars = only_days(bars, ticks.select(*DAY_KEY).distinct(), "ts_second")
+    left_out = raw - bars.agg(F.zeroifnull(F.sum("ticks"))).first()[0]
+    store_figures(table.root / "_last_run.json", ticks=raw, left_out=left_out)
     return left_out
 
 
-def store_events(bars: DataFrame, table: DatedTable, thresholds: EventThresholds = DEFAULT_THRESHOLDS) -> None:
-    """Make `table` the events of `bars`, which should be the whole history, as each bar needs the one before."""
-    table.replace_dates(market_events(bars, thresholds), table.dates())
+def store_events(
+    bars: DataFrame, table: DatedTable, thresholds: EventThresholds = DEFAULT_THRESHOLDS, days: DataFrame | None = None
+) -> None:
+    """Replace the events of the symbols and dates in `bars`, and of any further `days` that have no bars now.
+
+    `bars` should be the whole history of its symbols, as each bar needs the one before.
+    """
+    replaced = bars if days is None else bars.select(*DAY_KEY).union(days.select(*DAY_KEY))
+    table.replace_days(market_events(bars, thresholds), replaced)
+
+
+def refresh_stages(
+    blobs: DataFrame,
+    seconds: DatedTable,
+    events: DatedTable,
+    options: IngestOptions = DEFAULT_OPTIONS,
+    thresholds: EventThresholds = DEFAULT_THRESHOLDS,
+) -> DataFrame:
+    """Replace the bars of every day for which `blobs` holds a record, correct the events, and list those that changed.
+
+    Only the dates of those days, and of each one's next day with bars, are written. Both tables end up as a full
+    rebuild would leave them, also if the same downloads are applied again.
+    """
+    with options.decoded(blobs) as (ticks, _):
+        days = materialize(ticks.together().select(*DAY_KEY).distinct())
+        valid = merge_copies(ticks.then(lambda rows: rows.where(is_usable(options.limits))))
+        seconds.replace_days(valid.then(second_bars).together(), days)
+
+    def day_closes(dates: list) -> DataFrame:
+        bars = seconds.read(dates).select(*DAY_KEY, "ts_second", "close", "max_spread")
+        return materialize(latest(only_symbols(bars, days, "ts_second"), DAY_KEY, ["ts_second"]))
+
+    closes = event_rules.nearby_closes(days, distinct_dates(days), seconds.dates(), day_closes)
+    affected = materialize(event_rules.affected_stretches(closes, days))
+    dates = distinct_dates(affected)
+
+    def of_affected_days(table: DatedTable) -> DataFrame:
+        return only_days(table.read(dates), affected, "ts_second")
+
+    before = materialize(of_affected_days(events))
+    events.replace_days(event_rules.stretch_events(of_affected_days(seconds), closes, affected, thresholds), affected)
+    return materialize(event_rules.event_changes(before, of_affected_days(events)))
 
 
 def run_stages(
@@ -77,7 +122,7 @@ def run_stages(
     raw = ticks.spark.read.schema(DAILY_TICKS).parquet(ticks.path)
     store_seconds(raw, seconds_table(seconds), limits)
     bars = seconds_table(seconds).read()
-    store_events(bars, events_table(events), thresholds)
+    store_events(bars, events_table(events), thresholds, days=raw)
     return StageReport(exist, _account(raw, bars, events_table(events).read()))
 
 

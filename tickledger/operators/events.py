@@ -1,12 +1,14 @@
 """Market events in the per-second bars, the state of the market before them, and what came after."""
 
-from collections.abc import Sequence
+import datetime as dt
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickledger.functions.clock import seconds_between
 from tickledger.limits import DEFAULT_THRESHOLDS, EventThresholds
+from tickledger.operators.keyed import lookup
 from tickledger.operators.timeline import along_time, trailing, trailing_mean, value_at
 from tickledger.schemas import DAY_KEY
 
@@ -47,6 +49,67 @@ def market_events(bars: DataFrame, thresholds: EventThresholds = DEFAULT_THRESHO
     return fired_events(stepped, thresholds, *DAY_KEY, "ts_second")
 
 
+def nearby_closes(
+    changed: DataFrame, changed_dates: Collection[dt.date], dates: Collection[dt.date], read: Callable[..., DataFrame]
+) -> DataFrame:
+    """`read(some of dates)`, with enough of them that each `changed` day has its symbol's days before and after.
+
+    Those are nearly always within a weekend's reach. The search widens only for a symbol that paused for longer.
+    """
+    ordered, reach = sorted({*dates, *changed_dates}), 3
+    places = [place for place, date in enumerate(ordered) if date in changed_dates]
+    while True:
+        near = sorted({date for place in places for date in ordered[max(place - reach, 0) : place + reach + 1]})
+        closes = read(near)
+        if len(near) in (0, len(ordered)):
+            return closes
+        place, days = F.array_position(F.lit(near), F.col("date")), Window.partitionBy("symbol").orderBy("date")
+        knows_earlier = (F.col("date") <= ordered[reach]) | (place - F.lag(place).over(days) <= reach)
+        knows_later = (F.col("date") >= ordered[-reach - 1]) | (F.lead(place).over(days) - place <= reach)
+        marked = _marked(closes, changed.select(*DAY_KEY)).withColumn("is_known", knows_earlier & knows_later)
+        if marked.where("is_changed AND is_known IS NOT TRUE").isEmpty():
+            return closes
+        reach *= 4
+
+
+def affected_stretches(closes: DataFrame, changed: DataFrame) -> DataFrame:
+    """The `changed` stretches, such as days, and the next after each, whose first bar has another before it now.
+
+    `changed` has the stretches' key, beginning with the symbol, and `closes` their last bars.
+    """
+    follows = F.lag("is_changed").over(Window.partitionBy("symbol").orderBy(*changed.columns[1:]))
+    marked = _marked(closes, changed).withColumn("follows", follows)
+    return marked.where("is_changed OR follows").select(*changed.columns)
+
+
+def stretch_events(bars: DataFrame, closes: DataFrame, stretches: DataFrame, thresholds: EventThresholds) -> DataFrame:
+    """The `market_events` of the `bars` of some stretches. Of all other stretches, only the `closes` are needed."""
+    others = lookup(closes, stretches, stretches.columns, spread_by="ts_second", how="left_anti")
+    narrow = [*DAY_KEY, "ts_second", "close", "max_spread"]
+    history = bars.select(*narrow, F.lit(True).alias("is_wanted")).union(others.select(*narrow, F.lit(False)))
+    stepped = along_time(history, "ts_second", step_from_previous, before=0).where("is_wanted")
+    return fired_events(stepped, thresholds, *DAY_KEY, "ts_second")
+
+
+def _marked(closes: DataFrame, changed: DataFrame) -> DataFrame:
+    stacked = changed.withColumn("is_changed", F.lit(True)).union(closes.select(*changed.columns, F.lit(False)))
+    return stacked.groupBy(*changed.columns).agg(F.bool_or("is_changed").alias("is_changed"))
+
+
+def event_changes(old: DataFrame, new: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """The events that were `added`, `withdrawn` or `revised` between two tables, with both magnitudes."""
+    key = ["symbol", "ts_second", "event_type"]
+    both = old.select(*key, F.col("magnitude").alias("old_magnitude")).join(
+        new.select(*key, F.col("magnitude").alias("new_magnitude")), key, "full"
+    )
+    change = (
+        F.when(F.isnull("old_magnitude"), "added")
+        .when(F.isnull("new_magnitude"), "withdrawn")
+        .when(F.expr("abs(new_magnitude - old_magnitude)") > tolerance, "revised")
+    )
+    return both.select(*key, change.alias("change"), "old_magnitude", "new_magnitude").where("change IS NOT NULL")
+
+
 def trailing_stats(bars: DataFrame, short: int = 60, long: int = 300) -> DataFrame:
     """Each bar's activity, range, volume balance and change over `short` seconds, and its mean over `long`."""
 

@@ -22,6 +22,15 @@ def run_tick_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.run_stages(ticks, root / "seconds", root / "events", dry_run=False).account
 
 
+def refresh_tick_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store bars and events, let the downloads replace their days, and list the events that this changes."""
+    root = inputs.output(spark, "stages")
+    seconds, events = stages.seconds_table(root / "seconds"), stages.events_table(root / "events")
+    stages.store_seconds(inputs.ticks(spark, data_dir), seconds)
+    stages.store_events(seconds.read(), events)
+    return stages.refresh_stages(inputs.bodies(spark, data_dir), seconds, events)
+
+
 def rollup_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish bars of one minute, five minutes, one hour and one day, and return them."""
     return stages.publish_bars(inputs.ticks(spark, data_dir), inputs.releases(spark, "bars"))
