@@ -8,14 +8,27 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import by_hand
-from tests.building import blob, body, calendar, full_day_blobs, numbered, rows_of, table, tick
+from tests.building import (
+    OTHER,
+    blob,
+    body,
+    calendar,
+    day,
+    frame,
+    full_day,
+    full_day_blobs,
+    numbered,
+    rows_of,
+    table,
+    tick,
+)
 from tests.comparing import assert_same, run_sql, running
 from tickledger.plans import inputs, streams, streams_sql
 from tickledger.schemas import DAILY_TICKS, HOUR_BLOBS, INPUT_TABLES
-from tickledger.sources.day_store import DatedTable
 from tickledger.sources.lake import Lake
 from tickledger.sources.tables import table_path
 from tickledger.streaming import records, ticks
+from tickledger.streaming.batch_log import RevisedTable
 from tickledger.streaming.runner import replay_table, watch_folder
 
 
@@ -78,21 +91,45 @@ def test_a_late_original_moves_its_quote_back_in_the_order(folder, deliver, kind
     assert rows_of(deliver(kind(folder), [(1, *first)]), column) == [(1.2,)]
 
 
-def test_a_repeated_batch_restores_a_day_that_the_stop_destroyed(folder, deliver, monkeypatch):
-    job, replace_dates = ticks.SecondBars(folder), DatedTable.replace_dates
+def test_a_repeated_batch_replaces_what_the_stopped_one_left(folder, deliver, monkeypatch):
+    job, revise = ticks.SecondBars(folder), RevisedTable.revise
     deliver(job, numbered([tick("2024-01-02 09:00:00")]))
 
-    def lose_the_day_and_stop(self, rows):
-        replace_dates(self, rows.limit(0), self.dates())
-        raise OSError("stopped between removing the old day and moving the new one in")
+    def write_a_part_and_stop(self, rows, batch_id):
+        revise(self, rows.limit(1), batch_id)
+        raise OSError("stopped while the bars were being written")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped between"):
-        patch.setattr(DatedTable, "replace_dates", lose_the_day_and_stop)
-        deliver(job, numbered([tick("2024-01-02 10:00:00")], 2))
-    assert job.read().isEmpty()
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped while"):
+        patch.setattr(RevisedTable, "revise", write_a_part_and_stop)
+        deliver(job, numbered([tick("2024-01-02 09:00:01")], 2))
+    assert job.read().count() == 1
     assert deliver(job, numbered([tick("2024-01-02 11:00:00")], 3)).count() == 3
 
 
+@pytest.mark.parametrize("kind", [ticks.MarketEvents, ticks.SpreadAlerts, records.DayValidation])
+def test_one_late_tick_adds_a_few_rows_and_touches_no_file(spark, folder, tmp_path, kind):
+    job = kind(folder, calendar(spark)) if kind is records.DayValidation else kind(folder)
+    history = [*full_day("2024-01-02"), *full_day("2024-01-03"), *full_day("2024-01-02", symbol=OTHER)]
+    job.apply_batch(frame(spark, numbered(history), DAILY_TICKS), 0)
+    before = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("part-*")}
+
+    job.apply_batch(frame(spark, numbered([tick("2024-01-02 09:30:01", 1.1, 1.11)], 99), DAILY_TICKS), 1)
+    assert all(path.stat().st_mtime_ns == time for path, time in before.items())
+    added = [pq.ParquetFile(path).read(["symbol", "date"]) for path in set(tmp_path.rglob("part-*")) - set(before)]
+    assert added and max(map(len, added)) <= 7
+    assert {tuple(row.values()) for rows in added for row in rows.to_pylist()} == {history[0][:2]}
+
+
+def test_many_batches_are_compacted_and_lose_nothing(spark, folder):
+    schema, first, second = "symbol string, date date, value int", day("2024-01-02"), day("2024-02-02")
+    revised = RevisedTable(folder, schema)
+    for batch_id in (0, 3, 7, 7, 8, 9, 15, 62, 63, 64):
+        rows = [("a", first, batch_id), *([("b", first, 3), ("a", second, 3)] if batch_id == 3 else [])]
+        revised.revise(frame(spark, rows, schema), batch_id)
+    assert_same(revised.read(), [("a", first, 64), ("b", first, 3), ("a", second, 3)])
+    assert len(revised.read().inputFiles()) == 3
+
+
 @running(streams.ingest_incremental)
 def test_ingest_incremental(result, data_dir):
     days, spans = [], "SELECT symbol, min(date) AS first, max(date) AS last FROM hour_blobs GROUP BY symbol"

@@ -4,76 +4,75 @@ Each job has `start(stream)` and `read()`. Whatever the batches and their order,
 job would make it from the same ticks, because both use the same operators.
 """
 
-import datetime as dt
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickledger.functions.clock import MINUTE, millis_between, period_start, utc_date
 from tickledger.functions.quotes import is_finite, is_usable, spread
-from tickledger.jobs.stages import events_table, seconds_table
 from tickledger.limits import DEFAULT_LIMITS, DEFAULT_THRESHOLDS, EventThresholds, QuoteLimits
 from tickledger.operators.bars import second_bars_from_raw
 from tickledger.operators.cleaning import aggregate_copies, without_nan
-from tickledger.operators.events import market_events
+from tickledger.operators.events import affected_stretches, nearby_closes, stretch_events
 from tickledger.operators.keyed import latest, lookup
-from tickledger.schemas import DAILY_TICKS, DAY_KEY, QUOTE, QUOTE_FIELDS
-from tickledger.sources.day_store import DatedTable, distinct_dates
+from tickledger.schemas import DAILY_TICKS, DAY_KEY, EVENTS, QUOTE, SECOND_BARS, column_names
+from tickledger.sources.folders import Folder
 from tickledger.sources.releases import Releases
 from tickledger.sources.tables import no_rows, read_parquet, write_parquet
-from tickledger.streaming.batch_log import BatchLog, HourlyView
+from tickledger.streaming.batch_log import PERIOD_KEY, BatchLog, PeriodView, RevisedTable, Touched, period_of
 from tickledger.streaming.runner import StreamJob
-from tickledger.workspace import cached, materialize
+from tickledger.workspace import materialize
 
-_DAY_CLOSES = "symbol string, date date, ts_second timestamp, close double, max_spread double"
+_CLOSES = "symbol string, date date, ts_second timestamp, close double, max_spread double"
 _WINDOW_COUNTS = (
     "symbol string, date date, window_start timestamp, ticks bigint, crossed bigint, wide bigint, max_spread double"
 )
 
 
+def tick_log(root: Folder) -> BatchLog:
+    """Where a job under `root` keeps the ticks that it has seen."""
+    return BatchLog(root / "ticks", DAILY_TICKS, ("symbol", "timestamp_utc"))
+
+
 @dataclass(frozen=True)
 class DistinctTicks(StreamJob):
     """Every distinct tick once. A batch appends what its days do not hold yet."""
 
     @property
     def _table(self) -> BatchLog:
-        return BatchLog(self.root / "ticks", f"symbol string, date date, {QUOTE_FIELDS}")
+        return tick_log(self.root)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        micros = F.unix_micros("timestamp_utc")
-        dates, *extremes = batch.agg(F.collect_set("date"), F.min(micros), F.max(micros)).first()
-        # Only stored ticks within the batch's span of time can equal one of it; most files are then skipped.
-        time = F.col("timestamp_utc")
-        may_match = time.isNull() | time.between(*(F.timestamp_micros(F.lit(end).cast("bigint")) for end in extremes))
-        known = self._table.read(dates, before=batch_id).where(may_match).withColumn("is_new", F.lit(False))
-        arrived = without_nan(batch).select(*DAY_KEY, *QUOTE, F.lit(True).alias("is_new"))
-        quotes = arrived.union(known).groupBy(*DAY_KEY, *QUOTE).agg(F.bool_and("is_new").alias("is_new"))
-        self._table.add(quotes.where("is_new").hint("rebalance", "date"), batch_id)
+        touched = Touched.by(batch, period_of("timestamp_utc"))
+        known = touched.select(self._table.read(touched.dates, before=batch_id), "timestamp_utc")
+        arrived = without_nan(batch).withColumn("is_new", F.lit(True))
+        ticks = arrived.unionByName(known.withColumn("is_new", F.lit(False)))
+        self._table.add(aggregate_copies(ticks, F.bool_and("is_new").alias("is_new")).where("is_new"), batch_id)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().drop("tick_id")
 
 
 @dataclass(frozen=True)
 class SecondBars(StreamJob):
-    """The per-second table. The hours that a batch touches are rebuilt from all their ticks so far."""
+    """The per-second table. The five-minute periods that a batch touches are rebuilt from all their ticks so far."""
 
     limits: QuoteLimits = DEFAULT_LIMITS
 
     @property
-    def table(self) -> DatedTable:
+    def table(self) -> RevisedTable:
         """The stored bars."""
-        return seconds_table(self.root / "seconds")
+        return RevisedTable(self.root / "live_seconds", SECOND_BARS, "ts_second")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.update(batch, batch_id)
 
-    def update(self, batch: DataFrame, batch_id: int) -> set[dt.date]:
-        """Apply a batch, and return the dates whose bars it changed."""
-        ticks = BatchLog(self.root / "ticks", DAILY_TICKS)
-        bars = HourlyView(ticks, self.table, "ts_second", partial(second_bars_from_raw, limits=self.limits))
+    def update(self, batch: DataFrame, batch_id: int) -> Touched:
+        """Apply a batch, and return the periods whose bars it changed."""
+        derive = partial(second_bars_from_raw, limits=self.limits)
+        bars = PeriodView(tick_log(self.root), "timestamp_utc", self.table, derive)
         return bars.update(batch.where(is_usable(self.limits)), batch_id)
 
     def read(self) -> DataFrame:
@@ -82,29 +81,38 @@ class SecondBars(StreamJob):
 
 @dataclass(frozen=True)
 class MarketEvents(StreamJob):
-    """The events table. Late ticks correct or withdraw events, also those that open a symbol's next day."""
+    """The events table. Late ticks correct or withdraw events, also those of the next bar, however far away."""
 
     limits: QuoteLimits = DEFAULT_LIMITS
     thresholds: EventThresholds = DEFAULT_THRESHOLDS
 
+    @property
+    def table(self) -> RevisedTable:
+        """The stored events."""
+        return RevisedTable(self.root / "live_events", EVENTS, "ts_second")
+
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        bars = SecondBars(self.root, self.limits)
-        touched = bars.update(batch, batch_id)
+        seconds, period = SecondBars(self.root, self.limits), period_of("ts_second").alias("period")
+        touched = seconds.update(batch, batch_id)
+
+        def bars_of(periods: Touched) -> DataFrame:
+            return seconds.table.current(periods.select(seconds.table.log.read(periods.dates), "ts_second"))
 
-        # Each day's last bar is all that the following day needs to know about it.
-        closes = DatedTable(self.root / "day_closes", _DAY_CLOSES, ["symbol"])
-        closes.replace_dates(latest(bars.table.read(touched).select(*closes.columns), DAY_KEY, ["ts_second"]))
-        all_closes = closes.read()
-        follows_touched = F.lag("date").over(Window.partitionBy("symbol").orderBy("date")).isin(list(touched))
-        affected = touched | distinct_dates(all_closes.withColumn("follows", follows_touched).where("follows"))
+        def closes_of(dates: list) -> DataFrame:
+            return materialize(touched.of_symbols(last_bars.read(dates)).select("*", period))
 
-        is_affected = F.col("date").isin(list(affected))
-        history = bars.table.read(affected).select(*closes.columns).union(all_closes.where(~is_affected))
-        events = market_events(history, self.thresholds).where(is_affected)
-        events_table(self.root / "events").replace_dates(events, affected)
+        # Each period's last bar is all that the following one needs to know about it.
+        last_bars = RevisedTable(self.root / "closes", _CLOSES, "ts_second")
+        changed = bars_of(touched).select(*column_names(_CLOSES), period)
+        last_bars.revise(latest(changed, PERIOD_KEY, ["ts_second"]), batch_id)
+
+        closes = nearby_closes(touched.periods, touched.dates, last_bars.log.dates(), closes_of)
+        affected = Touched.by(affected_stretches(closes, touched.periods), F.col("period"))
+        events = stretch_events(bars_of(affected), closes, affected.periods, self.thresholds)
+        self.table.revise(events, batch_id, replaced=affected.periods)
 
     def read(self) -> DataFrame:
-        return events_table(self.root / "events").read()
+        return self.table.read()
 
 
 @dataclass(frozen=True)
@@ -143,8 +151,8 @@ class SpreadAlerts(StreamJob):
     window_minutes: int = 5
 
     @property
-    def _table(self) -> DatedTable:
-        return DatedTable(self.root / "alerts", f"{_WINDOW_COUNTS}, severity string", ["symbol", "window_start"])
+    def _table(self) -> RevisedTable:
+        return RevisedTable(self.root / "alerts", f"{_WINDOW_COUNTS}, severity string", "window_start")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         width = spread()
@@ -161,14 +169,15 @@ class SpreadAlerts(StreamJob):
         )
         start = F.window("minute", f"{self.window_minutes} minutes", "1 minute").start
         windows = minutes.withColumn("window_start", start).withColumn("date", utc_date("window_start"))
-        counts = BatchLog(self.root / "window_counts", _WINDOW_COUNTS)
-        with cached(self._add_up(windows)) as arrived:
-            touched = distinct_dates(arrived)
-            counts.add(arrived.hint("rebalance", "date"), batch_id)
+        counts = BatchLog(self.root / "window_counts", _WINDOW_COUNTS, ("symbol", "window_start"))
+        alerts = PeriodView(counts, "window_start", self._table, self._alerts)
+        alerts.update(materialize(self._add_up(windows)), batch_id)
 
+    def _alerts(self, counts: DataFrame) -> DataFrame:
+        """Counts only grow, so no alert is ever withdrawn."""
         is_error = (F.col("crossed") > 0) | (F.col("max_spread") > self.limits.max_spread)
-        alerts = self._add_up(counts.read(touched)).where("crossed > 0 OR wide > 0")
-        self._table.replace_dates(alerts.withColumn("severity", F.when(is_error, "error").otherwise("warn")))
+        alerts = self._add_up(counts).where("crossed > 0 OR wide > 0")
+        return alerts.withColumn("severity", F.when(is_error, "error").otherwise("warn"))
 
     @staticmethod
     def _add_up(counts: DataFrame) -> DataFrame:
