@@ -65,6 +65,27 @@ def reversals(levels: list[int], threshold: int) -> list[tuple[int, int]]:
     return events
 
 
+def jump_trades(ticks: list[tuple], jump: int, target: int, stop: int, holding: object) -> list[tuple]:
+    """From (id, time, bid, ask) in points: entry id and time, exit id and time, side, reason, profit and equity."""
+    trades, equity, signal = [], 0, 1
+    while signal + 1 < len(ticks):
+        change = sum(ticks[signal][2:]) - sum(ticks[signal - 1][2:])
+        if abs(change) <= jump:
+            signal += 1
+            continue
+        entry, signal, reason = ticks[signal + 1], signal + 1, None
+        profit = entry[2] - entry[3]
+        while not reason and signal + 1 < len(ticks):
+            signal += 1
+            _, time, bid, ask = ticks[signal]
+            profit = bid - entry[3] if change > 0 else entry[2] - ask
+            tests = {"target": profit >= target, "stop": profit <= -stop, "timeout": time - entry[1] >= holding}
+            reason = next(filter(tests.get, tests), None)
+        equity, side = equity + profit, "long" if change > 0 else "short"
+        trades.append((*entry[:2], *ticks[signal][:2], side, reason or "end", profit, equity))
+    return trades
+
+
 def garch_loss(returns: list[float], alpha: float, beta: float) -> float:
     base = variance = sum(r * r for r in returns) / len(returns)
     total = 0.0

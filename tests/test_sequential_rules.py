@@ -1,5 +1,6 @@
 """Rules that carry state from row to row agree with a plain loop, wherever the history is cut into blocks."""
 
+import datetime as dt
 import itertools
 import math
 
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 
 from tests import by_hand
 from tests.comparing import assert_same, running
+from tickledger.operators.backtest import JumpTrades
 from tickledger.operators.recurrence import decayed_sums
 from tickledger.operators.turning_points import Drift, Reversal
 from tickledger.plans import models, signals
@@ -107,3 +109,29 @@ def test_garch_beats_every_pair_of_a_coarse_grid(result, data_dir):
         assert fit.loss == pytest.approx(by_hand.garch_loss(returns, fit.alpha, fit.beta))
         coarse = min(by_hand.garch_loss(returns, a / 20, b / 20) for a in range(20) for b in range(20 - a))
         assert fit.loss <= coarse + 1e-9
+
+
+@settings(max_examples=600, deadline=None, database=None)
+@given(moves, st.randoms(), st.tuples(st.integers(0, 12), st.integers(0, 12), st.integers(0, 12), st.integers(0, 9)))
+def test_trades_in_any_blocks(moves, draw, parameters):
+    bids = np.cumsum([move for move, _ in moves])
+    times = np.cumsum([draw.choice([0, 0, 1, 5]) for _ in moves]) * 1_000_000
+    asks = bids + [draw.randrange(3) for _ in moves]
+    ticks = {"tick_id": np.arange(len(moves)), "timestamp_utc": times, "bid": bids, "ask": asks}
+    rule, state, by_entry = JumpTrades(*parameters), np.empty(0, np.int64), {}
+    for index in np.split(ticks["tick_id"], [n for n, (_, mark) in enumerate(moves) if n and not mark]):
+        block = {name: values[index] for name, values in ticks.items()}
+        by_entry |= {row[0]: row for row in zip(*rule.replay(state, block).values())}
+        state = rule.advance(state, rule.summarize(block))
+    expected = by_hand.jump_trades(list(zip(*ticks.values())), *parameters[:3], parameters[3] * 1_000_000)
+    assert list(by_entry.values()) == expected
+
+
+@running(signals.backtest_jump_trades)
+def test_backtest_jump_trades(result, data_dir):
+    expected = []
+    for symbol, ticks in by_hand.valid_ticks(data_dir).items():
+        quotes = [(t.tick_id, t.timestamp_utc, *(math.floor(p * 1e5 + 0.5) for p in (t.bid, t.ask))) for t in ticks]
+        expected += [(symbol, *row) for row in by_hand.jump_trades(quotes, 100, 100, 100, dt.timedelta(seconds=300))]
+    assert expected
+    assert_same(result, expected)

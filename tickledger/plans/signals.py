@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickledger.jobs import stages
 from tickledger.operators import events, turning_points, volatility
+from tickledger.operators.backtest import backtest
 from tickledger.operators.bars import minute_closes
 from tickledger.plans import inputs
 
@@ -30,6 +31,11 @@ def jump_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.jump_follow_through(inputs.seconds(spark, data_dir))
 
 
+def backtest_jump_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What following every five-pip jump would have earned, trade by trade, after paying the spread."""
+    return backtest(inputs.sequence(spark, data_dir))
+
+
 def cusum_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seconds in which the price completed a drift of ten pips, however slowly."""
     return turning_points.drift_events(inputs.valid(spark, data_dir))
