@@ -2,6 +2,7 @@
 
 import datetime as dt
 import itertools
+import json
 import math
 from collections import Counter
 
@@ -13,8 +14,9 @@ from pyspark.sql import functions as F
 from tests import by_hand
 from tests.building import SYMBOL, at, day, frame, full_day, rows_of, tick, ticks
 from tests.comparing import assert_same, run_sql
+from tickledger.errors import ConvergenceError
 from tickledger.models import day_profiles, event_outcomes, hourly_range, next_move, regimes, unusual_hours
-from tickledger.models.supervised import load_model
+from tickledger.models.supervised import fit_best_classifier, load_model
 from tickledger.operators.bars import second_bars
 from tickledger.plans import inputs, models
 from tickledger.plans.inputs_sql import BARS, VALID
@@ -24,7 +26,7 @@ from tickledger.sources.releases import Releases
 CUT = at("2025-11-12 12:00:00")
 
 
-def test_next_move_classifier(spark, sample_dir, folder):
+def test_next_move_classifier(spark, sample_dir, folder, tmp_path):
     valid = inputs.valid(spark, sample_dir)
     result = next_move.train_direction(valid, inputs.TEST_FROM, Releases(folder))
     examples = f"""
@@ -37,12 +39,25 @@ def test_next_move_classifier(spark, sample_dir, folder):
     losses = [-math.log(p if up else 1 - p) for up, p in rows_of(result.scored, "went_up", "p_up")]
     assert np.mean(losses) == pytest.approx(result.model_error)
     assert result.model_error < 0.97 * result.baseline_error
+    stored = json.loads((tmp_path / "v000001/evaluation.json").read_text())
+    assert (stored["model_error"], stored["baseline_error"]) == (result.model_error, result.baseline_error)
 
     so_far = next_move.direction_inputs(next_move.second_moves(valid.where(F.col("timestamp_utc") < CUT)))
     rescored = next_move.score_direction(load_model(Releases(folder)), so_far)
     assert result.scored.where(F.col("ts_second") < CUT).drop("went_up").exceptAll(rescored.drop("went_up")).isEmpty()
 
 
+def test_a_feature_that_stops_working_within_the_training_days_is_not_chosen(spark):
+    examples = spark.range(1_000).selectExpr(
+        "date_add('2024-01-01', int(id div 100)) AS date",
+        "id % 2 = 0 AS outcome",
+        "double((id % 2 = 0) = (id < 800)) AS fleeting",
+        "double((id % 2 = 0) = (id % 10 > 2)) AS lasting",
+    )
+    model = fit_best_classifier(examples, [["fleeting", "lasting"], ["fleeting"], ["lasting"]], "outcome")
+    assert model.stages[0].getInputCols() == ["lasting"]
+
+
 def test_without_earlier_days_the_classifier_stays_undecided(spark, folder):
     rising = ticks(spark, [tick(f"2024-01-02 10:00:0{n}", 1.1 + n / 1e4, 1.2) for n in range(4)])
     result = next_move.train_direction(rising, day("2024-01-02"), Releases(folder))
@@ -152,6 +167,29 @@ def test_planted_regimes_are_recovered(spark, folder):
     assert np.mean([found[minute] == regime for minute, regime in planted.items()]) > 0.95
 
 
+def test_regimes_meet_their_definitions_on_the_sample_tables(spark, sample_dir):
+    minutes = models.market_regimes(spark, sample_dir).selectExpr("*", "abs(return_pips) AS move").toArrow().to_pandas()
+    typical = minutes.groupby("regime")[["move", "ticks"]].median()
+    assert typical.move["calm"] < typical.move["active"] < typical.move["stressed"] / 2
+    assert typical.ticks["calm"] < typical.ticks["active"] / 2
+    is_stressed = minutes.regime == "stressed"
+    assert is_stressed.mean() < 0.2
+    assert is_stressed[minutes.move > 5].mean() > 0.95 and is_stressed[minutes.spread_pips > 8].mean() > 0.95
+
+
+def test_an_extreme_minute_is_stressed_and_breaks_nothing():
+    states, counts, likelihood = regimes.RegimeModel.initial().expectations(pa.array([[[0, 0], [500.0, 0], [0, 0]]]))
+    assert states[1].tolist() == pytest.approx([0, 0, 1]) and np.isfinite([*counts, likelihood]).all()
+
+
+def test_models_that_do_not_settle_say_so(spark, odd_dir, monkeypatch):
+    with pytest.raises(ConvergenceError):
+        regimes.fit_regimes(regimes.day_sequences(regimes.minute_observations(inputs.valid(spark, odd_dir))), 1)
+    monkeypatch.setattr(day_profiles, "_MAX_ITERATIONS", 0)
+    with pytest.raises(ConvergenceError):
+        models.day_profile_clusters(spark, odd_dir)
+
+
 def test_every_minute_gets_a_regime(spark, odd_dir):
     labelled = models.market_regimes(spark, odd_dir).where("probability BETWEEN 0.33 AND 1.000001")
     minutes = f"""

@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickledger.errors import ConvergenceError
 from tickledger.functions.clock import utc_date, utc_hour
 from tickledger.operators.cleaning import distinct_ticks
 from tickledger.schemas import DAY_KEY
@@ -76,9 +77,9 @@ def _settle(profiles: DataFrame, centres: list[list[float]], clusters: int) -> l
         if len(moved) < clusters and furthest.distance > 1e-12:
             moved.append(furthest.profile)
         elif len(moved) == len(centres) and np.allclose(moved, centres, rtol=0, atol=1e-12):
-            break
+            return centres
         centres = moved
-    return centres
+    raise ConvergenceError(f"The clusters were still moving after {_MAX_ITERATIONS} further passes")
 
 
 def _assign(profiles: DataFrame, centres: list[list[float]]) -> DataFrame:

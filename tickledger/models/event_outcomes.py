@@ -21,7 +21,9 @@ BAR_COLUMNS = (*DAY_KEY, "ts_second", "ticks", "close", "max_spread")
 _MEMORIES = (3, 48)
 _BACKGROUND = tuple(f"{measure}_{hours}" for measure in ("range", "activity") for hours in _MEMORIES)
 _MOMENT = ("change_size", "pause_size", "spread_size", "bar_activity", "recent_activity", "recent_range")
-FEATURES = (*(f"is_{kind}" for kind in EVENT_TYPES), *_MOMENT, *_BACKGROUND, *supervised.TIME_OF_DAY)
+_KINDS = tuple(f"is_{kind}" for kind in EVENT_TYPES)
+FEATURES = (*_KINDS, *_MOMENT, *_BACKGROUND, *supervised.TIME_OF_DAY)
+FEATURE_SETS = (FEATURES, (*_KINDS, *_MOMENT, *_BACKGROUND), (*_KINDS, *_MOMENT))
 
 
 def _log_pips(distance: Column) -> Column:
@@ -93,7 +95,7 @@ def train_event_outcomes(
     """Learn from the events that were settled before `test_from`, release the model, and score the later ones."""
     examples = materialize(event_inputs(bars, later=later).where("lasted IS NOT NULL"))
     training = examples.where(seconds_between("ts_second", hour_start(F.lit(test_from))) > later)
-    model = supervised.fit_classifier(training, FEATURES, "lasted")
-    supervised.store_model(model, releases)
+    model = supervised.fit_best_classifier(training, FEATURE_SETS, "lasted")
     scored = score_events(model, examples.where(F.col("date") >= test_from))
-    return supervised.evaluate_classifier(training, scored, "lasted", "p_lasting")
+    evaluation = supervised.evaluate_classifier(training, scored, "lasted", "p_lasting")
+    return supervised.store_model(model, evaluation, releases)

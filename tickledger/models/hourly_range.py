@@ -1,9 +1,10 @@
 """Forecasting how far the price will range in the coming hour."""
 
 import datetime as dt
+from functools import partial
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickledger.functions.clock import HOUR, period_start, seconds_between, utc_hour
@@ -17,7 +18,9 @@ from tickledger.workspace import materialize
 # Trailing means over so many quoted hours: the last one, a session, a day and a trading week.
 _MEMORIES = (1, 6, 24, 120)
 _SAME_HOUR_DAYS = 20
-FEATURES = (*(f"range_{hours}" for hours in _MEMORIES), "range_same_hour", "activity_surprise", *supervised.TIME_OF_DAY)
+_RANGES = tuple(f"range_{hours}" for hours in _MEMORIES)
+FEATURES = (*_RANGES, "range_same_hour", "activity_surprise", *supervised.TIME_OF_DAY)
+FEATURE_SETS = (FEATURES, (*_RANGES, *supervised.TIME_OF_DAY), _RANGES)
 
 
 def range_inputs(ticks: DataFrame) -> DataFrame:
@@ -51,19 +54,25 @@ def range_inputs(ticks: DataFrame) -> DataFrame:
 
 def score_range(model: PipelineModel, inputs: DataFrame) -> DataFrame:
     """`forecast_pips` for each of `range_inputs`."""
-    forecast = F.greatest(F.expm1(F.expr("range_24 + prediction")), F.lit(0.0)).alias("forecast_pips")
+    forecast = _forecast().alias("forecast_pips")
     return model.transform(inputs).select("symbol", "hour_start", "range_pips", "previous_pips", forecast)
 
 
 def train_range(ticks: DataFrame, test_from: dt.date, releases: Releases) -> supervised.Evaluation:
     """Learn from the days before `test_from` how an hour departs from the last day's mean, and score the rest."""
     examples = materialize(range_inputs(ticks))
-    departure = F.expr("log1p(range_pips) - range_24")
-    model = supervised.fit_regression(examples.where(F.col("date") < test_from), FEATURES, departure)
-    supervised.store_model(model, releases)
-    return supervised.evaluate(
+    training = examples.where(F.col("date") < test_from)
+    fit = partial(supervised.fit_regression, target=F.expr("log1p(range_pips) - range_24"))
+    error = F.avg(F.abs(_forecast() - F.col("range_pips")))
+    model = fit(training, supervised.choose_features(training, FEATURE_SETS, fit, error))
+    evaluation = supervised.evaluate(
         score_range(model, examples.where(F.col("date") >= test_from)),
         "mean absolute error",
         F.expr("avg(abs(forecast_pips - range_pips))"),
         F.expr("avg(abs(previous_pips - range_pips))"),
     )
+    return supervised.store_model(model, evaluation, releases)
+
+
+def _forecast() -> Column:
+    return F.greatest(F.expm1(F.expr("range_24 + prediction")), F.lit(0.0))

@@ -15,7 +15,8 @@ from tickledger.schemas import DAY_KEY
 from tickledger.sources.releases import Releases
 from tickledger.workspace import materialize
 
-FEATURES = ("imbalance", "mean_imbalance", "last_direction", "last_size", "inner_size")
+_SIZES, _MOVES = ("imbalance", "mean_imbalance"), ("last_direction", "last_size", "inner_size")
+FEATURE_SETS = ((*_SIZES, *_MOVES), _SIZES, _MOVES)
 
 
 def second_moves(ticks: DataFrame, max_pause: int = 60) -> DataFrame:
@@ -65,10 +66,9 @@ def train_direction(ticks: DataFrame, test_from: dt.date, releases: Releases) ->
     """Learn the direction from the days before `test_from`, release the model, and score the days from then on."""
     examples = materialize(direction_inputs(second_moves(ticks)).where("went_up IS NOT NULL"))
     training = examples.where(F.col("date") < test_from)
-    model = supervised.fit_classifier(training, FEATURES, "went_up")
-    supervised.store_model(model, releases)
+    model = supervised.fit_best_classifier(training, FEATURE_SETS, "went_up")
     scored = score_direction(model, examples.where(F.col("date") >= test_from))
-    return supervised.evaluate_classifier(training, scored, "went_up", "p_up")
+    return supervised.store_model(model, supervised.evaluate_classifier(training, scored, "went_up", "p_up"), releases)
 
 
 def walk_forward(moves: DataFrame, min_training: int = 20, ridge: float = 1.0) -> DataFrame:

@@ -1,5 +1,9 @@
 """Calm, active and stressed minutes, as the hidden states of a Gaussian Markov model.
 
+A minute shows two things, each relative to what is usual for its symbol: its tick count, and its *strain*, the size
+of its move plus its mean spread, which is what a round trip on the wrong side would have cost. *Stressed* is the state
+of highest strain, whether from moves or from spreads. Of the other two, *active* has more ticks than *calm*.
+
 Each symbol's day is one sequence of at most 1,440 minutes. In every Baum-Welch iteration, tasks work out the
 expected counts of their own days and Spark adds them up; only those few dozen sums are collected.
 """
@@ -14,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickledger.errors import ConvergenceError
 from tickledger.functions.clock import MINUTE, period_start, seconds_between
 from tickledger.functions.quotes import spread
-from tickledger.functions.statistics import clamp
 from tickledger.limits import PIPS_PER_UNIT
 from tickledger.operators.bars import candle
 from tickledger.operators.keyed import lookup
@@ -26,13 +30,13 @@ from tickledger.sources.tables import write_parquet
 from tickledger.workspace import materialize
 
 REGIMES = ("calm", "active", "stressed")
-OBSERVED = ("return_pips", "spread_pips", "ticks")
+MEASURED = ("return_pips", "spread_pips", "ticks")
+OBSERVED = {"strain": "abs(return_pips) + spread_pips", "activity": "ticks"}
 
 _DAYS_PER_CHUNK = 256
 # Observations are standardised and partly discrete; without a floor a state would shrink onto a single value.
 _MIN_VARIANCE = 0.25
 _MIN_SCALE = 0.01
-_MAX_DEVIATIONS = 6.0
 
 
 @dataclass(frozen=True)
@@ -46,14 +50,14 @@ class RegimeModel:
 
     @classmethod
     def initial(cls) -> RegimeModel:
-        """Sticky states: quiet, busy with ordinary spreads, and large moves with wide spreads."""
-        mean = np.array([[-0.5, 0.0, -0.7], [0.3, -0.2, 0.7], [1.5, 1.5, 0.5]])
-        return cls(np.full(3, 1 / 3), 0.1 + 0.7 * np.eye(3), mean, np.ones((3, 3)))
+        """Sticky states that start out as their definitions say."""
+        mean = np.array([[-0.5, -0.7], [0.0, 0.7], [1.7, 0.5]])
+        return cls(np.full(3, 1 / 3), 0.1 + 0.7 * np.eye(3), mean, np.ones_like(mean))
 
     @classmethod
     def from_counts(cls, counts: np.ndarray) -> RegimeModel:
         """The best model for summed `expectations`. One imagined minute per state keeps unused states defined."""
-        start, weight, transition, first, second = np.split(counts.reshape(3, -1), [1, 2, 5, 8], axis=1)
+        start, weight, transition, first, second = np.split(counts.reshape(3, -1), [1, 2, 5, 7], axis=1)
         prior = cls.initial()
         start, transition = start[:, 0] + prior.start, transition + prior.transition
         mean = (first + prior.mean) / (weight + 1)
@@ -61,21 +65,24 @@ class RegimeModel:
         return cls(start / start.sum(), transition / transition.sum(axis=1, keepdims=True), mean, variance)
 
     def named_in_order(self) -> RegimeModel:
-        """The same model with its states as in `REGIMES`: stressed has the largest moves and spreads."""
-        stressed = int(self.mean[:, :2].sum(axis=1).argmax())
-        order = [*sorted({0, 1, 2} - {stressed}, key=lambda state: self.mean[state, 2]), stressed]
+        """The same model with its states as in `REGIMES`: by strain, and then by activity."""
+        stressed = int(self.mean[:, 0].argmax())
+        order = [*sorted({0, 1, 2} - {stressed}, key=lambda state: self.mean[state, 1]), stressed]
         transition = self.transition[np.ix_(order, order)]
         return RegimeModel(self.start[order], transition, self.mean[order], self.variance[order])
 
     def expectations(self, days: pa.ListArray) -> tuple[np.ndarray, np.ndarray, float]:
         """Forward-backward on many days at once: each minute's state probabilities, counts, log likelihood."""
-        observed = days.flatten().flatten().to_numpy().reshape(-1, len(OBSERVED))
+        observed = days.flatten().flatten().to_numpy().reshape(-1, self.mean.shape[1])
         lengths = days.value_lengths().to_numpy()
         is_real = np.arange(lengths.max()) < lengths[:, None]
         scaled = (observed[:, None] - self.mean) ** 2 / self.variance
+        log_density = -0.5 * (scaled + np.log(2 * np.pi * self.variance)).sum(axis=2)
+        # Densities are taken relative to each minute's highest, so that no outlier, however far, underflows.
+        peak = log_density.max(axis=1, keepdims=True)
         # Padding is equally likely in every state, so it changes nothing about the minutes before it.
         density = np.ones((*is_real.shape, len(REGIMES)))
-        density[is_real] = np.exp(-0.5 * (scaled + np.log(2 * np.pi * self.variance)).sum(axis=2))
+        density[is_real] = np.exp(log_density - peak)
 
         forward, backward, scale = np.empty_like(density), np.ones_like(density), np.empty(is_real.shape)
         expected = self.start
@@ -92,7 +99,7 @@ class RegimeModel:
         moves = self.transition * (forward[:, :-1][is_real[:, 1:]].T @ (evidence * backward)[:, 1:][is_real[:, 1:]])
         openings = (forward[:, 0] * backward[:, 0]).sum(axis=0)
         counts = np.column_stack([openings, states.sum(axis=0), moves, states.T @ observed, states.T @ observed**2])
-        return states, counts.ravel(), float(np.log(scale[is_real]).sum())
+        return states, counts.ravel(), float(np.log(scale[is_real]).sum() + peak.sum())
 
 
 def minute_observations(ticks: DataFrame) -> DataFrame:
@@ -104,39 +111,36 @@ def minute_observations(ticks: DataFrame) -> DataFrame:
     follows = seconds_between(F.lag("minute_start").over(day), "minute_start") == MINUTE
     origin = F.when(follows, F.lag("close").over(day)).otherwise(F.col("open"))
     with_return = minutes.withColumn("return_pips", (F.col("close") - origin) * PIPS_PER_UNIT)
-    return with_return.select(*DAY_KEY, "minute_start", *OBSERVED)
+    return with_return.select(*DAY_KEY, "minute_start", *MEASURED)
 
 
 def day_sequences(minutes: DataFrame) -> DataFrame:
     """One row per day with its `minutes` in order and their `observed` sizes, standardised within the symbol."""
     minutes = materialize(minutes)
-    sizes = {name: F.log1p(F.abs(name)) for name in OBSERVED}
+    sizes = {name: F.log1p(F.expr(size)) for name, size in OBSERVED.items()}
     norms = minutes.groupBy("symbol").agg(
         *(F.avg(size).alias(f"mean_{name}") for name, size in sizes.items()),
         *(F.greatest(F.stddev_pop(size), F.lit(_MIN_SCALE)).alias(f"scale_{name}") for name, size in sizes.items()),
     )
-    deviations = [
-        clamp((size - F.col(f"mean_{name}")) / F.col(f"scale_{name}"), -_MAX_DEVIATIONS, _MAX_DEVIATIONS)
-        for name, size in sizes.items()
-    ]
-    minute = F.struct("minute_start", *OBSERVED, F.array(*deviations).alias("observed"))
+    deviations = [(size - F.col(f"mean_{name}")) / F.col(f"scale_{name}") for name, size in sizes.items()]
+    minute = F.struct("minute_start", *MEASURED, F.array(*deviations).alias("observed"))
     scaled = lookup(minutes, materialize(norms), ["symbol"], spread_by="minute_start")
     return scaled.groupBy(*DAY_KEY).agg(F.sort_array(F.collect_list(minute)).alias("minutes"))
 
 
-def fit_regimes(sequences: DataFrame, max_iterations: int = 30, tolerance: float = 0.001) -> RegimeModel:
-    """Baum-Welch until the log likelihood per minute gains less than `tolerance`."""
+def fit_regimes(sequences: DataFrame, max_iterations: int = 500, tolerance: float = 0.001) -> RegimeModel:
+    """Baum-Welch until the log likelihood per minute gains less than `tolerance`; an error if it never does."""
     model, best = RegimeModel.initial(), -np.inf
     for _ in range(max_iterations):
         totals = _expected_totals(sequences, model)
         if not len(totals):
-            break
+            return model
         minutes, likelihood, counts = totals[0], totals[1], totals[2:]
         model = RegimeModel.from_counts(counts)
         if likelihood / minutes - best < tolerance:
-            break
+            return model.named_in_order()
         best = likelihood / minutes
-    return model.named_in_order()
+    raise ConvergenceError(f"The regimes were still changing after {max_iterations} passes")
 
 
 def label_minutes(sequences: DataFrame, model: RegimeModel) -> DataFrame:
@@ -155,7 +159,7 @@ def label_minutes(sequences: DataFrame, model: RegimeModel) -> DataFrame:
         sequences.select("symbol", "minutes", state_probabilities("minutes.observed").alias("states"))
         .select("symbol", "states", F.posexplode("minutes"))
         .select("symbol", "col.*", chances.alias("chances"))
-        .select("symbol", "minute_start", regime.alias("regime"), highest.alias("probability"), *OBSERVED)
+        .select("symbol", "minute_start", regime.alias("regime"), highest.alias("probability"), *MEASURED)
     )
 
 

@@ -1,10 +1,12 @@
 """Fitting, storing and applying the linear models that the forecasts share."""
 
-import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -13,15 +15,16 @@ from pyspark.sql import functions as F
 
 from tickledger.functions.clock import utc_hour
 from tickledger.functions.statistics import clamp, log_loss
+from tickledger.sources.day_store import distinct_dates
 from tickledger.sources.releases import Releases
-
-log = logging.getLogger(__name__)
+from tickledger.sources.tables import store_figures
 
 TIME_OF_DAY = ("day_sine", "day_cosine", "half_day_sine", "half_day_cosine")
 
 _RIDGE = 0.001
 _TOLERANCE = 0.001
 _LEAST_PROBABILITY = 1e-6
+_VALIDATION_SHARE = 0.2
 
 
 @dataclass(frozen=True)
@@ -66,6 +69,37 @@ def _fit(
     return Pipeline(stages=stages).fit(training.select(*features, label.alias("label")).union(prior))
 
 
+def choose_features(
+    training: DataFrame,
+    candidates: Sequence[Sequence[str]],
+    fit: Callable[[DataFrame, Sequence[str]], PipelineModel],
+    error: Column,
+) -> Sequence[str]:
+    """The candidate with the least aggregate `error` on the last fifth of the training dates, if fitted on the others.
+
+    Held-out days thus have no part in the choice. With fewer than two dates, the first candidate is taken.
+    """
+    dates = sorted(distinct_dates(training))
+    if len(dates) < 2:
+        return candidates[0]
+    is_earlier = F.col("date") < dates[-math.ceil(len(dates) * _VALIDATION_SHARE)]
+
+    @inheritable_thread_target(training.sparkSession)
+    def validate(features: Sequence[str]) -> float:
+        return fit(training.where(is_earlier), features).transform(training.where(~is_earlier)).agg(error).first()[0]
+
+    with ThreadPoolExecutor(len(candidates)) as pool:
+        errors = list(pool.map(validate, candidates))
+    return candidates[errors.index(min(errors))]
+
+
+def fit_best_classifier(training: DataFrame, candidates: Sequence[Sequence[str]], outcome: str) -> PipelineModel:
+    """`fit_classifier` on the features that `choose_features` picks by log loss."""
+    error = log_loss(outcome, clamp(F.col("prediction"), _LEAST_PROBABILITY, 1 - _LEAST_PROBABILITY))
+    fit = partial(fit_classifier, outcome=outcome)
+    return fit(training, choose_features(training, candidates, fit, error))
+
+
 def with_probability(model: PipelineModel, examples: DataFrame, name: str) -> DataFrame:
     """Add a classifier's probability that the outcome is true, strictly between 0 and 1."""
     probability = clamp(F.col("prediction"), _LEAST_PROBABILITY, 1 - _LEAST_PROBABILITY)
@@ -73,10 +107,8 @@ def with_probability(model: PipelineModel, examples: DataFrame, name: str) -> Da
 
 
 def evaluate(scored: DataFrame, metric: str, model_error: Column, baseline_error: Column) -> Evaluation:
-    """Take two aggregate errors over the scored examples, and log them."""
-    evaluation = Evaluation(scored, metric, *scored.agg(model_error, baseline_error).first())
-    log.info("%s", evaluation)
-    return evaluation
+    """Take two aggregate errors over the scored examples."""
+    return Evaluation(scored, metric, *scored.agg(model_error, baseline_error).first())
 
 
 def evaluate_classifier(training: DataFrame, scored: DataFrame, outcome: str, probability: str) -> Evaluation:
@@ -85,10 +117,13 @@ def evaluate_classifier(training: DataFrame, scored: DataFrame, outcome: str, pr
     return evaluate(scored, "log loss", log_loss(outcome, F.col(probability)), log_loss(outcome, F.lit(share)))
 
 
-def store_model(model: PipelineModel, releases: Releases) -> None:
-    """Release a fitted model."""
+def store_model(model: PipelineModel, evaluation: Evaluation, releases: Releases) -> Evaluation:
+    """Release a fitted model, with its features and held-out errors in `evaluation.json`; pass the evaluation on."""
+    errors = {name: value for name, value in vars(evaluation).items() if name != "scored"}
     with releases.publish() as folder:
         model.save(folder.path)
+        store_figures(folder / "evaluation.json", features=model.stages[0].getInputCols(), **errors)
+    return evaluation
 
 
 def load_model(releases: Releases) -> PipelineModel:
