@@ -8,33 +8,38 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tickledger.errors import MissingInputError, TickLedgerError
+from tickledger.errors import AmbiguousInputError, MissingInputError, TickLedgerError
 from tickledger.jobs import archives as archive_jobs
 from tickledger.jobs import ingest as ingest_jobs
 from tickledger.jobs import repairs
 from tickledger.jobs.calendar import publish_calendar, read_calendar
 from tickledger.jobs.records import import_records
-from tickledger.jobs.stages import run_stages
+from tickledger.jobs.stages import events_table, refresh_stages, run_stages, seconds_table
 from tickledger.limits import POINTS_PER_UNIT, QuoteLimits
 from tickledger.operators import archives
-from tickledger.operators.calendar import FIRST_DAY, LAST_DAY, federal_holidays, requested_days
+from tickledger.operators.calendar import federal_holidays, requested_days
 from tickledger.operators.decoding import for_all_cores, still_needed
 from tickledger.operators.history import status_counts, with_typed_cells
+from tickledger.operators.keyed import only_days, within_dates
 from tickledger.schemas import DAY_KEY, HOUR_BLOBS, INPUT_TABLES, QUOTE
 from tickledger.session import build_session
-from tickledger.sources.archive_store import read_archives
 from tickledger.sources.day_store import time_order
 from tickledger.sources.feed import Feed, hour_addresses, land_hours
 from tickledger.sources.folders import Folder
 from tickledger.sources.lake import Lake
-from tickledger.sources.named_files import export_daily_files, read_archive_files, read_daily_files
-from tickledger.sources.tables import read_parquet
+from tickledger.sources.named_files import ArchiveSearch, export_daily_files, open_archives, read_daily_files
+from tickledger.sources.tables import read_parquet, require_rows
 from tickledger.streaming.records import IncrementalIngest
 from tickledger.streaming.runner import watch_folder
 
 Arguments = argparse.Namespace
 
+# All federal holidays but Juneteenth have had their present rules since 1986, and no tick history is older.
+CALENDAR_SPAN = dt.date(1986, 1, 1), dt.date(2099, 12, 31)
+_SECONDS_BETWEEN_RELEASES = 3_600
+
 
 def calendar(lake: Lake, args: Arguments) -> None:
     """Build, check and publish the calendar that the other jobs validate against."""
@@ -60,18 +65,27 @@ def fetch(lake: Lake, args: Arguments) -> None:
 def ingest(lake: Lake, args: Arguments) -> None:
     """Decode, clean, validate and store downloaded days, and update manifest and report."""
     inputs = _days(lake, args), _downloads(lake), read_calendar(lake.calendar)
-    if args.archive or args.retire_days:
-        folder = ingest_jobs.ingest_and_archive(*inputs, lake, _options(args), retire_days=args.retire_days)
-        print(f"Archives are in {folder.path}")
+    if args.retire_days:
+        archived = ingest_jobs.ingest_and_archive(*inputs, lake, _options(args), retire_days=True)
+        print(f"{archived.count()} ticks are archived")
+    elif args.archive:
+        days = ingest_jobs.ingest_and_extend(*inputs, lake, _options(args))
+        _require_passed_audit(lake)
+        print(f"{days.selectExpr('zeroifnull(sum(rows))').first()[0]} ticks are archived")
     else:
         print(ingest_jobs.ingest_days(*inputs, lake, _options(args)))
 
 
 def follow(lake: Lake, args: Arguments) -> None:
-    """Ingest whatever has been downloaded since the last call; with --every, keep doing so."""
+    """Ingest whatever has been downloaded since the last call; with --every, keep doing so and release hourly."""
     job = IncrementalIngest(lake.root, read_calendar(lake.calendar), _options(args))
-    job.start(watch_folder(_landing(lake), HOUR_BLOBS), args.every).awaitTermination()
-    job.read().agg(*status_counts()).show()
+    stream = watch_folder(_landing(lake), HOUR_BLOBS)
+    job.catch_up(stream).agg(*status_counts()).show()
+    while args.every:
+        query = job.start(stream, args.every)
+        query.awaitTermination(_SECONDS_BETWEEN_RELEASES)
+        query.stop()
+        job.catch_up(stream).agg(*status_counts()).show()
 
 
 def rebuild(lake: Lake, args: Arguments) -> None:
@@ -82,9 +96,9 @@ def rebuild(lake: Lake, args: Arguments) -> None:
 
 def audit(lake: Lake, args: Arguments) -> None:
     """Count the archives against the daily ticks, and refresh the records of the symbols that agree."""
-    archive_jobs.audit(_ticks(lake, args), _archive(lake, args), read_calendar(lake.calendar), lake, _limits(args))
-    if failures := lake.failed_audits.read().count():
-        raise TickLedgerError(f"{failures} symbols failed; see {lake.failed_audits.root.path}")
+    ticks, archive = _ticks_of_archives(lake, args), _archive(lake, args)
+    archive_jobs.audit(ticks, archive, read_calendar(lake.calendar), lake, _limits(args))
+    _require_passed_audit(lake)
     print("All archives match")
 
 
@@ -96,7 +110,8 @@ def compact(lake: Lake, args: Arguments) -> None:
 
 def merge(lake: Lake, args: Arguments) -> None:
     """Publish archives in which each of the daily files replaces its day."""
-    written = archive_jobs.merge_days(_archive(lake, args), _ticks(lake, args), lake.archives, lake.untimed)
+    ticks = _ticks_of_archives(lake, args)
+    written = archive_jobs.merge_days(_archive(lake, args), ticks, lake.archives, lake.untimed)
     print("{} days, {} rows".format(*written.selectExpr("count(*)", "sum(rows)").first()))
 
 
@@ -119,13 +134,20 @@ def splice(lake: Lake, args: Arguments) -> None:
     """Put one missing day into the archives and append the newer days."""
     cutoff = dt.datetime.combine(args.cutoff or args.gap_day + dt.timedelta(days=1), dt.time(), dt.UTC)
     plan = archives.Splice(args.gap_day, cutoff, args.extension_from)
-    print(archive_jobs.splice(_archive(lake, args), _ticks(lake, args), plan, lake.archives))
+    gap = _named_files(lake, args.gap_file) if args.gap_file else None
+    print(archive_jobs.splice(_archive(lake, args), _ticks_of_archives(lake, args), plan, lake.archives, gap))
 
 
 def show(lake: Lake, args: Arguments) -> None:
     """Print the first, the last or some random rows of a symbol's archive."""
-    archive = _archive(lake, args)
-    archive = archive.where(archive.symbol == args.symbol)
+    if args.archive_file:
+        archive = _archive(lake, args).where(F.col("symbol") == args.symbol)
+    elif args.archive_files:
+        archive = open_archives({args.symbol: _search(lake, args).find(args.symbol)})
+    elif args.seed is None:
+        archive = lake.archives.read_ends(args.symbol, args.rows)
+    else:
+        archive = lake.archives.read(lake.archives.catalog().where(F.col("symbol") == args.symbol))
     if args.seed is not None:
         rows = archives.sample(archive, args.rows, args.seed)
     else:
@@ -149,6 +171,13 @@ def stages(lake: Lake, args: Arguments) -> None:
         report.account.groupBy().sum().show()
 
 
+def refresh(lake: Lake, args: Arguments) -> None:
+    """Bring the stored bars and events up to date with the downloads of some days, and count the changed events."""
+    days, tables = _days(lake, args), (seconds_table(lake.seconds), events_table(lake.events))
+    blobs = only_days(within_dates(_downloads(lake), days), days, "blob_id")
+    refresh_stages(blobs, *tables, _options(args)).groupBy("event_type", "change").count().show()
+
+
 def adopt(lake: Lake, args: Arguments) -> None:
     """Take over a symbol's existing manifest and report, CSV files without a symbol column."""
     manifest, report = (Folder(lake.root.spark, path) for path in (args.manifest, args.report))
@@ -166,7 +195,7 @@ def _days(lake: Lake, args: Arguments) -> DataFrame:
 
 
 def _landing(lake: Lake) -> Folder:
-    if not lake.landing.exists():
+    if not any(name.startswith("date=") for name in lake.landing.names()):
         raise MissingInputError(f"Nothing has been fetched into {lake.landing.path}")
     return lake.landing
 
@@ -179,10 +208,34 @@ def _ticks(lake: Lake, args: Arguments) -> DataFrame:
     return read_daily_files(Folder(lake.root.spark, args.daily_files)) if args.daily_files else lake.days.read()
 
 
+def _ticks_of_archives(lake: Lake, args: Arguments) -> DataFrame:
+    """Archives from outside the lake concern only their own symbols."""
+    ticks = _ticks(lake, args)
+    symbols = dict(args.archive_file or ()) or args.archive_files and _search(lake, args).find_all()
+    return ticks.where(F.col("symbol").isin(list(symbols))) if symbols else ticks
+
+
 def _archive(lake: Lake, args: Arguments) -> DataFrame:
+    if args.archive_file:
+        return _named_files(lake, args.archive_file)
     if args.archive_files:
-        return read_archive_files(Folder(lake.root.spark, args.archive_files))
-    return read_archives(lake.archives.current())
+        return open_archives(_search(lake, args).find_all())
+    return require_rows(lake.archives.read(), f"archives in {lake.archives.root.path}")
+
+
+def _search(lake: Lake, args: Arguments) -> ArchiveSearch:
+    return ArchiveSearch(Folder(lake.root.spark, args.archive_files))
+
+
+def _named_files(lake: Lake, pairs: Sequence[Sequence[str]]) -> DataFrame:
+    if len(dict(pairs)) < len(pairs):
+        raise AmbiguousInputError("A symbol can have only one file")
+    return open_archives({symbol: Folder(lake.root.spark, path) for symbol, path in pairs})
+
+
+def _require_passed_audit(lake: Lake) -> None:
+    if failures := lake.failed_audits.read().count():
+        raise TickLedgerError(f"{failures} symbols failed; see {lake.failed_audits.root.path}")
 
 
 def _limits(args: Arguments) -> QuoteLimits:
@@ -204,7 +257,10 @@ def _parser() -> argparse.ArgumentParser:
     decoding.add_argument("--price-scale", type=float, default=POINTS_PER_UNIT, help="points per unit of price")
     decoding.add_argument("--ask-volume-first", action="store_true", help="name the volumes as the feed does")
     dailies.add_argument("--daily-files", help="a folder of named daily files to read instead of the lake's days")
-    archived.add_argument("--archive-files", help="single-file archives to read instead of the lake's archives")
+    by_path = {"nargs": 2, "action": "append", "metavar": ("SYMBOL", "PATH")}
+    outside = archived.add_mutually_exclusive_group()
+    outside.add_argument("--archive-files", help="a folder with one archive per symbol, to read instead of the lake's")
+    outside.add_argument("--archive-file", help="an archive of any name, to read instead of the lake's", **by_path)
 
     parser = argparse.ArgumentParser(prog="tickledger", description=__doc__)
     parser.add_argument("lake", help="the lake's folder")
@@ -218,8 +274,8 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command(calendar)
     option("--holidays", help="a Parquet table of date and holiday_name; US federal holidays by default")
-    option("--first", type=day, default=FIRST_DAY)
-    option("--last", type=day, default=LAST_DAY)
+    option("--first", type=day, default=CALENDAR_SPAN[0])
+    option("--last", type=day, default=CALENDAR_SPAN[1])
     option = command(fetch, days)
     option("--feed-url", required=True)
     option("--missing-only", action="store_true", help="skip hours that already have a readable body")
@@ -227,8 +283,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--attempts", type=int, default=Feed.attempts)
     option("--wait-between-hours", type=float, default=Feed.wait_between_hours)
     option = command(ingest, days, limits, decoding)
-    option("--archive", action="store_true", help="also combine the days into archives")
-    option("--retire-days", action="store_true", help="keep only the archives")
+    option("--archive", action="store_true", help="also combine all stored days of the symbols into archives")
+    option("--retire-days", action="store_true", help="add the days to the archives and keep no daily files")
     option("--retract-issues", action="store_true", help="drop reported issues that no longer fire")
     option = command(follow, limits, decoding)
     option("--every", help="an interval such as '1 minute'")
@@ -244,6 +300,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command(splice, dailies, archived)
     option("--gap-day", type=day, required=True)
     option("--cutoff", type=day, help="the gap goes before this day; by default the day after it")
+    option("--gap-file", help="take the gap from this file and not from the daily ticks", **by_path)
     option("--extension-from", type=day, required=True)
     option = command(show, archived)
     option("symbol")
@@ -254,6 +311,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--rows", type=int, default=20)
     option = command(stages, limits)
     option("--run", action="store_true")
+    command(refresh, days, limits, decoding)
     option = command(adopt)
     option("symbol")
     option("--manifest", required=True)
