@@ -37,7 +37,8 @@ def odd_texts() -> list[str | None]:
     return [
         *(None, "", " ", " \t\r\n\x0b\x0c", "", None, "a", "A", "a b", "a  B", "a b c", "123 456", "?!"),
         *("\x00" * 450, "a b c\x1fd\x85e", "É é İ ß 語 😀" * 40, "a" * 5000, "ab " * 700, "it's  we'll\n\n x"),
-        *(story, story, story.replace(" ", " \n"), f" {story}", story.upper(), edited(story, 2, 1), edited(story, 30, 2)),
+        *(story, story, story.replace(" ", " \n"), f" {story}", story.upper()),
+        *(edited(story, 2, 1), edited(story, 30, 2)),
         *(long, edited(long, 25, 3), f"{prose(50, 4)} {story[:400]} {prose(50, 5)}", "Under the MIT\n-- License."),
     ]
 

@@ -43,7 +43,8 @@ def test_jumbles_and_all_characters_encode_as_in_the_public_library(spark, name)
 
 def test_edits_give_the_encoding_of_the_edited_text(spark):
     draw, ids_of = random.Random(1), public_encoding().encode_ordinary
-    cases = [(None, None, None, "new", "new"), (ids_of("it i"), None, None, "s", "it is"), (ids_of("ab"), -4, 1, None, "b")]
+    cases = [(None, None, None, "new", "new"), (ids_of("it i"), None, None, "s", "it is")]
+    cases.append((ids_of("ab"), -4, 1, None, "b"))
     for text in (jumble(draw, 60) for _ in range(1500)):
         (start, stop), new = sorted(draw.choices(range(len(text) + 1), k=2)), jumble(draw, 4)
         offsets = len(text[:start].encode()), len(text[:stop].encode())

@@ -25,7 +25,8 @@ def test_expressions(expression, restriction, labels):
 
 
 @pytest.mark.parametrize(
-    "expression", ["", "OR MIT", "MIT AND", "(MIT", "()", "MIT OR OR ISC", "(MIT) WITH x", "MIT WITH (x)", "a WITH b WITH c"]
+    "expression",
+    ["", "OR MIT", "MIT AND", "(MIT", "()", "MIT OR OR ISC", "(MIT) WITH x", "MIT WITH (x)", "a WITH b WITH c"],
 )
 def test_malformed_expressions(expression):
     assert evaluate(expression) is None

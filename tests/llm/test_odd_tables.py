@@ -32,8 +32,10 @@ ROWS = [
     (4, LONG, "en", "books"),
 ]
 # Names that the operators add or use on the way, in another case where that matters, and one that needs quoting.
-CLASHES = """document _document bytes fresh copy Copies size kept keep_id node start label weight quality_score restriction
-             token_ids decoded replaced ambiguous n_shingles removed_spans count _salt a.b""".split()
+CLASHES = """
+    document _document bytes fresh copy Copies size kept keep_id node start label weight quality_score restriction
+    token_ids decoded replaced ambiguous n_shingles removed_spans count _salt a.b
+""".split()
 OPERATORS = {
     "near_copies": mark_near_copies,
     "exact_copies": mark_exact_copies,

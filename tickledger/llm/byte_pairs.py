@@ -186,7 +186,8 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def spell(lists: pa.Array) -> tuple:
         ids = lists.flatten()
         known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(spellings.value)))
-        tokens = as_lists(spellings.value.take(pc.if_else(known, ids, None)), lists.value_lengths().fill_null(0).tolist())
+        lengths = lists.value_lengths().fill_null(0).tolist()
+        tokens = as_lists(spellings.value.take(pc.if_else(known, ids, None)), lengths)
         return (pc.if_else(lists.is_valid(), pc.binary_join(tokens, b""), None),)
 
     return with_computed(rows, spell, "decoded binary", F.col("token_ids"))

@@ -53,5 +53,6 @@ def spanning_stars(nodes: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, n
 
 
 def _rename(pairs: DataFrame, column: str, beside: str, names: DataFrame) -> DataFrame:
-    found = lookup(pairs, names.select("node", "component").toDF(column, "name"), [column], spread_by=beside, how="left")
+    names = names.select("node", "component").toDF(column, "name")
+    found = lookup(pairs, names, [column], spread_by=beside, how="left")
     return found.select(beside, F.coalesce("name", column).alias(column))

@@ -31,7 +31,7 @@ class SparseRows:
 
     @classmethod
     def count(cls, rows: int, bits: int, grams: Iterable[tuple[np.ndarray, np.ndarray]]) -> SparseRows:
-        """From arrays of row numbers and of hashes. A value is the root of its bucket's share, so rows have length 1."""
+        """From arrays of rows and of hashes. A value is the root of its bucket's share, so rows have length 1."""
         key_type = np.uint32 if rows << bits < 1 << 32 else np.uint64
         keys = [
             row.astype(key_type) << key_type(bits) | (scramble(hashes) >> np.uint64(64 - bits)).astype(key_type)

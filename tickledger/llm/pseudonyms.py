@@ -104,7 +104,8 @@ def _replace(match: Column, formats: Sequence[Format], secret: str, restore: boo
 
     def taken_apart(form: Format) -> tuple[Column, Column]:
         whole = rf"\A({form.prefix})({form.body})({form.suffix})\z"
-        parts = [F.regexp_extract(match, whole, n).alias(name) for n, name in enumerate(["prefix", "body", "suffix"], 1)]
+        groups = {"prefix": 1, "body": 2, "suffix": 3}
+        parts = [F.regexp_extract(match, whole, group).alias(name) for name, group in groups.items()]
         codec = F.lit(codecs.index(form.codec)).alias("codec")
         return match.rlike(whole), F.struct(F.lit(form.kind).alias("kind"), codec, *parts)
 

@@ -73,7 +73,8 @@ def word_grams(texts: pa.Array, bits: int) -> SparseRows:
     repeats = np.zeros(len(words), bool)
     for gap in (1, 2):
         repeats[gap:] |= (words[gap:] == words[:-gap]) & (row[gap:] == row[:-gap])
-    shapes = (kinds[starts] + 4 * repeats + 8 * capitals.clip(max=2) + 32 * (lengths // 4).clip(max=7)).astype(np.uint64)
+    traits = kinds[starts], repeats, capitals.clip(max=2), (lengths // 4).clip(max=7)
+    shapes = sum(trait.astype(np.uint64) << np.uint64(shift) for trait, shift in zip(traits, (0, 2, 3, 5)))
     paired = row[1:] == row[:-1]
     grams = [(row, words), (row, shapes)]
     grams += [(row[1:][paired], (scramble(tokens[:-1]) + tokens[1:])[paired]) for tokens in (words, shapes)]
