@@ -1,5 +1,8 @@
 """The pipeline from end to end."""
 
+import pickle
+import subprocess
+import sys
 from collections import Counter
 
 import pyarrow as pa
@@ -10,7 +13,8 @@ from hypothesis import strategies as st
 import corpus_pipeline
 from tests.llm import by_hand
 from tests.llm.corpora import read_rows, read_texts
-from tickledger.llm.batches import whole_groups
+from tickledger.llm.batches import for_workers, whole_groups
+from tickledger.llm.linear_models import Training
 
 
 def test_every_stage_takes_effect(spark, sample_dir):
@@ -28,6 +32,13 @@ def test_every_stage_takes_effect(spark, sample_dir):
     assert sum(words[doc_id] * n for doc_id, n in copies.items()) == pytest.approx(1.5 * sum(words.values()), rel=0.02)
 
 
+def test_a_broadcast_model_loads_where_the_package_is_not_installed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "broadcast", pickle.dumps)
+    program = "import pickle, sys; sys.modules['tickledger'] = None; print(pickle.load(sys.stdin.buffer).bits)"
+    sent = for_workers(spark.range(1), Training(bits=7))
+    assert subprocess.check_output([sys.executable, "-c", program], input=sent, cwd=tmp_path).strip() == b"7"
+
+
 @given(st.lists(st.integers(0, 9)), st.integers(1, 7), st.integers(1, 7))
 def test_batches_are_cut_only_between_groups(keys, arriving, wanted):
     batches = pa.table({"key": pa.array(sorted(keys), pa.int64())}).to_batches(arriving)

@@ -1,9 +1,11 @@
 """Handing texts to NumPy in Arrow batches of bounded size."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -13,6 +15,21 @@ _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 1 << 20
 
 
+class _WithItsCode:
+    """Broadcasts pickle classes by name. This makes a value bring them along, so that executors need no install."""
+
+    def __init__(self, value: object) -> None:
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
+def for_workers(rows: DataFrame, model: object) -> Broadcast:
+    """Broadcast a model of fixed size, which each Python worker then loads once."""
+    return rows.sparkSession.sparkContext.broadcast(_WithItsCode(model))
+
+
 def with_computed(rows: DataFrame, compute: Callable[..., tuple], schema: str, *inputs: Column) -> DataFrame:
     """Add the columns of `schema`, which `compute` makes from one Arrow array per input. Only those leave the JVM."""
     _bound_batches(rows.sparkSession)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickledger.errors import SettingError
-from tickledger.llm.batches import as_lists, text_bytes, with_computed
+from tickledger.llm.batches import as_lists, for_workers, text_bytes, with_computed
 
 # How the public byte-level vocabularies split a text into pieces, which tokens never span.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -171,7 +171,7 @@ class _Encoder:
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `token_ids`, row by row and without a shuffle. No token is special; null and empty texts give no ids."""
-    encoder = docs.sparkSession.sparkContext.broadcast(_Encoder(vocabulary))
+    encoder = for_workers(docs, _Encoder(vocabulary))
 
     def encode_texts(texts: pa.Array) -> tuple:
         return (encoder.value.encode(texts.to_pylist()),)
@@ -181,7 +181,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `decoded`, the bytes that `token_ids` spell. It is null if the list is, or holds a null or unknown id."""
-    spellings = rows.sparkSession.sparkContext.broadcast(vocabulary.spellings)
+    spellings = for_workers(rows, vocabulary.spellings)
 
     def spell(lists: pa.Array) -> tuple:
         ids = lists.flatten()
@@ -200,7 +200,7 @@ def apply_edits(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     not split a character, and are moved into the text if outside it. A null start appends, a null stop inserts, a
     null replacement deletes, and null ids count as none.
     """
-    encoder = rows.sparkSession.sparkContext.broadcast(_Encoder(vocabulary))
+    encoder = for_workers(rows, _Encoder(vocabulary))
 
     def edit(lists: pa.Array, *edits: pa.Array) -> tuple:
         changes = zip(*(column.to_pylist() for column in edits))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickledger.errors import SettingError
-from tickledger.llm.batches import flat_bytes, with_computed
+from tickledger.llm.batches import flat_bytes, for_workers, with_computed
 from tickledger.llm.linear_models import LinearModel, SparseRows, Training, fit
 
 UNDETERMINED = "und"
@@ -67,7 +67,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, *, min_lead: float
     language that sorts first. Null texts, texts without a letter, and all texts under a model that has learned no
     language are `und`, with score 0, and ambiguous.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = for_workers(docs, model)
 
     def predict(texts: pa.Array, has_letter: pa.Array) -> tuple:
         model = shared.value

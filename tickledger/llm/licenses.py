@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tickledger.errors import SettingError
-from tickledger.llm.batches import text_bytes, with_computed
+from tickledger.llm.batches import for_workers, text_bytes, with_computed
 
 # How far each family of licences restricts reuse. A licence that is not listed counts as closed.
 FREE, ATTRIBUTION, WEAK_COPYLEFT, COPYLEFT, CLOSED = 0.0, 0.25, 0.5, 0.75, 1.0
@@ -86,7 +86,7 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> Data
             raise SettingError(f"The phrase {phrase!r} has no words")
         automaton.add_word(_spaced(words), (len(words), phrase, label))
     automaton.make_automaton()
-    shared = docs.sparkSession.sparkContext.broadcast(automaton)
+    shared = for_workers(docs, automaton)
 
     def scan(texts: pa.Array) -> tuple:
         return tuple(zip(*(_scan(text, shared.value) for text in texts.to_pylist())))

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickledger.llm.batches import flat_bytes, scramble, text_bytes, with_computed
+from tickledger.llm.batches import flat_bytes, for_workers, scramble, text_bytes, with_computed
 from tickledger.llm.documents import uniform, unused_name
 from tickledger.llm.linear_models import LinearModel, SparseRows, Training, fit, sigmoid
 from tickledger.operators.keyed import lookup
@@ -36,7 +36,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, training: Training =
 
 def score_quality(docs: DataFrame, model: LinearModel, *, name: str = "quality_score") -> DataFrame:
     """Add the probability of label 1, from the text alone and without a shuffle. Null scores as an empty text does."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = for_workers(docs, model)
 
     def score(texts: pa.Array) -> tuple:
         return (sigmoid(shared.value.margins(word_grams(texts, shared.value.bits))[:, 0]),)
