@@ -112,13 +112,15 @@ def fit(
     """Train one classifier per column of `targets`, which has the wanted 0 or 1 for each class.
 
     `examples` has `doc_id`, `bytes` and a `label` from 0; of each class's `class_rows`, about its quota are drawn by
-    hash. Up to sixteen tasks each learn from a part of that sample, and only their weights are collected and averaged.
+    hash, and repeated ones count once. Up to sixteen tasks each learn from a part of that sample, and only their
+    weights are collected and averaged.
     """
     wanted = np.minimum(class_rows, quotas)
     learners = int(np.clip(wanted.sum() // _ROWS_PER_LEARNER, 1, _MAX_LEARNERS))
     shares = F.lit((wanted / np.maximum(class_rows, 1)).tolist())
     sample = examples.withColumn("draw", F.xxhash64("doc_id", "bytes")).where(uniform("draw") < F.get(shares, "label"))
-    dealt = sample.repartitionById(learners, F.pmod("draw", learners).cast("int")).sortWithinPartitions("draw", "label")
+    learner = F.pmod("draw", learners).cast("int")
+    dealt = sample.distinct().repartitionById(learners, learner).sortWithinPartitions("draw", "label")
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         labelled = (
