@@ -61,6 +61,16 @@ def test_lookup_is_salted_beyond_the_broadcast_limit(spark, skewed, how):
         assert_same(salted, skewed.join(table, "key", how))
 
 
+def test_only_the_hot_key_is_spread_by_a_salted_lookup(spark, skewed):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.createDataFrame(skewed.toArrow())
+    joined = lookup(rows, rows.select("key").distinct(), ["key"], spread_by="id", max_broadcast_rows=2)
+    tasks = joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+    assert rows_of(tasks.where("count > 1"), "key") == [("hot",)]
+
+
 def test_first_rows_beyond_the_reach_of_spark_own_limit(skewed):
     rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("id")))
     expected = skewed.withColumn("rank", rank).where("rank <= 1200").drop("rank")

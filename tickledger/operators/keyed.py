@@ -13,6 +13,8 @@ from tickledger.workspace import materialize, shuffle_partitions
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_PUSHED_SYMBOLS = 1_000
 
+_SAMPLES_PER_TASK = 100
+
 
 def stack(tables: Iterable[DataFrame], *, fill_missing: bool = False) -> DataFrame:
     """All rows of one or more tables with the same columns or, with `fill_missing`, nulls for those that one lacks."""
@@ -39,9 +41,12 @@ def lookup(
         return rows.join(F.broadcast(table), list(keys), how)
     if spread_by is None:
         return rows.join(table, list(keys), how)
-    share = max(1.0, rows.count() / shuffle_partitions(rows.sparkSession))
-    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / share).alias("_salts"))
-    # Fewer keys than there are shuffle partitions can exceed the share.
+    total, tasks = rows.count(), shuffle_partitions(rows.sparkSession)
+    fraction = min(1.0, tasks * _SAMPLES_PER_TASK / max(total, 1))
+    share = max(1.0, total * fraction / tasks)
+    sampled = rows.select(*keys).sample(fraction=fraction, seed=0)
+    sizes = sampled.groupBy(*keys).agg(F.ceil(F.count("*") / share).alias("_salts"))
+    # Only about as many keys as there are tasks can exceed the share.
     hot = F.broadcast(materialize(sizes.where("_salts > 1")))
     salts = F.coalesce("_salts", F.lit(1))
     salted = rows.join(hot, list(keys), "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
