@@ -245,6 +245,12 @@ def test_archiving_keeps_other_symbols_and_retired_days(spark, lake):
     assert in_order == sorted(set(in_order))
 
 
+def test_days_without_any_download_give_no_archive(spark, lake):
+    inputs = days(spark, "2024-01-02"), blobs(spark, []), calendar(spark), lake
+    assert jobs.ingest_and_archive(*inputs).isEmpty() and jobs.ingest_and_extend(*inputs).isEmpty()
+    assert rows_of(lake.manifest.read(), "rows", "status") == [("0", "error")] and not archived_rows(lake)
+
+
 def test_only_archives_that_match_the_stored_manifest_are_extended(spark, lake):
     history = ticks(spark, full_day("2024-01-02") + full_day("2024-01-02", symbol=OTHER))
     lake.days.replace_days(history)

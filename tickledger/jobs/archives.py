@@ -15,7 +15,7 @@ from tickledger.operators import archives
 from tickledger.operators.archive_layout import DayRanges, in_order
 from tickledger.operators.calendar import date_span, fill_absent_days
 from tickledger.operators.cleaning import without_nan
-from tickledger.operators.counters import add_up, count_instants, fault_counters, tick_span
+from tickledger.operators.counters import add_up, control_totals, count_instants, fault_counters, tick_span
 from tickledger.operators.keyed import only_days, stack
 from tickledger.operators.reconciliation import compare_counts
 from tickledger.operators.validation import assess_days, assess_ticks
@@ -177,17 +177,13 @@ def _day_ranges(ticks: DataFrame, purpose: str) -> DayRanges:
 
 
 def _write_distinct(ranges: DayRanges, store: ArchiveStore, *aggregates: Column) -> Draft:
-    """Write the distinct ticks, and prove that the files hold as many of each day as the cleaning let through.
-
-    The days' counts are compared through their sum with a hash of the day as weight, which the write itself observes.
-    """
-    cleaned, day_weight = Observation(), F.xxhash64(*DAY_KEY) % (1 << 18)
-    totals = F.count("*").alias("rows"), F.zeroifnull(F.sum(day_weight)).alias("by_day")
-    draft = store.write(ranges.distinct_by_time().observe(cleaned, *totals), *aggregates, extra=["is_new_instant"])
+    """Write the distinct ticks, and check the files against the control totals of what the cleaning let through."""
+    cleaned = Observation()
+    distinct = ranges.distinct_by_time().observe(cleaned, *control_totals(F.lit(1)))
+    draft = store.write(distinct, *aggregates, extra=["is_new_instant"])
     if ranges.layout.rows:
         _require_equal(archive=draft.rows, cleaned=cleaned.get["rows"])
-        by_day = draft.contents.agg(F.sum(day_weight * F.col("rows"))).first()[0]
-        _require_equal(archive_by_day=by_day, cleaned_by_day=cleaned.get["by_day"])
+        _require_equal(archive_by_day=draft.by_day, cleaned_by_day=cleaned.get["by_day"])
     return draft
 
 

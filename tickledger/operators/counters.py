@@ -29,6 +29,12 @@ def tick_span() -> list[Column]:
     return [F.count("*").alias("rows"), *time_span()]
 
 
+def control_totals(rows: Column) -> list[Column]:
+    """Aggregates: all `rows`, and their sum `by_day` with a hash of the day as weight, which moving any would alter."""
+    day_weight = F.xxhash64(*DAY_KEY) % (1 << 18)
+    return [F.zeroifnull(F.sum(rows)).alias("rows"), F.zeroifnull(F.sum(rows * day_weight)).alias("by_day")]
+
+
 def day_counters(days: SplitDays, limits: QuoteLimits = DEFAULT_LIMITS) -> DataFrame:
     """The `COUNTER_FIELDS` of each day. Repeats count only as `dropped_dupes`.
 
