@@ -23,8 +23,8 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # Hundreds of different queries generate more code than the JVM keeps compiled by default.
-        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # Hundreds of short queries generate more code than the JVM keeps by default, and none is worth optimising.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1 -XX:+UseParallelGC",
         # Far from UTC and with daylight saving, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "Australia/Adelaide",
         # So that tables of a few thousand rows can have a hot day.

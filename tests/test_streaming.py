@@ -2,6 +2,7 @@
 
 import datetime as dt
 import itertools
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -25,12 +26,22 @@ from tests.building import (
 from tests.comparing import assert_same, run_sql, running
 from tickledger.plans import inputs, streams, streams_sql
 from tickledger.schemas import DAILY_TICKS, HOUR_BLOBS, INPUT_TABLES
+from tickledger.sources.folders import Folder
 from tickledger.sources.lake import Lake
 from tickledger.sources.tables import table_path
 from tickledger.streaming import records, ticks
 from tickledger.streaming.batch_log import RevisedTable
 from tickledger.streaming.runner import replay_table, watch_folder
 
+STATEMENTS = {
+    ticks.MarketEvents: streams_sql.STREAM_MARKET_EVENTS,
+    ticks.DistinctTicks: streams_sql.STREAM_DEDUPE_TICKS,
+    ticks.LatestQuotes: streams_sql.STREAM_LATEST_QUOTES,
+    ticks.SpreadAlerts: streams_sql.STREAM_SPREAD_ALERTS,
+    records.DayValidation: streams_sql.STREAM_DAY_VALIDATION,
+    records.CurrentManifest: streams_sql.STREAM_MANIFEST_UPSERT,
+}
+
 
 @pytest.fixture
 def deliver(folder, tmp_path):
@@ -46,33 +57,35 @@ def deliver(folder, tmp_path):
     return land_and_run
 
 
-@pytest.mark.parametrize(
-    ("kind", "name", "statement"),
-    [
-        (ticks.DistinctTicks, "daily_ticks", streams_sql.STREAM_DEDUPE_TICKS),
-        (ticks.MarketEvents, "daily_ticks", streams_sql.STREAM_MARKET_EVENTS),
-        (ticks.LatestQuotes, "daily_ticks", streams_sql.STREAM_LATEST_QUOTES),
-        (ticks.SpreadAlerts, "daily_ticks", streams_sql.STREAM_SPREAD_ALERTS),
-        (records.DayValidation, "daily_ticks", streams_sql.STREAM_DAY_VALIDATION),
-        (records.CurrentManifest, "manifest_history", streams_sql.STREAM_MANIFEST_UPSERT),
-    ],
-    ids=["distinct", "events", "latest", "alerts", "validation", "manifest"],
-)
-def test_shuffled_rows_and_a_batch_that_runs_twice(spark, odd_dir, folder, deliver, monkeypatch, kind, name, statement):
-    job = kind(folder, inputs.calendar(spark, odd_dir)) if kind is records.DayValidation else kind(folder)
-    shuffled, apply_batch = pq.read_table(table_path(odd_dir, name)), kind.apply_batch
+@pytest.fixture(scope="module")
+def interrupted(spark, odd_dir, tmp_path_factory):
+    """Each job's result from two halves of shuffled rows, with a stop after the first. All run together."""
+
+    def run(kind, root):
+        class Stopping(kind):
+            def apply_batch(self, batch, batch_id):
+                super().apply_batch(batch, batch_id)
+                raise OSError("stopped before the batch was recorded as done")
+
+        folder = Folder(spark.newSession(), str(root))
+        name = "manifest_history" if kind is records.CurrentManifest else "daily_ticks"
+        settings = [folder, inputs.calendar(folder.spark, odd_dir)] if kind is records.DayValidation else [folder]
+        shuffled = pq.read_table(table_path(odd_dir, name))
+        (root / "landing").mkdir()
+        pq.write_table(shuffled[: len(shuffled) // 2], root / "landing/0.parquet")
+        with pytest.raises(StreamingQueryException, match="stopped before"):
+            Stopping(*settings).catch_up(watch_folder(folder / "landing", INPUT_TABLES[name]))
+        pq.write_table(shuffled[len(shuffled) // 2 :], root / "landing/1.parquet")
+        return kind(*settings).catch_up(watch_folder(folder / "landing", INPUT_TABLES[name]))
 
-    def apply_and_stop(self, batch, batch_id):
-        apply_batch(self, batch, batch_id)
-        raise OSError("stopped before the batch was recorded as done")
+    with ThreadPoolExecutor(len(STATEMENTS)) as pool:
+        yield {kind: pool.submit(run, kind, tmp_path_factory.mktemp("stream")) for kind in STATEMENTS}
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped before"):
-        patch.setattr(kind, "apply_batch", apply_and_stop)
-        deliver(job, shuffled[: len(shuffled) // 2], INPUT_TABLES[name])
-    result = deliver(job, shuffled[len(shuffled) // 2 :], INPUT_TABLES[name])
 
-    expected = run_sql(odd_dir, statement)
-    assert_same(result.select(expected.column_names), expected)
+@pytest.mark.parametrize("kind", STATEMENTS)
+def test_shuffled_rows_and_a_batch_that_runs_twice(odd_dir, interrupted, kind):
+    expected = run_sql(odd_dir, STATEMENTS[kind])
+    assert_same(interrupted[kind].result().select(expected.column_names), expected)
 
 
 def test_a_late_tick_withdraws_the_only_events_of_the_next_day(folder, deliver):
