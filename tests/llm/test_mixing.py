@@ -1,4 +1,4 @@
-"""Pivotal rounding: totals are met, chances are fair, and nothing leaves the JVM."""
+"""Pivotal rounding: totals are met, chances are fair, and reruns agree."""
 
 from collections import Counter
 from statistics import mean

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tests.comparing import assert_same
 from tests.llm.corpora import documents, edited, prose
 from tickledger.llm.byte_pairs import decode, encode
 from tickledger.llm.exact_copies import mark_exact_copies
@@ -18,6 +19,7 @@ from tickledger.llm.pseudonyms import pseudonymize
 from tickledger.llm.quality import score_quality, train_quality_model
 from tickledger.llm.queries import standard_vocabulary
 from tickledger.llm.repeated_passages import remove_repeated_passages
+from tickledger.operators.keyed import lookup
 
 STORY, OTHER, LONG = prose(200, "story"), prose(200, "other"), prose(200_000, "long")
 ROWS = [
@@ -149,3 +151,18 @@ def test_stages_keep_the_expected_rows_unchanged(outcome, name, ids):
     if name != "tokenize":
         assert table.column_names == ["doc_id", "text", "lang", "source", "n_chars", *CLASHES]
         assert all(set(table[clash].to_pylist()) == {"mine"} for clash in CLASHES)
+
+
+def test_results_are_the_same_when_no_table_is_small_enough_to_broadcast(spark, outcome, monkeypatch):
+    findings = {"near_copies": "component_id", "exact_copies": "group_size", "mixture": "copies"}
+    expected = [outcome(name).select(["doc_id", "text", column]) for name, column in findings.items()]
+
+    def run(name: str):
+        session = spark.newSession()
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        return OPERATORS[name](documents(session, ROWS)).select("doc_id", "text", findings[name]).toArrow()
+
+    monkeypatch.setitem(lookup.__kwdefaults__, "max_broadcast_rows", -1)
+    with ThreadPoolExecutor(len(findings)) as pool:
+        for actual, wanted in zip(pool.map(run, findings), expected):
+            assert_same(actual, wanted)

@@ -48,7 +48,7 @@ def _groups(docs: DataFrame, fingerprint_bits: int) -> DataFrame:
     with staging(docs.sparkSession) as stage:
         repeated = stage(_repeated_fingerprints(prints))
         suspects = lookup(prints, repeated, ["fingerprint"], spread_by="document", how="left_semi").select("document")
-        compared = lookup(texts, stage(suspects), ["document"], spread_by="document", how="left_semi")
+        compared = lookup(texts, stage(suspects), ["document"], spread_by=None, how="left_semi")
         equal = compared.groupBy(_normal_text().alias("text")).agg(
             F.min("document.doc_id").alias("keep_id"), F.count("*").alias("group_size")
         )

@@ -52,7 +52,8 @@ def build_index(embeddings: DataFrame, *, shard_rows: int = 8192, degree: int =
 
     dealt = rows.withColumn("shard", F.pmod(F.xxhash64("vec_id", "embedding"), shards))
     dealt = dealt.withColumn("graph", F.size("embedding").cast("long") * shards + F.col("shard"))
-    together = dealt.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("graph")
+    tasks = min(shards, shuffle_partitions(rows.sparkSession))
+    together = dealt.repartitionById(tasks, F.col("shard").cast("int")).sortWithinPartitions("graph")
     return stored(map_batches(together, build_graphs, INDEX_SCHEMA))
 
 
@@ -76,7 +77,7 @@ def nearest_neighbours(
     packed = queries.groupBy(block, F.size("embedding").alias("dimensions")).agg(
         F.collect_list(F.struct("vec_id", "embedding")).alias("queries")
     )
-    tasks = min(shards * blocks, max(shards, shuffle_partitions(index.sparkSession)))
+    tasks = min(shards * blocks, shuffle_partitions(index.sparkSession))
 
     def visits(rows: DataFrame, missing: str, values: int) -> DataFrame:
         repeated = rows.withColumn(missing, F.explode(F.sequence(F.lit(0), F.lit(values - 1))))

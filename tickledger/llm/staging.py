@@ -12,6 +12,8 @@ from tickledger.workspace import new_folder, session_setting
 Stage = Callable[[DataFrame], DataFrame]
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Hashes gain nothing from dictionaries. By default a row group has 100 rows at least, even if each is a whole index.
+_PARQUET = {"compression": "zstd", "parquet.enable.dictionary": "false", "parquet.page.size.row.check.min": "1"}
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -29,5 +31,5 @@ def staging(spark: SparkSession) -> Iterator[Stage]:
 def _through_parquet(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
     with session_setting(spark, _FREE_SHUFFLES, "true"):
-        rows.write.option("parquet.enable.dictionary", "false").parquet(path, compression="zstd")
+        rows.write.options(**_PARQUET).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
