@@ -1,5 +1,7 @@
 """Small cases whose answers were worked out by hand, for results that are otherwise compared only with SQL."""
 
+import math
+
 import numpy as np
 import pytest
 
@@ -7,13 +9,12 @@ from tests.building import OTHER, SYMBOL, archive, at, calendar, day, frame, ful
 from tests.comparing import assert_same
 from tickledger.jobs.repairs import unswap_volumes
 from tickledger.models.next_move import second_moves, walk_forward
-from tickledger.operators import bars, coverage, reconciliation
-from tickledger.operators.archives import Splice
+from tickledger.operators import archives, bars, coverage, history, liquidity, reconciliation
 from tickledger.operators.cleaning import valid_sequence
 from tickledger.operators.events import jump_follow_through
-from tickledger.operators.liquidity import bursts
 from tickledger.operators.resampling import second_grid
 from tickledger.operators.validation import assess_ticks
+from tickledger.operators.volatility import daily_volatility
 
 
 def prices(spark, quotes: dict[str, float]):
@@ -21,6 +22,21 @@ def prices(spark, quotes: dict[str, float]):
     return ticks(spark, [tick(time, price, price) for time, price in quotes.items()])
 
 
+def manifests(spark, *entries: tuple):
+    """Manifest rows without missing hours, from their run, date, count and status."""
+    between = (None, None, "[]", *[None] * 5)
+    rows = [(run, SYMBOL, day(date), count, *between, status, None) for run, date, count, status in entries]
+    return frame(spark, numbered(rows), "manifest_history")
+
+
+@pytest.fixture
+def runs(spark):
+    """A repaired day whose older run was loaded later, a day that got worse, two uncovered days and a Saturday."""
+    repaired = (2, "2024-01-30", "30.0", "ok"), (1, "2024-01-30", "10", "error")
+    worsened = (1, "2024-01-31", "7", "ok"), (3, "2024-01-31", "n/a", "warn")
+    return manifests(spark, *repaired, *worsened, (3, "2024-02-03", "2", "ok"))
+
+
 def test_the_trading_day_ends_an_hour_later_once_summer_time_is_over(spark):
     quotes = {"2025-10-31 20:59:59": 1.1, "2025-10-31 21:00:00": 1.2, "2025-11-02 22:00:00": 1.3}
     quotes |= {"2025-11-03 21:00:00": 1.7, "2025-11-03 21:59:59": 1.5, "2025-11-03 22:00:00": 1.4}
@@ -38,7 +54,8 @@ def test_the_trading_day_ends_an_hour_later_once_summer_time_is_over(spark):
 def test_a_pause_of_exactly_thirty_seconds_ends_a_session_and_midnight_does_not(spark):
     quotes = {"2024-01-02 23:59:50": 1.2, "2024-01-03 00:00:19.999": 1.1, "2024-01-03 00:00:49.999": 1.4}
     first, second, third = map(at, quotes)
-    assert_same(bursts(prices(spark, quotes)).drop("symbol"), [(first, second, 2, -0.1, 0.1), (third, third, 1, 0, 0)])
+    sessions = liquidity.bursts(prices(spark, quotes))
+    assert_same(sessions.drop("symbol"), [(first, second, 2, -0.1, 0.1), (third, third, 1, 0, 0)])
 
 
 def test_walk_forward_weights_solve_the_ridge_problem(spark):
@@ -100,7 +117,7 @@ def test_archive_and_daily_files_are_compared_quote_by_quote(spark):
     stored = archive(spark, [shared, shared, shared, old])
     daily = ticks(spark, [shared, shared, new, tick("2024-01-09 10:00:00")])
     assert_same(reconciliation.compare_quotes(stored, daily), [(SYMBOL, day("2024-01-03"), 1, 1, 1, old[2])])
-    overlap = reconciliation.splice_overlap(stored, daily, Splice(old[1], at("2024-01-04"), day("2024-01-08")))
+    overlap = reconciliation.splice_overlap(stored, daily, archives.Splice(old[1], at("2024-01-04"), day("2024-01-08")))
     assert_same(overlap.drop("symbol", "date"), [("gap", 3, 4, 2, True), ("extension", 1, 0, 0, False)])
 
 
@@ -122,11 +139,55 @@ def test_a_delay_counts_from_the_end_of_the_hour_to_its_first_body(spark):
 
 
 def test_drift_is_measured_against_the_newest_run(spark):
-    def entry(run: int, date: str, rows: str, missing: str, status: str) -> tuple:
-        return (run, SYMBOL, day(date), rows, None, None, missing, *[None] * 5, status, None)
-
-    entries = [entry(2, "2024-01-02", "24.0", "[]", "ok"), entry(1, "2024-01-02", "3", "[]", "error")]
-    history = frame(spark, numbered([*entries, entry(1, "2024-01-03", "23", "[]", "ok")]), "manifest_history")
+    entries = (2, "2024-01-02", "24.0", "ok"), (1, "2024-01-02", "3", "error"), (1, "2024-01-03", "23", "ok")
     assessed = assess_ticks(ticks(spark, full_day("2024-01-02") + full_day("2024-01-03", [7])), calendar(spark))
-    drift = reconciliation.stale_manifest_rows(assessed, history)
+    drift = reconciliation.stale_manifest_rows(assessed, manifests(spark, *entries))
     assert rows_of(drift, "date", "differ") == [(day("2024-01-03"), "missing_hours,status")]
+
+
+def test_reruns_are_compared_in_the_order_of_their_runs(runs):
+    assert_same(history.reruns(runs).select("outcome", "rows_change"), [("improved", 20), ("worsened", -7)])
+    assert rows_of(history.troubled_days(runs), "date", "rows", "runs") == [(day("2024-01-31"), 0, 2)]
+    overview = rows_of(history.all_days(runs).orderBy("date"), "in_manifest", "rows")
+    assert overview == [(True, 30), (True, 0), (False, 0), (False, 0), (True, 2)]
+
+
+def test_totals_count_each_day_once(spark, runs):
+    totals = history.summarize_status(runs, frame(spark, [], "report_history")).where("symbol IS NULL")
+    assert rows_of(totals, "days", "ok_days", "warn_days", "error_days", "total_ticks") == [(3, 2, 1, 0, 32)]
+    months = history.quality_by_period(runs, frame(spark, [], "holiday_dates")).where("month IS NOT NULL")
+    assert_same(months.select("month", "trading_days", "good_share", "ticks"), [(1, 2, 0.5, 30), (2, 0, None, 2)])
+
+
+def test_the_manifest_is_held_against_files_and_archive(spark, runs):
+    names = [f"{SYMBOL}_2024-01-{date}_ticks_utc.parquet" for date in (30, 30, 29, 32)]
+    listing = frame(spark, numbered((name, True, 1, None) for name in names), "stored_files")
+    assert rows_of(history.compare_with_files(runs, listing)) == [(SYMBOL, 2, 30, 1, 1, 2)]
+    stored = archive(spark, [tick(f"2024-{date} 10:00:00") for date in ("01-30", "01-31", "02-03", "02-03")])
+    verdicts = rows_of(reconciliation.compare_with_manifest(stored, runs).orderBy("date"), "verdict", "difference")
+    assert verdicts == [("short", -29), ("surplus", 1), ("unlisted", None), ("unlisted", None), ("match", 0)]
+
+
+def test_an_untimed_row_does_not_hide_a_step_backwards(spark):
+    rows = [tick("2024-01-03 10:00:00"), tick(None, date="2024-01-03"), tick("2024-01-02 10:00:00")]
+    inventory = archives.inventory(archive(spark, rows))
+    assert rows_of(inventory, "rows", "null_timestamps", "days", "backward_steps", "is_sorted") == [(3, 1, 2, 1, False)]
+
+
+def test_an_hour_that_two_of_three_symbols_miss_points_to_the_feed(spark):
+    rows = full_day("2024-01-02", [5, 6]) + full_day("2024-01-02", [6], OTHER) + full_day("2024-01-02", [], "EEEFFF")
+    shared = coverage.shared_outages(coverage.day_gaps(ticks(spark, rows), calendar(spark)))
+    assert_same(shared, [(at("2024-01-02 06:00"), 3, 2, 2 / 3)])
+
+
+def test_liquidity_by_weekday_and_kind_of_day(spark):
+    rows = [tick("2024-01-01 09:00:00", 1.1, 1.1005), *(tick(f"2024-01-08 09:0{n}:00") for n in range(3))]
+    assert_same(liquidity.weekly_profile(ticks(spark, rows)), [(SYMBOL, 0, 9, 4, 2, 2, 2, 5, 3, 1)])
+    kinds = liquidity.liquidity_by_day_type(ticks(spark, rows), calendar(spark, "2024-01-01"))
+    assert_same(kinds.select("day_type", "relative_activity"), [("holiday", 1 / 3), ("ordinary", 1)])
+
+
+def test_coarser_sampling_passes_over_a_move_that_was_undone(spark):
+    quotes = {"2024-01-02 10:00:00": 1.0, "2024-01-02 10:01:00": 2.0, "2024-01-02 10:01:30": 1.0}
+    volatility = daily_volatility(bars.second_bars(prices(spark, quotes))).drop("symbol", "date")
+    assert_same(volatility, [(1, 2, math.sqrt(2) * math.log(2)), (60, 1, 0), (300, 0, None)])
