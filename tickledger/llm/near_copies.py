@@ -70,23 +70,25 @@ def _components(docs: DataFrame, likeness: Likeness) -> DataFrame:
     texts = docs.select(document_key(), text_bytes().alias("bytes"))
     banding = Banding.for_similarity(likeness.similarity, likeness.miss_rate)
     with staging(docs.sparkSession) as stage:
-        # The numbers are written once, and no result depends on which row gets which.
-        sketches = stage(_sketches(texts, likeness, banding).withColumn("node", F.monotonically_increasing_id()))
+        sketches = stage(_sketches(texts, likeness, banding))
+        alike = (F.any_value(name).alias(name) for name in ("document", "n_shingles", "registers", "buckets"))
         classes = sketches.where("n_shingles > 0").groupBy("digest")
-        classes = stage(classes.agg(F.min("node").alias("node"), F.min("document.doc_id").alias("first_id")))
-        nodes = lookup(sketches, classes.select("node"), ["node"], spread_by="node", how="left_semi")
+        classes = classes.agg(F.min("document.doc_id").alias("first_id"), F.count("*").alias("rows"), *alike)
+        # The numbers are written once, and no result depends on which node gets which.
+        nodes = stage(classes.withColumn("node", F.monotonically_increasing_id()))
 
         families = connected_components(_possible_links(nodes, banding, likeness.bucket_rows, stage), stage)
         related = nodes.select("node", "document", "n_shingles").join(families.toDF("node", "family"), "node")
-        members = lookup(texts, stage(related), ["document"], spread_by="document").drop("document")
+        members = lookup(texts, stage(related), ["document"], spread_by=None).drop("document")
         components = _confirmed_components(stage(members.dropDuplicates(["node"])), likeness, stage)
 
-        linked = stage(classes.join(components, "node"))
-        firsts = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-        named = lookup(linked, firsts, ["component"], spread_by="node").select("digest", "component_id")
-        labels = classes.join(named, "digest", "left").select("digest", F.coalesce("component_id", "first_id"))
+        # A document that is alone in its node and has no link needs no label.
+        placed = nodes.join(components, "node", "left").where("rows > 1 OR component IS NOT NULL")
+        placed = stage(placed.select("digest", "first_id", F.coalesce("component", "node").alias("component")))
+        firsts = stage(placed.groupBy("component").agg(F.min("first_id").alias("label")))
+        labels = stage(lookup(placed, firsts, ["component"], spread_by="digest").select("digest", "label"))
         documents = sketches.select("document", "n_shingles", "digest").distinct()
-        labelled = lookup(documents, stage(labels.toDF("digest", "label")), ["digest"], spread_by="document", how="left")
+        labelled = lookup(documents, labels, ["digest"], spread_by="document", how="left")
         component_id = F.coalesce("label", "document.doc_id")
         kept = component_id.eqNullSafe(F.col("document.doc_id"))
         return stored(labelled.select("document", "n_shingles", component_id.alias("component_id"), kept.alias("kept")))
@@ -147,7 +149,8 @@ def _confirmed_components(members: DataFrame, likeness: Likeness, stage: Stage)
     dealt = dealt.withColumns({"block": _drawn_block("blocks"), "open_blocks": F.lit(1)})
     links = stage(_compare_blocks(dealt, likeness))
     if large.isEmpty():
-        return links.unionByName(links.select(F.col("other").alias("node"), "other").distinct()).toDF("node", "component")
+        roots = links.select(F.col("other").alias("node"), "other").distinct()
+        return links.union(roots).toDF("node", "component")
 
     components = connected_components(links, stage)
     placed = lookup(members, large.select("family"), ["family"], spread_by="node", how="left_semi")
