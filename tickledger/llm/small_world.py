@@ -95,11 +95,11 @@ class Graph:
 
     def _choose(self, nodes: np.ndarray, offered: np.ndarray, width: int) -> np.ndarray:
         """First the offers that are nearer to the node than to any chosen before them, then the nearest others."""
-        scores = np.einsum("ijk,ik->ij", self.vectors[offered], self.vectors[nodes])
+        scores = self._scores(self.vectors[nodes], offered)
         scores[offered == NO_NODE] = -np.inf
         order = np.argsort(-scores, axis=1)
         offered, scores = np.take_along_axis(offered, order, 1), np.take_along_axis(scores, order, 1)
-        points = self.vectors[offered]
+        points = self.vectors.take(offered, axis=0)
         shadows = points @ points.transpose(0, 2, 1).copy() > scores[:, None, :]
         passed_over = offered == NO_NODE
         for place in range(offered.shape[1] - 1):
@@ -109,23 +109,31 @@ class Graph:
     def _walk(self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, width: int) -> np.ndarray:
         """Best-first search: expand the nearest unexpanded node of each beam until there is none."""
         walking = np.arange(len(queries))
+        # Every query has a row of flags. `NO_NODE` falls on the spare last flag of the row before, which is set.
         seen = np.zeros((len(queries), len(layer) + 1), bool)
-        seen[walking, entries] = seen[:, NO_NODE] = True
-        beams = np.full((len(queries), width), _EMPTY)
-        beams[:, 0] = self._entries(queries, entries)
+        seen[walking, entries] = seen[:, -1] = True
+        beams, finished = np.full((2, len(queries), width), _EMPTY)
+        beams[:, :1] = self._entries(queries, entries[:, None])
         while len(walking):
-            beam, rows = beams[walking], np.arange(len(walking))
-            nearest = (beam & 1).argmin(axis=1)
-            neighbours = layer[(beam[rows, nearest] & 0xFFFFFFFF) >> 1]
-            beam[rows, nearest] |= 1
-            row, place = np.nonzero(~seen[walking[:, None], neighbours])
-            seen[walking[row], neighbours[row, place]] = True
-            reached = np.full(neighbours.shape, _EMPTY)
-            reached[row, place] = self._entries(queries[walking[row]], neighbours[row, place])
-            beams[walking] = beam = np.sort(np.hstack([beam, reached]), axis=1)[:, :width]
-            walking = walking[~(beam & 1).all(axis=1)]
-        return np.where(beams == _EMPTY, NO_NODE, (beams & 0xFFFFFFFF) >> 1)
+            nearest = (beams & 1).argmin(axis=1) + np.arange(len(walking)) * width
+            expanded = beams.take(nearest)
+            if (done := expanded & 1 == 1).any():
+                finished[walking[done]] = beams[done]
+                walking, queries, beams = walking[~done], queries[~done], beams[~done]
+                continue
+            beams.put(nearest, expanded | 1)
+            neighbours = layer.take((expanded & 0xFFFFFFFF) >> 1, axis=0).astype(np.int64)
+            flags = neighbours + walking[:, None] * seen.shape[1]
+            reached = np.where(seen.take(flags), _EMPTY, self._entries(queries, neighbours))
+            seen.put(flags, True)
+            merged = np.concatenate([beams, reached], axis=1)
+            merged.sort(axis=1)
+            beams[:] = merged[:, :width]
+        return np.where(finished == _EMPTY, NO_NODE, (finished & 0xFFFFFFFF) >> 1)
+
+    def _scores(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        return (self.vectors.take(nodes, axis=0) @ queries[:, :, None])[:, :, 0]
 
     def _entries(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        bits = (-np.einsum("ij,ij->i", queries, self.vectors.take(nodes, axis=0))).view(np.int32).astype(np.int64)
-        return np.where(bits < 0, bits ^ 0x7FFFFFFF, bits) << 32 | nodes.astype(np.int64) << 1
+        bits = (-self._scores(queries, nodes)).view(np.int32)
+        return (bits ^ (bits >> 31 & 0x7FFFFFFF)).astype(np.int64) << 32 | nodes << 1
