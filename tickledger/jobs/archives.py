@@ -12,7 +12,7 @@ from tickledger.jobs.checks import count_rows, require_equal_counts
 from tickledger.jobs.records import RunSummary, replace_records, summarize_run, update_records
 from tickledger.limits import DEFAULT_LIMITS, QuoteLimits
 from tickledger.operators import archives
-from tickledger.operators.archive_layout import DayRanges, in_order
+from tickledger.operators.archive_layout import DayRanges
 from tickledger.operators.calendar import date_span, fill_absent_days
 from tickledger.operators.cleaning import without_nan
 from tickledger.operators.counters import add_up, control_totals, count_instants, fault_counters, tick_span
@@ -95,7 +95,7 @@ def audit(
 def compact(ticks: DataFrame, store: ArchiveStore) -> DataFrame:
     """Copy each symbol's daily ticks, as they are, into one archive. Return one row on each archive."""
     ranges = _day_ranges(ticks, "compact")
-    draft = store.write(ranges.by_arrival())
+    draft = store.write(ranges.by("tick_id"))
     require_equal_counts(DAY_KEY, source=ranges.days, written=draft.contents)
     store.publish(draft)
     return draft.contents.groupBy("symbol", F.col("archive").alias("archive_name")).agg(
@@ -134,21 +134,13 @@ def splice(
     if gap is not None:
         gap_ticks = archives.as_daily_ticks(gap).withColumn("date", F.lit(plan.gap_day))
         ticks = ticks.where(F.col("date") != plan.gap_day).unionByName(gap_ticks)
-    pieces = archives.splice_pieces(archive, ticks, plan)
-    piece = F.col("piece")
-    parts = {
-        "base_rows": piece.isin(archives.BASE_HEAD, archives.BASE_TAIL),
-        "gap_rows": piece == archives.GAP,
-        "extension_rows": piece == archives.EXTENSION,
-    }
-    symbols = materialize(
-        pieces.groupBy("symbol").agg(*date_span(), *(F.count_if(part).alias(name) for name, part in parts.items()))
-    )
-    counts = symbols.agg(*(F.sum(name).alias(name) for name in parts)).first().asDict()
+    sizes = materialize(archives.splice_sizes(archive, ticks, plan))
+    counts = sizes.agg(*(F.sum(name).alias(name) for name in sizes.columns if name.endswith("_rows"))).first().asDict()
     if empty := [name.removesuffix("_rows") for name, count in counts.items() if not count]:
         raise MissingInputError(f"Nothing to splice: no rows in {', '.join(empty)}")
 
-    draft = store.write(in_order(pieces, symbols, archives.SPLICE_ORDER, sum(counts.values())), extra=["piece"])
+    ranges = DayRanges.of_counts(archives.splice_pieces(archive, ticks, plan, sizes), sizes)
+    draft = store.write(ranges.by("piece", "tick_id").withColumn("date", F.col("own_date")), extra=["piece"])
     store.publish(draft)
     result = Spliced(store.read_published(draft), **counts, written_rows=draft.rows)
     if result.written_rows == sum(counts.values()):

@@ -8,7 +8,7 @@ from tickledger.functions.quotes import nan_to_null
 from tickledger.jobs.checks import count_rows, require_equal_counts
 from tickledger.jobs.ingest import DEFAULT_OPTIONS, IngestOptions
 from tickledger.operators import archives, coverage
-from tickledger.operators.archive_layout import in_order
+from tickledger.operators.archive_layout import DayRanges
 from tickledger.operators.calendar import date_span
 from tickledger.operators.cleaning import (
     aggregate_copies,
@@ -103,8 +103,9 @@ def unswap_volumes(archive: DataFrame, ticks: DataFrame, store: ArchiveStore) ->
         }
     )
     source = materialize(rows.groupBy("symbol").agg(*date_span(), F.count("*").alias("rows")))
-    total = source.agg(F.zeroifnull(F.sum("rows"))).first()[0]
-    draft = store.write(in_order(corrected, source, ["tick_id"], total), extra=["was_swapped"])
+    as_one_day = {"date": F.lit(None).cast("date")}
+    arranged = DayRanges.of_counts(corrected.withColumns(as_one_day), source.withColumns(as_one_day)).by("tick_id")
+    draft = store.write(archives.with_utc_date(arranged), extra=["was_swapped"])
     require_equal_counts(["symbol"], source=source, written=draft.contents)
     store.publish(draft)
     return store.read_published(draft)

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from tickledger.functions.clock import whole_quotient
 from tickledger.functions.names import archive_name
 from tickledger.functions.quotes import nan_to_null
-from tickledger.operators.calendar import date_span
 from tickledger.operators.cleaning import aggregate_copies, flag_repeats_by_sorting
-from tickledger.operators.day_layout import DayLayout, task_count
+from tickledger.operators.day_layout import DayLayout
 from tickledger.operators.keyed import lookup
 from tickledger.operators.slices import SLICE, with_slice_number
 from tickledger.schemas import DAY_KEY, TICK_ORDER
@@ -28,7 +27,8 @@ _STRETCH = ("symbol", "archive", "date", "_task")
 class DayRanges:
     """Daily `ticks` dealt to tasks in ranges of days, by the counted `rows` of their `days`.
 
-    `spans` has each symbol's `first_date` and `last_date` for its label.
+    `spans` has each symbol's `first_date` and `last_date` for its label. Ticks that keep an order of their own across
+    days are dealt as one day, that of a null `date`, which comes first.
     """
 
     ticks: DataFrame
@@ -41,13 +41,19 @@ class DayRanges:
         """Count the days. The labels cover them and any further days in `labelled_by`."""
         days = materialize(ticks.groupBy(*DAY_KEY).agg(F.count("*").alias("rows")))
         covered = days if labelled_by is None else days.union(labelled_by.select(*DAY_KEY, F.lit(0)))
+        return cls.of_counts(ticks, days, covered.selectExpr("*", "date AS first_date", "date AS last_date"))
+
+    @classmethod
+    def of_counts(cls, ticks: DataFrame, days: DataFrame, covered: DataFrame | None = None) -> DayRanges:
+        """From materialized `days`. They, or else `covered`, also give each one's `first_date` and `last_date`."""
         layout = DayLayout.of_counts(days)
-        spans = covered.groupBy("symbol").agg(*date_span(), F.sum(_ordinary_rows(layout)).alias("rows"))
-        return cls(ticks, days, spans, layout)
+        spans = (days if covered is None else covered).groupBy("symbol")
+        ends = F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")
+        return cls(ticks, days, spans.agg(*ends, F.sum(_ordinary_rows(layout)).alias("rows")), layout)
 
-    def by_arrival(self) -> DataFrame:
-        """All ticks by date and `tick_id`."""
-        return self._dealt(self.ticks, ["tick_id"]).sortWithinPartitions(*_STRETCH, "tick_id")
+    def by(self, *order: str) -> DataFrame:
+        """All ticks by date, and then in an `order` that is unique within a day."""
+        return self._dealt(self.ticks, order).sortWithinPartitions(*_STRETCH, *order)
 
     def distinct_by_time(self) -> DataFrame:
         """The first of equal ticks, NaN being equal to null, by date, time and arrival.
@@ -87,13 +93,6 @@ class DayRanges:
         return dealt.repartitionById(layout.tasks + most_slices, F.col("_task"))
 
 
-def in_order(ticks: DataFrame, spans: DataFrame, order: Sequence[str], rows: int) -> DataFrame:
-    """So many `rows` of ticks in any `order` that is unique within a symbol, labelled by its `date_span` in `spans`."""
-    labelled = lookup(ticks, spans.select("symbol", _label()), ["symbol"], spread_by="tick_id")
-    ranges = labelled.repartitionByRange(task_count(ticks.sparkSession, rows), "symbol", *order)
-    return ranges.sortWithinPartitions("symbol", "archive", *order)
-
-
 def _label() -> Column:
     return F.coalesce(archive_name(), F.lit(_UNDATED)).alias("archive")
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tickledger.errors import SettingError
 from tickledger.functions.clock import utc_date, utc_hour
 from tickledger.functions.hours import has_hour
+from tickledger.operators.calendar import date_span
 from tickledger.operators.cleaning import arrival_order, first_copies
 from tickledger.operators.coverage import day_coverage
 from tickledger.operators.keyed import first_rows, lookup, only_days
@@ -17,7 +18,6 @@ from tickledger.schemas import DAY_KEY, QUOTE
 from tickledger.workspace import materialize
 
 BASE_HEAD, GAP, BASE_TAIL, EXTENSION = range(4)
-SPLICE_ORDER = ("piece", "piece_date", "tick_id")
 
 
 @dataclass(frozen=True)
@@ -90,19 +90,40 @@ def inventory(archive: DataFrame) -> DataFrame:
     )
 
 
-def splice_pieces(archive: DataFrame, ticks: DataFrame, splice: Splice) -> DataFrame:
-    """All rows of a splice, unchanged. Within a symbol, `SPLICE_ORDER` is their order.
+def splice_sizes(archive: DataFrame, ticks: DataFrame, splice: Splice) -> DataFrame:
+    """For each day of `splice_pieces`: its rows in all and by origin, their `date_span`, and the base's `cut`."""
+    piece = F.col("piece")
+    reaches_cutoff = (piece == BASE_HEAD) & (F.col("timestamp_utc") >= splice.cutoff)
+    origins = {"base_rows": BASE_HEAD, "gap_rows": GAP, "extension_rows": EXTENSION}
+    sizes = _uncut(archive, ticks, splice).groupBy("symbol", _extension_date().alias("day")).agg(
+        F.count("*").alias("rows"),
+        *(F.count_if(piece == origin).alias(name) for name, origin in origins.items()),
+        *date_span(),
+        F.min(F.when(reaches_cutoff, F.col("tick_id"))).alias("cut"),
+    )
+    return sizes.withColumnRenamed("day", "date")
+
 
-    The base is cut before its first row at or after the cutoff, so it keeps its own order even where that is
-    not time order. Without such a row, the gap follows the whole base.
+def splice_pieces(archive: DataFrame, ticks: DataFrame, splice: Splice, sizes: DataFrame) -> DataFrame:
+    """All rows of a splice, in the order of `date`, `piece` and `tick_id`. Only the extension's `date` is not null.
+
+    `own_date` is every row's day. The base is cut before its first row at or after the cutoff, so it keeps its own
+    order even where that is not time order. Without such a row, the gap follows the whole base.
     """
-    reaching = archive.where(F.col("timestamp_utc") >= splice.cutoff)
-    cuts = materialize(reaching.groupBy("symbol").agg(F.min("archive_row_id").alias("cut")))
-    half = F.when(F.col("tick_id") >= F.col("cut"), BASE_TAIL).otherwise(BASE_HEAD)
-    base = lookup(as_daily_ticks(archive), cuts, ["symbol"], spread_by="tick_id", how="left")
-    base = base.withColumns({"piece": half, "piece_date": F.lit(None).cast("date")}).drop("cut")
-    incoming = splice.incoming(ticks).withColumn("piece_date", F.col("date"))
-    return base.union(incoming.select(*(F.col(field.name).cast(field.dataType) for field in base.schema)))
+    cuts = sizes.where("cut IS NOT NULL").select("symbol", "cut")
+    rows = lookup(_uncut(archive, ticks, splice), cuts, ["symbol"], spread_by="tick_id", how="left")
+    in_tail = (F.col("piece") == BASE_HEAD) & (F.col("tick_id") >= F.col("cut"))
+    piece = F.when(in_tail, BASE_TAIL).otherwise(F.col("piece"))
+    return rows.withColumns({"piece": piece, "own_date": F.col("date"), "date": _extension_date()}).drop("cut")
+
+
+def _uncut(archive: DataFrame, ticks: DataFrame, splice: Splice) -> DataFrame:
+    base = as_daily_ticks(archive).withColumn("piece", F.lit(BASE_HEAD))
+    return base.union(splice.incoming(ticks).select(*(F.col(field.name).cast(field.dataType) for field in base.schema)))
+
+
+def _extension_date() -> Column:
+    return F.when(F.col("piece") == EXTENSION, F.col("date"))
 
 
 def day_sources(archive: DataFrame, ticks: DataFrame) -> DataFrame:

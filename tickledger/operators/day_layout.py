@@ -103,7 +103,7 @@ class DayLayout:
         days, partitions = days.select(*DAY_KEY, "rows"), shuffle_partitions(spark)
         largest = days.observe(observed, F.sum("rows").alias("total")).orderBy(F.desc("rows")).take(partitions)
         total = observed.get["total"] if largest else 0
-        tasks = task_count(spark, total)
+        tasks = _task_count(spark, total)
         share = max(total // tasks, int(spark.conf.get(SMALL_DAY_SETTING, _SMALL_DAY_ROWS)))
         if len(largest) == partitions and largest[-1].rows > share:
             largest = days.where(F.col("rows") > share).collect()
@@ -133,7 +133,7 @@ class DayLayout:
         return ticks.repartition(self.tasks, *DAY_KEY)
 
 
-def task_count(spark: SparkSession, ticks: int) -> int:
+def _task_count(spark: SparkSession, ticks: int) -> int:
     """How many tasks should share so many ticks."""
     worthwhile = max(spark.sparkContext.defaultParallelism, ticks // _MIN_TASK_ROWS)
     return max(min(shuffle_partitions(spark), worthwhile), ticks // _MAX_TASK_ROWS)
