@@ -17,10 +17,12 @@ def cloud(shape: str, rows: int = 3000, dimensions: int = 48) -> np.ndarray:
     if shape == "clusters":
         points = 0.15 * points + random.normal(size=(25, dimensions))[random.integers(25, size=rows)]
     points /= np.linalg.norm(points, axis=1, keepdims=True)
+    if shape == "one_giant":
+        points[7] *= 1e35
     return points * random.lognormal(0, 0.7, (rows, 1)) if shape == "mixed_lengths" else points
 
 
-@pytest.mark.parametrize("shape", ["sphere", "clusters", "mixed_lengths"])
+@pytest.mark.parametrize("shape", ["sphere", "clusters", "mixed_lengths", "one_giant"])
 def test_one_graph_recalls_the_largest_inner_products(shape):
     points = cloud(shape)
     graph = Graph.from_flat(points, 16, Graph.build(points, 16, 64).flat())

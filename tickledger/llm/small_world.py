@@ -15,6 +15,7 @@ from tickledger.llm.batches import places_within, run_starts
 NO_NODE = -1
 
 _LOCKSTEP = 512
+_LARGEST = 1e15
 # A beam entry sorts by nearness and holds, from the top: 32 bits of score, 31 of node, and whether it was expanded.
 _EMPTY = np.iinfo(np.int64).max
 
@@ -38,7 +39,9 @@ class Graph:
         ends = np.cumsum([nodes * width for nodes, width in shapes])
         flat = np.full(ends[-1], NO_NODE, np.int32) if neighbours is None else neighbours
         layers = [part.reshape(shape) for part, shape in zip(np.split(flat, ends), shapes)]
-        return cls((vectors / np.abs(vectors).max()).astype(np.float32), layers)
+        # Scaled by a typical vector, so that one huge outlier cannot push all others out of single precision.
+        scaled = vectors / np.median(np.abs(vectors).max(axis=1))
+        return cls(scaled.clip(-_LARGEST, _LARGEST).astype(np.float32), layers)
 
     @classmethod
     def build(cls, vectors: np.ndarray, degree: int, beam: int) -> Graph:
