@@ -1,5 +1,6 @@
 """Counting quotient filters, and the comparison of the texts that they single out."""
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -7,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpora import documents
-from tickledger.llm.exact_copies import mark_exact_copies
+from tickledger.llm.exact_copies import drop_exact_copies, mark_exact_copies
 from tickledger.llm.quotient_filter import QuotientFilter
 
 FINGERPRINTS = st.integers(0, 2**64 - 1) | st.integers(0, 5) | st.integers(2**64 - 4, 2**64 - 1)
@@ -33,3 +34,10 @@ def test_texts_whose_fingerprints_collide_are_told_apart(spark):
     assert sorted((row.doc_id, row.keep_id, row.group_size, row.kept) for row in rows) == [
         (doc_id, first[text], sizes[text], first[text] == doc_id) for doc_id, text in texts.items()
     ]
+
+
+def test_dropping_copies_shuffles_the_texts_once(spark, sample_dir, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    drop_exact_copies(session.read.parquet(f"{sample_dir}/documents.parquet")).explain("formatted")
+    assert len(re.findall(r"Exchange\nInput .*\btext#", capsys.readouterr().out)) == 1

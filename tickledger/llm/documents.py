@@ -8,8 +8,8 @@ DOCUMENT_TYPE = "struct<doc_id: long, text_hash: int>"
 
 def document_key() -> Column:
     """`document`: the id with a hash of the text. As a struct it also joins where the id is null."""
-    text_hash = F.hash(F.coalesce("text", F.lit("")))
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash.alias("text_hash")).alias("document")
+    # With the very type that a stored key has, a join needs no cast, which would hide an earlier partitioning.
+    return F.struct("doc_id", F.hash(F.coalesce("text", F.lit("")))).cast(DOCUMENT_TYPE).alias("document")
 
 
 def with_findings(docs: DataFrame, findings: DataFrame, key: Column | None = None) -> DataFrame:
@@ -21,11 +21,11 @@ def with_findings(docs: DataFrame, findings: DataFrame, key: Column | None = Non
 
 
 def only_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One row of `docs` for each `document` in `wanted`. Of rows equal in id and text, any one stays."""
+    """One row of `docs` for each `document` of `wanted`, which has none twice. Of repeated rows, any one stays."""
     key, copy = unused_name(docs, "document"), unused_name(docs, "copy")
-    found = docs.withColumn(key, document_key()).join(wanted.select(F.col("document").alias(key)), key, "left_semi")
-    numbered = found.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(F.lit(0))))
-    return numbered.where(F.col(copy) == 1).drop(key, copy)
+    number = F.row_number().over(Window.partitionBy(key).orderBy(F.lit(0)))
+    once = docs.withColumn(key, document_key()).withColumn(copy, number).where(F.col(copy) == 1)
+    return once.join(wanted.select(F.col("document").alias(key)), key).drop(key, copy)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
