@@ -153,6 +153,17 @@ def test_stages_keep_the_expected_rows_unchanged(outcome, name, ids):
         assert all(set(table[clash].to_pylist()) == {"mine"} for clash in CLASHES)
 
 
+def test_texts_without_an_id_are_told_apart_although_their_short_hashes_agree(spark):
+    rows = [(None, "page 103940"), (None, "page 171509")]
+    assert documents(spark, rows).select(F.hash("text")).distinct().count() == 1
+
+    def texts(name: str) -> list[str]:
+        return sorted(row.text for row in OPERATORS[name](documents(spark.newSession(), rows)).collect())
+
+    with ThreadPoolExecutor(2) as pool:
+        assert list(pool.map(texts, ["exact_copies", "near_copies"])) == [[text for _, text in rows]] * 2
+
+
 def test_results_are_the_same_when_no_table_is_small_enough_to_broadcast(spark, outcome, monkeypatch):
     findings = {"near_copies": "component_id", "exact_copies": "group_size", "mixture": "copies"}
     expected = [outcome(name).select(["doc_id", "text", column]) for name, column in findings.items()]

@@ -3,13 +3,16 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DOCUMENT_TYPE = "struct<doc_id: long, text_hash: int>"
+DOCUMENT_TYPE = "struct<doc_id: long, text_hash: long>"
 
 
 def document_key() -> Column:
-    """`document`: the id with a hash of the text. As a struct it also joins where the id is null."""
+    """`document`: the id with a hash of the text. As a struct it also joins where the id is null.
+
+    The hash has 64 bits, since it alone tells apart the texts that share an id or have none.
+    """
     # With the very type that a stored key has, a join needs no cast, which would hide an earlier partitioning.
-    return F.struct("doc_id", F.hash(F.coalesce("text", F.lit("")))).cast(DOCUMENT_TYPE).alias("document")
+    return F.struct("doc_id", F.xxhash64(F.coalesce("text", F.lit("")))).cast(DOCUMENT_TYPE).alias("document")
 
 
 def with_findings(docs: DataFrame, findings: DataFrame, key: Column | None = None) -> DataFrame:

@@ -86,7 +86,7 @@ def _windows_of_single_anchors(texts: DataFrame, min_length: int, slack: int) ->
             row, start, stop, anchor, recurs = _segments(texts, [[]] * len(texts), min_length, slack)
             yield *batch["document"].take(row).flatten(), start, stop, anchor, 1 + recurs
 
-    anchors = map_batches(texts, list_anchors, "doc_id long, text_hash int, start int, stop int, anchor long, n int")
+    anchors = map_batches(texts, list_anchors, "doc_id long, text_hash long, start int, stop int, anchor long, n int")
     place = [F.max(name).alias(name) for name in ("doc_id", "text_hash", "start", "stop")]
     single = anchors.groupBy("anchor").agg(F.sum("n").alias("n"), *place).where("n = 1")
     return single.select(F.struct("doc_id", "text_hash").alias("document"), "start", "stop")
