@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from tests.llm import by_hand
 from tests.llm.corpora import documents, edited, prose
 from tickledger.errors import SettingError
+from tickledger.llm import near_copies
 from tickledger.llm.components import LINKS, connected_components, spanning_stars
 from tickledger.llm.hyperminhash import Banding, estimate_jaccard, expected_collisions, sketch
 from tickledger.llm.near_copies import Likeness, mark_near_copies
@@ -79,6 +80,27 @@ def test_no_link_is_lost_in_a_large_group_around_the_limit(spark, bounds):
     assert expected[whole] == expected[at_limit] != expected[below_limit] and len(set(expected.values())) > 40
 
 
+def test_pages_from_one_template_are_not_all_compared_and_lose_no_link(spark, monkeypatch):
+    def page(name: object, own_words: int) -> str:
+        return " ".join([f"w{n}" for n in range(172)] + [f"{name}-{n}" for n in range(own_words)])
+
+    # With 170 shared shingles, two pages are linked up to 30 words of their own between them.
+    texts = [page(n, 21 + n % 3) for n in range(200)]
+    texts += [page("short", 10), page("at", 20), *(f"{text} more" for text in texts[:5])]
+    texts = dict(enumerate(texts))
+    compared, compare_blocks = [], near_copies._compare_blocks
+
+    def counting(members, likeness):
+        compared.append(members.count())
+        return compare_blocks(members, likeness)
+
+    monkeypatch.setattr(near_copies, "_compare_blocks", counting)
+    rows = mark_near_copies(documents(spark, texts.items()), Likeness(3, 0.85, block_rows=8)).collect()
+    assert {row.doc_id: row.component_id for row in rows} == by_hand.near_components(texts, 3, 85)
+    assert sorted(row.doc_id for row in rows if not row.kept) == list(range(201, 207))
+    assert compared[0] > 190 and compared[1] < 20
+
+
 def test_a_similarity_that_the_sketches_cannot_find_is_refused(spark):
     with pytest.raises(SettingError):
         mark_near_copies(documents(spark, []), Likeness(similarity=0.01))

@@ -15,7 +15,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickledger.errors import SettingError
@@ -30,6 +30,8 @@ from tickledger.workspace import shuffle_partitions
 _SKETCHES_AT_ONCE = 4096
 _SHINGLES_PER_BLOCK = 1 << 19
 _SHINGLES_AT_ONCE = 4096
+# Beyond this many unsettled blocks, counting a family's shingles costs less than sending each text to every block.
+_FEW_OPEN_BLOCKS = 4
 
 
 @dataclass(frozen=True)
@@ -50,6 +52,11 @@ class Likeness:
         if min(self.shingle_words, self.bucket_rows, self.block_rows) < 1 or not 0 < self.similarity <= 1:
             raise SettingError("Sizes must be positive, and the similarity above 0 and at most 1")
 
+    def links(self, shared: Column | np.ndarray, union: Column | np.ndarray) -> Column | np.ndarray:
+        """Whether these sizes reach the similarity, in whole numbers so that a pair right at the limit does."""
+        limit = Fraction(self.similarity).limit_denominator(10**6)
+        return shared * limit.denominator >= union * limit.numerator
+
 
 def mark_near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Add `n_shingles`, `component_id`, the smallest `doc_id` reachable by links, and `kept`, whether that is its own.
@@ -141,10 +148,10 @@ def _confirmed_components(members: DataFrame, likeness: Likeness, stage: Stage)
 
     A family is dealt into blocks, and each is compared with the first. That settles a family of one block, and
     connects the bulk of a large group of near copies in linear time. Only what is then outside the family's largest
-    component is compared with everything, so that no link is lost.
+    component is compared with everything, so that no link is lost. Where that is much, as with pages filled in from
+    one template, the family is first split by its rare shingles.
     """
-    load = F.greatest(F.lit(1 / likeness.block_rows), F.least(F.col("n_shingles") / _SHINGLES_PER_BLOCK, F.lit(1.0)))
-    large = stage(members.groupBy("family").agg(F.ceil(F.sum(load)).alias("blocks")).where("blocks > 1"))
+    large = stage(members.groupBy("family").agg(F.ceil(_load(likeness)).alias("blocks")).where("blocks > 1"))
     dealt = lookup(members, large, ["family"], spread_by="node", how="left").fillna({"blocks": 1})
     dealt = dealt.withColumns({"block": _drawn_block("blocks"), "open_blocks": F.lit(1)})
     links = stage(_compare_blocks(dealt, likeness))
@@ -155,18 +162,65 @@ def _confirmed_components(members: DataFrame, likeness: Likeness, stage: Stage)
     components = connected_components(links, stage)
     placed = lookup(members, large.select("family"), ["family"], spread_by="node", how="left_semi")
     placed = placed.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    loads = placed.groupBy("family", "component").agg(F.sum(load).alias("load"))
-    outside = F.when(F.count("*") > 1, F.ceil(F.sum("load") - F.max("load"))).otherwise(0)
-    layouts = loads.groupBy("family").agg(
-        F.max_by("component", "load").alias("bulk"), outside.alias("open_blocks"), F.ceil(F.max("load")).alias("closed")
-    )
-    dealt = lookup(placed, stage(layouts.where("open_blocks > 0")), ["family"], spread_by="node")
+    layouts = stage(_unsettled_families(placed, likeness))
+    scattered = layouts.where(F.col("open_blocks") > _FEW_OPEN_BLOCKS).select("family")
+    if not scattered.isEmpty():
+        to_split = stage(lookup(placed, scattered, ["family"], spread_by="node", how="left_semi"))
+        split = stage(to_split.drop("family").join(_families_by_rare_shingles(to_split, likeness, stage), "node"))
+        placed = lookup(placed, scattered, ["family"], spread_by="node", how="left_anti").unionByName(split)
+        layouts = stage(_unsettled_families(placed, likeness))
+
+    dealt = lookup(placed, layouts, ["family"], spread_by="node")
     in_bulk = F.col("component") == F.col("bulk")
     block = F.when(in_bulk, F.col("open_blocks") + _drawn_block("closed")).otherwise(_drawn_block("open_blocks"))
     dealt = dealt.withColumns({"block": block, "blocks": F.col("open_blocks") + F.col("closed")})
     return connected_components(_compare_blocks(dealt, likeness).union(components), stage)
 
 
+def _unsettled_families(members: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each family of several components: the largest, `bulk`, its `closed` blocks, and the others' `open_blocks`."""
+    loads = members.groupBy("family", "component").agg(_load(likeness).alias("load"))
+    outside = F.when(F.count("*") > 1, F.ceil(F.sum("load") - F.max("load"))).otherwise(0)
+    layouts = loads.groupBy("family").agg(
+        F.max_by("component", "load").alias("bulk"), outside.alias("open_blocks"), F.ceil(F.max("load")).alias("closed")
+    )
+    return layouts.where("open_blocks > 0")
+
+
+def _families_by_rare_shingles(members: DataFrame, likeness: Likeness, stage: Stage) -> DataFrame:
+    """`node` and a smaller `family`, by prefix filtering (Xiao et al., 2008). Nodes that are left out have no link.
+
+    Each set is ranked from its family's most common shingle to the rarest. Two sets share no more shingles than the
+    rank of the rarest one that they share. So a node joins the other holders of a shingle only if that rank would be
+    enough for a link with the smallest of them, and linked nodes always stay together.
+    """
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in filter(len, batches):
+            sets = [shingle_hashes(text, likeness.shingle_words) for text in batch["bytes"].to_pylist()]
+            sizes = list(map(len, sets))
+            within_family = np.concatenate(sets).view(np.int64) ^ np.repeat(batch["family"].to_numpy(), sizes)
+            yield batch["node"], sizes, as_lists(within_family, sizes)
+
+    schema = "node long, size long, shingles array<long>"
+    sets = stage(map_batches(members.select("node", "family", "bytes"), list_shingles, schema))
+    entry = "node", "size", F.explode("shingles").alias("shingle")
+    holders = F.count("*").alias("holders"), F.min("size").alias("smallest"), F.min("node").alias("other")
+    shared = stage(sets.select(*entry).groupBy("shingle").agg(*holders).where("holders > 1"))
+
+    held = lookup(_sorted_by(sets, "node").select(*entry), shared, ["shingle"], spread_by="node")
+    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")).cast("long")
+    least_union = F.col("size") + F.greatest(F.col("smallest") - F.col("rank"), F.lit(0))
+    rare = held.withColumn("rank", rank).where(likeness.links(F.col("rank"), least_union))
+    return connected_components(rare.select("node", "other").distinct(), stage).toDF("node", "family")
+
+
+def _load(likeness: Likeness) -> Column:
+    """How many blocks a group's nodes fill, by their number or by their shingles."""
+    by_shingles = F.least(F.col("n_shingles") / _SHINGLES_PER_BLOCK, F.lit(1.0))
+    return F.sum(F.greatest(F.lit(1 / likeness.block_rows), by_shingles))
+
+
 def _drawn_block(blocks: str) -> Column:
     return F.pmod(F.xxhash64("node"), F.col(blocks))
 
@@ -176,14 +230,13 @@ def _compare_blocks(members: DataFrame, likeness: Likeness) -> DataFrame:
     partners = F.when(F.col("block") < F.col("open_blocks"), F.col("blocks")).otherwise(F.col("open_blocks"))
     paired = members.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
     tile = F.xxhash64("family", F.least("block", "partner"), F.greatest("block", "partner"))
-    limit = Fraction(likeness.similarity).limit_denominator(10**6)
 
     def confirm_links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         stars = []
         for batch in whole_groups(batches, "tile", 1):
             shared = _intersections(batch["bytes"].to_pylist(), likeness.shingle_words)
             union = np.add.outer(shared.diagonal(), shared.diagonal()) - shared
-            pairs = np.nonzero(np.triu(shared * limit.denominator >= union * limit.numerator, 1))
+            pairs = np.nonzero(np.triu(likeness.links(shared, union), 1))
             stars.append(spanning_stars(*batch["node"].to_numpy()[np.stack(pairs)]))
             if len(stars) == _SKETCHES_AT_ONCE:
                 yield tuple(np.hstack(stars))
