@@ -26,6 +26,27 @@ _CHARACTER = f"[0-9a-zA-Z{''.join(_ALPHABETS[3:])}]"
 # The 73,049 days of the years 1900 to 2099 are exactly the numbers with two digits of these radixes.
 _FIRST_DAY, _DAY_RADIXES = date(1900, 1, 1), (17, 4297)
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+# The countries of the IBAN registry (ISO 13616), by the number of characters in their IBANs.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST",
+    26: "IS|TR",
+    27: "BI|DJ|FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
 
 
 @dataclass(frozen=True)
@@ -79,13 +100,17 @@ def standard_formats(*, day_first: bool = False) -> list[Format]:
     """
     local_part = r"[\p{L}0-9][\p{L}0-9._%+-]{0,63}+"
     assignment = r"""(?i:password|passwd|secret|token|api[_-]?key|access[_-]key)["']?(?: ?= ?["']?|: ?["'])"""
+    # A candidate that takes in a neighbouring word or year fails validation, and the value inside it would stay.
+    known_ibans = "|".join(rf"(?:{codes})\d\d(?: ?[0-9A-Z]){{{size - 4}}}" for size, codes in _IBAN_COUNTRIES.items())
+    any_iban = r"[A-Z]{2}\d\d(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?"
+    four_groups = r"(?!(?:19|20)\d\d(?:[ -]\d{4}){4})\d{4}(?:[ -]\d{4}){3}"
     return [
         Format("email", _CHARACTERS, local_part + r"@(?:[\p{L}0-9-]{1,63}+\.){1,8}", suffix="[A-Za-z]{2,24}"),
         Format("secret", _CHARACTERS, "[0-9A-Z]{16}", prefix="AKIA|ASIA"),
         Format("secret", _CHARACTERS, r"[\w-]{20,}+", prefix="gh[oprsu]_|sk-|sk_live_|xox[abps]-|Bearer "),
         Format("secret", _CHARACTERS, r"""[^\s"']{8,}+""", prefix=assignment),
-        Format("iban", _IBAN, r"[A-Z]{2}\d\d(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?"),
-        Format("card", _CARD, r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"),
+        Format("iban", _IBAN, rf"(?=[A-Z]{{2}}\d)(?:{known_ibans}|{any_iban})"),
+        Format("card", _CARD, r"\d{13,19}|\d{4}[ -]\d{6}[ -]\d{4,5}|" + four_groups),
         Format("ssn", _SOCIAL_SECURITY, r"\d{3}-\d\d-\d{4}"),
         Format("ip", _IP_ADDRESS, r"\d{1,3}(?:\.\d{1,3}){3}", prefix=r"(?<!\d\.)", suffix=r"(?!\.\d)"),
         Format("date", _dates("yyyy-MM-dd"), r"\d{4}-\d\d-\d\d", suffix=r"(?:T\d\d)?"),
@@ -189,17 +214,17 @@ def _luhn_remainder(digits: Column) -> Column:
 
 
 def _read_card(body: Column) -> Column:
-    """The digits between the first, which names the network and stays, and the check digit."""
+    """The digits between the first two, which name the network and stay, and the check digit."""
 
     def inner(digits: Column) -> Column:
-        free = F.transform(F.slice(digits, 2, F.size(digits) - 2), lambda digit: _digit(digit, 10))
+        free = F.transform(F.slice(digits, 3, F.size(digits) - 3), lambda digit: _digit(digit, 10))
         return F.when(_luhn_remainder(digits) == 0, free)
 
     return _let(_all(body, _DIGIT).cast("array<int>"), inner)
 
 
 def _write_card(body: Column, values: Column) -> Column:
-    digits = F.array_prepend(values, F.substring(body, 1, 1).cast("int"))
+    digits = F.concat(_all(F.substring(body, 1, 2), _DIGIT).cast("array<int>"), values)
     check = F.pmod(-_luhn_remainder(F.array_append(digits, 0)), 10)
     return _interleave(body, _DIGIT, F.array_append(digits, check))
 
