@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from tests.llm.by_hand import public_encoding
 from tests.llm.corpora import documents
 from tickledger.errors import SettingError
+from tickledger.llm import byte_pairs
 from tickledger.llm.byte_pairs import PrefixTable, Vocabulary, apply_edits, decode, encode
 from tickledger.llm.queries import standard_vocabulary
 
@@ -41,6 +42,14 @@ def test_jumbles_and_all_characters_encode_as_in_the_public_library(spark, name)
     assert [text[:50] for text, a, b in zip(texts, rows["token_ids"].to_pylist(), expected) if a != b] == []
 
 
+def test_texts_without_spaces_do_not_pile_up_in_a_worker(monkeypatch):
+    monkeypatch.setattr(byte_pairs, "_REMEMBERED_BYTES", 100_000)
+    draw, encoder = random.Random(2), byte_pairs._Encoder(standard_vocabulary())
+    for text in ("the strand " + "".join(draw.choices("acgt", k=5000)) for _ in range(60)):
+        assert encoder.encode([text.encode()]).to_pylist() == [public_encoding().encode_ordinary(text)]
+        assert sum(len(piece) + len(ids) for piece, ids in encoder._known.items()) < 125_000
+
+
 def test_edits_give_the_encoding_of_the_edited_text(spark):
     draw, ids_of = random.Random(1), public_encoding().encode_ordinary
     cases = [(None, None, None, "new", "new"), (ids_of("it i"), None, None, "s", "it is")]

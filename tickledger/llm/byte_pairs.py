@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import re
+import sys
 from array import array
 from collections.abc import Iterable
 from itertools import chain, filterfalse
@@ -38,7 +39,8 @@ _NEWER_CHARACTERS = """
 _PIECE_END = rb"(?<=[!-~])(?=[ \t\r\n])"
 
 _NONE = -1
-_REMEMBERED = 1 << 18
+_REMEMBERED_MERGES = 1 << 18
+_REMEMBERED_BYTES = 32 << 20
 
 
 class Vocabulary:
@@ -96,7 +98,7 @@ class PrefixTable:
         """Extend the table. A new byte's token grows leftwards until it can stand after the token before it."""
         vocabulary, last, merges = self._vocabulary, self._last, self._merges
         size, lengths = vocabulary.size, vocabulary.lengths
-        if len(merges) > _REMEMBERED:
+        if len(merges) > _REMEMBERED_MERGES:
             merges.clear()
         for token in map(vocabulary.byte_tokens.__getitem__, data):
             while True:
@@ -132,12 +134,13 @@ class PrefixTable:
 
 
 class _Encoder:
-    """A worker's table, and a bounded memory of the pieces that it has encoded."""
+    """A worker's table, and a memory of encoded pieces. That is bounded in bytes, as a piece can be a whole text."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
         self._table = PrefixTable(vocabulary)
         self._known: dict[str, bytes] = {}
+        self._known_bytes = 0
         newer = re.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), f"[{_NEWER_CHARACTERS}]")
         self._newer, self._pattern = re.compile(newer), regex.compile(SPLIT_PATTERN)
         self._slow_pattern = regex.compile(re.sub(r"\\p\{.\}", rf"[\g<0>--{newer}]", SPLIT_PATTERN), regex.VERSION1)
@@ -149,10 +152,12 @@ class _Encoder:
             distinct = set(chain.from_iterable(pieces))
             if not self._newer.search("".join(filterfalse(str.isascii, distinct))):
                 break
-        if len(known) > _REMEMBERED:
+        if self._known_bytes > _REMEMBERED_BYTES:
             known.clear()
+            self._known_bytes = 0
         for piece in sorted(distinct.difference(known)):
             known[piece] = array("i", self._table.encode(piece.encode())).tobytes()
+            self._known_bytes += sys.getsizeof(piece) + sys.getsizeof(known[piece])
         packed = [b"".join(map(known.__getitem__, of_text)) for of_text in pieces]
         return as_lists(np.frombuffer(b"".join(packed), np.int32), (len(ids) // 4 for ids in packed))
 
