@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tickledger.llm.neighbours import build_index, nearest_neighbours
+from tickledger.llm.neighbours import _query_blocks, build_index, nearest_neighbours
 from tickledger.llm.small_world import NO_NODE, Graph
 
 SCHEMA = "vec_id long, embedding array<float>"
@@ -49,6 +49,13 @@ def test_shards_and_query_blocks_merge_when_a_third_of_the_rows_are_one_vector(s
     assert (found.reshape(-1, 5) == np.argsort(-scores, kind="stable")[:, :5]).mean() >= 0.99
 
 
+@pytest.mark.parametrize(
+    "queries, shards, copies", [(0, 1, 1), (100, 1, 1), (10_000, 2, 4), (10_000, 50, 1), (1_000_000, 2500, 62)]
+)
+def test_the_index_is_copied_only_to_bound_blocks_or_to_fill_cores(queries, shards, copies):
+    assert _query_blocks(queries, shards, cores=8) == copies
+
+
 def test_few_odd_rows_give_all_their_candidates(spark):
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, 5.0]), (4, [-1.0, 0.0]), (5, [1.0] * 3)]
     unusable = [(None, [9.0, 9.0]), (6, None), (7, [0.0, -0.0]), (8, [9.0, None]), (9, [9.0, float("nan")])]

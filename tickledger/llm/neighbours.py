@@ -23,7 +23,7 @@ INDEX_SCHEMA = """
     shard long, dimensions int, degree int, vectors array<double>, node_rows array<int>, vec_ids array<long>,
     neighbours array<int>
 """
-_QUERIES_PER_BLOCK = 2048
+_SMALL_BLOCK, _LARGE_BLOCK = 2048, 16_384
 _QUERIES_AT_ONCE = 256
 
 
@@ -70,8 +70,8 @@ def nearest_neighbours(
     if count < 1 or beam < 1:
         raise SettingError("count and beam must be positive")
     queries = _usable(queries)
-    blocks = max(1, -(-queries.count() // _QUERIES_PER_BLOCK))
     shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
+    blocks = _query_blocks(queries.count(), shards, index.sparkSession.sparkContext.defaultParallelism)
 
     block = F.pmod(F.xxhash64("embedding", "vec_id"), blocks).alias("block")
     packed = queries.groupBy(block, F.size("embedding").alias("dimensions")).agg(
@@ -95,6 +95,12 @@ def nearest_neighbours(
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= count)
 
 
+def _query_blocks(queries: int, shards: int, cores: int) -> int:
+    """Each block gets a copy of the whole index, so blocks are large, unless that would leave cores without a visit."""
+    to_fill_cores = min(-(-cores // shards), -(-queries // _SMALL_BLOCK))
+    return max(1, to_fill_cores, -(-queries // _LARGE_BLOCK))
+
+
 def _usable(embeddings: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     usable = embeddings.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
