@@ -118,6 +118,18 @@ def test_a_merge_keeps_untimed_rows_aside_and_writes_in_time_order(spark, lake,
     assert len(stored_rows(tmp_path / "untimed", "bid")) == 2
 
 
+def test_untimed_rows_stay_aside_through_splits_of_other_symbols_and_reruns(spark, lake):
+    def untimed(symbol: str, bid: float) -> tuple:
+        return tick(None, bid, date="2024-01-02", symbol=symbol)
+
+    jobs.split(archive(spark, [untimed(SYMBOL, 1.1)]), lake.days, lake.untimed)
+    later = archive(spark, [tick("2024-01-02 09:00:00"), untimed(OTHER, 1.2)])
+    for _ in range(2):
+        written = jobs.split(later, lake.days, lake.untimed)
+        assert sorted(rows_of(written, "symbol", "date", "rows")) == [(SYMBOL, day("2024-01-02"), 1), (OTHER, None, 1)]
+        assert sorted(stored_rows(lake.untimed.current().path, "symbol", "bid")) == [(SYMBOL, 1.1), (OTHER, 1.2)]
+
+
 def test_a_sample_is_repeatable_and_made_of_stored_rows(spark, data_dir):
     stored, drawn = read_table(spark, data_dir, "archive_ticks"), sample_ticks(spark, data_dir)
     sizes = stored.groupBy("symbol").agg(F.least(F.count("*"), F.lit(12)).alias("count"))

@@ -16,7 +16,7 @@ from tickledger.operators.archive_layout import DayRanges
 from tickledger.operators.calendar import date_span, fill_absent_days
 from tickledger.operators.cleaning import without_nan
 from tickledger.operators.counters import add_up, control_totals, count_instants, fault_counters, tick_span
-from tickledger.operators.keyed import only_days, stack
+from tickledger.operators.keyed import lookup, only_days, only_symbols, stack
 from tickledger.operators.reconciliation import compare_counts
 from tickledger.operators.validation import assess_days, assess_ticks
 from tickledger.schemas import DAILY_TICKS, DAY_KEY
@@ -185,10 +185,19 @@ def _require_equal(**counts: int) -> None:
 
 
 def _set_aside(ticks: DataFrame, releases: Releases) -> DataFrame:
-    """Release the ticks that have no timestamp, and return them as stored."""
+    """Release the ticks that have no timestamp, and return them as stored.
+
+    Like a day, they replace those of their own symbol. A symbol that brings none keeps the ones set aside earlier.
+    """
+    untimed, earlier = ticks.where("timestamp_utc IS NULL"), releases.latest()
+    if earlier is not None:
+        symbols = materialize(untimed.select("symbol").distinct())
+        others = lookup(read_parquet(earlier, DAILY_TICKS), symbols, ["symbol"], spread_by="tick_id", how="left_anti")
+        untimed = others.unionByName(untimed.select(*others.columns))
     with releases.publish() as folder:
-        write_parquet(ticks.where("timestamp_utc IS NULL"), folder)
+        write_parquet(untimed, folder)
     stored = read_parquet(folder, DAILY_TICKS)
-    if count := stored.count():
+    own = stored if earlier is None else only_symbols(stored, symbols)
+    if count := own.count():
         log.warning("%d ticks without a timestamp were set aside in %s", count, folder.path)
-    return stored
+    return own
