@@ -208,3 +208,18 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(MissingInputError, match="all executors share"):
         workspace.new_folder(spark, "scratch")
+
+
+def test_only_new_days_with_plain_names_are_written_by_their_tasks(spark, lake, tmp_path):
+    lake.days.replace_days(ticks(spark, [tick("2024-01-02 08:00:00")]))
+    rows = [tick(f"2024-01-0{date} 0{hour}:00:00", NAN, None) for date in (2, 3) for hour in (3, 1, 2)]
+    daily = ticks(spark, [*rows, tick("2024-01-03 09:00:00", symbol="A/B"), (SYMBOL, None, *rows[0][2:])])
+    with workspace.session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "2"):
+        lake.days.replace_days(daily)
+
+    assert_same(lake.days.read(), daily)
+    in_order = lake.days.read_in_stored_order().where(f"symbol = '{SYMBOL}' AND date IS NOT NULL")
+    assert rows_of(in_order.orderBy("date", "tick_id"), "timestamp_utc") == sorted((row[2],) for row in rows)
+    # Hadoop's writer leaves a checksum file beside each of its own.
+    direct = [file.parent for file in tmp_path.rglob("part-*") if not any(file.parent.glob(".*.crc"))]
+    assert direct == [tmp_path / f"days/symbol={SYMBOL}/date=2024-01-03"]

@@ -37,9 +37,10 @@ class DayRanges:
     layout: DayLayout
 
     @classmethod
-    def of(cls, ticks: DataFrame, labelled_by: DataFrame | None = None) -> DayRanges:
-        """Count the days. The labels cover them and any further days in `labelled_by`."""
-        days = materialize(ticks.groupBy(*DAY_KEY).agg(F.count("*").alias("rows")))
+    def of(cls, ticks: DataFrame, labelled_by: DataFrame | None = None, counts: DataFrame | None = None) -> DayRanges:
+        """Count the days, or add up the `rows` of known `counts`. The labels also cover the days in `labelled_by`."""
+        source, size = (ticks, F.count("*")) if counts is None else (counts, F.sum("rows"))
+        days = materialize(source.groupBy(*DAY_KEY).agg(size.alias("rows")))
         covered = days if labelled_by is None else days.union(labelled_by.select(*DAY_KEY, F.lit(0)))
         return cls.of_counts(ticks, days, covered.selectExpr("*", "date AS first_date", "date AS last_date"))
 
