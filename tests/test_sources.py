@@ -223,3 +223,18 @@ def test_only_new_days_with_plain_names_are_written_by_their_tasks(spark, lake,
     # Hadoop's writer leaves a checksum file beside each of its own.
     direct = [file.parent for file in tmp_path.rglob("part-*") if not any(file.parent.glob(".*.crc"))]
     assert direct == [tmp_path / f"days/symbol={SYMBOL}/date=2024-01-03"]
+
+
+def test_a_wave_reads_only_its_own_hours_and_no_downloads(spark, folder, monkeypatch):
+    feed = Feed("file:///feed", wait_between_hours=0, read=lambda *_: b"x", hours_per_wave=24)
+    read, opened = feed_module.read_parquet, []
+
+    def noting(source, schema, *parts):
+        opened.extend((source == folder, part) for part in parts)
+        return read(source, schema, *parts)
+
+    monkeypatch.setattr(feed_module, "read_parquet", noting)
+    landed = land_hours(hour_addresses(days(spark, "2024-01-02", "2024-01-03")), feed, folder)
+    assert opened == [(False, "date=2024-01-02"), (False, "date=2024-01-03")]
+    assert len(set(rows_of(landed, "blob_id"))) == 48
+    assert land_hours(hour_addresses(days(spark)), feed, folder).isEmpty()

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tickledger import __version__
@@ -15,9 +15,8 @@ from tickledger.functions.clock import hour_start
 from tickledger.functions.hours import hours_of_day
 from tickledger.functions.names import feed_path
 from tickledger.schemas import DAY_KEY, DOWNLOAD, HOUR_BLOBS, HOUR_KEY, column_names
-from tickledger.sources.folders import Folder
-from tickledger.sources.tables import read_parquet, write_parquet
-from tickledger.workspace import materialize
+from tickledger.sources.folders import Folder, staging_folder
+from tickledger.sources.tables import file_by_date, read_parquet, write_parquet
 
 LANDED = f"{HOUR_BLOBS}, attempts int"
 
@@ -60,7 +59,8 @@ class Feed:
         """One hour's body or, after the last attempt, its error. Each wait is twice the one before."""
         content, error, made = None, None, 0
         while content is None and made < self.attempts:
-            time.sleep(self.first_retry_wait * 2 ** (made - 1) if made else self.wait_between_hours)
+            if wait := self.first_retry_wait * 2 ** (made - 1) if made else self.wait_between_hours:
+                time.sleep(wait)
             made += 1
             try:
                 content = self.read(f"{self.base_url.rstrip('/')}/{path}", self.timeout) or None
@@ -90,24 +90,31 @@ def land_hours(hours: DataFrame, feed: Feed, landing: Folder) -> DataFrame:
                 answers = pa.RecordBatch.from_pylist(list(map(feed.download, asked["path"].to_pylist())), _ANSWER)
                 yield pa.record_batch([*asked.select(HOUR_KEY).columns, *answers.columns], [*HOUR_KEY, *_ANSWER.names])
 
-    def next_id(rows: DataFrame) -> int:
-        return rows.agg(F.zeroifnull(F.max("blob_id")) + 1).first()[0]
-
-    landing.create()
-    hours = materialize(hours.select(*HOUR_KEY, "path"))
-    first_id = free_id = next_id(read_parquet(landing, LANDED))
-    for dates in _waves(hours, feed.hours_per_wave):
+    def land(wave: DataFrame, free_id: int) -> int:
         # A task has one download open at a time, so the number of tasks is the limit. With the plain columns as
         # key, Spark could take an earlier shuffle for this one, and merge its few rows into a single task.
-        wave = hours.where(F.col("date").between(dates[0], dates[-1]))
         queues = wave.repartition(feed.connections, F.xxhash64(*DAY_KEY)).sortWithinPartitions(*HOUR_KEY)
         answered = queues.mapInArrow(download, f"{DOWNLOAD}, attempts int")
-        landed = answered.withColumn("blob_id", F.monotonically_increasing_id() + free_id)
-        write_parquet(landed.select(*column_names(LANDED)), landing, "date", mode="append")
-        free_id = next_id(read_parquet(landing, LANDED, *(f"date={date}" for date in dates)))
+        landed, ids = answered.withColumn("blob_id", F.monotonically_increasing_id() + free_id), Observation()
+        write_parquet(landed.select(*column_names(LANDED)).observe(ids, _next_id()), landing, "date", mode="append")
+        return ids.get["next_id"]
+
+    landing.create()
+    hours = hours.select(*HOUR_KEY, "path")
+    schema = hours.schema.toDDL()
+    first_id = free_id = read_parquet(landing, LANDED).agg(_next_id()).first()[0]
+    with staging_folder(landing.spark, "hours") as wanted:
+        # Filed by date, so that a wave reads only its own hours.
+        file_by_date(hours, wanted)
+        for dates in _waves(read_parquet(wanted, schema), feed.hours_per_wave):
+            free_id = land(read_parquet(wanted, schema, *(f"date={date}" for date in dates)), free_id)
     return read_parquet(landing, LANDED).where(F.col("blob_id") >= first_id)
 
 
+def _next_id() -> Column:
+    return (F.zeroifnull(F.max("blob_id")) + 1).alias("next_id")
+
+
 def _waves(hours: DataFrame, size: int) -> Iterator[list[dt.date]]:
     dates, pending = [], 0
     for date, count in sorted(hours.groupBy("date").count().collect()):
