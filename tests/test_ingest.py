@@ -275,3 +275,12 @@ def test_an_ingest_opens_only_the_downloads_of_its_dates(spark, lake, tmp_path):
         file.write_text("deliberately broken, so that any read fails")
     landed = read_parquet(lake.landing, HOUR_BLOBS)
     assert jobs.ingest_days(days(spark, "2024-01-02"), landed, calendar(spark), lake).total_ticks == 24
+
+
+def test_a_refresh_stages_only_the_days_that_it_replaces(spark, lake, tmp_path):
+    lake.days.replace_days(ticks(spark, [tick("2024-01-02 09:00:00")]))
+    landed = blobs(spark, full_day_blobs("2024-01-02") + full_day_blobs("2024-01-03"))
+    outcome = jobs.refresh_days(landed, lake.days).orderBy("date")
+    assert rows_of(outcome, "action", "rows") == [("replaced", 24), ("added", 24)]
+    # Hadoop's writer leaves a checksum file beside each of its own.
+    assert [file.parent.name for file in tmp_path.glob("days/*/*/.*.crc")] == ["date=2024-01-02"]
