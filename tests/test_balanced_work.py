@@ -166,3 +166,16 @@ def test_a_hot_instant_is_cut_like_any_other_stretch(spark, odd_dir):
     sequence = valid_sequence(read_table(spark, odd_dir, "daily_ticks"))
     instant = sequence.cut.where(F.col("timestamp_utc") == at("2025-11-05 20:15:00"))
     assert instant.select(SLICE).distinct().count() >= 3
+
+
+@pytest.mark.parametrize("day_count", [100, 600])
+def test_more_ticks_give_more_tasks_and_not_larger_ones(spark, day_count):
+    sizes = [("AAABBB", dt.date(2024, 1, 1) + dt.timedelta(n), 500_001) for n in range(day_count)]
+    layout = DayLayout.of_counts(frame(spark, sizes, "symbol string, date date, rows bigint"))
+    assert layout.rows / layout.tasks <= 1_000_000 and not layout.hot_days
+
+
+def test_hot_days_are_sorted_by_as_many_tasks_as_their_size_needs(spark):
+    layout = DayLayout(40, {("AAABBB", dt.date(2024, 1, 2)): 40_000_000})
+    _, hot = layout.split(ticks(spark, [tick("2024-01-02 09:00:00")] * 2)).sorted_parts(["tick_id"])
+    assert "FIRST, 40)" in hot._jdf.queryExecution().executedPlan().toString()
