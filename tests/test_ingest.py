@@ -284,3 +284,13 @@ def test_a_refresh_stages_only_the_days_that_it_replaces(spark, lake, tmp_path):
     assert rows_of(outcome, "action", "rows") == [("replaced", 24), ("added", 24)]
     # Hadoop's writer leaves a checksum file beside each of its own.
     assert [file.parent.name for file in tmp_path.glob("days/*/*/.*.crc")] == ["date=2024-01-02"]
+
+
+def test_new_archives_are_numbered_without_the_path_of_each_tick(spark, lake):
+    wanted = days(spark, "2024-01-02").union(days(spark, "2024-01-02", symbol=OTHER))
+    # One tick is less than a task's share, so one task writes both symbols, in files of the same name.
+    landed = blobs(spark, full_day_blobs("2024-01-02")[:1] + full_day_blobs("2024-01-02", (), OTHER))
+    archived = jobs.ingest_and_archive(wanted, landed, calendar(spark), lake)
+    assert "file_path" not in archived._jdf.queryExecution().executedPlan().toString()
+    assert_same(archived, lake.archives.read())
+    assert_same(archived.select("symbol", "archive_row_id"), [(SYMBOL, 1), *((OTHER, n) for n in range(1, 25))])
