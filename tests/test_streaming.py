@@ -168,3 +168,15 @@ def test_a_table_of_many_files_is_replayed_where_it_is(spark, odd_dir, folder, t
     manifest = records.CurrentManifest(folder / "job").catch_up(replay_table(spark, str(tmp_path), "manifest_history"))
     assert sum(versions for (versions,) in rows_of(manifest, "versions")) == history.count()
     assert sorted(path.name for path in tmp_path.glob("job/checkpoint/commits/[0-9]*")) == ["0", "1", "2"]
+
+
+def test_a_batch_adds_new_days_without_staging_and_may_be_repeated(spark, folder, tmp_path):
+    job = records.IncrementalIngest(folder, calendar(spark))
+    batch = frame(spark, numbered(full_day_blobs("2024-01-02") + full_day_blobs("2024-01-03")), HOUR_BLOBS)
+    job.apply_batch(batch, 0)
+    # Hadoop's writer leaves a checksum file beside each of its own.
+    assert not list(tmp_path.glob("days/*/*/.*.crc"))
+    stored = Lake(folder).days.read().toArrow()
+    job.apply_batch(batch, 0)
+    assert len(stored) == 48
+    assert_same(Lake(folder).days.read(), stored)
