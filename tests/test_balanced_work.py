@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.building import at, frame, rows_of, tick, ticks
 from tests.comparing import assert_same
 from tests.odd_tables import HOT
+from tickledger.operators.archive_layout import DayRanges
 from tickledger.operators.cleaning import merge_copies, valid_sequence
 from tickledger.operators.counters import day_counters
 from tickledger.operators.day_layout import DayLayout, split_days
@@ -179,3 +180,13 @@ def test_hot_days_are_sorted_by_as_many_tasks_as_their_size_needs(spark):
     layout = DayLayout(40, {("AAABBB", dt.date(2024, 1, 2)): 40_000_000})
     _, hot = layout.split(ticks(spark, [tick("2024-01-02 09:00:00")] * 2)).sorted_parts(["tick_id"])
     assert "FIRST, 40)" in hot._jdf.queryExecution().executedPlan().toString()
+
+
+def test_an_archive_task_gets_a_bounded_range_of_days(spark):
+    dates = [dt.date(2024, 1, 1) + dt.timedelta(n) for n in range(60)]
+    daily = ticks(spark, [tick(f"{date} 09:00:00") for date in dates])
+    # Each tick stands for a day of half a million.
+    counts = daily.select("symbol", "date", F.lit(500_000).alias("rows"))
+    dealt = DayRanges.of(daily, counts=counts).by("tick_id").select("date", F.spark_partition_id())
+    in_order, tasks = zip(*rows_of(dealt))
+    assert list(in_order) == dates and max(map(tasks.count, tasks)) <= 3
