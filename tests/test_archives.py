@@ -16,6 +16,7 @@ from tickledger.plans.quality_sql import DEDUPE_TICKS
 from tickledger.schemas import QUOTE
 from tickledger.sources.archive_store import ArchiveStore
 from tickledger.sources.tables import read_table
+from tickledger.workspace import shuffle_partitions
 
 SPLICE = archives.Splice(day("2024-01-03"), at("2024-01-04 00:00:00"), day("2024-01-08"))
 
@@ -150,3 +151,16 @@ def test_no_rows_can_be_asked_for_but_not_fewer(spark):
     assert archives.tail(stored, 0).isEmpty()
     with pytest.raises(ValueError):
         archives.head(stored, -1)
+
+
+def test_the_copies_of_a_hot_day_are_merged_by_as_many_tasks_as_its_size_needs(spark, lake, monkeypatch):
+    write, usual, sized_for = ArchiveStore.write, shuffle_partitions(spark), []
+
+    def noting(*arguments, **options):
+        sized_for.append(shuffle_partitions(spark))
+        return write(*arguments, **options)
+
+    monkeypatch.setattr(ArchiveStore, "write", noting)
+    monkeypatch.setattr("tickledger.operators.day_layout._MAX_TASK_ROWS", 20)
+    summary = jobs.rebuild(ticks(spark, full_day("2024-01-02") * 10), calendar(spark), lake)
+    assert sized_for == [12] and shuffle_partitions(spark) == usual and summary.total_ticks == 24

@@ -16,6 +16,7 @@ from tickledger.operators.archive_layout import DayRanges
 from tickledger.operators.calendar import date_span, fill_absent_days
 from tickledger.operators.cleaning import without_nan
 from tickledger.operators.counters import add_up, control_totals, count_instants, fault_counters, tick_span
+from tickledger.operators.day_layout import fewest_tasks
 from tickledger.operators.keyed import lookup, only_days, only_symbols, stack
 from tickledger.operators.reconciliation import compare_counts
 from tickledger.operators.validation import assess_days, assess_ticks
@@ -25,7 +26,7 @@ from tickledger.sources.day_store import DayStore
 from tickledger.sources.lake import Lake
 from tickledger.sources.releases import Releases
 from tickledger.sources.tables import read_parquet, require_rows, write_parquet
-from tickledger.workspace import materialize
+from tickledger.workspace import at_least_partitions, materialize
 
 log = logging.getLogger(__name__)
 
@@ -172,7 +173,9 @@ def _write_distinct(ranges: DayRanges, store: ArchiveStore, *aggregates: Column)
     """Write the distinct ticks, and check the files against the control totals of what the cleaning let through."""
     cleaned = Observation()
     distinct = ranges.distinct_by_time().observe(cleaned, *control_totals(F.lit(1)))
-    draft = store.write(distinct, *aggregates, extra=["is_new_instant"])
+    # The copies in hot days are merged by an aggregation, which takes its number of tasks from the session.
+    with at_least_partitions(distinct.sparkSession, fewest_tasks(ranges.layout.hot_rows)):
+        draft = store.write(distinct, *aggregates, extra=["is_new_instant"])
     if ranges.layout.rows:
         _require_equal(archive=draft.rows, cleaned=cleaned.get["rows"])
         _require_equal(archive_by_day=draft.by_day, cleaned_by_day=cleaned.get["by_day"])
