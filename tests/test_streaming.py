@@ -180,3 +180,18 @@ def test_a_batch_adds_new_days_without_staging_and_may_be_repeated(spark, folder
     job.apply_batch(batch, 0)
     assert len(stored) == 48
     assert_same(Lake(folder).days.read(), stored)
+
+
+def test_of_the_stored_bars_only_those_after_a_late_tick_are_searched(spark, folder, monkeypatch):
+    job, current, searched = ticks.MarketEvents(folder), RevisedTable.current, []
+
+    def noting(self, revisions):
+        if self == ticks.SecondBars(folder).table:
+            searched.append(revisions.count())
+        return current(self, revisions)
+
+    monkeypatch.setattr(RevisedTable, "current", noting)
+    job.apply_batch(frame(spark, numbered(full_day("2024-01-02")), DAILY_TICKS), 0)
+    job.apply_batch(frame(spark, numbered([tick("2024-01-02 09:29:00", 1.2, 1.2)], 99), DAILY_TICKS), 1)
+    assert searched == [0, 1]
+    assert_same(job.read().groupBy("event_type").count(), [("feed_gap", 23), ("price_jump", 2)])

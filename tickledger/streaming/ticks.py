@@ -95,21 +95,24 @@ class MarketEvents(StreamJob):
         seconds, period = SecondBars(self.root, self.limits), period_of("ts_second").alias("period")
         touched = seconds.update(batch, batch_id)
 
-        def bars_of(periods: Touched) -> DataFrame:
-            return seconds.table.current(periods.select(seconds.table.log.read(periods.dates), "ts_second"))
+        def earlier_bars(periods: Touched) -> DataFrame:
+            logged = seconds.table.log.read(periods.dates, before=batch_id)
+            return seconds.table.current(periods.select(logged, "ts_second")).select(*column_names(_CLOSES))
 
         def closes_of(dates: list) -> DataFrame:
             return materialize(touched.of_symbols(last_bars.read(dates)).select("*", period))
 
+        # The batch has made all bars of its periods anew, so these are current without a look at older revisions.
+        changed = seconds.table.revisions(batch_id, touched.dates).select(*column_names(_CLOSES))
         # Each period's last bar is all that the following one needs to know about it.
         last_bars = RevisedTable(self.root / "closes", _CLOSES, "ts_second")
-        changed = bars_of(touched).select(*column_names(_CLOSES), period)
-        last_bars.revise(latest(changed, PERIOD_KEY, ["ts_second"]), batch_id)
+        last_bars.revise(latest(changed.select("*", period), PERIOD_KEY, ["ts_second"]), batch_id)
 
         closes = nearby_closes(touched.periods, touched.dates, last_bars.log.dates(), closes_of)
-        affected = Touched.by(affected_stretches(closes, touched.periods), F.col("period"))
-        events = stretch_events(bars_of(affected), closes, affected.periods, self.thresholds)
-        self.table.revise(events, batch_id, replaced=affected.periods)
+        affected = materialize(affected_stretches(closes, touched.periods))
+        following = Touched.by(affected.join(touched.periods, list(PERIOD_KEY), "left_anti"), F.col("period"))
+        events = stretch_events(changed.unionByName(earlier_bars(following)), closes, affected, self.thresholds)
+        self.table.revise(events, batch_id, replaced=affected)
 
     def read(self) -> DataFrame:
         return self.table.read()
