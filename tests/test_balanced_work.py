@@ -190,3 +190,9 @@ def test_an_archive_task_gets_a_bounded_range_of_days(spark):
     dealt = DayRanges.of(daily, counts=counts).by("tick_id").select("date", F.spark_partition_id())
     in_order, tasks = zip(*rows_of(dealt))
     assert list(in_order) == dates and max(map(tasks.count, tasks)) <= 3
+
+
+def test_a_large_archive_that_keeps_its_own_order_is_split_over_tasks(spark):
+    sizes = [(f"BASE{n:02d}", None, 2_000_000) for n in range(20)]
+    layout = DayLayout.of_counts(frame(spark, sizes, "symbol string, date date, rows bigint"))
+    assert set(layout.hot_days) == {(symbol, None) for symbol, _, _ in sizes}
