@@ -28,7 +28,7 @@ from tests.comparing import assert_same, running
 from tickledger.errors import IntegrityError
 from tickledger.jobs import ingest as jobs
 from tickledger.jobs.archives import rebuild
-from tickledger.operators.decoding import decode_records, decompress
+from tickledger.operators.decoding import decode_records, decompress, receipts_of, records_of, unpack_bodies
 from tickledger.plans import ingest, quality
 from tickledger.plans.ingest_sql import FEED_PATH
 from tickledger.plans.inputs_sql import COVERAGE, CURRENT
@@ -294,3 +294,20 @@ def test_new_archives_are_numbered_without_the_path_of_each_tick(spark, lake):
     assert "file_path" not in archived._jdf.queryExecution().executedPlan().toString()
     assert_same(archived, lake.archives.read())
     assert_same(archived.select("symbol", "archive_row_id"), [(SYMBOL, 1), *((OTHER, n) for n in range(1, 25))])
+
+
+def test_records_travel_in_runs_and_every_download_has_one_receipt(spark):
+    sizes = [2_001, 0, 1_000, 1]
+    bodies = [body(*((n, 2**32 - 1 - n, n, 0, 0) for n in range(size)), stray=b"\0") for size in sizes]
+    landed = blobs(spark, [blob("2024-01-02", hour, content) for hour, content in enumerate([*bodies, None])])
+    unpacked = unpack_bodies(landed.coalesce(1))
+    assert unpacked.count() == 7
+    assert_same(receipts_of(unpacked).select("hour", "records"), list(enumerate([*sizes, None])))
+    expected = [(hour, n, 2.0**32 - 1 - n, float(n)) for hour, size in enumerate(sizes) for n in range(size)]
+    assert_same(records_of(unpacked, price_scale=1).select("hour", "record_no", "ask", "bid"), expected)
+
+
+def test_columns_that_a_day_does_not_store_are_not_computed(spark, lake):
+    daily = ticks(spark, full_day("2024-01-02"))
+    lake.days.replace_days(daily.repartition(2).selectExpr("*", "bigint(raise_error(symbol)) AS copies"))
+    assert_same(lake.days.read(), daily)
