@@ -24,6 +24,7 @@ from tests.building import (
     tick,
 )
 from tests.comparing import assert_same, run_sql, running
+from tickledger.operators import decoding
 from tickledger.plans import inputs, streams, streams_sql
 from tickledger.schemas import DAILY_TICKS, HOUR_BLOBS, INPUT_TABLES
 from tickledger.sources.folders import Folder
@@ -195,3 +196,22 @@ def test_of_the_stored_bars_only_those_after_a_late_tick_are_searched(spark, fol
     job.apply_batch(frame(spark, numbered([tick("2024-01-02 09:29:00", 1.2, 1.2)], 99), DAILY_TICKS), 1)
     assert searched == [0, 1]
     assert_same(job.read().groupBy("event_type").count(), [("feed_gap", 23), ("price_jump", 2)])
+
+
+def test_a_batch_of_one_date_is_read_twice_and_decoded_by_many_tasks(spark, folder, monkeypatch):
+    batch = frame(spark, numbered(full_day_blobs("2024-01-02")), HOUR_BLOBS)
+    seen, unpack, tasks = spark.sparkContext.accumulator(0), decoding.unpack_bodies, set()
+
+    def tally(batches):
+        for rows in batches:
+            seen.add(len(rows))
+            yield rows
+
+    def noting(blobs):
+        tasks.update(rows_of(blobs.selectExpr("spark_partition_id()")))
+        return unpack(blobs)
+
+    monkeypatch.setattr(decoding, "unpack_bodies", noting)
+    records.IncrementalIngest(folder, calendar(spark)).apply_batch(batch.mapInArrow(tally, batch.schema), 0)
+    assert len(tasks) >= min(2, spark.sparkContext.defaultParallelism)
+    assert seen.value == 2 * 24 and Lake(folder).days.read().count() == 24
