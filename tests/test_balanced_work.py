@@ -196,3 +196,14 @@ def test_a_large_archive_that_keeps_its_own_order_is_split_over_tasks(spark):
     sizes = [(f"BASE{n:02d}", None, 2_000_000) for n in range(20)]
     layout = DayLayout.of_counts(frame(spark, sizes, "symbol string, date date, rows bigint"))
     assert set(layout.hot_days) == {(symbol, None) for symbol, _, _ in sizes}
+
+
+def test_days_of_nearly_a_whole_share_do_not_pile_up_in_one_archive_task(spark):
+    dates = [dt.date(2024, 1, 1) + dt.timedelta(n) for n in range(60)]
+    daily = ticks(spark, [tick(f"{date} 09:00:00") for date in dates])
+    # Each tick stands for a day of this size.
+    size = F.expr("if(tick_id % 3 = 0, 200000, 950000)")
+    ranges = DayRanges.of(daily, counts=daily.select("symbol", "date", size.alias("rows")))
+    dealt = rows_of(ranges.by("tick_id").select("date", F.spark_partition_id(), size))
+    assert [date for date, _, _ in dealt] == dates
+    assert max(sum(rows for _, other, rows in dealt if other == task) for _, task, _ in dealt) <= 1_250_000

@@ -50,7 +50,7 @@ class DayRanges:
         layout = DayLayout.of_counts(days)
         spans = (days if covered is None else covered).groupBy("symbol")
         ends = F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")
-        return cls(ticks, days, spans.agg(*ends, F.sum(_ordinary_rows(layout)).alias("rows")), layout)
+        return cls(ticks, days, spans.agg(*ends, F.sum(_room(layout)).alias("rows")), layout)
 
     def by(self, *order: str) -> DataFrame:
         """All ticks by date, and then in an `order` that is unique within a day."""
@@ -73,25 +73,27 @@ class DayRanges:
         return distinct.withColumn("is_new_instant", is_new_instant).sortWithinPartitions(*_STRETCH, *order)
 
     def _dealt(self, ticks: DataFrame, order: Sequence[str]) -> DataFrame:
-        """A tick's task counts the shares of ordinary ticks before its day, and the slices of hot days before it."""
+        """A tick's task counts the shares of room taken before its day, and the slices of hot days before it."""
         layout, untimed = self.layout, {"_untimed": F.isnull("timestamp_utc")}
-        share = layout.rows // layout.tasks + 1
+        share = _share(layout)
         earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
         # These windows hold one row per symbol, and one per day of a symbol.
         before_symbol = F.zeroifnull(F.sum("rows").over(earlier.orderBy("symbol"))).alias("before")
-        before_day = F.zeroifnull(F.sum(_ordinary_rows(layout)).over(earlier.partitionBy("symbol").orderBy("date")))
+        before_day = F.zeroifnull(F.sum(_room(layout)).over(earlier.partitionBy("symbol").orderBy("date")))
         days = self.days.join(self.spans.select("symbol", _label(), before_symbol), "symbol")
-        tasks = days.select(_day(), "archive", whole_quotient(F.col("before") + before_day, share).alias("_task"))
+        start = F.col("before") + before_day + _lead(layout)
+        tasks = materialize(days.select(_day(), "archive", whole_quotient(start, share).alias("_task")))
 
         keyed = ticks.select("*", _day()).withColumns(untimed)
-        dealt = lookup(keyed, materialize(tasks), ["_day"], spread_by="tick_id")
+        dealt = lookup(keyed, tasks, ["_day"], spread_by="tick_id")
         if layout.hot_days:
             hot, size = self.ticks.where(layout.is_hot()).withColumns(untimed), layout.hot_rows
             dealt = with_slice_number(dealt, [*DAY_KEY, *order], hot, size=size, slices=size // share + 1)
             dealt = dealt.withColumn("_task", F.col("_task") + F.col(SLICE))
         dealt = dealt.withColumn("_task", F.col("_task").cast("int")).drop("_day", SLICE)
         most_slices = 2 * (layout.hot_rows // share + 1) if layout.hot_days else 0
-        return dealt.repartitionById(layout.tasks + most_slices, F.col("_task"))
+        last_task = tasks.agg(F.zeroifnull(F.max("_task"))).first()[0]
+        return dealt.repartitionById(last_task + 1 + most_slices, F.col("_task"))
 
 
 def _label() -> Column:
@@ -103,5 +105,16 @@ def _day() -> Column:
     return F.struct(*DAY_KEY).alias("_day")
 
 
-def _ordinary_rows(layout: DayLayout) -> Column:
-    return F.when(layout.is_hot(), 0).otherwise(F.col("rows")) if layout.hot_days else F.col("rows")
+def _share(layout: DayLayout) -> int:
+    return layout.rows // layout.tasks + 1
+
+
+def _lead(layout: DayLayout) -> Column:
+    """The room left empty before a day, so that it overfills a task by at most a quarter of a share."""
+    excess = F.greatest(F.col("rows") - _share(layout) // 4, F.lit(0))
+    return F.when(layout.is_hot(), 0).otherwise(excess) if layout.hot_days else excess
+
+
+def _room(layout: DayLayout) -> Column:
+    rows = F.col("rows")
+    return _lead(layout) + (F.when(layout.is_hot(), 0).otherwise(rows) if layout.hot_days else rows)
