@@ -16,7 +16,7 @@ from tickledger.operators.counters import day_counters
 from tickledger.operators.day_layout import DayLayout, split_days
 from tickledger.operators.keyed import first_rows, lookup, upsert
 from tickledger.operators.runs import merge_runs
-from tickledger.operators.slices import SLICE, Running, slice_rows
+from tickledger.operators.slices import SLICE, Running, slice_rows, with_slice_number
 from tickledger.operators.timeline import along_time, trailing, value_at
 from tickledger.schemas import DAILY_TICKS
 from tickledger.sources.tables import read_parquet, read_table, write_parquet
@@ -207,3 +207,21 @@ def test_days_of_nearly_a_whole_share_do_not_pile_up_in_one_archive_task(spark):
     dealt = rows_of(ranges.by("tick_id").select("date", F.spark_partition_id(), size))
     assert [date for date, _, _ in dealt] == dates
     assert max(sum(rows for _, other, rows in dealt if other == task) for _, task, _ in dealt) <= 1_250_000
+
+
+def test_the_slices_of_a_hot_day_share_no_archive_task_with_other_days(spark):
+    sizes = [150, 150, 1_500, 900, 150, 150, 1_500, 150, 900]
+    dates = [dt.date(2024, 1, 1) + dt.timedelta(n) for n, size in enumerate(sizes) for _ in range(size)]
+    ranges = DayRanges.of(ticks(spark, [tick(f"{date} 09:00:00") for date in dates]))
+    hot = {date for _, date in ranges.layout.hot_days}
+    dealt = rows_of(ranges.by("tick_id").select("tick_id", "date", F.spark_partition_id()))
+    assert len(hot) == 4 and [tick_id for tick_id, _, _ in dealt] == list(range(1, len(dates) + 1))
+    for day in hot:
+        own = {task for _, date, task in dealt if date == day}
+        assert own.isdisjoint(task for _, date, task in dealt if date != day)
+
+
+def test_slices_that_each_fill_a_task_are_of_nearly_equal_size(spark):
+    sliced = with_slice_number(spark.range(0, 128_000, numPartitions=4), ["id"], slices=64)
+    sizes = [size for _, size in rows_of(sliced.groupBy(SLICE).count())]
+    assert sum(sizes) == 128_000 and max(sizes) < 3_000

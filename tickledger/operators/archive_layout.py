@@ -110,11 +110,14 @@ def _share(layout: DayLayout) -> int:
 
 
 def _lead(layout: DayLayout) -> Column:
-    """The room left empty before a day, so that it overfills a task by at most a quarter of a share."""
+    """The room left empty before a day, so that it overfills a task by at most a quarter of a share.
+
+    A hot day has a whole share before and after it, so that no other day joins the tasks of its slices.
+    """
     excess = F.greatest(F.col("rows") - _share(layout) // 4, F.lit(0))
-    return F.when(layout.is_hot(), 0).otherwise(excess) if layout.hot_days else excess
+    return F.when(layout.is_hot(), _share(layout)).otherwise(excess) if layout.hot_days else excess
 
 
 def _room(layout: DayLayout) -> Column:
     rows = F.col("rows")
-    return _lead(layout) + (F.when(layout.is_hot(), 0).otherwise(rows) if layout.hot_days else rows)
+    return _lead(layout) + (F.when(layout.is_hot(), _share(layout)).otherwise(rows) if layout.hot_days else rows)
