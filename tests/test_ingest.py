@@ -3,6 +3,7 @@
 import lzma
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import by_hand
@@ -28,11 +29,12 @@ from tests.comparing import assert_same, running
 from tickledger.errors import IntegrityError
 from tickledger.jobs import ingest as jobs
 from tickledger.jobs.archives import rebuild
+from tickledger.operators import keyed
 from tickledger.operators.decoding import decode_records, decompress, receipts_of, records_of, unpack_bodies
 from tickledger.plans import ingest, quality
 from tickledger.plans.ingest_sql import FEED_PATH
 from tickledger.plans.inputs_sql import COVERAGE, CURRENT
-from tickledger.schemas import HOUR_BLOBS, QUOTE
+from tickledger.schemas import DAILY_TICKS, HOUR_BLOBS, QUOTE
 from tickledger.sources.day_store import DayStore
 from tickledger.sources.lake import Lake
 from tickledger.sources.tables import read_parquet, write_parquet
@@ -269,6 +271,41 @@ def test_only_archives_that_match_the_stored_manifest_are_extended(spark, lake):
     assert archived_rows(lake) == {SYMBOL: 48, OTHER: 24} and rows_of(lake.failed_audits.read()) == [(OTHER, 23, 47)]
 
 
+@pytest.mark.parametrize("pushed_symbols", [keyed.MAX_PUSHED_SYMBOLS, 0], ids=["few symbols", "many symbols"])
+def test_extending_archives_scans_no_stored_day_to_count_it(spark, lake, monkeypatch, pushed_symbols):
+    history = ticks(spark, full_day("2024-01-02"))
+    lake.days.replace_days(history)
+    checkpoint, plans = type(history).checkpoint, []
+
+    def noting(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(rows)
+
+    monkeypatch.setattr(keyed, "MAX_PUSHED_SYMBOLS", pushed_symbols)
+    monkeypatch.setattr(type(history), "checkpoint", noting)
+    landed = blobs(spark, full_day_blobs("2024-01-03"))
+    outcome = jobs.ingest_and_extend(days(spark, "2024-01-03"), landed, calendar(spark), lake)
+    assert sorted(rows_of(outcome, "source", "rows")) == [("ingested", 24), ("kept", 24)]
+    assert sum("PushedAggregation: [COUNT(*)]" in plan for plan in plans) == 1
+
+
+def test_stored_days_are_counted_with_null_keys_repeated_ids_and_empty_files(spark, lake, tmp_path):
+    wanted, settings = days(spark, "2024-01-02", "2024-01-03"), spark.conf.get("spark.sql.sources.useV1SourceList")
+    assert lake.days.count_days(wanted).isEmpty()
+
+    plain, untimed = tick("2024-01-02 09:00:00"), tick(None, None, None, date="2024-01-02")
+    odd = [plain, plain, untimed, (SYMBOL, None, *plain[2:]), (None, *plain[1:]), (OTHER, *plain[1:])]
+    hot = [(number, *tick("2024-01-03 09:00:00")) for number in range(1_000)]
+    lake.days.replace_days(frame(spark, [(1, *row) for row in odd] + hot, DAILY_TICKS))
+    (file,) = tmp_path.glob(f"days/symbol={SYMBOL}/date=2024-01-02/part-*")
+    (empty := file.parent.with_name("date=2024-01-04")).mkdir()
+    pq.write_table(pq.read_schema(file).empty_table(), empty / file.name)
+
+    counts = [(SYMBOL, None, 1), (SYMBOL, day("2024-01-02"), 3), (SYMBOL, day("2024-01-03"), 1_000)]
+    assert_same(lake.days.count_days(wanted), counts)
+    assert spark.conf.get("spark.sql.sources.useV1SourceList") == settings
+
+
 def test_an_ingest_opens_only_the_downloads_of_its_dates(spark, lake, tmp_path):
     write_parquet(blobs(spark, full_day_blobs("2024-01-02") + full_day_blobs("2024-01-03")), lake.landing, "date")
     for file in tmp_path.glob("landing/date=2024-01-03/part-*"):

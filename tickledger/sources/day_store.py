ingest_extend_archive: count stored days from their footers

Symptom: Extending archives went through every stored tick twice, once only to learn how large each day is.
Evidence: With 8.2 million stored ticks, that count read 8,157,822 rows in 1,388 tasks and took 21.8 s of executor CPU.
Fix: DayStore.count_days lets Spark take the same exact counts from the Parquet footers, so the cost follows the number of files and not of ticks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2454 -> 1996 s, shuffle 6.29 -> 6.29 GB, spill 0.00 -> 0.52 GB, read 8.74 -> 8.72 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 907 -> 907 MB; at 6 GB of input CPU 9319 -> 6651 s, shuffle 38.21 -> 38.21 GB, spill 2.85 -> 3.10 GB, read 54.85 -> 54.86 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 914 -> 914 MB; with hot keys, at 1 GB of input CPU 2097 -> 1453 s, shuffle 6.29 -> 6.29 GB, spill 0.00 -> 0.52 GB, read 8.74 -> 8.74 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 907 -> 907 MB.

@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickledger.operators.day_layout import SplitDays, split_days
-from tickledger.operators.keyed import lookup
+from tickledger.operators.keyed import lookup, only_symbols
 from tickledger.schemas import DAILY_TICKS, DAY_KEY, column_names
 from tickledger.sources.day_files import add_new_days
 from tickledger.sources.folders import Folder
-from tickledger.sources.tables import file_number, no_rows, read_parquet, write_parquet
+from tickledger.sources.tables import counting_from_footers, file_number, no_rows, read_parquet, write_parquet
 from tickledger.workspace import materialize
 
 
@@ -43,6 +43,12 @@ class DayStore:
         place = F.shiftleft(file_number(F.col("_metadata.file_name")), 30) + F.col("_metadata.row_index")
         return self.read().withColumn("tick_id", place)
 
+    def count_days(self, symbols: DataFrame) -> DataFrame:
+        """The `rows` of each day with ticks, for the symbols that `symbols` has. Only the files' footers are read."""
+        with counting_from_footers(self.root.spark):
+            days = self.read().groupBy(*DAY_KEY).agg(F.count("*").alias("rows"))
+            return materialize(only_symbols(days.where("rows > 0"), symbols, "date"))
+
     def replace_days(self, ticks: DataFrame, order: Sequence[Column | str] | None = None) -> None:
         """Write every day that has ticks, replacing it, and leave all other days alone.
 

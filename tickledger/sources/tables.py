@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,6 +53,19 @@ def read_parquet(folder: Folder, schema: str, *parts: str) -> DataFrame:
     return table.select(*column_names(schema))
 
 
+@contextmanager
+def counting_from_footers(spark: SparkSession) -> Iterator[None]:
+    """Let Spark answer counts by partition folder from Parquet's footers, for tables opened and counted in a block."""
+    with (
+        # Only the newer of Spark's two Parquet readers takes over aggregates.
+        session_setting(spark, "spark.sql.sources.useV1SourceList", ""),
+        session_setting(spark, "spark.sql.parquet.aggregatePushdown", "true"),
+        # A task reads next to none of these bytes, so it can take many more files than it would to scan them.
+        session_setting(spark, "spark.sql.files.maxPartitionBytes", "1g"),
+    ):
+        yield
+
+
 def write_parquet(rows: DataFrame, folder: Folder, *partition_by: str, mode: str = "error") -> None:
     """Write Snappy Parquet. The mode `overwrite` replaces only the partitions that get rows."""
     if mode == "overwrite" and not partition_by:
