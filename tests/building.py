@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from tickledger.operators.calendar import day_calendar
@@ -102,6 +103,18 @@ def days(spark: SparkSession, *dates: str, symbol: str = SYMBOL) -> DataFrame:
     return frame(spark, [(symbol, day(date)) for date in dates], "symbol string, date date")
 
 
+def tallied(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and the number of them that all passes together have read."""
+    seen = rows.sparkSession.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(tally, rows.schema), seen
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, in the order of the DataFrame, with timestamps in UTC."""
     chosen = result.select(*columns) if columns else result

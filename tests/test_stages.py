@@ -1,15 +1,32 @@
 """The stages from ticks to events, and the quarantine."""
 
 from tests import by_hand
-from tests.building import OTHER, blob, blobs, body, numbered, rows_of, stored_rows, tick, ticks, write_table
+from tests.building import (
+    OTHER,
+    SYMBOL,
+    blob,
+    blobs,
+    body,
+    day,
+    days,
+    frame,
+    numbered,
+    rows_of,
+    stored_rows,
+    tallied,
+    tick,
+    ticks,
+    write_table,
+)
 from tests.comparing import assert_same, run_sql, running
 from tickledger.jobs import stages
 from tickledger.limits import EventThresholds
 from tickledger.operators.bars import second_bars
 from tickledger.operators.cleaning import valid_ticks
-from tickledger.operators.events import market_events
+from tickledger.operators.events import market_events, nearby_closes
 from tickledger.plans.bars import refresh_tick_stages
 from tickledger.plans.signals_sql import SECONDS_TO_EVENTS
+from tickledger.schemas import DAILY_TICKS
 from tickledger.sources.lake import Lake
 from tickledger.sources.releases import Releases
 
@@ -24,6 +41,35 @@ def test_a_late_copy_does_not_become_the_close(spark, folder, tmp_path):
     assert (tmp_path / "_last_run.json").read_text() == '{"ticks": 5, "left_out": 2}\n'
 
 
+def test_ticks_are_read_once_for_counts_and_once_for_bars(spark, folder):
+    for _ in range(2):
+        raw, seen = tallied(ticks(spark, QUOTES))
+        assert stages.store_seconds(raw, stages.seconds_table(folder)) == 2
+        assert seen.value == 2 * len(QUOTES)
+
+
+def test_null_keys_and_repeated_rows_count_as_left_out(spark, folder):
+    table = stages.seconds_table(folder)
+    assert stages.store_seconds(ticks(spark, []), table) == 0
+    odd = [FIRST, FIRST, (None, *FIRST[1:]), (SYMBOL, None, *FIRST[2:]), tick(None, date="2024-01-05")]
+    assert stages.store_seconds(frame(spark, [(1, *row) for row in odd], DAILY_TICKS), table) == 4
+    assert stages.refresh_stages(blobs(spark, []), table, stages.events_table(folder / "_events")).isEmpty()
+    assert rows_of(table.read(), "symbol", "ticks") == [(SYMBOL, 1)]
+
+
+def test_the_search_for_closes_reads_no_date_twice_and_widens_only_at_a_pause(spark):
+    dates = [day(f"2024-{month:02d}-{date:02d}") for month in (1, 2, 3) for date in range(1, 29)]
+    quoted, changed, asked = {dates[place] for place in (5, 25, 69, 71)}, [dates[15], dates[70]], []
+
+    def read(some):
+        asked.extend(some)
+        return days(spark, *map(str, quoted.intersection(some)))
+
+    closes = nearby_closes(days(spark, *map(str, changed)), changed, dates, read)
+    assert_same(closes, [(SYMBOL, date) for date in quoted])
+    assert sorted(asked) == dates[3:28] + dates[67:74]
+
+
 def test_deriving_one_symbol_again_leaves_the_others(spark, folder):
     seconds, events = stages.seconds_table(folder / "seconds"), stages.events_table(folder / "events")
     stages.store_seconds(ticks(spark, QUOTES + [(OTHER, *row[1:]) for row in QUOTES]), seconds)

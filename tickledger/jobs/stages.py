@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tickledger.functions.quotes import is_usable
@@ -45,12 +45,15 @@ def store_seconds(ticks: DataFrame, table: DatedTable, limits: QuoteLimits = DEF
 
     Return how many ticks were left out as invalid or repeated, which is also kept in the table's `_last_run.json`.
     """
-    raw, dates = ticks.agg(F.count("*"), F.collect_set("date")).first()
+    totals = Observation()
+    figures = F.zeroifnull(F.sum("rows")).alias("raw"), F.collect_set("date").alias("dates")
+    days = materialize(count_rows(ticks, DAY_KEY).observe(totals, *figures))
+    raw, dates = totals.get["raw"], totals.get["dates"]
     shares_dates = bool(table.dates(dates))
-    table.replace_days(second_bars_from_raw(ticks, limits), ticks)
+    table.replace_days(second_bars_from_raw(ticks, limits, days), days)
     bars = table.read(dates)
     if shares_dates:
-        bars = only_days(bars, ticks.select(*DAY_KEY).distinct(), "ts_second")
+        bars = only_days(bars, days, "ts_second")
     left_out = raw - bars.agg(F.zeroifnull(F.sum("ticks"))).first()[0]
     store_figures(table.root / "_last_run.json", ticks=raw, left_out=left_out)
     return left_out
@@ -81,14 +84,11 @@ def refresh_stages(
     """
     with options.decoded(blobs) as (ticks, _):
         days = materialize(ticks.together().select(*DAY_KEY).distinct())
+        # Only the closes of days that stay are needed, so they are taken before the new bars are there to be read.
+        closes = _closes_near(days, seconds)
         valid = merge_copies(ticks.then(lambda rows: rows.where(is_usable(options.limits))))
         seconds.replace_days(valid.then(second_bars).together(), days)
 
-    def day_closes(dates: list) -> DataFrame:
-        bars = seconds.read(dates).select(*DAY_KEY, "ts_second", "close", "max_spread")
-        return materialize(latest(only_symbols(bars, days, "ts_second"), DAY_KEY, ["ts_second"]))
-
-    closes = event_rules.nearby_closes(days, distinct_dates(days), seconds.dates(), day_closes)
     affected = materialize(event_rules.affected_stretches(closes, days))
     dates = distinct_dates(affected)
 
@@ -100,6 +100,14 @@ def refresh_stages(
     return materialize(event_rules.event_changes(before, of_affected_days(events)))
 
 
+def _closes_near(days: DataFrame, seconds: DatedTable) -> DataFrame:
+    def day_closes(dates: list) -> DataFrame:
+        bars = seconds.read(dates).select(*DAY_KEY, "ts_second", "close", "max_spread")
+        return materialize(latest(only_symbols(bars, days, "ts_second"), DAY_KEY, ["ts_second"]))
+
+    return event_rules.nearby_closes(days, distinct_dates(days), seconds.dates(), day_closes)
+
+
 def run_stages(
     ticks: Folder,
     seconds: Folder,

@@ -66,9 +66,14 @@ def second_bars(ticks: DataFrame) -> DataFrame:
     )
 
 
-def second_bars_from_raw(ticks: DataFrame, limits: QuoteLimits = DEFAULT_LIMITS) -> DataFrame:
-    """`second_bars` of the valid ones among raw ticks. Ordinary days need no shuffle beyond their first."""
-    return valid_days(ticks, limits).then(second_bars).together()
+def second_bars_from_raw(
+    ticks: DataFrame, limits: QuoteLimits = DEFAULT_LIMITS, counts: DataFrame | None = None
+) -> DataFrame:
+    """`second_bars` of the valid ones among raw ticks. Ordinary days need no shuffle beyond their first.
+
+    With known `counts`, as for `split_days`, the ticks are not read to size their days.
+    """
+    return valid_days(ticks, limits, counts).then(second_bars).together()
 
 
 def minute_closes(ticks: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickledger.functions.clock import seconds_between
 from tickledger.limits import DEFAULT_THRESHOLDS, EventThresholds
-from tickledger.operators.keyed import lookup
+from tickledger.operators.keyed import lookup, stack
 from tickledger.operators.timeline import along_time, trailing, trailing_mean, value_at
 from tickledger.schemas import DAY_KEY
 
@@ -54,20 +54,24 @@ def nearby_closes(
 ) -> DataFrame:
     """`read(some of dates)`, with enough of them that each `changed` day has its symbol's days before and after.
 
-    Those are nearly always within a weekend's reach. The search widens only for a symbol that paused for longer.
+    Those are nearly always within a weekend's reach. The search widens only around the dates at which a symbol paused
+    for longer, and reads no date twice.
     """
     ordered, reach = sorted({*dates, *changed_dates}), 3
-    places = [place for place, date in enumerate(ordered) if date in changed_dates]
+    pending, seen, parts = set(changed_dates), set(), []
     while True:
-        near = sorted({date for place in places for date in ordered[max(place - reach, 0) : place + reach + 1]})
-        closes = read(near)
-        if len(near) in (0, len(ordered)):
+        places = [place for place, date in enumerate(ordered) if date in pending]
+        near = {date for place in places for date in ordered[max(place - reach, 0) : place + reach + 1]}
+        parts.append(read(sorted(near - seen)))
+        closes, seen = stack(parts), seen | near
+        if len(seen) in (0, len(ordered)):
             return closes
-        place, days = F.array_position(F.lit(near), F.col("date")), Window.partitionBy("symbol").orderBy("date")
+        place, days = F.array_position(F.lit(sorted(seen)), F.col("date")), Window.partitionBy("symbol").orderBy("date")
         knows_earlier = (F.col("date") <= ordered[reach]) | (place - F.lag(place).over(days) <= reach)
         knows_later = (F.col("date") >= ordered[-reach - 1]) | (F.lead(place).over(days) - place <= reach)
         marked = _marked(closes, changed.select(*DAY_KEY)).withColumn("is_known", knows_earlier & knows_later)
-        if marked.where("is_changed AND is_known IS NOT TRUE").isEmpty():
+        pending &= set(marked.where("is_changed AND is_known IS NOT TRUE").agg(F.collect_set("date")).first()[0])
+        if not pending:
             return closes
         reach *= 4
 
