@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tests import by_hand
 from tests.building import (
     OTHER,
+    SYMBOL,
     blob,
     body,
     calendar,
@@ -21,10 +22,12 @@ from tests.building import (
     numbered,
     rows_of,
     table,
+    tallied,
     tick,
 )
 from tests.comparing import assert_same, run_sql, running
 from tickledger.operators import decoding
+from tickledger.operators.day_layout import DayLayout
 from tickledger.plans import inputs, streams, streams_sql
 from tickledger.schemas import DAILY_TICKS, HOUR_BLOBS, INPUT_TABLES
 from tickledger.sources.folders import Folder
@@ -215,3 +218,30 @@ def test_a_batch_of_one_date_is_read_twice_and_decoded_by_many_tasks(spark, fold
     records.IncrementalIngest(folder, calendar(spark)).apply_batch(batch.mapInArrow(tally, batch.schema), 0)
     assert len(tasks) >= min(2, spark.sparkContext.defaultParallelism)
     assert seen.value == 2 * 24 and Lake(folder).days.read().count() == 24
+
+
+def test_a_batch_is_not_read_again_to_find_a_day_that_earlier_ticks_make_hot(spark, folder, monkeypatch):
+    job, split, layouts, passes = ticks.MarketEvents(folder), DayLayout.split, [], []
+
+    def noting(self, rows):
+        layouts.append(self)
+        return split(self, rows)
+
+    monkeypatch.setattr(DayLayout, "split", noting)
+    for batch_id, price in enumerate((1.1, 1.2)):
+        copies = [tick(f"2024-01-02 09:00:0{batch_id}", price, price)] * 150
+        batch, seen = tallied(frame(spark, numbered(copies, 150 * batch_id), DAILY_TICKS))
+        job.apply_batch(batch, batch_id)
+        passes.append(seen.value / len(copies))
+    # For its periods, for the log and for the bars, whose hot days take a pass of their own.
+    assert passes == [3, 4]
+    assert [layout.hot_days for layout in layouts] == [{}, {(SYMBOL, day("2024-01-02")): 300}]
+    assert rows_of(job.read(), "event_type") == [("price_jump",)]
+
+
+def test_empty_batches_null_cells_and_repeated_ids_add_no_events(spark, folder):
+    job, first, later = ticks.MarketEvents(folder), tick("2024-01-02 09:00:00"), tick("2024-01-02 10:00:00")
+    odd = [first, first, (SYMBOL, None, *first[2:]), tick(None, date="2024-01-02"), tick("2024-01-02 09:30:00", None)]
+    for batch_id, rows in enumerate([odd, [], [first, later, (None, *later[1:])]]):
+        job.apply_batch(frame(spark, [(1, *row) for row in rows], DAILY_TICKS), batch_id)
+    assert rows_of(job.read(), "symbol", "event_type", "magnitude") == [(SYMBOL, "feed_gap", 3600.0)]

@@ -89,7 +89,7 @@ def refresh_stages(
         valid = merge_copies(ticks.then(lambda rows: rows.where(is_usable(options.limits))))
         seconds.replace_days(valid.then(second_bars).together(), days)
 
-    affected = materialize(event_rules.affected_stretches(closes, days))
+    affected = materialize(event_rules.affected_stretches(closes, days).select(*DAY_KEY))
     dates = distinct_dates(affected)
 
     def of_affected_days(table: DatedTable) -> DataFrame:

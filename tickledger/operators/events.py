@@ -79,11 +79,12 @@ def nearby_closes(
 def affected_stretches(closes: DataFrame, changed: DataFrame) -> DataFrame:
     """The `changed` stretches, such as days, and the next after each, whose first bar has another before it now.
 
-    `changed` has the stretches' key, beginning with the symbol, and `closes` their last bars.
+    `changed` has the stretches' key, beginning with the symbol, and `closes` their last bars. The result has that key
+    and `is_changed`, which is false for a stretch that only follows.
     """
     follows = F.lag("is_changed").over(Window.partitionBy("symbol").orderBy(*changed.columns[1:]))
     marked = _marked(closes, changed).withColumn("follows", follows)
-    return marked.where("is_changed OR follows").select(*changed.columns)
+    return marked.where("is_changed OR follows").drop("follows")
 
 
 def stretch_events(bars: DataFrame, closes: DataFrame, stretches: DataFrame, thresholds: EventThresholds) -> DataFrame:

@@ -5,7 +5,6 @@ job would make it from the same ticks, because both use the same operators.
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,10 +70,12 @@ class SecondBars(StreamJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> Touched:
         """Apply a batch, and return the periods whose bars it changed."""
-        derive = partial(second_bars_from_raw, limits=self.limits)
-        bars = PeriodView(tick_log(self.root), "timestamp_utc", self.table, derive)
+        bars = PeriodView(tick_log(self.root), "timestamp_utc", self.table, self._bars)
         return bars.update(batch.where(is_usable(self.limits)), batch_id)
 
+    def _bars(self, ticks: DataFrame, counts: DataFrame) -> DataFrame:
+        return second_bars_from_raw(ticks, self.limits, counts)
+
     def read(self) -> DataFrame:
         return self.table.read()
 
@@ -100,7 +101,9 @@ class MarketEvents(StreamJob):
             return seconds.table.current(periods.select(logged, "ts_second")).select(*column_names(_CLOSES))
 
         def closes_of(dates: list) -> DataFrame:
-            return materialize(touched.of_symbols(last_bars.read(dates)).select("*", period))
+            # The batch's own periods come with all their bars, so only the closes of earlier batches are needed.
+            logged = last_bars.log.read(dates, before=batch_id)
+            return materialize(touched.of_symbols(last_bars.current(logged)).select("*", period))
 
         # The batch has made all bars of its periods anew, so these are current without a look at older revisions.
         changed = seconds.table.revisions(batch_id, touched.dates).select(*column_names(_CLOSES))
@@ -109,8 +112,9 @@ class MarketEvents(StreamJob):
         last_bars.revise(latest(changed.select("*", period), PERIOD_KEY, ["ts_second"]), batch_id)
 
         closes = nearby_closes(touched.periods, touched.dates, last_bars.log.dates(), closes_of)
-        affected = materialize(affected_stretches(closes, touched.periods))
-        following = Touched.by(affected.join(touched.periods, list(PERIOD_KEY), "left_anti"), F.col("period"))
+        stretches = materialize(affected_stretches(closes, touched.periods))
+        affected = stretches.select(*PERIOD_KEY)
+        following = Touched.by(stretches.where("NOT is_changed"), F.col("period"))
         events = stretch_events(changed.unionByName(earlier_bars(following)), closes, affected, self.thresholds)
         self.table.revise(events, batch_id, replaced=affected)
 
@@ -173,7 +177,7 @@ class SpreadAlerts(StreamJob):
         start = F.window("minute", f"{self.window_minutes} minutes", "1 minute").start
         windows = minutes.withColumn("window_start", start).withColumn("date", utc_date("window_start"))
         counts = BatchLog(self.root / "window_counts", _WINDOW_COUNTS, ("symbol", "window_start"))
-        alerts = PeriodView(counts, "window_start", self._table, self._alerts)
+        alerts = PeriodView(counts, "window_start", self._table, lambda rows, _: self._alerts(rows))
         alerts.update(materialize(self._add_up(windows)), batch_id)
 
     def _alerts(self, counts: DataFrame) -> DataFrame:
